@@ -1,0 +1,138 @@
+"""Apply each load of an incremental job exactly once.
+
+Plain Parquet tables have no transactions, and a merge reads the very files that it replaces. So a
+load first writes its new rows aside and notes what is pending, and only then overwrites the tables.
+A run that stops before the note has changed nothing; one that stops after it is completed by the
+next run. A job must not run twice at the same time.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Callable
+from contextlib import ExitStack
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.sources.catalog import Catalog
+
+
+@dataclass(frozen=True)
+class Target:
+    """A table that an incremental job maintains."""
+
+    layer: str
+    name: str
+    key: tuple[str, ...] = ()
+    partition_by: str | None = None
+
+    def read(self, catalog: Catalog) -> DataFrame:
+        return catalog.layers[self.layer][self.name]
+
+
+class LoadLog:
+    """Remembers which loads of one job have reached its tables."""
+
+    def __init__(self, catalog: Catalog, job: str):
+        self.catalog = catalog
+        self.folder = catalog.job_folder(job)
+
+    def applied(self) -> list[str]:
+        """The ids of all applied loads, sorted as text."""
+        self._finish_pending()
+        return (self.folder / "applied").names()
+
+    def apply(self, load_id: str, change: Callable[[Load], object]) -> bool:
+        """Let ``change`` describe a load and publish it. Returns False if the id was applied before."""
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load_id):
+            raise ValueError(f"{load_id!r} is not a valid load id: use letters, digits, '_', '.' and '-'")
+        self._finish_pending()
+        if self._is_applied(load_id):
+            return False
+        with Load(self, load_id, is_first=not (self.folder / "applied").exists()) as load:
+            change(load)
+        (self.folder / "pending.json").write_text(json.dumps({"load_id": load_id, "staged": load.staged}))
+        self._finish_pending()
+        return True
+
+    def staging_path(self, table: str) -> str:
+        return (self.folder / "staged" / table).uri
+
+    def _is_applied(self, load_id: str) -> bool:
+        return (self.folder / "applied" / load_id).exists()
+
+    def _finish_pending(self) -> None:
+        note = (self.folder / "pending.json").read_text()
+        pending = json.loads(note) if note else None
+        if pending is None or self._is_applied(pending["load_id"]):
+            return
+        for staged in pending["staged"]:
+            self._publish(**staged)
+        (self.folder / "applied" / pending["load_id"]).write_text("")
+
+    def _publish(self, layer: str, table: str, partitions: list[str | None] | None) -> None:
+        tables = self.catalog.layers[layer]
+        definition = tables.definition(table)
+        rows = self.catalog.spark.read.schema(definition.schema).parquet(self.staging_path(table))
+        if partitions is None:
+            tables.write(table, rows, partition_by=definition.partition_by)
+        else:
+            tables.write_partitions(table, rows, partitions)
+
+
+class Load(ExitStack):
+    """The changes of one load, at most one per table. The first load creates the job's tables."""
+
+    def __init__(self, log: LoadLog, load_id: str, is_first: bool):
+        super().__init__()
+        self.id = load_id
+        self.is_first = is_first
+        self.staged: list[dict] = []
+        self._log = log
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache rows that several changes use, until the load is staged."""
+        self.callback(rows.unpersist)
+        return rows.persist()
+
+    def stored(self, target: Target, like: DataFrame) -> DataFrame:
+        """The table's rows before this load, in the columns of ``like``; none on the first load."""
+        return like.limit(0) if self.is_first else target.read(self._log.catalog).select(*like.columns)
+
+    def replace(self, target: Target, rows: DataFrame, partitions: list[str | None] | None = None) -> None:
+        """Replace all rows of the table, or those of the partitions whose values are listed as text."""
+        if self.is_first:
+            # Nothing is stored that could be lost, and an interrupted first load simply starts over.
+            self._log.catalog.layers[target.layer].write(target.name, rows, partition_by=target.partition_by)
+        else:
+            rows.write.mode("overwrite").parquet(self._log.staging_path(target.name))
+            self.staged.append({"layer": target.layer, "table": target.name, "partitions": partitions})
+
+    def append(self, target: Target, rows: DataFrame) -> None:
+        """Add rows as a partition of their own, whose value is the load id."""
+        self.replace(target, rows.withColumn(target.partition_by, F.lit(self.id)), [self.id])
+
+    def upsert(self, target: Target, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+        """Delete the stored rows that share a key with ``replacing`` (by default ``rows``) and insert ``rows``.
+
+        Of a partitioned table, only the partitions that lose or gain a row are rewritten. Both
+        frames are read more than once, so they should come from ``keep``.
+        """
+        if self.is_first:
+            self.replace(target, rows)
+            return
+        keys = (rows if replacing is None else replacing).select(*target.key)
+        stored = target.read(self._log.catalog)
+        partitions = None
+        if target.partition_by:
+            partition = F.col(target.partition_by).cast("string")
+            touched = join_null_safe(stored, keys, target.key, "left_semi").unionByName(rows)
+            partitions = [value for (value,) in touched.select(partition).distinct().collect()]
+            if not partitions:
+                return
+            stored = stored.where(F.coalesce(partition.isin(partitions), partition.isNull() & (None in partitions)))
+        self.replace(target, join_null_safe(stored, keys, target.key, "left_anti").unionByName(rows), partitions)

@@ -1,0 +1,71 @@
+"""Keep the clean orders current by merging new records in, without rereading the raw history."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.functions.dates import utc_date
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.orders.clean import ORDER_COLUMNS, earliest_records, is_valid, precedence, priced
+from tillhouse.orders.feed import order_time
+from tillhouse.plans.loads import Load, LoadLog, Target
+from tillhouse.sources.catalog import Catalog
+
+
+class OrderChanges(NamedTuple):
+    """``changed`` has the clean orders that a load added (``sign`` 1) or removed (-1); ``current`` has all after it."""
+
+    changed: DataFrame
+    current: DataFrame
+
+
+class OrderBook:
+    """The record that counts for every order id seen so far, in two silver tables.
+
+    ``<name>`` holds the valid ones. ``<name>_rejected`` holds the others, which must be remembered so
+    that a later, valid copy of such an order is not mistaken for a new one. Both are divided by the
+    month of the order, so a load rewrites the recent months and not the whole history.
+    """
+
+    def __init__(self, catalog: Catalog, name: str = "web_orders_current"):
+        self.catalog = catalog
+        self.name = name
+        self._clean = Target("silver", name, ("order_id",), "order_month")
+        self._rejected = Target("silver", f"{name}_rejected", ("order_id",), "order_month")
+
+    def orders(self) -> DataFrame:
+        """The stored clean orders: the rows that ``clean_orders`` gives over all records merged so far."""
+        return self._clean.read(self.catalog).selectExpr(*ORDER_COLUMNS)
+
+    def merge(self, load_id: str, records: DataFrame) -> bool:
+        """Merge a batch of records. The outcome does not depend on how records fall into batches."""
+        return LoadLog(self.catalog, self.name).apply(load_id, lambda load: self.stage(load, records))
+
+    def stage(self, load: Load, records: DataFrame) -> OrderChanges:
+        """Make the merge part of a load that may also update tables derived from the orders."""
+        arrivals = priced(earliest_records(records)).withColumn("order_month", F.trunc(utc_date(order_time()), "month"))
+        clean = load.stored(self._clean, like=arrivals)
+        if load.is_first:
+            changes = arrivals.withColumn("sign", F.lit(1))
+        else:
+            changes = _overtakings(load.keep(arrivals), stack([clean, load.stored(self._rejected, like=arrivals)]))
+        changes = load.keep(changes)
+
+        winners = changes.where("sign = 1").drop("sign")
+        load.upsert(self._clean, winners.where(is_valid()), replacing=changes)
+        load.upsert(self._rejected, winners.where(~is_valid()), replacing=changes)
+        untouched = join_null_safe(clean, changes.select("order_id"), ["order_id"], "left_anti")
+        return OrderChanges(changes.where(is_valid()), stack([untouched, winners.where(is_valid())]))
+
+
+def _overtakings(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The arrivals that are new or precede their stored rival (``sign`` 1), and those rivals (-1)."""
+    rivals = join_null_safe(stored, arrivals.select("order_id"), ["order_id"], "left_semi")
+    contest = stack([arrivals.withColumn("sign", F.lit(1)), rivals.withColumn("sign", F.lit(-1))])
+    # An id has two rows at most here, and the stored one wins a tie.
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy(precedence(), "sign"))
+    return contest.withColumn("place", place).where("(place = 1) = (sign = 1)").drop("place")
