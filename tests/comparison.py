@@ -30,6 +30,12 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of all rows, by default all of them, sorted with nulls last."""
+    wanted = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, wanted.collect()), key=_nulls_last)
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ by rounding."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
@@ -51,7 +57,11 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
     doubles_last = sorted(columns, key=lambda column: pa.types.is_floating(column.type))
     rows = zip(*(column.to_pylist() for column in doubles_last))
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    return sorted(rows, key=_nulls_last)
+
+
+def _nulls_last(row: tuple) -> list:
+    return [(value is None, value) for value in row]
 
 
 def _close(got: object, wanted: object) -> bool:

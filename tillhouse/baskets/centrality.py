@@ -32,42 +32,55 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.001)
     The bound is proven, not estimated: when no item's residual exceeds that fraction of the base
     score, no item's error exceeds that fraction of its own score.
     """
-    members = baskets.members.select(*BASKET, "item_sk")
-    hot_baskets = HotKeys(members, BASKET)
-
-    def with_received(items: DataFrame) -> DataFrame:
-        sending = look_up(members, items.select("item_sk", "direction"), "item_sk", "inner", baskets.hot_items)
-        pooled = sending.groupBy(*BASKET).agg(F.expr("sum(direction) AS pooled"))
-        returned = look_up(members, pooled, BASKET, "inner", hot_baskets).groupBy("item_sk").agg(F.expr("sum(pooled) AS pooled"))
-        return items.join(returned, "item_sk").selectExpr(*items.columns, "pooled - baskets * direction AS received")
-
-    weights = with_received(baskets.items.selectExpr("item_sk", "baskets", "1D AS direction"))
+    links = _Links(baskets)
+    weights = links.received(baskets.items.select("item_sk", F.lit(1.0).alias("direction")))
     linked, graph = materialize_measured(
-        weights.selectExpr("item_sk", "baskets", "received AS weight").where("weight > 0"),
-        items=F.expr("count(*)"),
+        weights.selectExpr("item_sk", "received AS weight").where("weight > 0"),
+        items=F.count("*"),
         weight=F.sum("weight"),
     )
     if not graph["items"]:
-        return linked.selectExpr("item_sk", "weight AS score")
+        return linked.toDF("item_sk", "score")
 
-    # Scores in proportion to link weight are a good start, and their residual is known without a step.
+    # ``share`` is an item's score per unit of weight. Equal shares are a good start, with a known residual.
+    share, residual, weight, direction = map(F.col, ("share", "residual", "weight", "direction"))
     base, even = (1 - damping) / graph["items"], 1 / graph["weight"]
-    state = linked.selectExpr(
-        "*", f"{even!r}D AS share", f"{base!r}D - {(1 - damping) * even!r}D * weight AS residual", "0D AS direction"
+    state = linked.withColumns(
+        {"share": F.lit(even), "residual": base - (1 - damping) * even * weight, "direction": F.lit(0.0)}
     )
     previous_norm = 1.0
     for _ in range(MAX_STEPS):
-        worst, norm = state.selectExpr("max(abs(residual))", "sum(residual * residual / weight)").first()
+        worst, norm = state.agg(F.max(F.abs(residual)), F.sum(residual * residual / weight)).first()
         if worst <= tolerance * base:
-            return state.selectExpr("item_sk", "share * weight + residual AS score")
-        heading = state.withColumn("direction", F.expr(f"residual / weight + {norm / previous_norm!r}D * direction"))
+            return state.select("item_sk", (share * weight + residual).alias("score"))
+        heading = state.withColumn("direction", residual / weight + norm / previous_norm * direction)
         probed, found = materialize_measured(
-            with_received(heading).withColumn("effect", F.expr(f"weight * direction - {damping!r}D * received")),
-            curvature=F.expr("sum(direction * effect)"),
+            links.received(heading).withColumn("effect", weight * direction - damping * F.col("received")),
+            curvature=F.sum(direction * F.col("effect")),
         )
         step = norm / found["curvature"]
-        state = probed.selectExpr(
-            *linked.columns, f"share + {step!r}D * direction AS share", f"residual - {step!r}D * effect AS residual", "direction"
-        )
-        previous_norm = norm
+        moved = {"share": share + step * direction, "residual": residual - step * F.col("effect")}
+        state, previous_norm = probed.withColumns(moved).drop("received", "effect"), norm
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance} in {MAX_STEPS} steps")
+
+
+class _Links:
+    """The links between items, in the form of the baskets that can hold more than one."""
+
+    def __init__(self, baskets: Baskets):
+        self._chunks = baskets.chunks.where("size(items) > 1 OR chunk_count > 1").select(*BASKET, "items")
+        self._members = self._chunks.select(*BASKET, F.explode("items").alias("item_sk"))
+        self._hot_items = baskets.hot_items()
+        self._hot_baskets = HotKeys(self._members, BASKET)
+
+    def received(self, items: DataFrame) -> DataFrame:
+        """Add to each item the sum of ``direction`` over its links, as ``received``."""
+        sending = look_up(self._members, items.select("item_sk", "direction"), "item_sk", "inner", self._hot_items)
+        pools = sending.groupBy(*BASKET).agg(F.sum("direction").alias("pool"))
+        returned = (
+            look_up(self._chunks, pools, BASKET, "inner", self._hot_baskets)
+            .select(F.explode("items").alias("item_sk"), "pool")
+            .groupBy("item_sk")
+            .agg(F.sum("pool").alias("pooled"), F.count("*").alias("pools"))
+        )
+        return items.join(returned, "item_sk").selectExpr(*items.columns, "pooled - pools * direction AS received")

@@ -23,7 +23,7 @@ def frequent_class_sets(tables: Tables, min_baskets: int = 10, min_support: Frac
     """
     classes = ordered_items(tables, "item_class").where("item_class IS NOT NULL")
     per_order = classes.groupBy(*BASKET).agg(F.expr("sort_array(collect_set(item_class)) AS items"))
-    distinct, found = materialize_measured(per_order.groupBy("items").count(), baskets=F.expr("coalesce(sum(count), 0)"))
+    distinct, found = materialize_measured(per_order.groupBy("items").count(), baskets=F.zeroifnull(F.sum("count")))
     frequent = frequent_itemsets(distinct, max(min_baskets, math.ceil(min_support * found["baskets"])))
     return frequent.where("size(itemset) >= 2").select(
         F.col("itemset").alias("classes"),

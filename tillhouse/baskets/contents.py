@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,56 +18,78 @@ from tillhouse.sources.tables import Tables
 # Each channel numbers its own orders.
 BASKET = ["channel_no", "order_number"]
 
-# A basket with more items than this is worked on in chunks of about this size.
-CHUNK_ITEMS = 256
-# So many of the largest chunked baskets count as giants. That covers any with over a ninth of all rows.
+# An order with more lines than this is cut into chunks of about this many.
+CHUNK_LINES = 512
+# The largest orders of at least so many chunks count as giants. Eight cover any with over a ninth of all lines.
+MIN_GIANT_CHUNKS = 4
 MAX_GIANTS = 8
 
 
-def ordered_items(tables: Tables, *attributes: str) -> DataFrame:
-    """One row per line that has an order number and a known item, with some of the item's attributes."""
+def order_lines(tables: Tables) -> DataFrame:
+    """The ``BASKET`` and the unchecked ``item_sk`` of every line that has an order number."""
     channel_no = F.array_position(F.lit([channel.name for channel in CHANNELS]), F.col("channel")).cast("tinyint")
     lines = fact_lines(tables, "order_number").where("order_number IS NOT NULL")
-    keys = lines.select(channel_no.alias("channel_no"), "order_number", "item_sk")
-    return look_up(keys, ITEM.select(tables, *attributes), "item_sk", "inner")
+    return lines.select(channel_no.alias("channel_no"), "order_number", "item_sk")
+
+
+def ordered_items(tables: Tables, *attributes: str) -> DataFrame:
+    """The ``order_lines`` of known items, with some of the item's attributes."""
+    return look_up(order_lines(tables), ITEM.select(tables, *attributes), "item_sk", "inner")
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """Which basket holds which item, prepared so that no basket ever has to fit in one task.
+    """Which basket holds which items, prepared so that no basket ever has to fit in one task.
 
-    ``members`` has one row per basket and item, with the number of ``chunks`` of the basket and its
-    ``giant_bit``: a power of two for the giants, such as a default order number, and 0 for all others.
-    ``items`` has each item's number of ``baskets``, and the bits of its giants in ``giants``.
+    ``chunks`` has a sorted array of ``items`` per basket and ``chunk_no``. Nearly every basket has a
+    ``chunk_count`` of 1. Its ``giant_bit`` is a power of two for the giants, such as a default order
+    number, and 0 for all others. ``items`` has each item's number of ``baskets``, and the bits of
+    its giants in ``giants``.
     """
 
-    members: DataFrame
+    chunks: DataFrame
     items: DataFrame
-    count: int
     giant_count: int
-    chunk_items: int
-    hot_items: HotKeys
+    chunk_lines: int
 
     @classmethod
-    def of(cls, tables: Tables, chunk_items: int = CHUNK_ITEMS) -> Baskets:
-        members = materialize(ordered_items(tables).distinct())
-        sizes, found = materialize_measured(
-            members.groupBy(*BASKET).count(), baskets=F.expr("count(*)"), largest=F.expr("coalesce(max(count), 0)")
+    def of(cls, tables: Tables, chunk_lines: int = CHUNK_LINES) -> Baskets:
+        large, giant_count = _large_orders(order_lines(tables), chunk_lines)
+        lines = look_up(ordered_items(tables), large, BASKET).fillna({"chunk_count": 1, "giant_bit": 0})
+        chunks = materialize(in_chunks(lines, "giant_bit"))
+        items = (
+            chunks.selectExpr("explode(items) AS item_sk", "giant_bit")
+            .groupBy("item_sk")
+            .agg(F.expr("count(*) AS baskets"), F.expr("bit_or(giant_bit) AS giants"))
         )
-        hot_items = HotKeys(members, ["item_sk"])
-        giants = []
-        if found["largest"] <= chunk_items:
-            members = members.selectExpr("*", "1 AS chunks", "0 AS giant_bit")
-        else:
-            large = sizes.where(F.col("count") > chunk_items)
-            giants = large.orderBy(F.desc("count"), *BASKET).select(*BASKET).take(MAX_GIANTS)
-            bits = small_frame(
-                members.sparkSession,
-                [(*basket, 1 << place) for place, basket in enumerate(giants)],
-                "channel_no tinyint, order_number bigint, giant_bit int",
-            )
-            chunked = large.select(*BASKET, F.ceil(F.col("count") / chunk_items).cast("int").alias("chunks"))
-            marked = look_up(members, materialize(chunked.join(bits, BASKET, "left")), BASKET)
-            members = materialize(marked.fillna({"chunks": 1, "giant_bit": 0}))
-        items = members.groupBy("item_sk").agg(F.expr("count(*) AS baskets"), F.expr("bit_or(giant_bit) AS giants"))
-        return cls(members, materialize(items), found["baskets"], len(giants), chunk_items, hot_items)
+        return cls(chunks, materialize(items), giant_count, chunk_lines)
+
+    @cached_property
+    def count(self) -> int:
+        """The number of baskets."""
+        whole = self.chunks.where("chunk_count = 1").select(*BASKET)
+        return whole.union(self.chunks.where("chunk_count > 1").select(*BASKET).distinct()).count()
+
+    def hot_items(self, key: str = "item_sk") -> HotKeys:
+        """The items that are in very many baskets, for a join on ``key``."""
+        return HotKeys(self.chunks.select(F.explode("items").alias(key)), [key])
+
+
+def in_chunks(lines: DataFrame, *carried: str) -> DataFrame:
+    """Gather each basket's distinct items in ``chunk_count`` arrays. An item's hash decides in which."""
+    chunk_no = F.expr("int(pmod(xxhash64(item_sk), chunk_count)) AS chunk_no")
+    return lines.groupBy(*BASKET, chunk_no, "chunk_count", *carried).agg(
+        F.sort_array(F.collect_set("item_sk")).alias("items")
+    )
+
+
+def _large_orders(lines: DataFrame, chunk_lines: int) -> tuple[DataFrame, int]:
+    """The ``chunk_count`` and ``giant_bit`` of the orders that need several chunks, and the number of giants."""
+    sizes = lines.groupBy(*BASKET).agg(F.ceil(F.count("*") / chunk_lines).cast("int").alias("chunk_count"))
+    large, found = materialize_measured(sizes.where("chunk_count > 1"), most=F.zeroifnull(F.max("chunk_count")))
+    if found["most"] < MIN_GIANT_CHUNKS:
+        return large.withColumn("giant_bit", F.lit(0)), 0
+    largest_first = large.where(F.col("chunk_count") >= MIN_GIANT_CHUNKS).orderBy(F.desc("chunk_count"), *BASKET)
+    giants = [(*basket, 1 << place) for place, basket in enumerate(largest_first.select(*BASKET).take(MAX_GIANTS))]
+    bits = small_frame(lines.sparkSession, giants, "channel_no tinyint, order_number bigint, giant_bit int")
+    return materialize(large.join(bits, BASKET, "left")), len(giants)

@@ -1,8 +1,8 @@
 """Which items share baskets, counted exactly without expanding the giant baskets into pairs.
 
 Two items share as many giants as their bit masks have bits in common, so giants are counted with
-arithmetic. The other baskets are expanded tile by tile, where a tile sets one chunk of a basket
-against another. Its size is bounded, and the tiles of one basket go to different tasks.
+arithmetic. The other baskets are expanded one chunk, or one pair of chunks, at a time. That bounds
+the work per row, and spreads a large basket over tasks.
 """
 
 from __future__ import annotations
@@ -13,87 +13,89 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.baskets.contents import BASKET, Baskets
+from tillhouse.baskets.contents import BASKET, Baskets, in_chunks
 from tillhouse.operators.frames import small_frame, stack
-from tillhouse.operators.joins import HotKeys, look_up, shuffle_partitions
+from tillhouse.operators.joins import look_up, shuffle_partitions
+
+PAIR = ["item_a", "item_b"]
+SHARED_GIANTS = "bit_count(giants_a & giants_b)"
 
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of items that share at least ``min_baskets`` baskets, with their lift over chance."""
-    # An item that is too rare on its own cannot be part of a frequent pair.
-    items = baskets.items.where(F.col("baskets") >= min_baskets)
-    meetings = _meetings(_ordinary_members(baskets, items)).withColumn("ordinary_baskets", F.lit(1))
+    meetings = _ordinary_meetings(baskets).withColumn("is_ordinary", F.lit(True))
     if baskets.giant_count >= min_baskets:
         meetings = stack([meetings, _meetings(_giant_overlaps(baskets, min_baskets))], fill_missing=True)
-    pairs = (
-        meetings.groupBy("item_a", "item_b")
-        .agg(F.expr("count(ordinary_baskets) + max(shared_giants) AS pair_baskets"))
+    counted = meetings.groupBy(*PAIR).agg(F.count("is_ordinary").alias("ordinary_baskets"))
+    within_reach = counted.where(F.col("ordinary_baskets") + baskets.giant_count >= min_baskets)
+    return (
+        _with_item_counts(within_reach, baskets)
+        .withColumn("pair_baskets", F.expr(f"ordinary_baskets + {SHARED_GIANTS}"))
         .where(F.col("pair_baskets") >= min_baskets)
+        .withColumn("lift", F.expr(f"double(pair_baskets) * {baskets.count} / (double(baskets_a) * baskets_b)"))
+        .select(*PAIR, "pair_baskets", "baskets_a", "baskets_b", "lift")
     )
-    for side in "ab":
-        key = f"item_{side}"
-        counts = items.selectExpr(f"item_sk AS {key}", f"baskets AS baskets_{side}")
-        pairs = look_up(pairs, counts, key, "inner", HotKeys(baskets.members.selectExpr(f"item_sk AS {key}"), [key]))
-    lift = f"double(pair_baskets) * {baskets.count} / (double(baskets_a) * baskets_b) AS lift"
-    return pairs.selectExpr("item_a", "item_b", "pair_baskets", "baskets_a", "baskets_b", lift)
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """For each item that shares a basket with another: the exact number of such ``neighbours``."""
-    pairs = _meetings(_ordinary_members(baskets, baskets.items)).where("shared_giants = 0").drop("shared_giants").distinct()
+    pairs = _ordinary_meetings(baskets).distinct()
+    if baskets.giant_count:
+        pairs = _with_item_counts(pairs, baskets).where(f"{SHARED_GIANTS} = 0")
     neighbours = pairs.selectExpr("stack(2, item_a, item_b) AS item_sk", "1L AS neighbours")
     if baskets.giant_count:
-        # Items with the same mask meet the same items in giants, and there are at most 255 masks.
-        in_giants = baskets.items.where("giants != 0")
-        sizes = dict(in_giants.groupBy("giants").count().collect())
-        reach = [(mask, sum(size for other, size in sizes.items() if mask & other) - 1) for mask in sizes]
-        per_mask = small_frame(pairs.sparkSession, reach, "giants int, neighbours bigint")
-        neighbours = stack([neighbours, in_giants.join(F.broadcast(per_mask), "giants").select(*neighbours.columns)])
-    return neighbours.groupBy("item_sk").agg(F.sum("neighbours").alias("neighbours"))
+        neighbours = stack([neighbours, _neighbours_in_giants(baskets)])
+    return neighbours.groupBy("item_sk").agg(F.sum("neighbours").alias("neighbours")).where("neighbours > 0")
+
 
+def _neighbours_in_giants(baskets: Baskets) -> DataFrame:
+    """Items with the same mask meet the same items in giants, and eight giants make at most 255 masks."""
+    in_giants = baskets.items.where("giants != 0")
+    sizes = dict(in_giants.groupBy("giants").count().collect())
+    reach = [(mask, sum(size for other, size in sizes.items() if mask & other) - 1) for mask in sizes]
+    per_mask = small_frame(in_giants.sparkSession, reach, "giants int, neighbours bigint")
+    return in_giants.join(F.broadcast(per_mask), "giants").select("item_sk", "neighbours")
 
-def _ordinary_members(baskets: Baskets, items: DataFrame) -> DataFrame:
-    ordinary = baskets.members.where("giant_bit = 0")
-    return look_up(ordinary, items.select("item_sk", "giants"), "item_sk", "inner", baskets.hot_items)
+
+def _with_item_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
+    for side in "ab":
+        key = f"item_{side}"
+        counts = baskets.items.toDF(key, f"baskets_{side}", f"giants_{side}")
+        pairs = look_up(pairs, counts, key, "inner", baskets.hot_items(key))
+    return pairs
 
 
 def _giant_overlaps(baskets: Baskets, size: int) -> DataFrame:
-    """A stand-in basket for each choice of ``size`` giants, with the items that are in all of them.
+    """The chunks of a stand-in basket for each choice of ``size`` giants, with the items that are in all of them.
 
     Every pair in it is frequent, so the work grows with the result and not with the giants.
     """
     choices = [sum(bits) for bits in combinations((1 << place for place in range(baskets.giant_count)), size)]
     items = baskets.items.where(F.bit_count("giants") >= size)
-    chunks = max(1, math.ceil(items.count() / baskets.chunk_items))
-    stand_ins = items.withColumn("order_number", F.explode(F.lit(choices))).where("(giants & order_number) = order_number")
-    return stand_ins.selectExpr("0 AS channel_no", "order_number", "item_sk", "giants", f"{chunks} AS chunks")
+    chunk_count = max(1, math.ceil(items.count() / baskets.chunk_lines))
+    stand_ins = items.withColumn("order_number", F.explode(F.lit(choices))).where("(order_number & ~giants) = 0")
+    return in_chunks(stand_ins.withColumns({"channel_no": F.lit(0), "chunk_count": F.lit(chunk_count)}))
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """One row each time two items meet in a basket: ``item_a`` below ``item_b``, and their ``shared_giants``."""
-    tile = [*BASKET, "low", "high"]
-    placed = members.selectExpr(
-        *BASKET,
-        "struct(item_sk, giants) AS item",
-        "pmod(hash(item_sk), chunks) AS chunk",
-        "explode(sequence(0, chunks - 1)) AS facing",
-    ).selectExpr("*", "least(chunk, facing) AS low", "greatest(chunk, facing) AS high")
-    # A fixed number of partitions keeps Spark from merging tiles, which are small only until expanded.
-    tiles = (
-        placed.repartition(shuffle_partitions(members), *tile)
-        .groupBy(*tile)
-        .agg(
-            F.expr("collect_list(if(chunk = low, item, NULL)) AS ones"),
-            F.expr("collect_list(if(chunk = high, item, NULL)) AS others"),
-        )
+def _ordinary_meetings(baskets: Baskets) -> DataFrame:
+    return _meetings(baskets.chunks.where("giant_bit = 0"))
+
+
+def _meetings(chunks: DataFrame) -> DataFrame:
+    """One row each time two items meet in a basket, with ``item_a`` below ``item_b``."""
+    within_chunks = chunks.selectExpr("items", "posexplode(items) AS (at, item_a)").selectExpr(
+        "item_a", "explode(slice(items, at + 2, size(items))) AS item_b"
     )
-    return (
-        tiles.selectExpr("low = high AS same_chunk", "others", "explode(ones) AS one")
-        .selectExpr("same_chunk", "one", "explode(others) AS other")
-        .where("NOT same_chunk OR one.item_sk < other.item_sk")
-        .selectExpr(
-            "least(one.item_sk, other.item_sk) AS item_a",
-            "greatest(one.item_sk, other.item_sk) AS item_b",
-            "bit_count(one.giants & other.giants) AS shared_giants",
-        )
+
+    tile = [*BASKET, "low", "high"]
+    parts = chunks.where("chunk_count > 1").withColumn("facing", F.expr("explode(sequence(0, chunk_count - 1))"))
+    lows = parts.where("chunk_no < facing").select(*BASKET, "chunk_no", "facing", "items").toDF(*tile, "ones")
+    highs = parts.where("chunk_no > facing").select(*BASKET, "facing", "chunk_no", "items").toDF(*tile, "others")
+    # A fixed number of partitions keeps Spark from merging tiles, which are small only until they are expanded.
+    tiles = lows.repartition(shuffle_partitions(chunks), *tile).join(highs.hint("merge"), tile)
+    across_chunks = (
+        tiles.selectExpr("others", "explode(ones) AS one")
+        .selectExpr("one", "explode(others) AS other")
+        .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
+    return stack([within_chunks, across_chunks])

@@ -9,19 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SEAL = "_seal"
 
 
 def json_object(line: str, shape: StructType | MapType) -> Column:
     """The object on a line, or null unless the line is exactly one complete JSON object.
 
-    The line is parsed as the first element of a two-element array. The parser only reaches the
-    second element if nothing is missing from the line and nothing trails it.
+    The line is parsed as the first element of an array whose second element holds the line's hash.
+    The parser finds that hash in its place only if nothing is missing from the line and nothing
+    trails it.
     """
-    elements = F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), ArrayType(shape), STRICT_JSON)
-    complete = F.filter(F.array(elements), lambda parsed: F.size(parsed) == 2)
+    if isinstance(shape, StructType):
+        shape = StructType([*shape, StructField(SEAL, StringType())])
+    seal = F.xxhash64(line).cast("string")
+    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+
+    def is_complete(elements: Column) -> Column:
+        return (F.size(elements) == 2) & (F.get(elements, 1)[SEAL].cast("string") == seal)
+
+    # As the argument of a lambda, the parsed line is computed once however often it is used.
+    complete = F.filter(F.array(F.from_json(sealed, ArrayType(shape), STRICT_JSON)), is_complete)
     return F.get(F.get(complete, 0), 0)
 
 

@@ -28,8 +28,9 @@ def identity_groups(tables: Tables) -> DataFrame:
     accounts = CUSTOMER.select(tables, *CUSTOMER.attributes)
     email = F.array(folded("email"))
     resident = F.array(folded("customer_first_name"), folded("customer_last_name"), F.col("address_sk").cast("string"))
-    marks = accounts.select(F.col("customer_sk").cast("bigint").alias("a"), F.explode(F.array(email, resident)).alias("mark"))
-    marks = marks.where("size(array_compact(mark)) = size(mark)")
+    marks = accounts.select(
+        F.col("customer_sk").cast("bigint").alias("a"), F.explode(F.array(email, resident)).alias("mark")
+    ).where("size(array_compact(mark)) = size(mark)")
     shared = marks.groupBy("mark").agg(F.expr("min(a) AS b"), F.expr("count(*) AS holders")).where("holders > 1")
     people = connected_components(look_up(marks, shared, "mark", "inner").where("a != b"))
     return accounts.join(people.withColumnRenamed("node", "customer_sk"), "customer_sk", "left").selectExpr(

@@ -3,7 +3,8 @@
 CUSTOMER_IDENTITY_GROUPS = """
 WITH RECURSIVE accounts AS (
     SELECT c_customer_sk AS id, nullif(lower(trim(c_email_address, ' ')), '') AS email, c_current_addr_sk AS address,
-           nullif(lower(trim(c_first_name, ' ')), '') AS first_name, nullif(lower(trim(c_last_name, ' ')), '') AS last_name
+           nullif(lower(trim(c_first_name, ' ')), '') AS first_name,
+           nullif(lower(trim(c_last_name, ' ')), '') AS last_name
     FROM customer_dim
 ),
 links AS MATERIALIZED (

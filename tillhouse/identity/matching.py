@@ -2,8 +2,8 @@
 
 Two names are similar if dropping at most one character from each makes them equal, which covers a
 missing, extra, wrong or swapped letter. Joining on those shortened forms finds every such pair, at
-any position of the name, without comparing the names of a city with each other. Both sides are
-reduced to distinct names first, so a very common name is one row.
+any position of the name, without comparing the names of a city with each other. That join sees each
+distinct name once; places are compared afterwards, by equality.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ PROFILE = ["buyer_name", "city", "state"]
 
 
 def unknown_buyers(records: DataFrame, tables: Tables) -> DataFrame:
-    """Each combination of e-mail, name, city and state whose e-mail is missing or has no account, with its ``records``."""
+    """Each e-mail, name, city and state whose e-mail is missing or has no account, with its ``records``."""
     buyers = records.groupBy(
         buyer().alias("email"),
         _name("customer_name").alias("buyer_name"),
@@ -59,34 +59,31 @@ def match_buyers(records: DataFrame, tables: Tables) -> DataFrame:
     """
     buyers = materialize(unknown_buyers(records, tables))
     best = materialize(_best_accounts(buyers.select(*PROFILE).distinct(), tables))
-    as_key = F.array(*PROFILE)
-    matched = look_up(buyers.withColumn("profile", as_key), best.withColumn("profile", as_key).drop(*PROFILE), "profile")
+    # As one array, the parts of a profile also match where they are null.
+    as_key = {"profile": F.array(*PROFILE)}
+    matched = look_up(buyers.withColumns(as_key), best.withColumns(as_key).drop(*PROFILE), "profile")
     return matched.drop("profile").withColumnRenamed("email", "buyer_email")
 
 
 def _best_accounts(profiles: DataFrame, tables: Tables) -> DataFrame:
-    residents = ADDRESS.attach(CUSTOMER.select(tables, *CUSTOMER.attributes), tables, "city", "region").select(
+    located = ADDRESS.attach(CUSTOMER.select(tables, *CUSTOMER.attributes), tables, "city", "region")
+    residents = located.select(
         "customer_sk",
         _name(F.concat_ws(" ", "customer_first_name", "customer_last_name")).alias("account_name"),
         folded("city").alias("city"),
         folded("region").alias("state"),
     )
-    accounts = (
+    accounts = materialize(
         residents.where("account_name IS NOT NULL")
         .withColumn("place", F.explode(F.array_compact(F.expr(ACCOUNT_PLACES))))
         .groupBy("account_name", "place")
         .agg(F.min("customer_sk").alias("customer_sk"), F.expr("count(*) AS candidates"))
     )
-    probes = profiles.where("buyer_name IS NOT NULL").selectExpr("*", f"explode({BUYER_PLACES}) AS (matched_on, place)")
-
-    similarity = "1 - levenshtein(buyer_name, account_name, 2) / greatest(length(buyer_name), length(account_name))"
+    similar = materialize(_similar_names(profiles, accounts))
     scored = (
-        _with_spellings(probes, "buyer_name")
-        .join(_with_spellings(accounts, "account_name"), ["spelling", "place"])
-        .drop("spelling", "place")
-        .distinct()
-        .withColumn("name_similarity", F.expr(similarity))
-        .where(F.col("name_similarity").between(MIN_NAME_SIMILARITY, 1))
+        look_up(profiles, similar, "buyer_name", "inner")
+        .selectExpr("*", f"explode({BUYER_PLACES}) AS (matched_on, place)")
+        .join(accounts, ["account_name", "place"])
         .withColumn("match_score", F.expr(f"name_similarity * {PLACE_WEIGHT}"))
     )
     is_best = F.rank().over(Window.partitionBy(*PROFILE).orderBy(F.desc("match_score"))) == 1
@@ -102,10 +99,24 @@ def _best_accounts(profiles: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _with_spellings(rows: DataFrame, name: str) -> DataFrame:
-    """A row for the hash of the whole name, and one for each way to drop a character from it."""
+def _similar_names(buyers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every ``buyer_name`` and ``account_name`` that are similar, with their ``name_similarity`` up to 1."""
+    similarity = "1 - levenshtein(buyer_name, account_name, 2) / greatest(length(buyer_name), length(account_name))"
+    return (
+        _spellings(buyers, "buyer_name")
+        .join(_spellings(accounts, "account_name"), "spelling")
+        .drop("spelling")
+        .distinct()
+        .withColumn("name_similarity", F.expr(similarity))
+        .where(F.col("name_similarity").between(MIN_NAME_SIMILARITY, 1))
+    )
+
+
+def _spellings(rows: DataFrame, name: str) -> DataFrame:
+    """Per distinct name, a row for its own hash and one for each way to drop a character from it."""
     dropped = f"transform(sequence(1, length({name}) + 1), at -> xxhash64(overlay({name}, '', at, 1)))"
-    return rows.withColumn("spelling", F.expr(f"explode(array_distinct({dropped}))"))
+    names = rows.select(name).dropna().distinct()
+    return names.withColumn("spelling", F.expr(f"explode(array_distinct({dropped}))"))
 
 
 def _name(text: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, words
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, shuffle_partitions
 from tillhouse.sales.dimensions import ITEM
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
@@ -22,14 +22,17 @@ TEXT_FIELDS = ("description", "brand", "product_name")
 def predict_categories(tables: Tables) -> DataFrame:
     """Every item with its folded ``known_category``, its ``predicted_category`` and whether they differ."""
     items = ITEM.select(tables, "item_category", *TEXT_FIELDS).withColumn("known_category", folded("item_category"))
-    tokenised = items.select("item_sk", "known_category", _tokens().alias("tokens"))
-    tokens = materialize(tokenised.selectExpr("item_sk", "known_category", "size(tokens) AS length", "explode_outer(tokens) AS token"))
+    # A small file of texts becomes many rows, so the items are spread over all tasks first.
+    spread = items.repartition(shuffle_partitions(items), "item_sk")
+    tokens = spread.select("item_sk", "known_category", _tokens().alias("tokens")).selectExpr(
+        "item_sk", "known_category", "size(tokens) AS length", "explode_outer(tokens) AS token"
+    )
 
+    uses = materialize(tokens.groupBy("token", F.col("known_category").alias("category")).count())
     # Unlabelled items count towards the vocabulary too, so that its size depends on no label.
-    uses = tokens.groupBy("token", F.col("known_category").alias("category")).agg(F.expr("count(*) AS uses"))
-    vocabulary = tokens.select("token").distinct().count()
-    category_lengths = uses.groupBy("category").agg(F.expr("sum(uses) AS category_length"))
-    model = materialize(look_up(uses, materialize(category_lengths), "category", "inner"))
+    vocabulary = uses.select("token").distinct().count()
+    category_lengths = materialize(uses.groupBy("category").agg(F.sum("count").alias("category_length")))
+    model = materialize(look_up(uses.withColumnRenamed("count", "uses"), category_lengths, "category", "inner"))
 
     own = "int(category <=> known_category)"
     evidence = (
@@ -42,7 +45,8 @@ def predict_categories(tables: Tables) -> DataFrame:
             F.expr(f"max(length * ln(category_length - {own} * length + {vocabulary})) AS dilution"),
         )
     )
-    best = evidence.groupBy("item_sk").agg(F.expr("min(struct(dilution - support, category)).category AS predicted_category"))
+    likeliest = F.expr("min(struct(dilution - support, category)).category")
+    best = evidence.groupBy("item_sk").agg(likeliest.alias("predicted_category"))
     return items.join(best, "item_sk", "left").selectExpr(
         "item_sk", "known_category", "predicted_category", "(known_category != predicted_category) IS TRUE AS suspect"
     )

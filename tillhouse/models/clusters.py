@@ -53,7 +53,8 @@ class ClusterModel:
     def assign(self, metrics: DataFrame) -> DataFrame:
         """Each customer's scaled metrics and nearest ``cluster_id``. New customers need no new fit."""
         distances = (
-            " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(COORDINATES, centre)) for centre in self.centres
+            " + ".join(f"pow({name} - ({at!r}D), 2)" for name, at in zip(COORDINATES, centre))
+            for centre in self.centres
         )
         measured = self._standardised(metrics).selectExpr("*", f"array({', '.join(distances)}) AS distances")
         nearest = "int(array_position(distances, array_min(distances)) - 1) AS cluster_id"

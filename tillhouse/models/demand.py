@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import amount_or_zero
@@ -46,7 +46,7 @@ def _components(history: DataFrame, cutoff: date, horizon_days: int) -> DataFram
     past_year, year_before = f"age < {YEAR}", f"age BETWEEN {YEAR} AND {2 * YEAR - 1}"
     same_weeks = f"age BETWEEN {YEAR - horizon_days} AND {YEAR - 1}"
 
-    def revenue_in(period: str, name: str):
+    def revenue_in(period: str, name: str) -> Column:
         return F.expr(f"double(coalesce(sum(if({period}, revenue, 0)), 0)) AS {name}")
 
     sums = (
@@ -69,7 +69,8 @@ def _components(history: DataFrame, cutoff: date, horizon_days: int) -> DataFram
 
     channel, category = "(PARTITION BY channel)", "(PARTITION BY item_category)"
     factors = (
-        f"coalesce(try_divide(7 * sum(weekday_{day}) OVER {channel}, sum(past_year) OVER {channel}), 1)" for day in range(7)
+        f"coalesce(try_divide(7 * sum(weekday_{day}) OVER {channel}, sum(past_year) OVER {channel}), 1)"
+        for day in range(7)
     )
     pooled = sums.selectExpr(
         *SERIES,

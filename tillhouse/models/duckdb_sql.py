@@ -4,7 +4,8 @@ from tillhouse.sales.duckdb_sql import LINES_WITH_DETAILS, enriched
 
 PRICE_ELASTICITY = f"""
 WITH points AS (
-    SELECT i_category AS item_category, ln((sales_price * 100)::BIGINT / (list_price * 100)::BIGINT) AS x, ln(quantity) AS y
+    SELECT i_category AS item_category,
+           ln((sales_price * 100)::BIGINT / (list_price * 100)::BIGINT) AS x, ln(quantity) AS y
     FROM ({LINES_WITH_DETAILS}) LEFT JOIN item_dim ON i_item_sk = item_sk
     WHERE quantity > 0 AND list_price > 0 AND sales_price > 0
 )

@@ -57,8 +57,8 @@ class CustomerOutlook:
     def churn(self, models: Layer) -> DataFrame:
         """Each customer's ``churn_probability`` by the stored model, and whether they ``churned``."""
         log_odds = linear_predictor(load_weights(models, CHURN_MODEL), list(FEATURES))
-        probability = 1 / (1 + F.exp(-log_odds))
-        return self._present().select("customer_sk", probability.alias("churn_probability"), F.expr("next_visits = 0 AS churned"))
+        probability = (1 / (1 + F.exp(-log_odds))).alias("churn_probability")
+        return self._present().select("customer_sk", probability, F.expr("next_visits = 0 AS churned"))
 
     def train_spend(self, models: Layer) -> None:
         """Fit and store a Poisson regression for the number of visits, and the usual spend of a visit.
@@ -100,4 +100,5 @@ class CustomerOutlook:
             F.expr("count_if(age < 0) AS next_visits"),
             amount_or_zero(F.expr("sum(revenue) FILTER (WHERE age < 0)")).alias("next_spend"),
         )
-        return customers.where("visits > 0").selectExpr("*", *(f"{formula} AS {name}" for name, formula in FEATURES.items()))
+        features = {name: F.expr(formula) for name, formula in FEATURES.items()}
+        return customers.where("visits > 0").withColumns(features)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_or_zero
-from tillhouse.operators.joins import look_up
+from tillhouse.functions.money import amount_or_zero, ratio
 from tillhouse.sales.channels import fact_lines
 from tillhouse.sales.dimensions import ITEM, PROMOTION
-from tillhouse.sales.totals import Sales
-from tillhouse.sources.scratch import materialize
+from tillhouse.sales.totals import Sales, line_totals
 from tillhouse.sources.tables import Tables
 
 # Half the width of a 95% confidence interval, in standard errors.
@@ -21,7 +19,8 @@ def price_elasticity(tables: Tables) -> DataFrame:
     """Per category, the least squares line of ln(quantity) on ln(sales price / list price)."""
     lines = fact_lines(tables, "list_price", "sales_price").where("quantity > 0 AND list_price > 0 AND sales_price > 0")
     # Whole cents are exact as doubles, so equal discounts on different prices give the very same x.
-    points = lines.selectExpr("item_sk", "ln(double(sales_price * 100) / double(list_price * 100)) AS x", "ln(quantity) AS y")
+    price_ratio = "double(sales_price * 100) / double(list_price * 100)"
+    points = lines.selectExpr("item_sk", f"ln({price_ratio}) AS x", "ln(quantity) AS y")
     moments = (
         ITEM.attach(points, tables, "item_category")
         .groupBy("item_category")
@@ -53,35 +52,24 @@ def promotion_uplift(tables: Tables) -> DataFrame:
 
     A line whose item never sold unpromoted has no comparison. It counts as revenue, with no uplift.
     """
-    sales = Sales(fact_lines(tables, "promo_sk"), tables).select("item_sk", "sale_month")
-    lines = materialize(
-        sales.selectExpr("promo_sk", "item_sk", "concat_ws(' ', channel, sale_month) AS market", "quantity", "sale_amount")
-    )
-    unpromoted = lines.where("promo_sk IS NULL AND item_sk IS NOT NULL")
-    usual = materialize(
-        unpromoted.groupBy("item_sk").agg(
-            F.expr("double(sum(sale_amount)) / count(*) AS usual_amount"), F.expr("avg(quantity) AS usual_quantity")
-        )
-    )
-    climate = (
-        look_up(unpromoted, usual, "item_sk", "inner")
-        .groupBy("market")
-        .agg(F.expr("try_divide(double(sum(sale_amount)), sum(usual_amount)) AS climate"))
-    )
-    # A market is a channel and a month, so the calendar bounds their number.
-    compared = (
-        look_up(lines.where("promo_sk IS NOT NULL"), usual, "item_sk")
-        .join(F.broadcast(climate), "market", "left")
-        .selectExpr("*", "sale_amount - usual_amount * coalesce(climate, 1) AS gain")
-    )
-    effects = compared.groupBy("promo_sk").agg(
-        F.expr("count(*) AS line_count"),
-        F.expr("count(gain) AS compared_lines"),
-        F.expr("sum(sale_amount) AS revenue"),
-        F.expr("sum(quantity - usual_quantity) AS extra_units"),
-        F.expr("sum(gain) AS uplift"),
-        F.expr("stddev_samp(gain) * sqrt(count(gain)) AS standard_error"),
+    market = Window.partitionBy("channel", "sale_month")
+
+    def unpromoted(column: str) -> Column:
+        return F.sum(F.when(F.col("promo_sk").isNull(), F.col(column))).over(market)
+
+    climate = F.coalesce(F.try_divide(unpromoted("amount"), unpromoted("usual")), F.lit(1.0))
+    # A line gains ``amount - climate * usual``. Its sum and the sum of its squares follow from the moments.
+    gains = _compared_moments(tables).withColumn("climate", climate).groupBy("promo_sk").agg(
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("sum(compared_lines) AS compared_lines"),
+        F.expr("sum(revenue) AS revenue"),
+        F.expr("sum(extra_units) AS extra_units"),
+        F.expr("sum(amount - climate * usual) AS uplift"),
+        F.expr("sum(amount_squared - 2 * climate * amount_by_usual + pow(climate, 2) * usual_squared) AS squares"),
     )
+    variance = "greatest(squares - pow(uplift, 2) / compared_lines, 0) / (compared_lines - 1)"
+    standard_error = F.expr(f"if(compared_lines > 1, sqrt(compared_lines * {variance}), NULL)")
+    effects = gains.withColumn("standard_error", standard_error).drop("squares")
     return (
         PROMOTION.select(tables, "promo_name", "promo_cost")
         .join(effects, "promo_sk", "left")
@@ -96,3 +84,39 @@ def promotion_uplift(tables: Tables) -> DataFrame:
             "uplift - promo_cost AS uplift_after_cost",
         )
     )
+
+
+def _compared_moments(tables: Tables) -> DataFrame:
+    """Per promotion, channel and month: sums over the lines' ``amount`` and the ``usual`` one of their item.
+
+    Lines are totalled first, so the window over a best seller sees one row per promotion, channel
+    and month. Unpromoted lines have a null ``promo_sk``.
+    """
+    grain = ["promo_sk", "channel", "sale_month"]
+    cells = (
+        Sales(fact_lines(tables, "promo_sk"), tables)
+        .select("sale_month")
+        .groupBy("item_sk", *grain)
+        .agg(*line_totals(), F.expr("count(quantity) AS counted"), F.expr("sum(pow(sale_amount, 2)) AS squares"))
+        .join(ITEM.select(tables).withColumn("is_known", F.lit(True)), "item_sk", "left")
+    )
+
+    def unpromoted(column: str) -> Column:
+        is_baseline = F.col("promo_sk").isNull() & F.col("is_known")
+        return F.sum(F.when(is_baseline, F.col(column))).over(Window.partitionBy("item_sk"))
+
+    usual = {
+        "usual": ratio(unpromoted("revenue"), unpromoted("line_count")),
+        "usual_units": ratio(unpromoted("units"), unpromoted("counted")),
+    }
+    return cells.withColumns(usual).groupBy(*grain).agg(
+        F.expr("sum(line_count) AS line_count"),
+        F.expr("sum(revenue) AS revenue"),
+        F.expr("sum(units - counted * usual_units) AS extra_units"),
+        F.expr("sum(line_count) FILTER (WHERE usual IS NOT NULL) AS compared_lines"),
+        F.expr("double(sum(revenue) FILTER (WHERE usual IS NOT NULL)) AS amount"),
+        F.expr("sum(squares) FILTER (WHERE usual IS NOT NULL) AS amount_squared"),
+        F.expr("sum(revenue * usual) AS amount_by_usual"),
+        F.expr("sum(line_count * usual) AS usual"),
+        F.expr("sum(line_count * pow(usual, 2)) AS usual_squared"),
+    )

@@ -42,7 +42,8 @@ def recommend_items(history: Sales, tables: Tables, count: int = 10) -> DataFram
     places = _places_to_try(shelved, count)
     score = f"""(if(shelf = {ASSORTMENT}, 0, owned_on_shelf * (buyers / total_buyers))
                  + {PRIOR_PURCHASES} * try_divide(buyers, {found["purchases"]})) / (owned_in_all + {PRIOR_PURCHASES})"""
-    offers = look_up(places, displays, ["shelf", "place"], "inner").selectExpr("customer_sk", "item_sk", f"{score} AS score")
+    offered = look_up(places, displays, ["shelf", "place"], "inner")
+    offers = offered.selectExpr("customer_sk", "item_sk", f"{score} AS score")
 
     # Owned items come without a score, which marks them in the same aggregation that merges the two shelves.
     new_items = (

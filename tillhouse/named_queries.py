@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 PACKAGES = ("sales", "orders", "reports", "rfm", "quality", "baskets", "identity", "models", "plans", "streaming")
 
 
-def named_queries(package: str) -> dict[str, Callable[..., DataFrame]]:
-    """The queries of one package by name. Each can be called with a session and a folder of source tables."""
-    module = import_module(f"tillhouse.{package}.queries")
+def named_queries(*packages: str) -> dict[str, Callable[..., DataFrame]]:
+    """The queries of some packages, by default all. Each takes a session and a folder of source tables."""
+    modules = [import_module(f"tillhouse.{package}.queries") for package in packages or PACKAGES]
     return {
         name: function
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,7 +1,8 @@
-"""Frequent itemsets, counted level by level (Agrawal and Srikant, "Fast algorithms for mining association rules", 1994).
+"""Frequent itemsets, counted level by level.
 
 MLlib's FP-growth mines all baskets that hold an item in one task, which for a popular product class
-is a large share of the data. Here every level is an ordinary aggregation.
+is a large share of the data. Here every level is an ordinary aggregation (Agrawal and Srikant,
+"Fast algorithms for mining association rules", 1994).
 """
 
 from __future__ import annotations

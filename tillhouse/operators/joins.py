@@ -41,15 +41,13 @@ def look_up(
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be skewed, to a ``table`` that has few rows per key.
 
-    A table within Spark's broadcast limit is broadcast. Otherwise the rows of each hot key are
-    salted over all shuffle partitions, and only the table's rows for those keys are repeated.
+    Spark broadcasts a table that is within its limit. For a larger one, the rows of each hot key
+    are salted over all shuffle partitions, and only the table's rows for those keys are repeated.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Pass ``hot_keys`` to reuse them
     over several joins, or to look for them in a frame that is cheaper to compute than ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    is_hot = (hot_keys or HotKeys(rows, keys)).condition
+    is_hot = None if fits_broadcast(table) else (hot_keys or HotKeys(rows, keys)).condition
     if is_hot is None:
         return rows.join(table, keys, how)
 

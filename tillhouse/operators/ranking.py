@@ -47,7 +47,9 @@ def ranked(
     )
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
+def top_per_group(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
     Spark applies a filter on a row number inside every map task too, so at most ``count`` rows per

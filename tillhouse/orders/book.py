@@ -12,12 +12,12 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.orders.clean import ORDER_COLUMNS, earliest_records, is_valid, precedence, priced
 from tillhouse.orders.feed import order_time
-from tillhouse.plans.loads import Load, LoadLog, Target
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.loads import Load, LoadLog, Target
 
 
 class OrderChanges(NamedTuple):
-    """``changed`` has the clean orders that a load added (``sign`` 1) or removed (-1); ``current`` has all after it."""
+    """The clean orders that a load added (``sign`` 1) or removed (-1), and all that there are after it."""
 
     changed: DataFrame
     current: DataFrame
@@ -26,16 +26,16 @@ class OrderChanges(NamedTuple):
 class OrderBook:
     """The record that counts for every order id seen so far, in two silver tables.
 
-    ``<name>`` holds the valid ones. ``<name>_rejected`` holds the others, which must be remembered so
-    that a later, valid copy of such an order is not mistaken for a new one. Both are divided by the
-    month of the order, so a load rewrites the recent months and not the whole history.
+    ``<name>`` holds the valid ones, divided by the month of the order, so that a load rewrites the
+    recent months and not the whole history. ``<name>_rejected`` holds the others, which must be
+    remembered so that a later, valid copy of such an order is not mistaken for a new one.
     """
 
     def __init__(self, catalog: Catalog, name: str = "web_orders_current"):
         self.catalog = catalog
         self.name = name
-        self._clean = Target("silver", name, ("order_id",), "order_month")
-        self._rejected = Target("silver", f"{name}_rejected", ("order_id",), "order_month")
+        self._clean = Target("silver", name, key=("order_id",), partition_by="order_month")
+        self._rejected = Target("silver", f"{name}_rejected", key=("order_id",))
 
     def orders(self) -> DataFrame:
         """The stored clean orders: the rows that ``clean_orders`` gives over all records merged so far."""
@@ -55,11 +55,13 @@ class OrderBook:
             changes = _overtakings(load.keep(arrivals), stack([clean, load.stored(self._rejected, like=arrivals)]))
         changes = load.keep(changes)
 
-        winners = changes.where("sign = 1").drop("sign")
-        load.upsert(self._clean, winners.where(is_valid()), replacing=changes)
-        load.upsert(self._rejected, winners.where(~is_valid()), replacing=changes)
-        untouched = join_null_safe(clean, changes.select("order_id"), ["order_id"], "left_anti")
-        return OrderChanges(changes.where(is_valid()), stack([untouched, winners.where(is_valid())]))
+        for target, belongs in ((self._clean, is_valid()), (self._rejected, ~is_valid())):
+            own = changes.where(belongs)
+            load.upsert(target, own.where("sign = 1").drop("sign"), replacing=own.where("sign = -1"))
+
+        changed = changes.where(is_valid())
+        untouched = join_null_safe(clean, changed.where("sign = -1").select("order_id"), ["order_id"], "left_anti")
+        return OrderChanges(changed, stack([untouched, changed.where("sign = 1").drop("sign")]))
 
 
 def _overtakings(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
@@ -67,5 +69,5 @@ def _overtakings(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     rivals = join_null_safe(stored, arrivals.select("order_id"), ["order_id"], "left_semi")
     contest = stack([arrivals.withColumn("sign", F.lit(1)), rivals.withColumn("sign", F.lit(-1))])
     # An id has two rows at most here, and the stored one wins a tie.
-    place = F.row_number().over(Window.partitionBy("order_id").orderBy(precedence(), "sign"))
-    return contest.withColumn("place", place).where("(place = 1) = (sign = 1)").drop("place")
+    is_winner = F.row_number().over(Window.partitionBy("order_id").orderBy(precedence(), "sign")) == 1
+    return contest.withColumn("is_winner", is_winner).where("is_winner = (sign = 1)").drop("is_winner")

@@ -8,7 +8,9 @@ ORDER_DATE = f"make_timestamp(epoch_us({ORDER_TIME}))::DATE"
 BUYER = "nullif(lower(trim(customer_email, ' ')), '')"
 AMOUNT = "round(quantity * unit_price, 2)"
 
-_TEXT_FIELDS = "order_id, order_ts, customer_name, customer_email, customer_city, customer_state, item_category, item_name"
+_TEXT_FIELDS = """
+order_id, order_ts, customer_name, customer_email, customer_city, customer_state, item_category, item_name
+"""
 _FIELDS = f"{_TEXT_FIELDS}, quantity, unit_price, channel"
 _PRICED = f"{_TEXT_FIELDS}, quantity, unit_price, {AMOUNT} AS sale_amount, channel"
 

@@ -24,8 +24,10 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     ``data_type`` is the kind that all non-null values share. Integers widen to double, and any other
     mix falls back to string. ``first_file`` shows when a field began to carry values.
     """
-    objects = lines.select("source_file", json_object("line_text", MapType(StringType(), VariantType())).alias("record"))
-    entries = objects.selectExpr("source_file", "map_keys(record) AS names", "posexplode(record) AS (at, field_name, value)")
+    record = json_object("line_text", MapType(StringType(), VariantType()))
+    entries = lines.withColumn("record", record).selectExpr(
+        "source_file", "map_keys(record) AS names", "posexplode(record) AS (at, field_name, value)"
+    )
     # A field that is repeated within a line counts once, with its last value, as when it is loaded.
     last_entries = entries.where("NOT array_contains(slice(names, at + 2, size(names)), field_name)")
     values = last_entries.select("source_file", "field_name", json_kind(F.col("value")).alias("kind"))

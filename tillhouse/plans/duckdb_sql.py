@@ -59,7 +59,8 @@ changes AS (
     FROM ({scored("FROM standings")})
     QUALIFY segment IS DISTINCT FROM lag(segment) OVER (PARTITION BY customer_sk ORDER BY valid_from)
 )
-SELECT customer_sk, valid_from, lead(valid_from) OVER (PARTITION BY customer_sk ORDER BY valid_from) AS valid_to, segment
+SELECT customer_sk, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_sk ORDER BY valid_from) AS valid_to, segment
 FROM changes
 """
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_null_safe
-from tillhouse.plans.loads import Load, LoadLog, Target
 from tillhouse.reports.daily import kpi_of_customer_days
 from tillhouse.sales.channels import fact_lines
 from tillhouse.sales.dimensions import attach_date
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.loads import Load, LoadLog, Target
 from tillhouse.sources.tables import Tables
 
 DAILY_KPI = Target("gold", "daily_sales_kpi_current", key=("sale_date",))
 # Distinct counts cannot be added up, so each customer who was counted on a date is remembered.
 COUNTED_CUSTOMERS = Target("silver", "daily_counted_customers", partition_by="load_id")
+VISIT = ["sale_date", "customer_sk"]
 
 
 def arrived_sales(tables: Tables, condition: Column) -> Sales:
@@ -31,22 +32,14 @@ def merge_daily_kpi(catalog: Catalog, load_id: str, sales: Sales) -> bool:
     """Add a load of lines to the stored KPI table. Returns False, changing nothing, for a known load id."""
 
     def change(load: Load) -> None:
-        visit = ["sale_date", "customer_sk"]
-        days = sales.by_customer("sale_date", keep_unknown=True)
-        counted = load.stored(COUNTED_CUSTOMERS, like=days.select(*visit))
+        days = load.keep(sales.by_customer_key("sale_date"))
+        dates = days.select("sale_date").distinct()
         if not load.is_first:
-            days = load.keep(days)
-            # One row per calendar day at most, so the dates are safe to broadcast.
-            counted = join_null_safe(counted, F.broadcast(days.select("sale_date").distinct()), ["sale_date"], "left_semi")
-        # A customer who was counted before adds revenue and lines like an unknown one.
-        days = load.keep(
-            join_null_safe(days, counted.withColumn("counted", F.lit(True)), visit, "left")
-            .withColumn("customer_sk", F.expr("if(counted, NULL, customer_sk)"))
-        )
-        load.append(COUNTED_CUSTOMERS, days.where("customer_sk IS NOT NULL").select(*visit))
+            days = load.keep(_without_recounts(days, COUNTED_CUSTOMERS.read(catalog), dates))
+        load.append(COUNTED_CUSTOMERS, days.where("is_known").select(*VISIT))
 
         added = kpi_of_customer_days(days).withColumn("first_load_id", F.lit(None).cast("string"))
-        before = join_null_safe(load.stored(DAILY_KPI, like=added), days.select("sale_date"), ["sale_date"], "left_semi")
+        before = join_null_safe(load.stored(DAILY_KPI, like=added), dates, ["sale_date"], "left_semi")
         merged = (
             stack([before, added])
             .groupBy("sale_date")
@@ -71,3 +64,11 @@ def kpi_with_changes(catalog: Catalog, latest_load_id: str) -> DataFrame:
         .otherwise("kept")
     )
     return DAILY_KPI.read(catalog).withColumn("change_type", change_type).drop("first_load_id", "last_load_id")
+
+
+def _without_recounts(days: DataFrame, counted: DataFrame, dates: DataFrame) -> DataFrame:
+    """A customer who was counted on a date before adds revenue and lines to it like an unknown one."""
+    # One row per calendar day at most, so the dates are safe to broadcast.
+    rivals = join_null_safe(counted, F.broadcast(dates), ["sale_date"], "left_semi")
+    marked = join_null_safe(days, rivals.selectExpr(*VISIT, "true AS was_counted"), VISIT, "left")
+    return marked.withColumn("is_known", F.expr("is_known AND was_counted IS NULL")).drop("was_counted")

@@ -1,6 +1,6 @@
 """Named queries that run a batch job on the source tables in a folder, and report on what it stored.
 
-They write to an empty catalog in the scratch folder, unless they take one and are given it.
+They write to an empty catalog in the scratch folder, unless they are given one.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from tillhouse.functions.dates import shift_months
 from tillhouse.functions.money import LINE_AMOUNT, total
 from tillhouse.operators.frames import small_frame, stack
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.orders.book import OrderBook
 from tillhouse.orders.feed import parse_lines
 from tillhouse.plans import backfill, kpi_merge, rfm_merge, stages
-from tillhouse.plans.order_merge import OrderBook
 from tillhouse.reporting_dates import HALF_YEAR_END, LAST_CLOSE, YEAR_END
+from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE
 from tillhouse.sales.channels import STORE
 from tillhouse.sales.enrich import enriched_sales
 from tillhouse.sales.totals import Sales
@@ -26,7 +27,9 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import ParquetFolder
 
 
-def snapshot_table(spark: SparkSession, folder: str, table: str = STORE.table, catalog: Catalog | None = None) -> DataFrame:
+def snapshot_table(
+    spark: SparkSession, folder: str, table: str = STORE.table, catalog: Catalog | None = None
+) -> DataFrame:
     """Copy one source table into bronze, and read the copy back by its SQL name."""
     catalog = catalog or Catalog.scratch(spark)
     stages.snapshot_table(catalog, ParquetFolder(spark, folder, as_found=True), table)
@@ -35,7 +38,8 @@ def snapshot_table(spark: SparkSession, folder: str, table: str = STORE.table, c
 
 def bronze_snapshot(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Copy the nine source tables unchanged into bronze, and report their row counts and the total."""
-    counts = stages.build_bronze(catalog or Catalog.scratch(spark), ParquetFolder(spark, folder, as_found=True)).row_counts
+    source = ParquetFolder(spark, folder, as_found=True)
+    counts = stages.build_bronze(catalog or Catalog.scratch(spark), source).row_counts
     return small_frame(spark, [*counts.items(), ("total", sum(counts.values()))], "table_name string, row_count bigint")
 
 
@@ -58,49 +62,55 @@ def silver_refresh(spark: SparkSession, folder: str, catalog: Catalog | None = N
     return report.withColumn("min_sale_amount", F.col("min_sale_amount").cast(LINE_AMOUNT))
 
 
-def gold_refresh(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def gold_refresh(spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None) -> DataFrame:
     """Store the enriched sales, rebuild gold from them, and report each table's rows, revenue and verdict."""
-    catalog = Catalog.scratch(spark)
+    catalog = catalog or Catalog.scratch(spark)
     catalog.silver.write(stages.SILVER_SALES, enriched_sales(ParquetFolder(spark, folder)))
     result = stages.build_gold(catalog, as_of)
-    gold = catalog.gold if result.passed else stages.gold_tables(Sales(catalog.silver[stages.SILVER_SALES]), as_of)
     revenues = stack(
-        gold[table].agg(F.lit(table).alias("table_name"), total(column).alias("revenue"))
-        for table, column in {stages.GOLD_REVENUE: "total_revenue", stages.GOLD_DAILY_KPI: "daily_revenue"}.items()
+        result.audited[table].agg(F.lit(table).alias("table_name"), total(column).alias("revenue"))
+        for table, column in {GOLD_REVENUE: "total_revenue", GOLD_DAILY_KPI: "daily_revenue"}.items()
     )
     verdicts = [(check.table_name, check.checked_rows, check.passed) for check in result.checks]
     report = small_frame(spark, verdicts, "table_name string, row_count bigint, passed boolean")
     return report.join(revenues, "table_name", "left").select("table_name", "row_count", "revenue", "passed")
 
 
-def orders_clean_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def orders_clean_upsert(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """Store the clean orders of the history, merge the landed lines in, and return the stored table."""
     tables = ParquetFolder(spark, folder)
-    book = OrderBook(Catalog.scratch(spark))
+    book = OrderBook(catalog or Catalog.scratch(spark))
     book.merge("history", tables["order_feed"])
     book.merge("landed", parse_lines(tables["order_landing"]))
     return book.orders()
 
 
-def daily_kpi_late_merge(spark: SparkSession, folder: str, close: date = LAST_CLOSE) -> DataFrame:
+def daily_kpi_late_merge(
+    spark: SparkSession, folder: str, close: date = LAST_CLOSE, catalog: Catalog | None = None
+) -> DataFrame:
     """Store the daily KPIs of the lines that arrived by a close, merge in all later ones, and show what changed."""
-    tables, catalog = ParquetFolder(spark, folder), Catalog.scratch(spark)
+    tables, catalog = ParquetFolder(spark, folder), catalog or Catalog.scratch(spark)
     on_time = (F.col("arrival_date") <= close).eqNullSafe(True)
     kpi_merge.merge_daily_kpi(catalog, "on_time", kpi_merge.arrived_sales(tables, on_time))
     kpi_merge.merge_daily_kpi(catalog, "late", kpi_merge.arrived_sales(tables, ~on_time))
     return kpi_merge.kpi_with_changes(catalog, "late")
 
 
-def rfm_incremental_merge(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_incremental_merge(
+    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+) -> DataFrame:
     """Store customer totals as of a month before, merge in all other lines, and return the rescored state."""
-    sales, catalog, close = Sales.from_folder(spark, folder), Catalog.scratch(spark), shift_months(as_of, -1)
+    catalog = catalog or Catalog.scratch(spark)
+    sales, close = Sales.from_folder(spark, folder), shift_months(as_of, -1)
     closed = (F.col("sale_date") <= close).eqNullSafe(True)
     rfm_merge.merge_customer_totals(catalog, "closed", sales.where_date(closed), close)
     rfm_merge.merge_customer_totals(catalog, "latest", sales.where_date(~closed), as_of)
     return rfm_merge.CUSTOMER_STATE.read(catalog)
 
 
-def rfm_segment_history(spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None) -> DataFrame:
+def rfm_segment_history(
+    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+) -> DataFrame:
     """Each customer's segments as validity periods: catch up on eleven month ends, then add ``as_of``."""
     catalog = catalog or Catalog.scratch(spark)
     months = materialize(rfm_merge.customer_months(Sales.from_folder(spark, folder)))
@@ -109,9 +119,11 @@ def rfm_segment_history(spark: SparkSession, folder: str, as_of: date = YEAR_END
     return rfm_merge.SEGMENT_HISTORY.read(catalog).select("customer_sk", "valid_from", "valid_to", "segment")
 
 
-def sales_month_backfill(spark: SparkSession, folder: str, month: date = HALF_YEAR_END) -> DataFrame:
+def sales_month_backfill(
+    spark: SparkSession, folder: str, month: date = HALF_YEAR_END, catalog: Catalog | None = None
+) -> DataFrame:
     """Store the sales by month, repair one month, and report every month with the lines that it gained."""
-    tables, silver = ParquetFolder(spark, folder), Catalog.scratch(spark).silver
+    tables, silver = ParquetFolder(spark, folder), (catalog or Catalog.scratch(spark)).silver
     grain = ["sale_month", "channel"]
 
     def stored_totals() -> DataFrame:

@@ -14,8 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import small_frame
-from tillhouse.plans.stages import GOLD_TABLES, StageResult, build_bronze, build_gold, build_silver
+from tillhouse.plans.stages import StageResult, build_bronze, build_gold, build_silver
 from tillhouse.quality.gates import SILVER_LIMITS, Limits
+from tillhouse.reports.gold import GOLD_TABLES
 from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, CutPoints
 from tillhouse.sources.catalog import LAYERS, Catalog
 from tillhouse.sources.schemas import STAR_TABLES
@@ -62,7 +63,8 @@ class Refresh:
 
     def _silver(self) -> StageResult:
         bronze = self.catalog.bronze
-        return build_silver(self.catalog, bronze, bronze[BRONZE_ORDERS] if BRONZE_ORDERS in bronze else None, self.limits)
+        order_records = BRONZE_ORDERS.read(self.catalog) if BRONZE_ORDERS.name in bronze else None
+        return build_silver(self.catalog, bronze, order_records, self.limits)
 
     def _gold(self) -> StageResult:
         return build_gold(self.catalog, self.as_of, self.cut_points)

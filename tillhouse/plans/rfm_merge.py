@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_end
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import stack
-from tillhouse.plans.loads import Load, LoadLog, Target
 from tillhouse.rfm.scoring import customer_totals, with_recency, with_scores
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.loads import Load, LoadLog, Target
 
 CUSTOMER_STATE = Target("gold", "customer_rfm_current")
 # Open periods share the partition with a null end. Closed ones are written once and never again.
@@ -81,7 +81,9 @@ def extend_segment_history(catalog: Catalog, months: DataFrame, month_ends: Iter
         raise ValueError(f"not all of these days end a month: {', '.join(map(str, due))}")
 
     def change(load: Load) -> None:
-        observed = segments_at(months, due).selectExpr("customer_sk", "month_end AS valid_from", "date(NULL) AS valid_to", "segment")
+        observed = segments_at(months, due).selectExpr(
+            "customer_sk", "month_end AS valid_from", "date(NULL) AS valid_to", "segment"
+        )
         still_open = load.stored(SEGMENT_HISTORY, like=observed).where("valid_to IS NULL")
         history = Window.partitionBy("customer_sk").orderBy("valid_from")
         periods = (
@@ -90,6 +92,6 @@ def extend_segment_history(catalog: Catalog, months: DataFrame, month_ends: Iter
             .where("is_change")
             .select("customer_sk", "valid_from", F.lead("valid_from").over(history).alias("valid_to"), "segment")
         )
-        load.replace(SEGMENT_HISTORY, periods, partitions=[None, *map(str, due)])
+        load.replace_partitions(SEGMENT_HISTORY, periods, [None, *map(str, due)])
 
     return bool(due) and log.apply(due[-1].isoformat(), change)

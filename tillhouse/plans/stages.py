@@ -1,7 +1,8 @@
 """Build each layer from the one before it.
 
-A gate is evaluated before its tables are replaced, so a failed stage leaves the last good ones in
-place. The functions here report a failed gate; ``refresh`` turns it into an error.
+A stage drafts its tables, runs its gate on the files that it wrote, and publishes them only if the
+gate passes. So every plan runs once, and a failed stage leaves the last good tables in place. The
+functions here report a failed gate; ``StageResult.enforce`` turns it into an error.
 """
 
 from __future__ import annotations
@@ -17,31 +18,31 @@ from tillhouse.operators.frames import run_together
 from tillhouse.orders.clean import clean_orders
 from tillhouse.quality import gates
 from tillhouse.quality.checks import enforce
-from tillhouse.reports import daily, revenue
-from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, CutPoints, customer_segments
+from tillhouse.reports.gold import gold_tables
+from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, CutPoints
 from tillhouse.sales.channels import fact_rows
 from tillhouse.sales.enrich import enriched_sales
 from tillhouse.sales.totals import Sales
-from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.catalog import Catalog, Draft, Layer
 from tillhouse.sources.schemas import STAR_TABLES
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.ingest import BRONZE_ORDERS, OrderIngest
 
 SILVER_SALES = "sales_enriched"
 SILVER_ORDERS = "web_orders_clean"
-GOLD_REVENUE = "revenue_by_category_channel"
-GOLD_DAILY_KPI = "daily_sales_kpi"
-GOLD_SEGMENTS = "customer_rfm_segments"
-GOLD_TABLES = (GOLD_REVENUE, GOLD_DAILY_KPI, GOLD_SEGMENTS)
 
 
 @dataclass(frozen=True)
 class StageResult:
-    """How many rows a stage built for each table, and the report of its gate."""
+    """How many rows a stage built for each table, and the report of its gate.
+
+    ``audited`` has the tables as the gate saw them, so that the cause of a failure can be looked up.
+    """
 
     layer: str
     row_counts: Mapping[str, int]
-    checks: Sequence[Row] = field(default=())
+    checks: Sequence[Row] = ()
+    audited: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @property
     def failed_checks(self) -> int:
@@ -67,56 +68,46 @@ def build_bronze(
     """Snapshot the source tables and, given a landing folder, load its new order files meanwhile."""
     loads = {table: partial(snapshot_table, catalog, source, table) for table in tables}
     if landing is not None:
-        loads[BRONZE_ORDERS] = OrderIngest(catalog, landing).run
+        loads[BRONZE_ORDERS.name] = OrderIngest(catalog, landing).run
     return StageResult("bronze", run_together(catalog.spark, loads))
 
 
 def build_silver(
     catalog: Catalog, bronze: Tables, order_records: DataFrame | None, limits: gates.Limits = gates.SILVER_LIMITS
 ) -> StageResult:
-    """Rebuild the enriched sales if they pass the gate, and the clean orders, which have no gate.
+    """Rebuild the enriched sales if they pass the gate, and the clean orders, which have no gate."""
+    silver = catalog.silver
+    tables = {SILVER_SALES: enriched_sales(bronze)}
+    if order_records is not None:
+        tables[SILVER_ORDERS] = clean_orders(order_records)
+    drafts = _draft_together(silver, tables, replace_schema=True)
+
+    sales = silver.read(drafts[SILVER_SALES].version)
+    report = gates.silver_gate(sales, fact_rows(bronze), limits).collect()
+    result = StageResult("silver", _row_counts(drafts), report, {SILVER_SALES: sales})
+    for name, draft in drafts.items():
+        if result.passed or name not in result.audited:
+            silver.publish(draft.version)
+    return result
 
-    The gate reads only keys and amounts, so it costs a fraction of the write that it guards.
-    """
-    sales = enriched_sales(bronze)
 
-    def publish_sales() -> list[Row]:
-        report = gates.silver_gate(sales, fact_rows(bronze), limits).collect()
-        if all(check.passed for check in report):
-            catalog.silver.write(SILVER_SALES, sales, replace_schema=True)
-        return report
-
-    def publish_orders() -> int:
-        return catalog.silver.write(SILVER_ORDERS, clean_orders(order_records), replace_schema=True)
+def build_gold(catalog: Catalog, as_of: date | None = None, cut_points: CutPoints = DEFAULT_CUT_POINTS) -> StageResult:
+    """Rebuild the gold tables from stored silver. None is replaced if one is empty or would change its schema."""
+    gold = catalog.gold
+    drafts = _draft_together(gold, gold_tables(Sales(catalog.silver[SILVER_SALES]), as_of, cut_points))
 
-    actions = {SILVER_SALES: publish_sales} | ({} if order_records is None else {SILVER_ORDERS: publish_orders})
-    outcome = run_together(catalog.spark, actions)
-    report = outcome[SILVER_SALES]
-    return StageResult("silver", outcome | {SILVER_SALES: report[0].checked_rows}, report)
+    tables = {name: gold.read(draft.version) for name, draft in drafts.items()}
+    result = StageResult("gold", _row_counts(drafts), gates.gold_gate(tables).collect(), tables)
+    if result.passed:
+        for draft in drafts.values():
+            gold.publish(draft.version)
+    return result
 
 
-def gold_tables(sales: Sales, as_of: date | None = None, cut_points: CutPoints = DEFAULT_CUT_POINTS) -> dict[str, DataFrame]:
-    """The three gold tables by name. Recency is counted up to ``as_of``, by default today."""
-    return {
-        GOLD_REVENUE: revenue.by_category_channel(sales),
-        GOLD_DAILY_KPI: daily.sales_kpi(sales),
-        GOLD_SEGMENTS: customer_segments(sales, as_of, cut_points),
-    }
+def _draft_together(layer: Layer, tables: Mapping[str, DataFrame], replace_schema: bool = False) -> dict[str, Draft]:
+    writes = {name: partial(layer.draft, name, rows, replace_schema=replace_schema) for name, rows in tables.items()}
+    return run_together(layer.spark, writes)
 
 
-def build_gold(catalog: Catalog, as_of: date | None = None, cut_points: CutPoints = DEFAULT_CUT_POINTS) -> StageResult:
-    """Rebuild the gold tables from stored silver. None is replaced if one is empty or would change its schema."""
-    gold = catalog.gold
-    built = gold_tables(Sales(catalog.silver[SILVER_SALES]), as_of, cut_points)
-    tables = {name: gold.in_stored_shape(name, rows) for name, rows in built.items()}
-    try:
-        for rows in tables.values():
-            rows.persist()
-        report = gates.gold_gate(tables).collect()
-        result = StageResult("gold", {check.table_name: check.checked_rows for check in report}, report)
-        if result.passed:
-            run_together(catalog.spark, {name: partial(gold.write, name, rows) for name, rows in tables.items()})
-        return result
-    finally:
-        for rows in tables.values():
-            rows.unpersist()
+def _row_counts(drafts: Mapping[str, Draft]) -> dict[str, int]:
+    return {name: draft.row_count for name, draft in drafts.items()}

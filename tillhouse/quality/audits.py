@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero
@@ -53,7 +53,9 @@ def orphan_keys(tables: Tables) -> DataFrame:
 
     known_keys = stack(
         tables[dimension.table].selectExpr(
-            f"{dimension_no[dimension.table]} AS dimension_no", f"bigint({dimension.source_key}) AS key", "true AS found"
+            f"{dimension_no[dimension.table]} AS dimension_no",
+            f"bigint({dimension.source_key}) AS key",
+            "true AS found",
         )
         for dimension in KEY_SUFFIXES.values()
     )
@@ -96,7 +98,7 @@ def reconcile(stages: Sequence[Stage]) -> DataFrame:
         for stage in stages
     )
 
-    def gap(figure: str):
+    def gap(figure: str) -> Column:
         baseline = F.max(F.when(F.col("stage_name") == stages[0].name, F.col(figure))).over(Window.partitionBy())
         return baseline - F.col(figure)
 
@@ -110,7 +112,8 @@ def volume_anomalies(sales: Sales, weeks: int = 8, factor: float = 2, min_usual:
     """
     days = fill_days(sales.dated().totals("channel", "sale_date").drop("revenue", "units"), "sale_date", ["channel"])
     weeks_before = Window.partitionBy("channel", F.dayofweek("sale_date")).orderBy("sale_date").rowsBetween(-weeks, -1)
-    median = F.when(F.count("line_count").over(weeks_before) == weeks, F.percentile("line_count", 0.5).over(weeks_before))
+    has_all_weeks = F.count("line_count").over(weeks_before) == weeks
+    median = F.when(has_all_weeks, F.percentile("line_count", 0.5).over(weeks_before))
 
     count, usual = F.col("line_count"), F.col("usual_count")
     verdict = (

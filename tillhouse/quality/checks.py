@@ -60,14 +60,17 @@ class Check:
         return _keeps_bound(lowest, ratio(self.flagged, self.checked), F.lit(self.threshold))
 
 
-def min_rows(subject: str, minimum: int) -> Check:
-    """At least so many rows, against empty and truncated loads."""
-    return Check("min_rows", subject, "row count", minimum, row_count(), F.lit(0), lowest=row_count())
+def min_rows(subject: str, minimum: int, *, rows: Column | None = None) -> Check:
+    """At least so many rows, against empty and truncated loads. ``rows`` counts them in a table of totals."""
+    rows = row_count() if rows is None else rows
+    return Check("min_rows", subject, "row count", minimum, rows, F.lit(0), lowest=rows)
 
 
-def max_null_ratio(column: str, limit: float) -> Check:
-    """At most this share of nulls in a column."""
-    return Check("null_ratio", column, "share of nulls", limit, row_count(), null_count(column))
+def max_null_ratio(column: str, limit: float, *, rows: Column | None = None, nulls: Column | None = None) -> Check:
+    """At most this share of nulls in a column. ``rows`` and ``nulls`` count them in a table of totals."""
+    rows = row_count() if rows is None else rows
+    nulls = null_count(column) if nulls is None else nulls
+    return Check("null_ratio", column, "share of nulls", limit, rows, nulls)
 
 
 def max_share(name: str, subject: str, condition: Column, limit: float) -> Check:
@@ -77,7 +80,8 @@ def max_share(name: str, subject: str, condition: Column, limit: float) -> Check
 
 def non_negative(column: str) -> Check:
     """No value below zero. A column without values passes."""
-    return Check("non_negative", column, "minimum", 0, row_count(), F.expr(f"count_if(`{column}` < 0)"), column_min(column))
+    negatives = F.expr(f"count_if(`{column}` < 0)")
+    return Check("non_negative", column, "minimum", 0, row_count(), negatives, lowest=column_min(column))
 
 
 def max_row_loss(

@@ -57,7 +57,9 @@ def _cells(*tables: str) -> str:
 
 SALES_CELLS = _cells("store_sales", "catalog_sales", "web_sales")
 
-ROW_COUNTS = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in STAR_TABLES)
+ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in STAR_TABLES
+)
 
 CHECK_MIN_ROWS = f"""
 SELECT *, {_at_least("table_name", "row count", "row_count", "min_rows")}
@@ -172,7 +174,8 @@ WITH stages AS (
     UNION ALL SELECT 'rfm_metrics', sum(frequency), sum(monetary) FROM ({RFM_METRICS})
 ),
 figures AS (
-    SELECT stage_name, coalesce(lines, 0)::BIGINT AS line_count, coalesce(amount, 0)::DECIMAL(20,2) AS revenue FROM stages
+    SELECT stage_name, coalesce(lines, 0)::BIGINT AS line_count, coalesce(amount, 0)::DECIMAL(20,2) AS revenue
+    FROM stages
 )
 SELECT *, (SELECT line_count FROM figures WHERE stage_name = 'bronze') - line_count AS line_gap,
        ((SELECT revenue FROM figures WHERE stage_name = 'bronze') - revenue)::DECIMAL(20,2) AS revenue_gap
@@ -180,13 +183,18 @@ FROM figures
 """
 
 DAILY_VOLUME_ANOMALIES = f"""
-WITH counted AS (SELECT channel, sale_date, count(*) AS n FROM ({SALES_ENRICHED}) WHERE sale_date IS NOT NULL GROUP BY ALL),
+WITH counted AS (
+    SELECT channel, sale_date, count(*) AS n FROM ({SALES_ENRICHED}) WHERE sale_date IS NOT NULL GROUP BY ALL
+),
 days AS (
     SELECT channel,
-           unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM counted))::DATE AS sale_date
+           unnest((SELECT generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY) FROM counted))::DATE
+               AS sale_date
     FROM (SELECT DISTINCT channel FROM counted)
 ),
-series AS (SELECT channel, sale_date, coalesce(n, 0) AS line_count FROM days LEFT JOIN counted USING (channel, sale_date)),
+series AS (
+    SELECT channel, sale_date, coalesce(n, 0) AS line_count FROM days LEFT JOIN counted USING (channel, sale_date)
+),
 compared AS (
     SELECT today.*, if(count(past.line_count) = 8, median(past.line_count), NULL) AS usual_count
     FROM series AS today

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import LINE_AMOUNT
@@ -34,7 +34,9 @@ FEED_LIMITS = Limits(max_row_loss=0.05)
 SLICE_LIMITS = Limits(min_rows=1)
 
 
-def check_tables(tables: Tables, names: Iterable[str], checks_for: Callable[[str, DataFrame], list[Check]]) -> DataFrame:
+def check_tables(
+    tables: Tables, names: Iterable[str], checks_for: Callable[[str, DataFrame], list[Check]]
+) -> DataFrame:
     """One report on several tables, with ``table_name``. Each is scanned once, and all at the same time."""
 
     def measured(name: str) -> DataFrame:
@@ -79,12 +81,11 @@ def feed_checks(records: DataFrame, limits: Limits = FEED_LIMITS) -> list[Check]
 
 def row_loss_by_stage(upstream: DataFrame, downstream: DataFrame, stages: Iterable[str], limit: float) -> DataFrame:
     """A row loss check for each of the ``stages``, on two frames whose ``stage`` column names them."""
-    counts = stack(
-        [upstream.groupBy("stage").agg(F.expr("count(*) AS before")), downstream.groupBy("stage").agg(F.expr("count(*) AS after"))],
-        fill_missing=True,
-    )
+    before = upstream.groupBy("stage").agg(checks.row_count().alias("before"))
+    after = downstream.groupBy("stage").agg(checks.row_count().alias("after"))
+    counts = stack([before, after], fill_missing=True)
 
-    def rows_in(stage: str, side: str):
+    def rows_in(stage: str, side: str) -> Column:
         return F.zeroifnull(F.sum(F.when(F.col("stage") == stage, F.col(side))))
 
     suite = [
@@ -96,17 +97,16 @@ def row_loss_by_stage(upstream: DataFrame, downstream: DataFrame, stages: Iterab
 
 def silver_gate_by_month(tables: Tables, limits: Limits = SLICE_LIMITS) -> DataFrame:
     """The silver checks per channel and month. One bad load rarely moves the ratios of the whole table."""
-    customer_months = Sales(fact_rows(tables), tables).by_customer(
+    customer_months = Sales(fact_rows(tables), tables).by_customer_key(
         "channel",
         "sale_month",
-        keep_unknown=True,
         also=[F.count("sale_amount").alias("sales_rows"), F.min("sale_amount").alias("sale_amount")],
     )
     source_rows, sales_rows = F.sum("line_count"), F.sum("sales_rows")
-    without_customer = F.expr("sum(if(customer_sk IS NULL, sales_rows, 0))")
+    without_customer = F.expr("sum(if(is_known, 0, sales_rows))")
 
-    enough = Check("min_rows", "sales", "row count", limits.min_rows, sales_rows, F.lit(0), lowest=sales_rows)
-    nulls = Check("null_ratio", "customer_sk", "share of nulls", limits.max_null_customers, sales_rows, without_customer)
+    enough = checks.min_rows("sales", limits.min_rows, rows=sales_rows)
+    nulls = checks.max_null_ratio("customer_sk", limits.max_null_customers, rows=sales_rows, nulls=without_customer)
     amounts = checks.non_negative("sale_amount")
     loss = checks.max_row_loss("sales", limits.max_row_loss, upstream=source_rows, downstream=sales_rows)
     return customer_months.groupBy("channel", "sale_month").agg(

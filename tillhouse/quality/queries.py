@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.orders.clean import clean_orders
-from tillhouse.plans.stages import gold_tables
 from tillhouse.quality import audits, checks, gates, profiling
 from tillhouse.reporting_dates import YEAR_END
 from tillhouse.reports import daily, revenue
+from tillhouse.reports.gold import gold_tables
 from tillhouse.rfm.scoring import customer_totals
 from tillhouse.sales.channels import CHANNELS, SALES_TABLES, fact_rows
 from tillhouse.sales.enrich import enriched_sales
@@ -121,10 +121,11 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and revenue traced from bronze through silver to gold, with what each table leaves out."""
     tables = ParquetFolder(spark, folder)
     sales = Sales.from_star(tables)
+    revenues = revenue.by_category_channel(sales)
     stages = [
         audits.Stage("bronze", fact_rows(tables), "1", "sale_amount"),
         audits.Stage("sales_enriched", enriched_sales(tables), "1", "sale_amount"),
-        audits.Stage("revenue_by_category_channel", revenue.by_category_channel(sales), "num_transactions", "total_revenue"),
+        audits.Stage("revenue_by_category_channel", revenues, "num_transactions", "total_revenue"),
         audits.Stage("daily_sales_kpi", daily.sales_kpi(sales), "daily_order_count", "daily_revenue"),
         audits.Stage("rfm_metrics", customer_totals(sales), "frequency", "monetary"),
     ]
@@ -168,7 +169,8 @@ def null_count(spark: SparkSession, folder: str) -> DataFrame:
 def column_min(spark: SparkSession, folder: str) -> DataFrame:
     """The smallest price, quantity and amount of the enriched sales, 0 where there is none."""
     sales = enriched_sales(ParquetFolder(spark, folder))
-    return sales.agg(*(checks.column_min(name).alias(f"min_{name}") for name in ("item_price", "quantity", "sale_amount")))
+    measures = ("item_price", "quantity", "sale_amount")
+    return sales.agg(*(checks.column_min(name).alias(f"min_{name}") for name in measures))
 
 
 def _per_table(names: Iterable[str], report_on: Callable[[str], DataFrame]) -> DataFrame:

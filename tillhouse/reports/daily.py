@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero, ratio, total
-from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.quantiles import Histogram
 from tillhouse.operators.series import fill_days
@@ -21,15 +20,15 @@ ACTIVE_WINDOW_DAYS = 30
 
 def sales_kpi(sales: Sales) -> DataFrame:
     """Revenue, lines and exact distinct customers per date, oldest first after the undated lines."""
-    return kpi_of_customer_days(sales.by_customer("sale_date", keep_unknown=True)).orderBy(F.asc_nulls_first("sale_date"))
+    return kpi_of_customer_days(sales.by_customer_key("sale_date")).orderBy(F.asc_nulls_first("sale_date"))
 
 
 def kpi_of_customer_days(customer_days: DataFrame) -> DataFrame:
-    """The daily figures of totals in which a known customer occurs at most once per date."""
+    """The daily figures of totals per customer key and date. A customer counts where ``is_known`` is true."""
     return customer_days.groupBy("sale_date").agg(
         total("revenue").alias("daily_revenue"),
         F.sum("line_count").alias("daily_order_count"),
-        F.count("customer_sk").alias("daily_unique_customers"),
+        F.count_if("is_known").alias("daily_unique_customers"),
     )
 
 
@@ -40,17 +39,20 @@ def kpi_trend(sales: Sales) -> DataFrame:
     counts its customer in, and out again at the next visit or after thirty days. The running sum of
     these changes, over one row per calendar day, is the exact count.
     """
-    dated = sales.dated()
     visits = Window.partitionBy("customer_sk").orderBy("sale_date")
-    stays = dated.by_customer("sale_date").select(
+    stays = sales.dated().by_customer_key("sale_date").select(
         "sale_date",
-        F.lag("sale_date").over(visits).isNull().cast("int").alias("is_first"),
+        "revenue",
+        F.col("is_known").cast("int").alias("customers"),
+        (F.col("is_known") & F.lag("sale_date").over(visits).isNull()).cast("int").alias("is_first"),
         F.least(F.lead("sale_date").over(visits), F.date_add("sale_date", ACTIVE_WINDOW_DAYS)).alias("ends_on"),
     )
-    changes = stays.selectExpr("stack(2, sale_date, 1, is_first, ends_on, -1, 0) AS (sale_date, change, is_first)")
+    changes = stays.selectExpr(
+        """stack(2, sale_date, revenue, customers, is_first,
+                    ends_on, NULL, -customers, 0) AS (sale_date, revenue, change, is_first)"""
+    )
     days = (
-        stack([dated.totals("sale_date"), changes], fill_missing=True)
-        .groupBy("sale_date")
+        changes.groupBy("sale_date")
         .agg(*(F.sum(name).alias(name) for name in ("revenue", "change", "is_first")))
         .selectExpr("*", "max(if(revenue IS NULL, NULL, sale_date)) OVER () AS last_sale_date")
         .where("sale_date <= last_sale_date")

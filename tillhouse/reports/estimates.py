@@ -21,7 +21,10 @@ def daily_customer_sketches(sales: Sales) -> DataFrame:
         sales.dated()
         .by_customer("sale_date", "channel")
         .groupBy("sale_date", "channel")
-        .agg(F.sum("line_count").alias("line_count"), F.hll_sketch_agg("customer_sk", CUSTOMER_SKETCH_BITS).alias("customers"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.hll_sketch_agg("customer_sk", CUSTOMER_SKETCH_BITS).alias("customers"),
+        )
     )
 
 

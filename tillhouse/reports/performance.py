@@ -28,8 +28,8 @@ def stores(tables: Tables) -> DataFrame:
 
 def promotion_periods(tables: Tables) -> DataFrame:
     """Every promotion with its name, cost, ``start_date`` and ``end_date``."""
-    promotions = PROMOTION.select(tables, *PROMOTION.attributes)
-    return attach_date(attach_date(promotions, tables, "start_date_sk", "start_date"), tables, "end_date_sk", "end_date")
+    with_start = attach_date(PROMOTION.select(tables, *PROMOTION.attributes), tables, "start_date_sk", "start_date")
+    return attach_date(with_start, tables, "end_date_sk", "end_date")
 
 
 def promotions(tables: Tables) -> DataFrame:

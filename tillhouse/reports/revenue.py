@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,26 +32,33 @@ def by_region(tables: Tables) -> DataFrame:
     """``by_category_channel`` split by the state of the address that each line was sold or billed to."""
     lines = fact_lines(tables, "address_sk")
     located = ADDRESS.attach(ITEM.attach(lines, tables, "item_category"), tables, "region", sample=lines)
-    return located.groupBy("region", "item_category", "channel").agg(*line_totals()).withColumnsRenamed(PUBLISHED_TOTALS)
+    totals = located.groupBy("region", "item_category", "channel").agg(*line_totals())
+    return totals.withColumnsRenamed(PUBLISHED_TOTALS)
 
 
 def cube(sales: Sales) -> DataFrame:
     """Totals and exact distinct customers for every subset of year, category and channel.
 
-    The ``all_*`` flags tell a subtotal from a real null. The cube multiplies its input by eight, so
-    it is built from per-customer totals and not from lines.
+    The ``all_*`` flags tell a subtotal from a real null. Spark's own cube would shuffle every row
+    eight times to count distinct customers. Here a customer's totals meet in one task first, where
+    they are multiplied and merged again, so only finished cells are shuffled.
     """
     axes = {"all_years": "sale_year", "all_categories": "item_category", "all_channels": "channel"}
-    cells = (
-        sales.by_customer(*axes.values(), keep_unknown=True)
-        .cube(*axes.values())
-        .agg(
-            *added_totals(),
-            F.count_distinct("customer_sk").alias("unique_customers"),
-            *((F.grouping(axis) == 1).alias(flag) for flag, axis in axes.items()),
-        )
+    cell = [*axes, *axes.values()]
+    subsets = [
+        F.struct(*(F.lit(is_totalled).alias(flag) for flag, is_totalled in zip(axes, choice)))
+        for choice in product([False, True], repeat=len(axes))
+    ]
+    customer_cells = (
+        sales.by_customer_key(*axes.values())
+        .repartition("customer_sk")
+        .select("*", F.inline(F.array(*subsets)))
+        .withColumns({axis: F.when(~F.col(flag), F.col(axis)) for flag, axis in axes.items()})
+        .groupBy("customer_sk", "is_known", *cell)
+        .agg(*added_totals())
     )
-    return cells.select(*axes, *axes.values(), *PUBLISHED_TOTALS, "unique_customers").withColumnsRenamed(PUBLISHED_TOTALS)
+    cells = customer_cells.groupBy(*cell).agg(*added_totals(), F.count_if("is_known").alias("unique_customers"))
+    return cells.withColumnsRenamed(PUBLISHED_TOTALS)
 
 
 def monthly_growth(sales: Sales) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import amount_or_zero, ratio, total
@@ -77,11 +77,14 @@ def category_mix(sales: Sales, as_of: date | None = None) -> DataFrame:
         .groupBy("segment", "item_category")
         .agg(total("revenue").alias("revenue"), F.expr("count(*) AS customers"))
     )
-    revenue = F.sum("revenue")
+
+    def revenue_per(*columns: str) -> Column:
+        return F.sum("revenue").over(Window.partitionBy(*columns))
+
     return mix.withColumns(
         {
-            "segment_share": ratio("revenue", revenue.over(Window.partitionBy("segment"))),
-            "overall_share": ratio(revenue.over(Window.partitionBy("item_category")), revenue.over(Window.partitionBy())),
+            "segment_share": ratio("revenue", revenue_per("segment")),
+            "overall_share": ratio(revenue_per("item_category"), revenue_per()),
         }
     )
 

@@ -58,7 +58,8 @@ DEFAULT_CUT_POINTS = CutPoints()
 
 def customer_totals(sales: Sales) -> DataFrame:
     """Per known customer: ``last_sale_date``, ``frequency`` (lines, not orders) and ``monetary``."""
-    return sales.by_customer().selectExpr("customer_sk", "last_sale_date", "line_count AS frequency", "revenue AS monetary")
+    totals = sales.by_customer()
+    return totals.selectExpr("customer_sk", "last_sale_date", "line_count AS frequency", "revenue AS monetary")
 
 
 def with_recency(totals: DataFrame, as_of: date | None, last_date: str = "last_sale_date") -> DataFrame:

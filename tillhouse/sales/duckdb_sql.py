@@ -40,7 +40,8 @@ SALES_DEDUPLICATED = enriched(
            ss_net_paid::DECIMAL(10,2) AS sale_amount, 'store' AS channel, ss_ticket_number AS order_number, copies
     FROM (SELECT *, count(*) AS copies FROM store_sales WHERE ss_net_paid IS NOT NULL GROUP BY ALL)
     UNION ALL
-    SELECT cs_bill_customer_sk, cs_item_sk, cs_sold_date_sk, cs_quantity, cs_net_paid, 'catalog', cs_order_number, copies
+    SELECT cs_bill_customer_sk, cs_item_sk, cs_sold_date_sk, cs_quantity, cs_net_paid, 'catalog',
+           cs_order_number, copies
     FROM (SELECT *, count(*) AS copies FROM catalog_sales WHERE cs_net_paid IS NOT NULL GROUP BY ALL)
     UNION ALL
     SELECT ws_bill_customer_sk, ws_item_sk, ws_sold_date_sk, ws_quantity, ws_net_paid, 'web', ws_order_number, copies

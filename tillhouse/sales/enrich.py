@@ -26,10 +26,14 @@ SALES_COLUMNS = (
 )
 
 
-def enrich(lines: DataFrame, tables: Tables, *carried: str) -> DataFrame:
-    """Describe conformed lines. A null or unmatched key nulls that dimension's columns, itself included."""
-    described = ITEM.attach(lines, tables, *ITEM_DETAILS)
-    described = CUSTOMER.attach(described, tables, *CUSTOMER_DETAILS, sample=lines)
+def enrich(lines: DataFrame, tables: Tables, *carried: str, sample: DataFrame | None = None) -> DataFrame:
+    """Describe conformed lines. A null or unmatched key nulls that dimension's columns, itself included.
+
+    ``sample`` is a cheaper frame with the same keys as ``lines``, in which to look for hot ones.
+    """
+    sample = lines if sample is None else sample
+    described = ITEM.attach(lines, tables, *ITEM_DETAILS, sample=sample)
+    described = CUSTOMER.attach(described, tables, *CUSTOMER_DETAILS, sample=sample)
     return attach_date(described, tables).selectExpr(*SALES_COLUMNS, *carried)
 
 
@@ -46,4 +50,5 @@ def deduplicated_sales(tables: Tables) -> DataFrame:
         counted = replace(channel, details={**channel.details, "copies": "count"})
         return conform(fact.groupBy(*fact.columns).count(), counted, "order_number", "copies")
 
-    return enrich(with_amount(stack(map(distinct_rows, CHANNELS))), tables, "order_number", "copies")
+    lines = with_amount(stack(map(distinct_rows, CHANNELS)))
+    return enrich(lines, tables, "order_number", "copies", sample=fact_lines(tables))

@@ -70,24 +70,28 @@ class Sales:
         lines = self.select(*by)
         if self.dimensions is None:
             return lines.groupBy("item_sk", "item_category", *by).agg(*line_totals())
-        return ITEM.attach_to_totals(lines.groupBy("item_sk", *by).agg(*line_totals()), self.dimensions, "item_category")
-
-    def by_customer(self, *by: str, keep_unknown: bool = False, also: Sequence[Column] = ()) -> DataFrame:
-        """One row per known customer and ``by``, with ``last_sale_date`` and any aggregates in ``also``.
-
-        With ``keep_unknown`` the other lines are there too, in any number of rows with a null customer.
-        """
-        lines = self.select("sale_date", *by)
-        if not keep_unknown:
-            lines = lines.where("customer_sk IS NOT NULL")
-        last_sale = F.expr("max(sale_date) AS last_sale_date")
-        totals = lines.groupBy("customer_sk", *by).agg(*line_totals(), last_sale, *also)
+        totals = lines.groupBy("item_sk", *by).agg(*line_totals())
+        return ITEM.attach_to_totals(totals, self.dimensions, "item_category")
+
+    def by_customer(self, *by: str, also: Sequence[Column] = ()) -> DataFrame:
+        """One row per known customer and ``by``, with ``last_sale_date`` and any aggregates in ``also``."""
+        totals = self._per_customer_key(by, also).where("customer_sk IS NOT NULL")
         if self.dimensions is None:
             return totals
-        if keep_unknown:
-            return CUSTOMER.attach_to_totals(totals, self.dimensions)
         return totals.join(CUSTOMER.select(self.dimensions), "customer_sk", "left_semi")
 
+    def by_customer_key(self, *by: str, also: Sequence[Column] = ()) -> DataFrame:
+        """``by_customer`` over all lines: ``is_known`` is false where the key is null or has no customer."""
+        totals = self._per_customer_key(by, also)
+        if self.dimensions is None:
+            return totals.withColumn("is_known", F.col("customer_sk").isNotNull())
+        known = CUSTOMER.select(self.dimensions).withColumn("is_known", F.lit(True))
+        return totals.join(known, "customer_sk", "left").withColumn("is_known", F.col("is_known").isNotNull())
+
+    def _per_customer_key(self, by: Sequence[str], also: Sequence[Column]) -> DataFrame:
+        last_sale = F.max("sale_date").alias("last_sale_date")
+        return self.select("sale_date", *by).groupBy("customer_sk", *by).agg(*line_totals(), last_sale, *also)
+
 
 def line_totals() -> list[Column]:
     """The aggregates that turn single lines into totals."""

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a dimension whose share per partition is within the broadcast limit, rather than sort all lines.
+    "spark.sql.join.preferSortMergeJoin": "false",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression triples the time it takes to build a plan.

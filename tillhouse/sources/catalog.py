@@ -1,7 +1,9 @@
 """Stored tables in three layers: bronze (as received), silver (cleaned) and gold (for reports).
 
-A table's files lie at ``<root>/<layer>/<table>`` and SQL finds it as ``<catalog>_<layer>.<table>``.
-Its schema is also noted beside the files, so that a new session needs no metastore to read it.
+Overwriting plain files in place would leave readers with half a table, and a failed run with none.
+So each table has two folders, ``<root>/<layer>/<table>/blue`` and ``green``. New rows are drafted in
+the one that is not in use, can be audited there, and are published by a small note beside it. A new
+session needs only these notes. SQL finds the published rows as ``<catalog>_<layer>.<table>``.
 """
 
 from __future__ import annotations
@@ -10,7 +12,8 @@ import json
 import re
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +21,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import SharedPath
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.tables import file_stream_options
 
 LAYERS = ("bronze", "silver", "gold")
+TABLE_FOLDERS = ("blue", "green")
 
 
 class SchemaChangeError(ValueError):
@@ -27,24 +32,39 @@ class SchemaChangeError(ValueError):
 
 
 class MissingTableError(LookupError):
-    """A table was read before any job wrote it."""
+    """A table was read before any job published it."""
 
 
 @dataclass(frozen=True)
-class TableDefinition:
+class TableVersion:
+    """What a reader must know about one complete write of a table. The highest number counts."""
+
+    table: str
+    number: int
     schema: StructType
     file_format: str
-    partition_by: str | None
+    partition_by: str | None = None
+
+    @property
+    def folder(self) -> str:
+        return TABLE_FOLDERS[self.number % 2]
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
     @classmethod
-    def from_json(cls, text: str) -> TableDefinition:
+    def from_json(cls, text: str) -> TableVersion:
         fields = json.loads(text)
         return cls(**{**fields, "schema": StructType.fromJson(fields["schema"])})
 
 
+class Draft(NamedTuple):
+    """Rows that are written in full, but that readers of the table do not see yet."""
+
+    version: TableVersion
+    row_count: int
+
+
 class Catalog:
     """The three layers under one name. ``root`` defaults to a folder in Spark's warehouse."""
 
@@ -68,7 +88,7 @@ class Catalog:
         """Make every stored table known to SQL, for sessions without a lasting metastore."""
         for layer in self.layers.values():
             for table in layer.tables():
-                layer.register(table)
+                layer.register(layer.published(table))
 
 
 @dataclass(frozen=True)
@@ -81,75 +101,125 @@ class Layer:
     file_format: str
 
     def __contains__(self, table: str) -> bool:
-        return self.definition(table) is not None
+        return self._latest(table) is not None
 
     def __getitem__(self, table: str) -> DataFrame:
-        definition = self._existing(table)
-        return self.spark.read.load(self.path(table), definition.file_format, definition.schema)
+        return self.read(self.published(table))
 
     def tables(self) -> list[str]:
-        return [name.removesuffix(".json") for name in (self.root / "_tables").names()]
-
-    def path(self, table: str) -> str:
-        return (self.root / _identifier(table)).uri
+        """The names of all published tables."""
+        return [name for name in self.root.names() if _is_identifier(name) and name in self]
 
     def qualified(self, table: str) -> str:
+        """The table's name in SQL."""
         return f"{self.database}.{_identifier(table)}"
 
-    def definition(self, table: str) -> TableDefinition | None:
-        text = self._definition_file(table).read_text()
-        return TableDefinition.from_json(text) if text else None
-
-    def create(self) -> None:
-        """Create the layer's database if it is absent."""
-        location = self.root.uri.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
-
-    def write(self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: str | None = None) -> int:
-        """Replace all rows of a table, creating it if absent, and return how many were written.
-
-        Other column names or types than the stored ones are refused before anything is changed,
+    def published(self, table: str) -> TableVersion:
+        """The version that readers see."""
+        version = self._latest(table)
+        if version is None:
+            raise MissingTableError(f"{self.qualified(table)} has not been written yet")
+        return version
+
+    def location(self, version: TableVersion) -> SharedPath:
+        """The folder of a version's files."""
+        return self.root / _identifier(version.table) / version.folder
+
+    def read(self, version: TableVersion) -> DataFrame:
+        """The rows of a published or drafted version."""
+        return self.spark.read.load(self.location(version).uri, version.file_format, version.schema)
+
+    def stream(self, table: str) -> DataFrame:
+        """The rows of a table that a stream appends to, as a stream for further jobs."""
+        version = self.published(table)
+        reader = self.spark.readStream.options(**file_stream_options())
+        return reader.load(self.location(version).uri, version.file_format, version.schema)
+
+    def write(
+        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: str | None = None
+    ) -> int:
+        """Replace all rows of a table, creating it if absent, and return how many were written."""
+        draft = self.draft(table, rows, replace_schema=replace_schema, partition_by=partition_by)
+        self.publish(draft.version)
+        return draft.row_count
+
+    def draft(
+        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: str | None = None
+    ) -> Draft:
+        """Write the next version of a table without publishing it.
+
+        Other column names or types than the published ones are refused before anything is written,
         unless ``replace_schema`` asks for them.
         """
-        if not replace_schema:
-            rows = self.in_stored_shape(table, rows)
+        latest = self._latest(table)
+        if latest and not replace_schema:
+            rows = self._in_shape_of(latest, rows)
+        number = latest.number + 1 if latest else 0
+        version = TableVersion(table, number, rows.schema.toNullable(), self.file_format, partition_by)
         if partition_by:
             # Gathers small partitions into one file each and splits oversized ones over tasks.
             rows = rows.hint("rebalance", partition_by)
-        self.create()
         written = Observation()
-        rows.observe(written, F.expr("count(*) AS row_count")).write.saveAsTable(
-            self.qualified(table), self.file_format, "overwrite", partition_by, path=self.path(table)
+        rows.observe(written, F.expr("count(*) AS row_count")).write.save(
+            self.location(version).uri, self.file_format, "overwrite", partition_by, partitionOverwriteMode="static"
         )
-        self.define(table, rows.schema, partition_by)
-        return written.get["row_count"]
+        return Draft(version, written.get["row_count"])
+
+    def publish(self, version: TableVersion) -> None:
+        """Make a version the one that readers see. Publishing it again changes nothing."""
+        version = replace(version, schema=version.schema.toNullable())
+        self._note(version.table, version.folder).write_text(version.to_json())
+        self.register(version)
 
     def write_partitions(self, table: str, rows: DataFrame, partitions: Collection[str | None]) -> None:
-        """Replace some partitions of a stored table by ``rows`` and leave all other files alone.
+        """Replace some partitions of a published table by ``rows``, in place, and leave all other files alone.
 
         ``partitions`` lists their values as text. One for which there are no rows ends up empty.
         """
-        definition = self._existing(table)
-        column = definition.partition_by
-        rows = self.in_stored_shape(table, rows).hint("rebalance", column)
+        version = self.published(table)
+        column = version.partition_by
+        rows = self._in_shape_of(version, rows).hint("rebalance", column)
         written = Observation()
+        # Wrapped in arrays, since a set would leave out the null partition.
         rows.observe(written, F.expr(f"collect_set(array(string({column}))) AS partitions")).write.save(
-            self.path(table), definition.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
+            self.location(version).uri, version.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
         )
-        self.register(table)
+        self.register(version)
         for emptied in set(partitions) - {value for (value,) in written.get["partitions"]}:
+            partition = f"{column} = {'NULL' if emptied is None else _sql_text(emptied)}"
             self.spark.sql(
-                f"INSERT OVERWRITE {self.qualified(table)} PARTITION ({column} = {{value}}) SELECT * FROM {{no_rows}}",
-                value=emptied,
+                f"INSERT OVERWRITE {self.qualified(table)} PARTITION ({partition}) SELECT * FROM {{no_rows}}",
                 no_rows=rows.drop(column).limit(0),
             )
 
-    def in_stored_shape(self, table: str, rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order. Raises ``SchemaChangeError`` naming every column that differs."""
-        stored = self.definition(table)
-        if stored is None:
-            return rows
-        before = {column.name: column.dataType.simpleString() for column in stored.schema}
+    def register(self, version: TableVersion) -> None:
+        """Point the table's SQL name at a version's files, creating the layer's database if it is absent."""
+        name, location = self.qualified(version.table), _sql_text(self.location(version).uri)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_sql_text(self.root.uri)}")
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by a table that this catalog did not create")
+            # An external table owns no files, so only its name is given up.
+            self.spark.sql(f"DROP TABLE {name}")
+        partitioning = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {name} ({version.schema.toDDL()}) USING {version.file_format}"
+            f" {partitioning} LOCATION {location}"
+        )
+        if version.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _latest(self, table: str) -> TableVersion | None:
+        # A note that a stop left empty is skipped, and the other version stays in force.
+        notes = filter(None, (self._note(table, folder).read_text() for folder in TABLE_FOLDERS))
+        return max(map(TableVersion.from_json, notes), key=lambda version: version.number, default=None)
+
+    def _note(self, table: str, folder: str) -> SharedPath:
+        return self.root / _identifier(table) / f"{folder}.json"
+
+    def _in_shape_of(self, version: TableVersion, rows: DataFrame) -> DataFrame:
+        """The rows in a version's column order. Raises ``SchemaChangeError`` naming every column that differs."""
+        before = {column.name: column.dataType.simpleString() for column in version.schema}
         after = dict(rows.dtypes)
         changes = [
             f"{name} ({before.get(name, 'absent')} -> {after.get(name, 'absent')})"
@@ -157,46 +227,20 @@ class Layer:
             if before.get(name) != after.get(name)
         ]
         if changes:
-            raise SchemaChangeError(f"the write would change columns of {self.qualified(table)}: {', '.join(changes)}")
-        return rows.to(stored.schema)
-
-    def define(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
-        """Note the shape of the files at a table's path."""
-        definition = TableDefinition(schema.toNullable(), self.file_format, partition_by)
-        if definition != self.definition(table):
-            self._definition_file(table).write_text(definition.to_json())
-
-    def register(self, table: str) -> None:
-        """Point the table's SQL name at its files, with its current columns and partitions."""
-        definition, name, catalog = self._existing(table), self.qualified(table), self.spark.catalog
-        self.create()
-        if catalog.tableExists(name):
-            known = self.spark.table(name).columns
-            added = StructType([column for column in definition.schema if column.name not in known])
-            if added:
-                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added.toDDL()})")
-        else:
-            partitioning = f"PARTITIONED BY ({definition.partition_by})" if definition.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {name} ({definition.schema.toDDL()}) USING {definition.file_format}"
-                f" OPTIONS (path :path) {partitioning}",
-                {"path": self.path(table)},
-            )
-        if definition.partition_by:
-            catalog.recoverPartitions(name)
-        catalog.refreshTable(name)
+            name = self.qualified(version.table)
+            raise SchemaChangeError(f"the write would change columns of {name}: {', '.join(changes)}")
+        return rows.to(version.schema)
 
-    def _existing(self, table: str) -> TableDefinition:
-        definition = self.definition(table)
-        if definition is None:
-            raise MissingTableError(f"{self.qualified(table)} has not been written yet")
-        return definition
 
-    def _definition_file(self, table: str) -> SharedPath:
-        return self.root / "_tables" / f"{_identifier(table)}.json"
+def _is_identifier(name: str) -> bool:
+    return re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name) is not None
 
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+    if not _is_identifier(name):
         raise ValueError(f"{name!r} is not a valid name: use a letter, then letters, digits and underscores")
     return name
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -38,7 +38,7 @@ class ParquetFolder:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that also picks up files added to its directory later."""
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(max_files_per_batch))
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**file_stream_options(max_files_per_batch))
         # The file source refuses the path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 
@@ -55,6 +55,8 @@ class Database:
         return self.spark.table(f"{self.name}.{self.renamed.get(name, name)}")
 
 
-def batch_limit(max_files: int | None) -> dict[str, int]:
-    """File source options that bound a micro-batch, by its number of files or else by its size."""
-    return {"maxBytesPerTrigger": MAX_BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
+def file_stream_options(max_files: int | None = None) -> dict[str, int | str]:
+    """Options that bound a micro-batch, by its number of files or else by its size, and let no file be too old."""
+    limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}
+    # By default Spark skips a file whose time stamp is a week older than the newest one it has seen.
+    return {**limit, "maxFileAge": "36500d"}

@@ -9,7 +9,8 @@ STREAM_ORDERS_CLEAN = WEB_ORDERS_CLEAN
 STREAM_REVENUE_BY_CATEGORY_CHANNEL = REVENUE_BY_CATEGORY_CHANNEL
 
 STREAM_HOURLY_REVENUE = f"""
-SELECT to_timestamp(floor(epoch_us({ORDER_TIME}) / 3600e6) * 3600) AS hour_start, item_category, count(*) AS order_count,
+SELECT to_timestamp(floor(epoch_us({ORDER_TIME}) / 3600e6) * 3600) AS hour_start, item_category,
+       count(*) AS order_count,
        sum(quantity)::BIGINT AS units, sum(sale_amount::DECIMAL(20,2))::DECIMAL(20,2) AS revenue
 FROM ({WEB_ORDERS_CLEAN}) WHERE hour_start IS NOT NULL GROUP BY ALL
 """
@@ -49,7 +50,8 @@ FROM order_feed LEFT JOIN accounts ON email = {BUYER} LEFT JOIN ({CUSTOMER_RFM_S
 
 STREAM_FILE_GATE = f"""
 SELECT _source_file, count(*) AS record_count, count(*) FILTER (customer_email IS NULL) / count(*) AS null_email_ratio,
-       coalesce(min({AMOUNT}), 0) AS min_amount, count(*) FILTER (coalesce({AMOUNT}, -1) < 0) / count(*) AS unusable_ratio,
+       coalesce(min({AMOUNT}), 0) AS min_amount,
+       count(*) FILTER (coalesce({AMOUNT}, -1) < 0) / count(*) AS unusable_ratio,
        null_email_ratio <= 0.05 AND min_amount >= 0 AND unusable_ratio <= 0.10 AS passed
 FROM order_feed GROUP BY _source_file
 """

@@ -11,16 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.orders.feed import parse_lines
 from tillhouse.orders.fields import SavedSchema, stored_fields
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.tables import batch_limit
+from tillhouse.sources.loads import Target
+from tillhouse.sources.tables import file_stream_options
 from tillhouse.streaming.runner import start_appending
 
-BRONZE_ORDERS = "web_orders_stream"
-# More new fields than this at once suggests data used as field names, which must not become columns.
+BRONZE_ORDERS = Target("bronze", "web_orders_stream")
+# More fields than this suggests data used as field names, which must not become columns.
 MAX_FEED_FIELDS = 1_000
 
 
 class OrderIngest:
-    """The load from one landing folder into the bronze order table.
+    """The load from one landing folder, with all its subfolders, into the bronze order table.
 
     Files are taken as immutable: one that is rewritten under its old name is not read again.
     """
@@ -28,23 +29,23 @@ class OrderIngest:
     def __init__(self, catalog: Catalog, landing: str):
         self.catalog = catalog
         self.landing = landing
-        self.schema = SavedSchema(catalog.job_folder(BRONZE_ORDERS) / "schema")
+        self.schema = SavedSchema(catalog.job_folder(BRONZE_ORDERS.name) / "schema")
 
     def run(self) -> int:
         """Load all that has landed, stop, and return how many rows the table has in all."""
         self.start().awaitTermination()
-        self.catalog.spark.catalog.refreshTable(self.catalog.bronze.qualified(BRONZE_ORDERS))
         return self.table().count()
 
     def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Start the load from where the last one stopped, with the saved fields."""
-        files = self.catalog.spark.readStream.options(**batch_limit(max_files_per_batch)).text(self.landing)
-        records = with_lineage(parse_lines(_as_lines(files), "source_file", fields=self.schema.current()))
-        return start_appending(self.catalog, "bronze", BRONZE_ORDERS, records, every)
+        reader = self.catalog.spark.readStream.options(**file_stream_options(max_files_per_batch))
+        lines = _as_lines(reader.text(self.landing, recursiveFileLookup=True))
+        records = with_lineage(parse_lines(lines, "source_file", fields=self.schema.current()))
+        return start_appending(self.catalog, BRONZE_ORDERS, records, every)
 
     def table(self) -> DataFrame:
         """All records loaded so far. A field is null on the rows loaded before it was added."""
-        return self.catalog.bronze[BRONZE_ORDERS]
+        return BRONZE_ORDERS.read(self.catalog)
 
     def add_fields(self, fields: Mapping[str, str]) -> None:
         """Read further fields, given with their types, from the next start on. Old files are not reloaded."""
@@ -52,7 +53,7 @@ class OrderIngest:
 
     def adopt_new_fields(self) -> None:
         """``add_fields`` for every field that has a value in any landed file, with its inferred type."""
-        lines = _as_lines(self.catalog.spark.read.text(self.landing))
+        lines = _as_lines(self.catalog.spark.read.text(self.landing, recursiveFileLookup=True))
         inferred = stored_fields(self.catalog.bronze, lines, infer_again=True).where("value_count > 0")
         fields = inferred.select("field_name", "data_type").orderBy("field_name").take(MAX_FEED_FIELDS + 1)
         if len(fields) > MAX_FEED_FIELDS:
@@ -62,7 +63,8 @@ class OrderIngest:
 
 def with_lineage(records: DataFrame) -> DataFrame:
     """Say of each record when it was loaded and from which ``source_file``."""
-    return records.selectExpr("* EXCEPT (source_file)", "current_timestamp() AS _ingested_at", "source_file AS _source_file")
+    lineage = {"_ingested_at": F.current_timestamp(), "_source_file": F.col("source_file")}
+    return records.withColumns(lineage).drop("source_file")
 
 
 def _as_lines(files: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import MICROS_PER_HOUR, utc_date
 from tillhouse.orders.clean import is_valid
 from tillhouse.orders.feed import order_amount, order_time
-from tillhouse.plans.loads import Target
 from tillhouse.quality import checks
 from tillhouse.quality.gates import SLICE_LIMITS, Limits
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.loads import Load, Target
 from tillhouse.streaming.runner import start_loads
 
 FILE_REPORT = Target("gold", "order_file_checks", key=("_source_file",))
@@ -72,4 +72,7 @@ def keep_lateness(catalog: Catalog, records: DataFrame, every: str | None = None
 
 
 def _keep_report(catalog: Catalog, target: Target, report: DataFrame, every: str | None) -> StreamingQuery:
-    return start_loads(catalog, target.name, report, lambda load, updated: load.upsert(target, load.keep(updated)), every)
+    def change(load: Load, updated: DataFrame) -> None:
+        load.upsert(target, load.keep(updated))
+
+    return start_loads(catalog, target.name, report, change, every)

@@ -18,11 +18,11 @@ from tillhouse.functions.money import TOTAL_AMOUNT, total
 from tillhouse.identity.accounts import accounts_by_email
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import look_up
+from tillhouse.orders.book import OrderBook
 from tillhouse.orders.feed import buyer, order_amount, order_time
-from tillhouse.plans.loads import Load, Target
-from tillhouse.plans.order_merge import OrderBook
 from tillhouse.rfm.scoring import with_recency, with_scores
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.loads import Load, Target
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.runner import start_appending, start_loads
@@ -32,9 +32,10 @@ BUYER_SEGMENTS = Target("gold", "buyer_rfm_segments")
 TAGGED_ORDERS = Target("silver", "web_orders_tagged")
 
 
-def keep_orders_clean(book: OrderBook, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge the stream into the book, removing duplicates over all of history."""
-    return start_loads(book.catalog, book.name, records, book.stage, every)
+def keep_orders_clean(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Merge the stream into the catalog's ``OrderBook``, removing duplicates over all of history."""
+    book = OrderBook(catalog)
+    return start_loads(catalog, book.name, records, book.stage, every)
 
 
 def keep_hourly_revenue(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,7 +53,11 @@ def keep_hourly_revenue(catalog: Catalog, records: DataFrame, every: str | None
         hours = (
             stack([load.stored(HOURLY_REVENUE, like=corrections), corrections])
             .groupBy("hour_start", "item_category")
-            .agg(F.sum("order_count").alias("order_count"), F.sum("units").alias("units"), total("revenue").alias("revenue"))
+            .agg(
+                F.sum("order_count").alias("order_count"),
+                F.sum("units").alias("units"),
+                total("revenue").alias("revenue"),
+            )
         )
         load.replace(HOURLY_REVENUE, hours.where("hour_start IS NOT NULL AND order_count > 0"))
 
@@ -83,8 +88,7 @@ def keep_buyer_segments(
         changed, current = book.stage(load, batch)
         totals = buyer_totals(changed.where("sign = 1"))
         if not load.is_first:
-            losers = buyer_totals(changed.where("sign = -1")).select("buyer")
-            added = (
+            totals = (
                 stack([load.stored(BUYER_SEGMENTS, like=totals), totals])
                 .groupBy("buyer")
                 .agg(
@@ -93,8 +97,10 @@ def keep_buyer_segments(
                     total("monetary").alias("monetary"),
                 )
             )
-            remaining = look_up(current.withColumn("buyer", buyer()), losers, "buyer", "left_semi")
-            totals = stack([added.join(losers, "buyer", "left_anti"), buyer_totals(remaining)])
+            losers = load.keep(buyer_totals(changed.where("sign = -1")).select("buyer"))
+            if losers.count():
+                remaining = look_up(current.withColumn("buyer", buyer()), losers, "buyer", "left_semi")
+                totals = stack([totals.join(losers, "buyer", "left_anti"), buyer_totals(remaining)])
         load.replace(BUYER_SEGMENTS, with_scores(with_recency(totals, as_of, "last_order_date")).drop("recency_days"))
 
     return start_loads(catalog, BUYER_SEGMENTS.name, records, change, every)
@@ -108,10 +114,11 @@ def tag_orders(
     The static side is computed once rather than for each batch. The join keeps no state, so Spark
     plans each batch adaptively and splits the partition of a hot buyer.
     """
-    accounts = materialize(accounts_by_email(tables).join(segments.select("customer_sk", "segment"), "customer_sk", "left"))
+    segments = segments.select("customer_sk", "segment")
+    accounts = materialize(accounts_by_email(tables).join(segments, "customer_sk", "left"))
     tagged = (
         records.withColumns({"buyer": buyer(), "sale_amount": order_amount()})
         .join(accounts.withColumnRenamed("email", "buyer"), "buyer", "left")
         .select("order_id", "order_ts", "buyer", "customer_sk", "segment", "sale_amount")
     )
-    return start_appending(catalog, TAGGED_ORDERS.layer, TAGGED_ORDERS.name, tagged, every)
+    return start_appending(catalog, TAGGED_ORDERS, tagged, every)

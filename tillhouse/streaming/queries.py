@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.order_merge import OrderBook
+from tillhouse.orders.book import OrderBook
 from tillhouse.reporting_dates import YEAR_END
 from tillhouse.rfm.scoring import customer_segments
 from tillhouse.sales.channels import SALES_TABLES
@@ -22,9 +22,9 @@ from tillhouse.streaming import monitors, orders, revenue, sessions
 
 def stream_orders_clean(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
     """The clean orders, kept current with duplicates removed over all of history."""
-    book = OrderBook(catalog or Catalog.scratch(spark))
-    orders.keep_orders_clean(book, _order_records(spark, folder)).awaitTermination()
-    return book.orders()
+    catalog = catalog or Catalog.scratch(spark)
+    orders.keep_orders_clean(catalog, _order_records(spark, folder)).awaitTermination()
+    return OrderBook(catalog).orders()
 
 
 def stream_hourly_revenue(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
@@ -34,7 +34,9 @@ def stream_hourly_revenue(spark: SparkSession, folder: str, catalog: Catalog | N
     return orders.HOURLY_REVENUE.read(catalog)
 
 
-def stream_buyer_rfm(spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None) -> DataFrame:
+def stream_buyer_rfm(
+    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+) -> DataFrame:
     """Running totals and a current segment for every buyer in the order feed."""
     catalog = catalog or Catalog.scratch(spark)
     orders.keep_buyer_segments(catalog, _order_records(spark, folder), as_of).awaitTermination()

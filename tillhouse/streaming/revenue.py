@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import stack
-from tillhouse.plans.loads import Load, Target
 from tillhouse.reports.revenue import PUBLISHED_TOTALS
 from tillhouse.sales.channels import fact_lines
 from tillhouse.sales.totals import Sales, added_totals
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.loads import Load, Target
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.runner import start_loads
 
 LIVE_REVENUE = Target("gold", "revenue_by_category_channel_current")
 
 
-def keep_revenue(catalog: Catalog, sales_streams: Tables, dimensions: Tables, every: str | None = None) -> StreamingQuery:
+def keep_revenue(
+    catalog: Catalog, sales_streams: Tables, dimensions: Tables, every: str | None = None
+) -> StreamingQuery:
     """Add each batch of the three sales tables to the stored totals.
 
     The item join happens inside the batch, after lines are totalled per item. A join on the stream

@@ -11,22 +11,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.plans.loads import Load, LoadLog
-from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.catalog import Catalog, TableVersion
+from tillhouse.sources.loads import Load, LoadLog, LostProgressError, Target
 
 
-class LostCheckpointError(RuntimeError):
-    """A job has written rows before, but the record of what it has read is gone."""
-
-
-def start_appending(catalog: Catalog, layer: str, table: str, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_appending(catalog: Catalog, target: Target, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream to a table. Spark's file sink hides the files of a batch until it is complete."""
-    tables = catalog.layers[layer]
-    has_output = bool((tables.root / table / "_spark_metadata").names())
-    writer = stream.writeStream.format(tables.file_format).option("path", tables.path(table))
-    query = _start(catalog, table, writer, has_output=has_output, every=every)
-    tables.define(table, stream.schema)
-    tables.register(table)
+    layer = catalog.layers[target.layer]
+    version = TableVersion(target.name, 0, stream.schema, layer.file_format)
+    location = layer.location(version)
+    has_output = bool((location / "_spark_metadata").names())
+    writer = stream.writeStream.format(layer.file_format).option("path", location.uri)
+    query = _start(catalog, target.name, writer, has_output=has_output, every=every)
+    layer.publish(version)
     return query
 
 
@@ -46,7 +43,9 @@ def start_loads(
     return _start(catalog, job, writer, has_output=has_output, every=every)
 
 
-def _start(catalog: Catalog, job: str, writer: DataStreamWriter, *, has_output: bool, every: str | None) -> StreamingQuery:
+def _start(
+    catalog: Catalog, job: str, writer: DataStreamWriter, *, has_output: bool, every: str | None
+) -> StreamingQuery:
     """Start or resume a job.
 
     Without its checkpoint, a job would number its batches from 0 again, and the sink would silently
@@ -54,6 +53,6 @@ def _start(catalog: Catalog, job: str, writer: DataStreamWriter, *, has_output:
     """
     checkpoint = catalog.job_folder(job) / "checkpoint"
     if has_output and not (checkpoint / "offsets").names():
-        raise LostCheckpointError(f"{job} has output but no checkpoint at {checkpoint.uri}; restore it or use a new catalog")
+        raise LostProgressError(f"{job} has output but no checkpoint at {checkpoint.uri}")
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return writer.trigger(**trigger).start(queryName=f"{catalog.name}_{job}", checkpointLocation=checkpoint.uri)

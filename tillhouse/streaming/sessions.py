@@ -17,8 +17,8 @@ from tillhouse.functions.dates import MICROS_PER_MINUTE, utc_date
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import look_up
 from tillhouse.orders.feed import buyer, order_time
-from tillhouse.plans.loads import Load, Target
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.loads import Load, Target
 from tillhouse.streaming.runner import start_loads
 
 SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
@@ -64,9 +64,8 @@ def merge_sessions(load: Load, records: DataFrame) -> None:
         look_up(stack([load.stored(SLOT_ORDERS, like=new_orders), new_orders]), slots, ["buyer", "slot"], "inner")
         .groupBy("buyer", "session_start", "session_end")
         .agg(F.count_distinct("order_id").alias("order_count"))
-        .withColumn(SESSIONS.partition_by, F.trunc(utc_date("session_start"), "month"))
     )
-    load.upsert(SESSIONS, load.keep(sessions), replacing=parts)
+    load.upsert(SESSIONS, load.keep(_with_month(sessions)), replacing=_with_month(parts))
     load.append(SLOT_ORDERS, new_orders)
 
 
@@ -75,7 +74,8 @@ def _touched_parts(spans: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("buyer").orderBy("session_start")
     reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     follows_gap = F.unix_micros("session_start") - F.unix_micros(reached) > SESSION_GAP_MICROS
-    numbered = spans.withColumn("follows_gap", follows_gap).withColumn("session_no", F.count_if("follows_gap").over(timeline))
+    session_no = F.count_if("follows_gap").over(timeline)
+    numbered = spans.withColumn("follows_gap", follows_gap).withColumn("session_no", session_no)
     session = Window.partitionBy("buyer", "session_no")
     return numbered.select(
         "buyer",
@@ -86,5 +86,9 @@ def _touched_parts(spans: DataFrame) -> DataFrame:
     ).where("is_touched")
 
 
+def _with_month(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn(SESSIONS.partition_by, F.trunc(utc_date("session_start"), "month"))
+
+
 def _slot(instant: str) -> Column:
     return F.floor(F.unix_seconds(instant) / (SESSION_GAP_MICROS // 1_000_000))
