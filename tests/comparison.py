@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.schemas import SCHEMAS
@@ -40,8 +41,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ by rounding."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+    got, wanted = _sorted(actual), _sorted(expected)
+    for name in got.column_names:
+        wrong = np.flatnonzero(~_agree(got[name], wanted[name]))[:1]
+        assert not wrong.size, f"{got.take(wrong).to_pylist()} != {wanted.take(wrong).to_pylist()}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -53,18 +56,26 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, plain(column.type)) for column in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
-    doubles_last = sorted(columns, key=lambda column: pa.types.is_floating(column.type))
-    rows = zip(*(column.to_pylist() for column in doubles_last))
-    return sorted(rows, key=_nulls_last)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sorted by all columns, doubles last. Instants become numbers and lists become text, which Arrow can sort."""
 
+    def sortable(column: pa.ChunkedArray) -> pa.ChunkedArray | pa.Array:
+        if pa.types.is_list(column.type):
+            return pa.array(map(repr, column.to_pylist()), pa.string())
+        return column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column
+
+    plain = pa.table({name: sortable(table[name]) for name in table.column_names})
+    doubles_last = sorted(plain.schema, key=lambda column: pa.types.is_floating(column.type))
+    return plain.sort_by([(column.name, "ascending") for column in doubles_last])
 
-def _nulls_last(row: tuple) -> list:
-    return [(value is None, value) for value in row]
 
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    equal = pc.coalesce(pc.equal(got, wanted), pc.and_(got.is_null(), wanted.is_null())).to_numpy()
+    if not pa.types.is_floating(got.type):
+        return equal
+    ours, theirs = got.to_numpy(), wanted.to_numpy()
+    return equal | (abs(ours - theirs) <= 1e-9 * np.maximum(np.minimum(abs(ours), abs(theirs)), 1))
 
-def _close(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+
+def _nulls_last(row: tuple) -> list:
+    return [(value is None, value) for value in row]

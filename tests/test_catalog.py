@@ -33,7 +33,7 @@ def test_each_write_replaces_all_rows(spark, tmp_path, file_format):
 
 def test_a_session_without_a_metastore_finds_the_tables(spark, catalog):
     catalog.gold.write("t", numbers(spark, 1))
-    catalog.silver.write("by_month", months(spark, (1, JUNE), (2, None)), partition_by="month")
+    catalog.silver.write("by_month", months(spark, (1, JUNE), (2, None)), partition_by=["month"])
     for layer in (catalog.gold, catalog.silver):
         for table in layer.tables():
             spark.sql(f"DROP TABLE {layer.qualified(table)}")
@@ -87,20 +87,35 @@ def test_a_stop_while_publishing_leaves_the_version_before(spark, catalog):
 
 def test_partitions_are_replaced_or_emptied_and_others_keep_their_files(spark, catalog):
     silver = catalog.silver
-    silver.write("t", months(spark, (1, JUNE), (2, JULY), (3, None)), partition_by="month")
+    silver.write("t", months(spark, (1, JUNE), (2, JULY), (3, None)), partition_by=["month"])
     july = Path(silver.location(silver.published("t")).uri.removeprefix("file:")) / f"month={JULY}"
     files = {file: file.stat().st_mtime_ns for file in july.iterdir()}
 
-    silver.write_partitions("t", months(spark, (4, JUNE)), [str(JUNE), None])
+    silver.write_partitions("t", months(spark, (4, JUNE)), [(str(JUNE),), (None,)])
     assert rows_of(silver["t"]) == rows_of(spark.table(silver.qualified("t"))) == [(2, JULY), (4, JUNE)]
-    silver.write_partitions("t", months(spark, (5, None)), [str(JUNE), None])
+    silver.write_partitions("t", months(spark, (5, None)), [(str(JUNE),), (None,)])
     assert rows_of(silver["t"]) == [(2, JULY), (5, None)]
     assert {file: file.stat().st_mtime_ns for file in july.iterdir()} == files
 
 
-def test_a_foreign_table_of_the_same_name_is_not_dropped(spark, catalog):
+def test_a_rewritten_partitioned_table_shows_only_its_new_partitions(spark, catalog):
+    for row in [(1, JUNE), (2, JULY), (3, JULY)]:
+        catalog.silver.write("t", months(spark, row), partition_by=["month"])
+        assert rows_of(spark.table(catalog.silver.qualified("t"))) == [row]
+
+
+def test_a_table_keeps_what_others_noted_on_it_while_its_columns_stay(spark, catalog):
+    catalog.gold.write("t", numbers(spark, 1))
+    spark.sql(f"ALTER TABLE {catalog.gold.qualified('t')} SET TBLPROPERTIES (steward = 'finance')")
+    catalog.gold.write("t", numbers(spark, 2))
+    assert ("steward", "finance") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {catalog.gold.qualified('t')}"))
+
+
+@pytest.mark.parametrize("is_external", [False, True])
+def test_a_foreign_table_of_the_same_name_is_not_dropped(spark, catalog, tmp_path, is_external):
     spark.sql(f"CREATE DATABASE {catalog.gold.database}")
-    numbers(spark, 7).write.saveAsTable(catalog.gold.qualified("t"))
+    place = {"path": str(tmp_path / "theirs")} if is_external else {}
+    numbers(spark, 7).write.saveAsTable(catalog.gold.qualified("t"), **place)
     with pytest.raises(ValueError, match="did not create"):
         catalog.gold.write("t", numbers(spark, 1))
     assert rows_of(spark.table(catalog.gold.qualified("t"))) == [(7,)]

@@ -8,10 +8,11 @@ from tests.comparison import rows_of
 from tillhouse.operators.frames import small_frame
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.loads import LoadLog, LostProgressError, Target
+from tillhouse.sources.loads import COMPACTED, LOAD_ID, LoadLog, LostProgressError, Target, compact
 
 TOTAL = Target("gold", "total")
-STOCK = Target("silver", "stock", key=("item",), partition_by="shelf")
+STOCK = Target("silver", "stock", key=("item",), partition_by=("shelf", LOAD_ID))
+STOCK_COLUMNS = ("item", "units", "shelf")
 
 
 class Stopped(Exception):
@@ -19,11 +20,12 @@ class Stopped(Exception):
 
 
 def deliver(catalog, load_id, rows, removed=()):
-    """Upsert stock rows and add their units to a total, which shows a load that is applied twice."""
+    """Exchange stock rows and add their units to a total, which shows a load that is applied twice."""
 
     def change(load):
         stock = small_frame(catalog.spark, rows, "item string, units int, shelf string")
-        load.upsert(STOCK, stock, replacing=small_frame(catalog.spark, removed, "item string, shelf string"))
+        outdated = small_frame(catalog.spark, removed, f"item string, shelf string, {LOAD_ID} string")
+        load.append(STOCK, stock, deleting=outdated)
         units = stock.selectExpr("bigint(units) AS units")
         load.replace(TOTAL, load.stored(TOTAL, like=units).union(units).selectExpr("sum(units) AS units"))
 
@@ -37,8 +39,28 @@ def test_a_known_load_changes_nothing(catalog):
 
 def test_rows_move_between_partitions_and_null_is_a_key_and_a_partition(catalog):
     deliver(catalog, "first", [("a", 1, "x"), (None, 2, None), ("c", 3, "z")])
-    deliver(catalog, "second", [("a", 4, None), (None, 5, "y")], removed=[("a", "x"), (None, None)])
-    assert rows_of(STOCK.read(catalog)) == [("a", 4, None), ("c", 3, "z"), (None, 5, "y")]
+    deliver(catalog, "second", [("a", 4, None), (None, 5, "y")], removed=[("a", "x", "first"), (None, None, "first")])
+    assert rows_of(STOCK.read(catalog), *STOCK_COLUMNS) == [("a", 4, None), ("c", 3, "z"), (None, 5, "y")]
+
+
+def test_a_load_rewrites_only_the_partitions_that_it_deletes_from(catalog):
+    deliver(catalog, "first", [("a", 1, "x"), ("b", 2, "y"), ("c", 3, "y")])
+    before = set(STOCK.read(catalog).inputFiles())
+    deliver(catalog, "second", [("d", 4, "x")], removed=[("b", "y", "first")])
+    (rewritten,) = before - set(STOCK.read(catalog).inputFiles())
+    assert "shelf=y" in rewritten
+    assert rows_of(STOCK.read(catalog), "item", LOAD_ID) == [("a", "first"), ("c", "first"), ("d", "second")]
+
+
+def test_loads_go_on_after_a_compaction(catalog):
+    for load_id in "abc":
+        deliver(catalog, load_id, [(load_id, 1, "x")])
+    assert compact(catalog) == [catalog.silver.qualified(STOCK.name)]
+    assert len(STOCK.read(catalog).inputFiles()) == 1
+
+    assert not deliver(catalog, "c", [("c", 1, "x")])
+    deliver(catalog, "d", [("a", 2, "x")], removed=[("a", "x", COMPACTED)])
+    assert rows_of(STOCK.read(catalog), "item", "units") == [("a", 2), ("b", 1), ("c", 1)]
 
 
 def test_a_run_can_stop_before_any_of_its_notes(spark, monkeypatch):
@@ -53,7 +75,7 @@ def test_a_run_can_stop_before_any_of_its_notes(spark, monkeypatch):
 
         def deliver_both():
             deliver(catalog, "first", [("a", 1, "x"), ("b", 2, "y")])
-            deliver(catalog, "second", [("a", 4, "y")], removed=[("a", "x")])
+            deliver(catalog, "second", [("a", 4, "y")], removed=[("a", "x", "first")])
 
         monkeypatch.setattr(SharedPath, "write_text", write_or_stop)
         try:
@@ -61,7 +83,7 @@ def test_a_run_can_stop_before_any_of_its_notes(spark, monkeypatch):
             break
         except Stopped:
             deliver_both()
-        assert rows_of(STOCK.read(catalog)) == [("a", 4, "y"), ("b", 2, "y")]
+        assert rows_of(STOCK.read(catalog), *STOCK_COLUMNS) == [("a", 4, "y"), ("b", 2, "y")]
         assert rows_of(TOTAL.read(catalog)) == [(7,)]
     assert notes_before_stop > 4
 

@@ -16,7 +16,7 @@ from tillhouse.operators import components
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import likely_matches, look_up
 from tillhouse.operators.quantiles import Histogram
 from tillhouse.operators.ranking import ranked
 from tillhouse.operators.series import fill_days
@@ -43,6 +43,17 @@ def test_a_hot_key_is_spread_over_tasks(spark, like_a_cluster):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.mark.parametrize("batch_is_large", [False, True])
+def test_likely_matches_hold_every_match_and_little_else(request, spark, batch_is_large):
+    if batch_is_large:
+        request.getfixturevalue("like_a_cluster")
+    history = spark.range(50_000).selectExpr("nullif(id, 0) AS key")
+    keys = {None, *range(7, 50_000, 100)}
+    found = likely_matches(history, small_frame(spark, [(key,) for key in [*keys, 7, -1]], "key int"), ["key"])
+    values = [row.key for row in found.collect()]
+    assert keys <= set(values) and len(set(values)) == len(values) <= 1.01 * len(keys)
+
+
 def test_ranks_and_running_sums_continue_over_slices(spark):
     dice = random.Random(1)
     rows = [(dice.choice(["big", "big", "big", None]), number, dice.randrange(-5, 9)) for number in range(500)]

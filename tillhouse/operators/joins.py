@@ -14,6 +14,10 @@ HOT_KEY_ROWS = 10_000
 SAMPLE_FRACTION = 0.005
 # A key outside the most frequent thousand holds under 0.1% of the rows, and needs no spreading.
 MAX_HOT_KEYS = 1_000
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
+# A Bloom filter of so many 64-bit words, with three bits per key, lets about 1% pass at ten million keys.
+FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ def look_up(
     if is_hot is None:
         return rows.join(table, keys, how)
 
-    ways = shuffle_partitions(rows)
+    ways = SALTS_PER_PARTITION * shuffle_partitions(rows)
     # Unlike a random salt, the partition number is the same when a lost task is run again.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
     repeated = _with_key_types(table, rows, keys).withColumn(
@@ -67,6 +71,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def likely_matches(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows of a large ``history`` that share a key with a ``batch``, null included, and maybe a few more.
+
+    The history is scanned but never shuffled. Keys too many to broadcast are condensed into a Bloom
+    filter, which has at most ``FILTER_WORDS`` rows whatever the size of the batch.
+    """
+    keys = batch.select(*on)
+    if fits_broadcast(keys):
+        return join_null_safe(history, keys, on, "left_semi")
+    fingerprint = f"xxhash64({', '.join(on)})"
+    word = f"pmod({fingerprint}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (40, 46, 52))
+    words = _with_key_types(keys, history, on).groupBy(F.expr(f"{word} AS _word"))
+    bloom_filter = words.agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return history.join(F.broadcast(bloom_filter), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

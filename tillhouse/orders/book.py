@@ -9,33 +9,34 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import likely_matches
 from tillhouse.orders.clean import ORDER_COLUMNS, earliest_records, is_valid, precedence, priced
 from tillhouse.orders.feed import order_time
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import Load, LoadLog, Target
+from tillhouse.sources.loads import LOAD_ID, Load, LoadLog, Target
 
 
 class OrderChanges(NamedTuple):
-    """The clean orders that a load added (``sign`` 1) or removed (-1), and all that there are after it."""
+    """The clean orders that a load added (``sign`` 1) or removed (-1), and all that there were before it."""
 
     changed: DataFrame
-    current: DataFrame
+    before: DataFrame
 
 
 class OrderBook:
     """The record that counts for every order id seen so far, in two silver tables.
 
-    ``<name>`` holds the valid ones, divided by the month of the order, so that a load rewrites the
-    recent months and not the whole history. ``<name>_rejected`` holds the others, which must be
-    remembered so that a later, valid copy of such an order is not mistaken for a new one.
+    ``<name>`` holds the valid ones, divided by the month of the order and by load. New orders are
+    appended, however late they are; only an order that is overtaken by an earlier version has its
+    partition rewritten. ``<name>_rejected`` holds the invalid ones, which must be remembered so that
+    a later, valid copy of such an order is not mistaken for a new one.
     """
 
     def __init__(self, catalog: Catalog, name: str = "web_orders_current"):
         self.catalog = catalog
         self.name = name
-        self._clean = Target("silver", name, key=("order_id",), partition_by="order_month")
-        self._rejected = Target("silver", f"{name}_rejected", key=("order_id",))
+        self._clean = Target("silver", name, key=("order_id",), partition_by=("order_month", LOAD_ID))
+        self._rejected = Target("silver", f"{name}_rejected", key=("order_id",), partition_by=(LOAD_ID,))
 
     def orders(self) -> DataFrame:
         """The stored clean orders: the rows that ``clean_orders`` gives over all records merged so far."""
@@ -47,7 +48,8 @@ class OrderBook:
 
     def stage(self, load: Load, records: DataFrame) -> OrderChanges:
         """Make the merge part of a load that may also update tables derived from the orders."""
-        arrivals = priced(earliest_records(records)).withColumn("order_month", F.trunc(utc_date(order_time()), "month"))
+        partition = {"order_month": F.trunc(utc_date(order_time()), "month"), LOAD_ID: F.lit(load.id)}
+        arrivals = priced(earliest_records(records)).withColumns(partition)
         clean = load.stored(self._clean, like=arrivals)
         if load.is_first:
             changes = arrivals.withColumn("sign", F.lit(1))
@@ -57,16 +59,13 @@ class OrderBook:
 
         for target, belongs in ((self._clean, is_valid()), (self._rejected, ~is_valid())):
             own = changes.where(belongs)
-            load.upsert(target, own.where("sign = 1").drop("sign"), replacing=own.where("sign = -1"))
-
-        changed = changes.where(is_valid())
-        untouched = join_null_safe(clean, changed.where("sign = -1").select("order_id"), ["order_id"], "left_anti")
-        return OrderChanges(changed, stack([untouched, changed.where("sign = 1").drop("sign")]))
+            load.append(target, own.where("sign = 1").drop("sign"), deleting=own.where("sign = -1"))
+        return OrderChanges(changes.where(is_valid()), clean)
 
 
 def _overtakings(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """The arrivals that are new or precede their stored rival (``sign`` 1), and those rivals (-1)."""
-    rivals = join_null_safe(stored, arrivals.select("order_id"), ["order_id"], "left_semi")
+    rivals = likely_matches(stored, arrivals, ["order_id"])
     contest = stack([arrivals.withColumn("sign", F.lit(1)), rivals.withColumn("sign", F.lit(-1))])
     # An id has two rows at most here, and the stored one wins a tie.
     is_winner = F.row_number().over(Window.partitionBy("order_id").orderBy(precedence(), "sign")) == 1

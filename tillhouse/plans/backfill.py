@@ -19,7 +19,7 @@ MONTHLY_SALES = "sales_enriched_by_month"
 
 def store_by_month(layer: Layer, tables: Tables) -> int:
     """Write all enriched sales, one partition per ``sale_month`` and one for undated lines."""
-    return layer.write(MONTHLY_SALES, _with_month(enriched_sales(tables)), partition_by="sale_month")
+    return layer.write(MONTHLY_SALES, _with_month(enriched_sales(tables)), partition_by=["sale_month"])
 
 
 def repair_month(layer: Layer, tables: Tables, month: date) -> None:
@@ -28,7 +28,7 @@ def repair_month(layer: Layer, tables: Tables, month: date) -> None:
     days = CALENDAR.select(tables, "sale_date").where(F.trunc("sale_date", "month") == first_day)
     rows = fact_rows(tables, "sales_price", "coupon_amt").join(F.broadcast(days), "date_sk", "left_semi")
     repaired = enrich(with_amount(recompute_missing_amounts(rows)), tables)
-    layer.write_partitions(MONTHLY_SALES, _with_month(repaired), [str(first_day)])
+    layer.write_partitions(MONTHLY_SALES, _with_month(repaired), [(str(first_day),)])
 
 
 def recompute_missing_amounts(rows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tillhouse.sources.loads import Load, LoadLog, Target
 
 CUSTOMER_STATE = Target("gold", "customer_rfm_current")
 # Open periods share the partition with a null end. Closed ones are written once and never again.
-SEGMENT_HISTORY = Target("gold", "customer_segment_history", partition_by="valid_to")
+SEGMENT_HISTORY = Target("gold", "customer_segment_history", partition_by=("valid_to",))
 
 
 def merge_customer_totals(catalog: Catalog, load_id: str, sales: Sales, as_of: date | None = None) -> bool:
@@ -92,6 +92,6 @@ def extend_segment_history(catalog: Catalog, months: DataFrame, month_ends: Iter
             .where("is_change")
             .select("customer_sk", "valid_from", F.lead("valid_from").over(history).alias("valid_to"), "segment")
         )
-        load.replace_partitions(SEGMENT_HISTORY, periods, [None, *map(str, due)])
+        load.replace_partitions(SEGMENT_HISTORY, periods)
 
     return bool(due) and log.apply(due[-1].isoformat(), change)

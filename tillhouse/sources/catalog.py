@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import SharedPath
+from tillhouse.sources.metastore import ExternalTable, create_database
+from tillhouse.sources.partitions import Partition, partition_of_row
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import file_stream_options
 
@@ -43,7 +45,7 @@ class TableVersion:
     number: int
     schema: StructType
     file_format: str
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
 
     @property
     def folder(self) -> str:
@@ -84,6 +86,10 @@ class Catalog:
         """Where an incremental job keeps its progress, beside the tables that it writes."""
         return self.root / "_jobs" / _identifier(job)
 
+    def jobs(self) -> list[str]:
+        """The names of the incremental jobs that have run on this catalog."""
+        return (self.root / "_jobs").names()
+
     def attach(self) -> None:
         """Make every stored table known to SQL, for sessions without a lasting metastore."""
         for layer in self.layers.values():
@@ -136,7 +142,7 @@ class Layer:
         return reader.load(self.location(version).uri, version.file_format, version.schema)
 
     def write(
-        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: str | None = None
+        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: Sequence[str] = ()
     ) -> int:
         """Replace all rows of a table, creating it if absent, and return how many were written."""
         draft = self.draft(table, rows, replace_schema=replace_schema, partition_by=partition_by)
@@ -144,7 +150,7 @@ class Layer:
         return draft.row_count
 
     def draft(
-        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: str | None = None
+        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: Sequence[str] = ()
     ) -> Draft:
         """Write the next version of a table without publishing it.
 
@@ -158,11 +164,9 @@ class Layer:
         version = TableVersion(table, number, rows.schema.toNullable(), self.file_format, partition_by)
         if partition_by:
             # Gathers small partitions into one file each and splits oversized ones over tasks.
-            rows = rows.hint("rebalance", partition_by)
+            rows = rows.hint("rebalance", *partition_by)
         written = Observation()
-        rows.observe(written, F.expr("count(*) AS row_count")).write.save(
-            self.location(version).uri, self.file_format, "overwrite", partition_by, partitionOverwriteMode="static"
-        )
+        self._save(version, rows.observe(written, F.expr("count(*) AS row_count")), overwrite="static")
         return Draft(version, written.get["row_count"])
 
     def publish(self, version: TableVersion) -> None:
@@ -171,43 +175,32 @@ class Layer:
         self._note(version.table, version.folder).write_text(version.to_json())
         self.register(version)
 
-    def write_partitions(self, table: str, rows: DataFrame, partitions: Collection[str | None]) -> None:
-        """Replace some partitions of a published table by ``rows``, in place, and leave all other files alone.
+    def write_partitions(self, table: str, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+        """Replace the partitions of a published table that ``rows`` fall in, and leave all other files alone.
 
-        ``partitions`` lists their values as text. One for which there are no rows ends up empty.
+        The listed ``partitions`` are replaced in any case: one for which there are no rows ends up empty.
         """
         version = self.published(table)
-        column = version.partition_by
-        rows = self._in_shape_of(version, rows).hint("rebalance", column)
+        rows = self._in_shape_of(version, rows).hint("rebalance", *version.partition_by)
         written = Observation()
-        # Wrapped in arrays, since a set would leave out the null partition.
-        rows.observe(written, F.expr(f"collect_set(array(string({column}))) AS partitions")).write.save(
-            self.location(version).uri, version.file_format, "overwrite", column, partitionOverwriteMode="dynamic"
-        )
+        filled = F.collect_set(partition_of_row(version.partition_by)).alias("partitions")
+        self._save(version, rows.observe(written, filled), overwrite="dynamic")
         self.register(version)
-        for emptied in set(partitions) - {value for (value,) in written.get["partitions"]}:
-            partition = f"{column} = {'NULL' if emptied is None else _sql_text(emptied)}"
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.qualified(table)} PARTITION ({partition}) SELECT * FROM {{no_rows}}",
-                no_rows=rows.drop(column).limit(0),
-            )
+        for partition in set(map(tuple, partitions)) - set(map(tuple, written.get["partitions"])):
+            self._external(version).empty_partition(partition)
 
     def register(self, version: TableVersion) -> None:
         """Point the table's SQL name at a version's files, creating the layer's database if it is absent."""
-        name, location = self.qualified(version.table), _sql_text(self.location(version).uri)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_sql_text(self.root.uri)}")
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is taken by a table that this catalog did not create")
-            # An external table owns no files, so only its name is given up.
-            self.spark.sql(f"DROP TABLE {name}")
-        partitioning = f"PARTITIONED BY ({version.partition_by})" if version.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({version.schema.toDDL()}) USING {version.file_format}"
-            f" {partitioning} LOCATION {location}"
-        )
-        if version.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+        create_database(self.spark, self.database, self.root.uri)
+        self._external(version).register()
+
+    def _external(self, version: TableVersion) -> ExternalTable:
+        name, location = self.qualified(version.table), self.location(version).uri
+        return ExternalTable(self.spark, name, location, version.schema, version.file_format, version.partition_by)
+
+    def _save(self, version: TableVersion, rows: DataFrame, overwrite: str) -> None:
+        writer = rows.write.format(version.file_format).partitionBy(*version.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite).save(self.location(version).uri)
 
     def _latest(self, table: str) -> TableVersion | None:
         # A note that a stop left empty is skipped, and the other version stays in force.
@@ -240,7 +233,3 @@ def _identifier(name: str) -> str:
     if not _is_identifier(name):
         raise ValueError(f"{name!r} is not a valid name: use a letter, then letters, digits and underscores")
     return name
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -52,6 +52,11 @@ class SharedPath:
         finally:
             stream.close()
 
+    def delete_on_exit(self) -> None:
+        """Have Hadoop remove this path when the Spark application ends."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -3,13 +3,16 @@
 A load first writes its new rows aside and notes what is pending, and only then changes the tables.
 A run that stops before the note has changed nothing; one that stops after it is completed by the
 next run. A job must not run twice at the same time.
+
+Tables that grow with the history are divided by ``load_id``. New rows then go into new partitions,
+and a load rewrites an old partition only to delete a row from it.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -18,6 +21,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.catalog import Catalog, TableVersion
+from tillhouse.sources.partitions import Partition, only_partitions, partitions_in
+
+LOAD_ID = "load_id"
+# Stands for all loads up to the last compaction. No load can have this id.
+COMPACTED = "_compacted"
 
 
 class LostProgressError(RuntimeError):
@@ -31,7 +39,7 @@ class Target:
     layer: str
     name: str
     key: tuple[str, ...] = ()
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
 
     def read(self, catalog: Catalog) -> DataFrame:
         return catalog.layers[self.layer][self.name]
@@ -48,14 +56,14 @@ class LoadLog:
 
     def applied(self) -> list[str]:
         """The ids of all applied loads, sorted as text."""
-        self._finish_pending()
+        self.finish_pending()
         return self._applied.names()
 
     def apply(self, load_id: str, change: Callable[[Load], object]) -> bool:
         """Let ``change`` describe a load and publish it. Returns False if the id was applied before."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load_id):
             raise ValueError(f"{load_id!r} is not a valid load id: use letters, digits, '_', '.' and '-'")
-        self._finish_pending()
+        self.finish_pending()
         if (self._applied / load_id).exists():
             return False
         with Load(self, load_id, is_first=not self._applied.exists()) as load:
@@ -69,7 +77,8 @@ class LoadLog:
         """Where the new partitions of a table wait. They cannot be written over the files they are made from."""
         return (self.folder / "staged" / table).uri
 
-    def _finish_pending(self) -> None:
+    def finish_pending(self) -> None:
+        """Complete the load that a stopped run had noted but not yet published in full."""
         if note := self._pending.read_text():
             pending = json.loads(note)
             if not (self._applied / pending["load_id"]).exists():
@@ -93,7 +102,7 @@ class Load(ExitStack):
         self.id = load_id
         self.is_first = is_first
         self.drafts: list[tuple[str, str]] = []
-        self.patches: list[tuple[str, str, list[str | None]]] = []
+        self.patches: list[tuple[str, str, Sequence[Partition]]] = []
         self._log = log
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -113,37 +122,49 @@ class Load(ExitStack):
         draft = layer.draft(target.name, rows, partition_by=target.partition_by)
         self.drafts.append((target.layer, draft.version.to_json()))
 
-    def replace_partitions(self, target: Target, rows: DataFrame, partitions: list[str | None]) -> None:
-        """Replace the rows of the partitions whose values are listed as text."""
+    def upsert(self, target: Target, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Insert ``rows`` into a small table in place of those with the same key. The table is written anew.
+
+        ``keys`` is a cheaper frame with the same keys as ``rows``.
+        """
+        keys = (rows if keys is None else keys).select(*target.key)
+        kept = join_null_safe(self.stored(target, like=rows), keys, target.key, "left_anti")
+        self.replace(target, kept.unionByName(rows))
+
+    def replace_partitions(self, target: Target, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and the listed ones even if they get no rows."""
         if self.is_first:
             self.replace(target, rows)
-        elif partitions:
+        else:
             rows.write.mode("overwrite").parquet(self._log.staging_path(target.name))
             self.patches.append((target.layer, target.name, partitions))
 
-    def append(self, target: Target, rows: DataFrame) -> None:
-        """Add rows as a partition of their own, whose value is the load id."""
-        self.replace_partitions(target, rows.withColumn(target.partition_by, F.lit(self.id)), [self.id])
-
-    def upsert(self, target: Target, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Delete the stored rows that share a key with ``replacing`` (by default ``rows``) and insert ``rows``.
+    def append(self, target: Target, rows: DataFrame, deleting: DataFrame | None = None) -> None:
+        """Add ``rows`` to a table that is divided by load, and take out the stored rows in ``deleting``.
 
-        Of a partitioned table, only the partitions that occur in either frame are read and rewritten,
-        so ``replacing`` must give each key the partition in which it is stored. Both frames are read
-        more than once and should come from ``keep``.
+        Those are given by their key and partition columns. They are read twice, so they should come
+        from ``keep``.
         """
-        if self.is_first:
-            self.replace(target, rows)
-            return
-        replacing = rows if replacing is None else replacing
-        stored, keys = target.read(self._log.catalog), replacing.select(*target.key)
-        if target.partition_by is None:
-            self.replace(target, join_null_safe(stored, keys, target.key, "left_anti").unionByName(rows))
-            return
-
-        partition = F.col(target.partition_by).cast("string")
-        touched = [value for (value,) in rows.select(partition).union(replacing.select(partition)).distinct().collect()]
-        is_touched = partition.isin([value for value in touched if value is not None])
-        stored = stored.where(is_touched | partition.isNull() if None in touched else is_touched)
-        kept = join_null_safe(stored, keys, target.key, "left_anti")
-        self.replace_partitions(target, kept.unionByName(rows), touched)
+        rows = rows.withColumn(LOAD_ID, F.lit(self.id))
+        affected = [] if self.is_first or deleting is None else partitions_in(deleting, target.partition_by)
+        if affected:
+            stored = only_partitions(target.read(self._log.catalog), target.partition_by, affected)
+            rows = join_null_safe(stored, deleting.select(*target.key), target.key, "left_anti").unionByName(rows)
+        self.replace_partitions(target, rows, affected)
+
+
+def compact(catalog: Catalog) -> list[str]:
+    """Merge the many small partitions that loads leave behind, and return the SQL names of the tables.
+
+    Every table that is divided by load is written anew, so no job may run on the catalog meanwhile.
+    """
+    for job in catalog.jobs():
+        LoadLog(catalog, job).finish_pending()
+    compacted = []
+    for layer in catalog.layers.values():
+        for version in map(layer.published, layer.tables()):
+            if LOAD_ID in version.partition_by:
+                rows = layer.read(version).withColumn(LOAD_ID, F.lit(COMPACTED))
+                layer.write(version.table, rows, partition_by=version.partition_by)
+                compacted.append(layer.qualified(version.table))
+    return compacted

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillhouse.sources.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,11 +22,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from a scratch table.
 
     This cuts the lineage like ``checkpoint()``, and also leaves later steps a columnar table whose
-    true size Spark knows when it chooses their joins.
+    true size Spark knows when it chooses their joins. The table lasts until the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    SharedPath(spark, path).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

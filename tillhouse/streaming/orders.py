@@ -17,8 +17,8 @@ from tillhouse.functions.dates import utc_date, utc_hour
 from tillhouse.functions.money import TOTAL_AMOUNT, total
 from tillhouse.identity.accounts import accounts_by_email
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import look_up
-from tillhouse.orders.book import OrderBook
+from tillhouse.operators.joins import join_null_safe, likely_matches
+from tillhouse.orders.book import OrderBook, OrderChanges
 from tillhouse.orders.feed import buyer, order_amount, order_time
 from tillhouse.rfm.scoring import with_recency, with_scores
 from tillhouse.sources.catalog import Catalog
@@ -85,8 +85,8 @@ def keep_buyer_segments(
     book = OrderBook(catalog, f"{BUYER_SEGMENTS.name}_orders")
 
     def change(load: Load, batch: DataFrame) -> None:
-        changed, current = book.stage(load, batch)
-        totals = buyer_totals(changed.where("sign = 1"))
+        orders = book.stage(load, batch)
+        totals = buyer_totals(orders.changed.where("sign = 1"))
         if not load.is_first:
             totals = (
                 stack([load.stored(BUYER_SEGMENTS, like=totals), totals])
@@ -97,15 +97,23 @@ def keep_buyer_segments(
                     total("monetary").alias("monetary"),
                 )
             )
-            losers = load.keep(buyer_totals(changed.where("sign = -1")).select("buyer"))
-            if losers.count():
-                remaining = look_up(current.withColumn("buyer", buyer()), losers, "buyer", "left_semi")
-                totals = stack([totals.join(losers, "buyer", "left_anti"), buyer_totals(remaining)])
+            affected = load.keep(buyer_totals(orders.changed.where("sign = -1")).select("buyer"))
+            if affected.count():
+                totals = stack([totals.join(affected, "buyer", "left_anti"), _totalled_afresh(affected, orders)])
         load.replace(BUYER_SEGMENTS, with_scores(with_recency(totals, as_of, "last_order_date")).drop("recency_days"))
 
     return start_loads(catalog, BUYER_SEGMENTS.name, records, change, every)
 
 
+def _totalled_afresh(buyers: DataFrame, orders: OrderChanges) -> DataFrame:
+    """The ``buyer_totals`` of some buyers over all orders that they have once the changes are made."""
+    theirs = likely_matches(orders.before.withColumn("buyer", buyer()), buyers, ["buyer"])
+    removed = orders.changed.where("sign = -1").select("order_id")
+    kept = join_null_safe(theirs, removed, ["order_id"], "left_anti")
+    remaining = stack([kept, orders.changed.where("sign = 1")], fill_missing=True)
+    return buyer_totals(remaining).join(buyers, "buyer", "left_semi")
+
+
 def tag_orders(
     catalog: Catalog, records: DataFrame, tables: Tables, segments: DataFrame, every: str | None = None
 ) -> StreamingQuery:

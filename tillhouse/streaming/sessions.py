@@ -13,19 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import MICROS_PER_MINUTE, utc_date
+from tillhouse.functions.dates import MICROS_PER_SECOND, utc_date
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import likely_matches, look_up
 from tillhouse.orders.feed import buyer, order_time
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import Load, Target
+from tillhouse.sources.loads import LOAD_ID, Load, Target
 from tillhouse.streaming.runner import start_loads
 
-SESSION_GAP_MICROS = 30 * MICROS_PER_MINUTE
+SESSION_GAP_SECONDS = 30 * 60
 
-SESSIONS = Target("gold", "buyer_sessions", key=("buyer", "session_start"), partition_by="session_month")
+SESSIONS = Target("gold", "buyer_sessions", key=("buyer", "session_start"), partition_by=("end_month", LOAD_ID))
 # Which orders a buyer was seen with in which slot, for recounting a session that grows.
-SLOT_ORDERS = Target("silver", "buyer_slot_orders", partition_by="load_id")
+SLOT_ORDERS = Target("silver", "buyer_slot_orders", partition_by=(LOAD_ID,))
 
 
 def keep_sessions(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -35,7 +35,7 @@ def keep_sessions(catalog: Catalog, records: DataFrame, every: str | None = None
 
 def stored_sessions(catalog: Catalog) -> DataFrame:
     """``buyer``, ``session_start``, ``session_end`` and ``order_count`` of all sessions, open ones included."""
-    return SESSIONS.read(catalog).drop(SESSIONS.partition_by)
+    return SESSIONS.read(catalog).drop(*SESSIONS.partition_by)
 
 
 def merge_sessions(load: Load, records: DataFrame) -> None:
@@ -46,49 +46,58 @@ def merge_sessions(load: Load, records: DataFrame) -> None:
         .groupBy("buyer", _slot("placed_at").alias("slot"), "order_id")
         .agg(F.min("placed_at").alias("session_start"), F.max("placed_at").alias("session_end"))
     )
-    spans = (
-        activity.groupBy("buyer", "slot")
-        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
-        .drop("slot")
-    )
-    known = load.stored(SESSIONS, like=spans).join(spans.select("buyer"), "buyer", "left_semi")
-    parts = load.keep(_touched_parts(stack([spans.withColumn("is_new", F.lit(True)), known], fill_missing=True)))
-
-    new_orders = activity.select("buyer", "slot", "order_id")
+    parts = load.keep(_touched_parts(_spans(load, activity)))
     slots = (
         parts.selectExpr("buyer", "joint_start AS session_start", "joint_end AS session_end")
         .distinct()
         .withColumn("slot", F.explode(F.sequence(_slot("session_start"), _slot("session_end"))))
     )
+
+    new_orders = activity.select("buyer", "slot", "order_id")
+    first_slot = parts.agg(_slot(F.min("joint_start"))).scalar()
+    old_orders = load.stored(SLOT_ORDERS, like=new_orders).where(F.col("slot") >= first_slot)
+    orders = stack([likely_matches(old_orders, slots, ["buyer", "slot"]), new_orders])
     sessions = (
-        look_up(stack([load.stored(SLOT_ORDERS, like=new_orders), new_orders]), slots, ["buyer", "slot"], "inner")
+        look_up(orders, slots, ["buyer", "slot"], "inner")
         .groupBy("buyer", "session_start", "session_end")
         .agg(F.count_distinct("order_id").alias("order_count"))
     )
-    load.upsert(SESSIONS, load.keep(_with_month(sessions)), replacing=_with_month(parts))
+    load.append(SESSIONS, sessions.withColumn("end_month", _month("session_end")), deleting=parts.where("NOT is_new"))
     load.append(SLOT_ORDERS, new_orders)
 
 
+def _spans(load: Load, activity: DataFrame) -> DataFrame:
+    """The first and last record of each new slot, and the stored sessions that end late enough to join one."""
+    new = (
+        activity.groupBy("buyer", "slot")
+        .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
+        .drop("slot")
+        .withColumns({"end_month": _month("session_end"), LOAD_ID: F.lit(load.id)})
+    )
+    first_month = activity.agg(_month(F.timestamp_seconds((F.min("slot") - 1) * SESSION_GAP_SECONDS))).scalar()
+    recent = load.stored(SESSIONS, like=new).where(F.col("end_month") >= first_month)
+    return stack([new, likely_matches(recent, activity, ["buyer"])]).withColumn("is_new", F.col(LOAD_ID) == load.id)
+
+
 def _touched_parts(spans: DataFrame) -> DataFrame:
     """Chain spans into sessions, and keep those that share one with a new span, with its ``joint_*`` bounds."""
     timeline = Window.partitionBy("buyer").orderBy("session_start")
     reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    follows_gap = F.unix_micros("session_start") - F.unix_micros(reached) > SESSION_GAP_MICROS
+    follows_gap = F.unix_micros("session_start") - F.unix_micros(reached) > SESSION_GAP_SECONDS * MICROS_PER_SECOND
     session_no = F.count_if("follows_gap").over(timeline)
     numbered = spans.withColumn("follows_gap", follows_gap).withColumn("session_no", session_no)
     session = Window.partitionBy("buyer", "session_no")
     return numbered.select(
-        "buyer",
-        "session_start",
+        *spans.columns,
         F.min("session_start").over(session).alias("joint_start"),
         F.max("session_end").over(session).alias("joint_end"),
         F.bool_or("is_new").over(session).alias("is_touched"),
     ).where("is_touched")
 
 
-def _with_month(sessions: DataFrame) -> DataFrame:
-    return sessions.withColumn(SESSIONS.partition_by, F.trunc(utc_date("session_start"), "month"))
+def _month(instant: Column | str) -> Column:
+    return F.trunc(utc_date(instant), "month")
 
 
-def _slot(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / (SESSION_GAP_MICROS // 1_000_000))
+def _slot(instant: Column | str) -> Column:
+    return F.floor(F.unix_seconds(instant) / SESSION_GAP_SECONDS)
