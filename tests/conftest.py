@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.settings import cluster_conditions
 from tests.shop import Shop, awkward_shop
-from tillhouse.operators import joins
 from tillhouse.session import session_builder
 from tillhouse.sources.catalog import Catalog
 
@@ -63,14 +63,6 @@ def catalog(spark) -> Catalog:
 
 
 @pytest.fixture
-def like_a_cluster(spark, monkeypatch) -> Iterator[None]:
-    """Treat no table as small and any frequent key as hot, in a time zone other than UTC."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+def like_a_cluster(spark) -> Iterator[None]:
+    with cluster_conditions(spark):
+        yield

@@ -1,33 +1,39 @@
 """Every named query that has plain SQL beside it returns what DuckDB makes of that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_same_table, run_duckdb
+from tests.settings import cluster_conditions
 from tillhouse.named_queries import PACKAGES, named_queries
 
+QUERIES = named_queries()
+STATEMENTS = {
+    name: sql
+    for package in PACKAGES
+    for name in named_queries(package)
+    if (sql := getattr(import_module(f"tillhouse.{package}.duckdb_sql"), name.upper(), None))
+}
 
-def cases() -> list:
-    statements = {package: vars(import_module(f"tillhouse.{package}.duckdb_sql")) for package in PACKAGES}
-    return [
-        pytest.param(query, statements[package][name.upper()], id=name)
-        for package in PACKAGES
-        for name, query in named_queries(package).items()
-        if name.upper() in statements[package]
-    ]
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def folder(request, spark) -> Iterator[str]:
+    with cluster_conditions(spark) if request.param == "awkward" else nullcontext():
+        yield request.getfixturevalue(request.param)
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), cases())
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder) -> dict[str, Future]:
+    """The selected queries run side by side, since none keeps all cores busy on tables this small."""
+    selected = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in selected}
 
-def test_on_the_sample_tables(spark, sample, query, sql):
-    assert_matches_sql(query(spark, sample), sample, sql)
 
-
-def test_on_skewed_and_dirty_tables(spark, awkward, like_a_cluster, query, sql):
-    assert_matches_sql(query(spark, awkward), awkward, sql)
-
-
-def test_on_empty_tables(spark, empty, query, sql):
-    assert_matches_sql(query(spark, empty), empty, sql)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_query_matches_its_sql(folder, results, name):
+    assert_same_table(results[name].result(), run_duckdb(folder, STATEMENTS[name]))

@@ -47,6 +47,21 @@ def test_stage_by_stage(run, catalog, source, landing, capsys):
     assert rows_of(catalog.gold[GOLD_SEGMENTS]) == [(1, 4, 1, 5, "new_customers")]
 
 
+def test_bronze_can_be_checked_listed_and_queried(spark, run, catalog, source, landing, tmp_path, capsys):
+    assert run("bronze", "--source", source) == run("ingest", "--landing", landing) == 0
+    assert run("check", "tables", "--min-rows", 1) == 1
+    assert "web_sales: row count is 0, below" in capsys.readouterr().err
+    assert (run("check", "orders", "--min-rows", 1), run("check", "orders")) == (0, 1)
+
+    assert run("tables") == 0
+    assert f"{catalog.name}_bronze.store_sales has 2 rows" in capsys.readouterr().out
+    assert run("query", "daily_revenue_with_feed", "--output", tmp_path / "result") == 0
+    revenues = rows_of(spark.read.parquet(str(tmp_path / "result")), "channel", "total_revenue")
+    assert revenues == [("store", money(60)), ("web", money(10))]
+    assert run("query", "stream_file_gate") == 0
+    assert rows_of(catalog.gold["order_file_checks"], "_source_file", "passed") == [("a.json", True)]
+
+
 def test_a_refresh_and_the_jobs_that_build_on_it(run, catalog, source, landing, tmp_path):
     assert run("refresh", "--source", source, "--landing", landing, "--min-rows", 1, "--max-row-loss", 0.5) == 0
     assert [run("follow-orders", job) for job in ORDER_STREAMS] == [0] * len(ORDER_STREAMS)
@@ -58,6 +73,9 @@ def test_a_refresh_and_the_jobs_that_build_on_it(run, catalog, source, landing,
         assert run("merge-sales", load_id, "--source", folder) == 0
     assert rows_of(catalog.gold["customer_rfm_current"], "frequency", "monetary") == [(2, money(65))]
 
+    assert run("compact") == 0
+    assert rows_of(catalog.silver["web_orders_current"], "order_id") == [("a",)]
+
     assert run("close-month", "2024-12-31") == run("repair-month", "2024-12-01") == 0
     assert rows_of(catalog.gold["customer_segment_history"], "segment") == [("new_customers",)]
     assert rows_of(catalog.silver["sales_enriched_by_month"], "sale_amount") == [(money(7),), (money(60),)]

@@ -60,7 +60,8 @@ def test_buyers_get_the_account_that_comparing_all_pairs_gives(spark, shop, like
     shop.order("c", customer_email="new@example.com", customer_name=None)
 
     matches = queries.feed_buyer_matching(spark, shop.save())
-    assert rows_of(matches.where("buyer_email IS NOT NULL"), "buyer_email", "customer_sk") == [("new@example.com", None)]
+    with_email = matches.where("buyer_email IS NOT NULL")
+    assert rows_of(with_email, "buyer_email", "customer_sk") == [("new@example.com", None)]
     found = {(row.buyer_name, row.city, row.state): row for row in matches.where("buyer_email IS NULL").collect()}
     assert found.keys() == set(buyers)
     for buyer, match in found.items():

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.settings import KEEP_PARTITIONS, spark_settings
 from tillhouse.functions.dates import shift_months
 from tillhouse.operators import components
 from tillhouse.operators.components import connected_components
@@ -35,12 +36,9 @@ def test_a_salted_join_returns_the_rows_of_a_plain_one(spark, like_a_cluster, ho
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, like_a_cluster):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with spark_settings(spark, KEEP_PARTITIONS):
         joined = look_up(skewed_rows(spark), spark.range(300).toDF("key"), "key")
         assert joined.where("key = 7").select(F.spark_partition_id()).distinct().count() > 1
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 @pytest.mark.parametrize("batch_is_large", [False, True])
@@ -58,11 +56,8 @@ def test_ranks_and_running_sums_continue_over_slices(spark):
     dice = random.Random(1)
     rows = [(dice.choice(["big", "big", "big", None]), number, dice.randrange(-5, 9)) for number in range(500)]
     frame = small_frame(spark, rows, "shelf string, id int, units int").repartition(4)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with spark_settings(spark, KEEP_PARTITIONS):
         result = ranked(frame, [F.desc("units"), "id"], "place", by=["shelf"], running=["units"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     for shelf in ("big", None):
         in_order = sorted((row for row in rows if row[0] == shelf), key=lambda row: (-row[2], row[1]))
@@ -90,11 +85,8 @@ def test_components_of_a_long_chain_a_star_and_loops(spark, like_a_cluster, monk
     chain = random.Random(3).sample(range(2**40, 2**40 + 900), 900)
     edges = [*zip(chain, chain[1:]), *((-1, leaf) for leaf in range(400)), (500, 500), (600, 601), (601, 600)]
     random.Random(4).shuffle(edges)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-    try:
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         found = connected_components(small_frame(spark, edges, "a bigint, b bigint"))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     groups = [chain, range(-1, 400), [500], [600, 601]]
     assert rows_of(found) == sorted((node, min(group), len(group)) for group in groups for node in group)
 

@@ -107,7 +107,7 @@ def test_applying_the_same_loads_again_changes_nothing(spark, awkward, catalog,
 
 
 def test_customers_count_once_per_day_over_any_number_of_loads(spark, awkward, catalog):
-    sales = Sales.from_folder(spark, awkward)
+    sales = Sales.from_source(spark, awkward)
     for channel in ("web", "store", "catalog"):
         kpi_merge.merge_daily_kpi(catalog, channel, replace(sales, lines=sales.lines.where(f"channel = '{channel}'")))
     assert_same_rows(kpi_merge.kpi_with_changes(catalog, "catalog").drop("change_type"), daily.sales_kpi(sales))
@@ -118,7 +118,7 @@ def test_a_further_month_end_closes_changed_periods_only(spark, shop, catalog):
         shop.customer(customer)
         shop.sale(customer=customer, day="2024-01-20")
     shop.sale(customer=2, day="2024-03-20")
-    months = rfm_merge.customer_months(Sales.from_folder(spark, shop.save()))
+    months = rfm_merge.customer_months(Sales.from_source(spark, shop.save()))
     january, march = date(2024, 1, 31), date(2024, 3, 31)
 
     applied = [rfm_merge.extend_segment_history(catalog, months, [day]) for day in (january, march, january)]

@@ -57,7 +57,7 @@ def test_an_amount_that_does_not_fit_fails_instead_of_vanishing(spark):
 
 
 def test_revenue_comes_highest_first_and_days_oldest_first_after_the_undated(spark, awkward):
-    sales = Sales.from_folder(spark, awkward)
+    sales = Sales.from_source(spark, awkward)
     revenues = [row.total_revenue for row in revenue.by_category_channel(sales).collect()]
     assert revenues == sorted(revenues, reverse=True)
     undated, *days = [row.sale_date for row in daily.sales_kpi(sales).collect()]
@@ -79,7 +79,7 @@ def test_each_dimension_is_joined_once_and_the_amount_filter_reaches_the_scan(sp
 
 
 def test_revenue_by_category_reads_neither_customers_nor_dates(spark, sample):
-    plan = plan_of(revenue.by_category_channel(Sales.from_folder(spark, sample)))
+    plan = plan_of(revenue.by_category_channel(Sales.from_source(spark, sample)))
     assert "customer" not in plan and "date_dim" not in plan
 
 

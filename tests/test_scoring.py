@@ -79,7 +79,7 @@ def test_the_legacy_fallback_swaps_the_best_and_the_worst_recency(spark):
 def test_recency_runs_to_today_by_default(spark, shop):
     shop.customer(1)
     shop.sale(day="2024-12-01")
-    metrics = scoring.customer_metrics(Sales.from_folder(spark, shop.save()))
+    metrics = scoring.customer_metrics(Sales.from_source(spark, shop.save()))
     days, today = metrics.selectExpr("recency_days", "current_date()").first()
     assert today - timedelta(days) == date(2024, 12, 1)
 

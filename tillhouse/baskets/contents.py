@@ -15,8 +15,8 @@ from tillhouse.sales.dimensions import ITEM
 from tillhouse.sources.scratch import materialize, materialize_measured
 from tillhouse.sources.tables import Tables
 
-# Each channel numbers its own orders.
-BASKET = ["channel_no", "order_number"]
+# Each channel numbers its own orders. Spark sorts fastest if the first column tells most rows apart.
+BASKET = ["order_number", "channel_no"]
 
 # An order with more lines than this is cut into chunks of about this many.
 CHUNK_LINES = 512
@@ -91,5 +91,5 @@ def _large_orders(lines: DataFrame, chunk_lines: int) -> tuple[DataFrame, int]:
         return large.withColumn("giant_bit", F.lit(0)), 0
     largest_first = large.where(F.col("chunk_count") >= MIN_GIANT_CHUNKS).orderBy(F.desc("chunk_count"), *BASKET)
     giants = [(*basket, 1 << place) for place, basket in enumerate(largest_first.select(*BASKET).take(MAX_GIANTS))]
-    bits = small_frame(lines.sparkSession, giants, "channel_no tinyint, order_number bigint, giant_bit int")
+    bits = small_frame(lines.sparkSession, giants, "order_number bigint, channel_no tinyint, giant_bit int")
     return materialize(large.join(bits, BASKET, "left")), len(giants)

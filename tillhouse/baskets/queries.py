@@ -1,4 +1,4 @@
-"""Named queries on baskets. Each takes a session and the folder of the source tables."""
+"""Named queries on baskets. Each takes a session and the source tables."""
 
 from __future__ import annotations
 
@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.baskets import centrality, class_sets, pairs
 from tillhouse.baskets.contents import Baskets
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 
 
-def item_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
+def item_pair_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of items that are bought together, with their lift, for cross-selling."""
-    return pairs.pair_affinity(Baskets.of(ParquetFolder(spark, folder)))
+    return pairs.pair_affinity(Baskets.of(open_tables(spark, source)))
 
 
-def item_copurchase_rank(spark: SparkSession, folder: str) -> DataFrame:
+def item_copurchase_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Items ranked by how central they are in shared baskets: the anchors of the assortment."""
-    return centrality.copurchase_rank(Baskets.of(ParquetFolder(spark, folder)))
+    return centrality.copurchase_rank(Baskets.of(open_tables(spark, source)))
 
 
-def frequent_class_sets(spark: SparkSession, folder: str) -> DataFrame:
+def frequent_class_sets(spark: SparkSession, source: Source) -> DataFrame:
     """All sets of product classes that are often bought in one order."""
-    return class_sets.frequent_class_sets(ParquetFolder(spark, folder))
+    return class_sets.frequent_class_sets(open_tables(spark, source))

@@ -11,7 +11,7 @@ from datetime import date
 from tillhouse import commands
 from tillhouse.named_queries import named_queries
 from tillhouse.quality.checks import QualityGateError
-from tillhouse.quality.gates import SILVER_LIMITS
+from tillhouse.quality.gates import FEED_LIMITS, SILVER_LIMITS, Limits
 from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, METRICS
 from tillhouse.session import session_builder
 from tillhouse.sources.catalog import LAYERS, MissingTableError, SchemaChangeError
@@ -66,6 +66,10 @@ def build_parser() -> ArgumentParser:
     add(commands.silver, _catalog, _limits)
     add(commands.gold, _catalog, _as_of, _cut_points)
 
+    check = add(commands.check, _catalog)
+    check.add_argument("subject", choices=("tables", "orders"), help="the copied tables or the loaded orders")
+    _limits(check, FEED_LIMITS)
+
     merge = add(commands.merge_sales, _catalog, _source, _as_of)
     merge.add_argument("load_id", help="the name of the delivery; one that was merged before is skipped")
 
@@ -76,9 +80,11 @@ def build_parser() -> ArgumentParser:
     repair.add_argument("day", type=date.fromisoformat, help="any day of the month, as YYYY-MM-DD")
 
     add(commands.follow_orders, _catalog, _as_of, _every).add_argument("job", choices=commands.ORDER_STREAMS)
-    add(commands.follow_sales, _catalog, _source_folder, _every)
+    add(commands.follow_sales, _catalog, _source, _every)
+    add(commands.compact, _catalog)
+    add(commands.tables, _catalog)
 
-    query = add(commands.query, _source_folder, _as_of)
+    query = add(commands.query, _source, _as_of)
     _catalog(query, required=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see: tillhouse queries")
     query.add_argument("--output", metavar="FOLDER", help="write the result to this new folder, as Parquet")
@@ -111,13 +117,9 @@ def _source(command: ArgumentParser) -> None:
     )
 
 
-def _source_folder(command: ArgumentParser) -> None:
-    command.add_argument("--source", metavar="FOLDER", required=True, help="has <table>.parquet for each table")
-
-
-def _limits(command: ArgumentParser) -> None:
-    group = command.add_argument_group("silver gate")
-    for name, default in vars(SILVER_LIMITS).items():
+def _limits(command: ArgumentParser, defaults: Limits = SILVER_LIMITS) -> None:
+    group = command.add_argument_group("limits of the gate")
+    for name, default in vars(defaults).items():
         flag = f"--{name.replace('_', '-')}"
         group.add_argument(flag, type=type(default), default=default, metavar="N", help=f"default {default}")
 

@@ -9,14 +9,17 @@ from pyspark.sql import SparkSession
 
 from tillhouse.named_queries import PACKAGES, named_queries
 from tillhouse.plans import backfill, kpi_merge, rfm_merge, stages
+from tillhouse.plans.inventory import inventory
 from tillhouse.plans.refresh import Refresh
+from tillhouse.quality import checks, gates
 from tillhouse.quality.gates import Limits
 from tillhouse.reports.gold import GOLD_SEGMENTS
 from tillhouse.rfm.scoring import CutPoints
 from tillhouse.sales.channels import SALES_TABLES, fact_lines
 from tillhouse.sales.totals import Sales
+from tillhouse.sources import loads
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.tables import Database, ParquetFolder, Tables
+from tillhouse.sources.tables import Database, ParquetFolder
 from tillhouse.streaming import monitors, orders, revenue, sessions
 from tillhouse.streaming.ingest import BRONZE_ORDERS, OrderIngest
 
@@ -68,6 +71,19 @@ def gold(spark: SparkSession, options: Namespace) -> None:
     Refresh(_catalog(spark, options), as_of=options.as_of, cut_points=_cut_points(options)).run("gold", "gold")
 
 
+def check(spark: SparkSession, options: Namespace) -> None:
+    """Fail if a bronze table is empty or truncated, or if the loaded order records are too damaged."""
+    catalog = _catalog(spark, options)
+    if options.subject == "tables":
+        report = gates.bronze_gate(catalog.bronze, _limits(options))
+    else:
+        records = BRONZE_ORDERS.read(catalog)
+        report = checks.evaluate(records, gates.feed_checks(records, _limits(options)))
+    results = report.collect()
+    print("\n".join(result.message for result in results))
+    checks.enforce(f"bronze {options.subject}", results)
+
+
 def merge_sales(spark: SparkSession, options: Namespace) -> None:
     """Merge one delivery of new sales lines into the running daily KPIs and customer totals."""
     catalog = _catalog(spark, options)
@@ -110,23 +126,38 @@ def follow_orders(spark: SparkSession, options: Namespace) -> None:
 
 def follow_sales(spark: SparkSession, options: Namespace) -> None:
     """Add new files of the three sales tables to the running revenue per category and channel."""
-    tables = ParquetFolder(spark, options.source)
-    streams = {name: tables.stream(name) for name in SALES_TABLES}
-    revenue.keep_revenue(_catalog(spark, options), streams, tables, options.every).awaitTermination()
+    source = _source(spark, options)
+    streams = {name: source.stream(name) for name in SALES_TABLES}
+    revenue.keep_revenue(_catalog(spark, options), streams, source, options.every).awaitTermination()
+
+
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small partitions that incremental jobs leave behind. Stop those jobs first."""
+    for table in loads.compact(_catalog(spark, options)):
+        print(f"{table} is compacted")
+
+
+def tables(spark: SparkSession, options: Namespace) -> None:
+    """List the stored tables with their row counts, and make them known to SQL."""
+    catalog = _catalog(spark, options)
+    for entry in inventory(catalog).collect():
+        print(f"{catalog.layers[entry.layer].qualified(entry.table_name)} has {entry.row_count:,} rows")
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a folder of source tables, and show or store its result."""
+    """Run a named query on source tables, by default the catalog's bronze, and show or store its result."""
     function = named_queries()[options.name]
+    parameters = inspect.signature(function).parameters.keys()
+    catalog = _catalog(spark, options) if options.catalog else None
     settings = {
         "as_of": options.as_of,
-        "catalog": _catalog(spark, options) if options.catalog else None,
+        "catalog": catalog if "catalog" in parameters else None,
         "train": False if options.score_only else None,
     }
     given = {name: value for name, value in settings.items() if value is not None}
-    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+    if unknown := given.keys() - parameters:
         raise UsageError(f"{options.name} has no setting {', '.join(sorted(unknown))}")
-    result = function(spark, options.source, **given)
+    result = function(spark, _source(spark, options, fallback=catalog), **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -146,11 +177,14 @@ def _catalog(spark: SparkSession, options: Namespace) -> Catalog:
     return Catalog(spark, options.catalog, options.root, options.format)
 
 
-def _source(spark: SparkSession, options: Namespace) -> Tables:
+def _source(spark: SparkSession, options: Namespace, fallback: Catalog | None = None) -> ParquetFolder | Database:
     if options.source:
         return ParquetFolder(spark, options.source, as_found=True)
     if options.source_database:
         return Database(spark, options.source_database, dict(options.source_table))
+    if fallback:
+        fallback.attach()
+        return Database(spark, fallback.bronze.database, {"order_feed": BRONZE_ORDERS.name})
     raise UsageError("name the source tables with --source or --source-database")
 
 

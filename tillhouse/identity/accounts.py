@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
+from tillhouse.rfm.scoring import combined_totals, customer_totals, with_recency, with_scores
 from tillhouse.sales.dimensions import CUSTOMER
+from tillhouse.sales.totals import Sales
 from tillhouse.sources.tables import Tables
 
 
@@ -36,3 +40,17 @@ def identity_groups(tables: Tables) -> DataFrame:
     return accounts.join(people.withColumnRenamed("node", "customer_sk"), "customer_sk", "left").selectExpr(
         "customer_sk", "coalesce(component, customer_sk) AS person_sk", "coalesce(size, 1) AS group_size"
     )
+
+
+def person_segments(sales: Sales, groups: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Score each person of the ``identity_groups`` once, over all their ``buying_accounts``.
+
+    Scored per account, a loyal buyer with a new login looks like one lost and one new customer.
+    """
+    people = (
+        customer_totals(sales)
+        .join(groups, "customer_sk")
+        .groupBy("person_sk")
+        .agg(F.expr("count(*) AS buying_accounts"), *combined_totals())
+    )
+    return with_scores(with_recency(people, as_of))

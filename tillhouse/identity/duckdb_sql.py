@@ -1,5 +1,8 @@
 """What the exact identity queries return, stated in plain DuckDB SQL. The tests compare the two on small data."""
 
+from tillhouse.rfm.duckdb_sql import scored
+from tillhouse.sales.duckdb_sql import SALES_ENRICHED
+
 CUSTOMER_IDENTITY_GROUPS = """
 WITH RECURSIVE accounts AS (
     SELECT c_customer_sk AS id, nullif(lower(trim(c_email_address, ' ')), '') AS email, c_current_addr_sk AS address,
@@ -17,3 +20,10 @@ reached AS (
 )
 SELECT customer_sk, min(id) AS person_sk, count(*) AS group_size FROM reached GROUP BY customer_sk
 """
+
+PERSON_RFM_SEGMENTS = scored(f"""
+SELECT person_sk, count(DISTINCT customer_sk) AS buying_accounts, max(sale_date) AS last_sale_date,
+       count(*) AS frequency, sum(sale_amount)::DECIMAL(20,2) AS monetary,
+       (DATE '2024-12-31' - max(sale_date))::INT AS recency_days
+FROM ({SALES_ENRICHED}) JOIN ({CUSTOMER_IDENTITY_GROUPS}) USING (customer_sk) GROUP BY person_sk
+""")

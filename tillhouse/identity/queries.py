@@ -1,20 +1,30 @@
-"""Named queries on identity. Each takes a session and the folder of the source tables."""
+"""Named queries on identity. Each takes a session and the source tables."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.identity.accounts import identity_groups
+from tillhouse.identity.accounts import identity_groups, person_segments
 from tillhouse.identity.matching import match_buyers
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.reporting_dates import YEAR_END
+from tillhouse.sales.totals import Sales
+from tillhouse.sources.tables import Source, open_tables
 
 
-def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+def customer_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Customer accounts grouped by the person they belong to."""
-    return identity_groups(ParquetFolder(spark, folder))
+    return identity_groups(open_tables(spark, source))
+
+
+def person_rfm_segments(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
+    """Scores and a segment per person, over all the accounts that belong to them."""
+    tables = open_tables(spark, source)
+    return person_segments(Sales.from_star(tables), identity_groups(tables), as_of)
 
 
-def feed_buyer_matching(spark: SparkSession, folder: str) -> DataFrame:
+def feed_buyer_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Feed buyers without a known e-mail, linked to accounts by similar name, city and state."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return match_buyers(tables["order_feed"], tables)

@@ -39,7 +39,8 @@ class ClusterModel:
         if not customers:
             return scaling
         points = scaling._standardised(metrics).select(array_to_vector(F.array(*COORDINATES)).alias("features"))
-        fitted = KMeans(k=clusters, maxIter=100, tol=0.01, seed=seed).fit(points)
+        # Unlike the default solver, this one copes with fewer distinct points than clusters.
+        fitted = KMeans(k=clusters, maxIter=100, tol=0.01, seed=seed, solver="row").fit(points)
         return cls(means, deviations, sorted(centre.tolist() for centre in fitted.clusterCenters()))
 
     @classmethod

@@ -1,4 +1,4 @@
-"""Named queries that learn from sales. Each takes a session and the folder of the source tables."""
+"""Named queries that learn from sales. Each takes a session and the source tables."""
 
 from __future__ import annotations
 
@@ -14,63 +14,63 @@ from tillhouse.rfm.scoring import customer_metrics
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 
 
 def churn_prediction(
-    spark: SparkSession, folder: str, as_of: date = HALF_YEAR_END, catalog: Catalog | None = None, train: bool = True
+    spark: SparkSession, source: Source, as_of: date = HALF_YEAR_END, catalog: Catalog | None = None, train: bool = True
 ) -> DataFrame:
     """The chance that each customer buys nothing for six months, beside what happened."""
     models = (catalog or Catalog.scratch(spark)).gold
-    outlook = CustomerOutlook.of(Sales.from_folder(spark, folder), as_of)
+    outlook = CustomerOutlook.of(Sales.from_source(spark, source), as_of)
     if train:
         outlook.train_churn(models)
     return outlook.churn(models)
 
 
 def customer_spend_forecast(
-    spark: SparkSession, folder: str, as_of: date = HALF_YEAR_END, catalog: Catalog | None = None, train: bool = True
+    spark: SparkSession, source: Source, as_of: date = HALF_YEAR_END, catalog: Catalog | None = None, train: bool = True
 ) -> DataFrame:
     """Each customer's predicted spend over the next six months, beside what they spent."""
     models = (catalog or Catalog.scratch(spark)).gold
-    outlook = CustomerOutlook.of(Sales.from_folder(spark, folder), as_of)
+    outlook = CustomerOutlook.of(Sales.from_source(spark, source), as_of)
     if train:
         outlook.train_spend(models)
     return outlook.spend(models)
 
 
 def rfm_clusters(
-    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None, train: bool = True
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None, train: bool = True
 ) -> DataFrame:
     """Seven customer clusters learned from recency, frequency and spend."""
     models = (catalog or Catalog.scratch(spark)).gold
-    metrics = materialize(customer_metrics(Sales.from_folder(spark, folder), as_of))
+    metrics = materialize(customer_metrics(Sales.from_source(spark, source), as_of))
     if train:
         ClusterModel.fit(metrics).save(models)
     return ClusterModel.load(models).assign(metrics)
 
 
-def daily_revenue_forecast(spark: SparkSession, folder: str, as_of: date = LAST_CLOSE) -> DataFrame:
+def daily_revenue_forecast(spark: SparkSession, source: Source, as_of: date = LAST_CLOSE) -> DataFrame:
     """A month of forecast daily revenue per category and channel, beside the actual figures."""
-    return demand.forecast_revenue(Sales.from_folder(spark, folder), as_of)
+    return demand.forecast_revenue(Sales.from_source(spark, source), as_of)
 
 
-def item_recommendations(spark: SparkSession, folder: str, as_of: date = HALF_YEAR_END) -> DataFrame:
+def item_recommendations(spark: SparkSession, source: Source, as_of: date = HALF_YEAR_END) -> DataFrame:
     """Ten items for each customer that they have not bought yet."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return recommendations.recommend_items(Sales.from_star(tables).dated(until=as_of), tables)
 
 
-def item_category_prediction(spark: SparkSession, folder: str) -> DataFrame:
+def item_category_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """Each item's category as predicted from its text, flagging items that look misfiled."""
-    return categories.predict_categories(ParquetFolder(spark, folder))
+    return categories.predict_categories(open_tables(spark, source))
 
 
-def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
     """How the units on a line respond to discounts, per category."""
-    return pricing.price_elasticity(ParquetFolder(spark, folder))
+    return pricing.price_elasticity(open_tables(spark, source))
 
 
-def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
+def promotion_uplift(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue that each promotion added to what would have sold anyway, with a 95% interval."""
-    return pricing.promotion_uplift(ParquetFolder(spark, folder))
+    return pricing.promotion_uplift(open_tables(spark, source))

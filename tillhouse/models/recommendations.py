@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import look_up, shuffle_partitions
+from tillhouse.operators.joins import HotKeys, look_up, shuffle_partitions
 from tillhouse.operators.ranking import ranked, top_per_group
 from tillhouse.sales.dimensions import ITEM
 from tillhouse.sales.totals import Sales
@@ -29,6 +29,7 @@ PLACES_PER_RUN = 10_000
 # Every item stands on the shelf of its class, numbered from 0, and on one for the whole assortment.
 ASSORTMENT = -1
 SHELVES = f"explode(array(shiftrightunsigned(xxhash64(item_class), 1), {ASSORTMENT})) AS shelf"
+POSITION = ["shelf", "place"]
 
 
 def recommend_items(history: Sales, tables: Tables, count: int = 10) -> DataFrame:
@@ -39,11 +40,7 @@ def recommend_items(history: Sales, tables: Tables, count: int = 10) -> DataFram
 
     buyers = shelved.groupBy("shelf", "item_sk").agg(F.expr("count(*) AS buyers"))
     displays = materialize(ranked(buyers, [F.desc("buyers"), "item_sk"], "place", by=["shelf"], running=["buyers"]))
-    places = _places_to_try(shelved, count)
-    score = f"""(if(shelf = {ASSORTMENT}, 0, owned_on_shelf * (buyers / total_buyers))
-                 + {PRIOR_PURCHASES} * try_divide(buyers, {found["purchases"]})) / (owned_in_all + {PRIOR_PURCHASES})"""
-    offered = look_up(places, displays, ["shelf", "place"], "inner")
-    offers = offered.selectExpr("customer_sk", "item_sk", f"{score} AS score")
+    offers = _offers(shelved, displays, found["purchases"], count)
 
     # Owned items come without a score, which marks them in the same aggregation that merges the two shelves.
     new_items = (
@@ -56,15 +53,36 @@ def recommend_items(history: Sales, tables: Tables, count: int = 10) -> DataFram
     return best.select("customer_sk", "item_rank", "item_sk", "score")
 
 
-def _places_to_try(shelved: DataFrame, count: int) -> DataFrame:
-    """One row per customer, shelf that they buy from, and ``place`` on it up to ``count`` beyond what they own."""
+def _offers(shelved: DataFrame, displays: DataFrame, purchases: int, count: int) -> DataFrame:
+    """The ``score`` of every item that could be among a customer's best ``count`` new ones.
+
+    The deepest place tried on a shelf has that many new items at or above it. Its appeal is thus
+    assured, and whatever falls below it on another shelf is dropped before it is shuffled again.
+    """
     interests = (
         shelved.groupBy("customer_sk", "shelf")
         .agg(F.expr("count(*) AS owned_on_shelf"))
-        .selectExpr("*", "max(owned_on_shelf) OVER (PARTITION BY customer_sk) AS owned_in_all")
+        .withColumn("depth", F.col("owned_on_shelf") + count)
+    )
+    hot_positions = HotKeys(_places_to_try(interests), POSITION)
+    own_taste = f"if(shelf = {ASSORTMENT}, 0, owned_on_shelf * (buyers / total_buyers))"
+    appeal = F.expr(f"{own_taste} + {PRIOR_PURCHASES} * try_divide(buyers, {purchases})")
+
+    def with_appeal(places: DataFrame, how: str) -> DataFrame:
+        return look_up(places, displays, POSITION, how, hot_positions).withColumn("appeal", appeal)
+
+    bounded = with_appeal(interests.withColumn("place", F.col("depth")), "left").selectExpr(
+        *interests.columns,
+        "max(owned_on_shelf) OVER (PARTITION BY customer_sk) AS owned_in_all",
+        "coalesce(max(appeal) OVER (PARTITION BY customer_sk), 0) AS assured_appeal",
     )
-    depth = f"owned_on_shelf + {count}"
-    runs = interests.selectExpr("*", f"explode(sequence(1L, {depth}, {PLACES_PER_RUN})) AS run_start")
+    contenders = with_appeal(_places_to_try(bounded), "inner").where("appeal >= assured_appeal")
+    return contenders.selectExpr("customer_sk", "item_sk", f"appeal / (owned_in_all + {PRIOR_PURCHASES}) AS score")
+
+
+def _places_to_try(interests: DataFrame) -> DataFrame:
+    """Repeat each row of a customer and shelf for every ``place`` up to its ``depth``."""
+    runs = interests.selectExpr("*", f"explode(sequence(1L, depth, {PLACES_PER_RUN})) AS run_start")
     return runs.repartition(shuffle_partitions(runs), "customer_sk", "run_start").selectExpr(
-        *interests.columns, f"explode(sequence(run_start, least(run_start + {PLACES_PER_RUN - 1}, {depth}))) AS place"
+        *interests.columns, f"explode(sequence(run_start, least(run_start + {PLACES_PER_RUN - 1}, depth))) AS place"
     )

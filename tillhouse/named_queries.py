@@ -12,7 +12,7 @@ PACKAGES = ("sales", "orders", "reports", "rfm", "quality", "baskets", "identity
 
 
 def named_queries(*packages: str) -> dict[str, Callable[..., DataFrame]]:
-    """The queries of some packages, by default all. Each takes a session and a folder of source tables."""
+    """The queries of some packages, by default all. Each takes a session and the source tables."""
     modules = [import_module(f"tillhouse.{package}.queries") for package in packages or PACKAGES]
     return {
         name: function

@@ -1,4 +1,4 @@
-"""Named queries on the order feed. Each takes a session and the folder of the source tables."""
+"""Named queries on the order feed. Each takes a session and the source tables."""
 
 from __future__ import annotations
 
@@ -8,51 +8,51 @@ from tillhouse.orders import clean, feed
 from tillhouse.orders.fields import stored_fields
 from tillhouse.orders.quarantine import QUARANTINE, store_triage
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 
 
-def web_orders_clean(spark: SparkSession, folder: str) -> DataFrame:
+def web_orders_clean(spark: SparkSession, source: Source) -> DataFrame:
     """One priced, valid row per order, from the whole history of records."""
-    return clean.clean_orders(ParquetFolder(spark, folder)["order_feed"])
+    return clean.clean_orders(open_tables(spark, source)["order_feed"])
 
 
-def order_resend_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def order_resend_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that were sent more than once, and where their copies disagree."""
-    return clean.resend_conflicts(ParquetFolder(spark, folder)["order_feed"])
+    return clean.resend_conflicts(open_tables(spark, source)["order_feed"])
 
 
-def order_feed_schema(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def order_feed_schema(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """The fields and types of the landed lines. A catalog that already has them is not asked to infer again."""
     catalog = catalog or Catalog.scratch(spark)
-    return stored_fields(catalog.bronze, ParquetFolder(spark, folder)["order_landing"])
+    return stored_fields(catalog.bronze, open_tables(spark, source)["order_landing"])
 
 
-def order_quarantine(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def order_quarantine(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Every landed line that does not become a clean order, with its place and the reason."""
     catalog = catalog or Catalog.scratch(spark)
-    store_triage(catalog.silver, ParquetFolder(spark, folder)["order_landing"])
+    store_triage(catalog.silver, open_tables(spark, source)["order_landing"])
     return catalog.silver[QUARANTINE]
 
 
 # The single steps of the cleaning, for tracing where an order is lost or changed.
 
 
-def dedupe_orders(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The record that counts for each order, be it valid or not."""
-    return clean.earliest_records(ParquetFolder(spark, folder)["order_feed"])
+    return clean.earliest_records(open_tables(spark, source)["order_feed"])
 
 
-def order_amount(spark: SparkSession, folder: str) -> DataFrame:
+def order_amount(spark: SparkSession, source: Source) -> DataFrame:
     """The amount of every record, beside the quantity and price that give it."""
-    records = ParquetFolder(spark, folder)["order_feed"]
+    records = open_tables(spark, source)["order_feed"]
     return records.select("order_id", "quantity", "unit_price", feed.order_amount().alias("sale_amount"))
 
 
-def project_orders(spark: SparkSession, folder: str) -> DataFrame:
+def project_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Every record in the twelve business columns, without its lineage."""
-    return clean.priced(ParquetFolder(spark, folder)["order_feed"])
+    return clean.priced(open_tables(spark, source)["order_feed"])
 
 
-def keep_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+def keep_non_negative(spark: SparkSession, source: Source) -> DataFrame:
     """The records whose amount is at least 0, resent ones included."""
-    return project_orders(spark, folder).where(clean.is_valid())
+    return project_orders(spark, source).where(clean.is_valid())

@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import LINE_AMOUNT
-from tillhouse.sales.channels import fact_rows, with_amount
+from tillhouse.sales.channels import amount_from_prices, fact_rows, with_amount
 from tillhouse.sales.dimensions import CALENDAR
 from tillhouse.sales.enrich import enrich, enriched_sales
 from tillhouse.sources.catalog import Layer
@@ -33,8 +32,7 @@ def repair_month(layer: Layer, tables: Tables, month: date) -> None:
 
 def recompute_missing_amounts(rows: DataFrame) -> DataFrame:
     """Fill a null amount with quantity times price less coupon, if all three are known and the result fits."""
-    recomputed = F.expr("quantity * sales_price - coupon_amt").try_cast(LINE_AMOUNT)
-    return rows.withColumn("sale_amount", F.coalesce("sale_amount", recomputed))
+    return rows.withColumn("sale_amount", F.coalesce("sale_amount", amount_from_prices()))
 
 
 def _with_month(sales: DataFrame) -> DataFrame:

@@ -4,9 +4,21 @@ from tillhouse.orders.duckdb_sql import LANDED_RECORDS, WEB_ORDERS_CLEAN, cleane
 from tillhouse.quality.duckdb_sql import GOLD_GATE, ROW_COUNTS, SILVER_GATE
 from tillhouse.rfm.duckdb_sql import RFM_SCORES, scored, segments_until
 from tillhouse.sales.duckdb_sql import LINES_WITH_DETAILS, SALES_ENRICHED, UNION_CHANNELS_WITH_DETAILS, enriched
+from tillhouse.sources.schemas import STAR_TABLES
+
+
+def inventory_entry(name: str, rows: str) -> str:
+    """The name, columns and rows of the table that stores a query."""
+    return f"""
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM (DESCRIBE {rows}))::INT AS column_count,
+           (SELECT count(*) FROM ({rows})) AS row_count
+    """
+
 
 SNAPSHOT_TABLE = "SELECT * FROM store_sales"
 
+SNAPSHOT_MANIFEST = " UNION ALL ".join(inventory_entry(name, f"FROM {name}") for name in STAR_TABLES)
+
 BRONZE_SNAPSHOT = f"{ROW_COUNTS} UNION ALL SELECT 'total', sum(row_count)::BIGINT FROM ({ROW_COUNTS})"
 
 SILVER_REFRESH = f"""

@@ -1,10 +1,11 @@
-"""Named queries that run a batch job on the source tables in a folder, and report on what it stored.
+"""Named queries that run a batch job on the source tables, and report on what it stored.
 
 They write to an empty catalog in the scratch folder, unless they are given one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,35 +18,46 @@ from tillhouse.operators.joins import join_null_safe
 from tillhouse.orders.book import OrderBook
 from tillhouse.orders.feed import parse_lines
 from tillhouse.plans import backfill, kpi_merge, rfm_merge, stages
+from tillhouse.plans.inventory import inventory
 from tillhouse.reporting_dates import HALF_YEAR_END, LAST_CLOSE, YEAR_END
 from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE
 from tillhouse.sales.channels import STORE
 from tillhouse.sales.enrich import enriched_sales
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.schemas import STAR_TABLES
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 
 
 def snapshot_table(
-    spark: SparkSession, folder: str, table: str = STORE.table, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, table: str = STORE.table, catalog: Catalog | None = None
 ) -> DataFrame:
     """Copy one source table into bronze, and read the copy back by its SQL name."""
     catalog = catalog or Catalog.scratch(spark)
-    stages.snapshot_table(catalog, ParquetFolder(spark, folder, as_found=True), table)
+    stages.snapshot_table(catalog, open_tables(spark, source, as_found=True), table)
     return spark.table(catalog.bronze.qualified(table))
 
 
-def bronze_snapshot(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def snapshot_manifest(
+    spark: SparkSession, source: Source, tables: Sequence[str] = STAR_TABLES, catalog: Catalog | None = None
+) -> DataFrame:
+    """Copy a list of source tables into bronze, and report the columns and rows that the copies read back with."""
+    catalog = catalog or Catalog.scratch(spark)
+    stages.build_bronze(catalog, open_tables(spark, source, as_found=True), tables=tables)
+    return inventory(catalog).where((F.col("layer") == "bronze") & F.col("table_name").isin(*tables)).drop("layer")
+
+
+def bronze_snapshot(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Copy the nine source tables unchanged into bronze, and report their row counts and the total."""
-    source = ParquetFolder(spark, folder, as_found=True)
-    counts = stages.build_bronze(catalog or Catalog.scratch(spark), source).row_counts
+    tables = open_tables(spark, source, as_found=True)
+    counts = stages.build_bronze(catalog or Catalog.scratch(spark), tables).row_counts
     return small_frame(spark, [*counts.items(), ("total", sum(counts.values()))], "table_name string, row_count bigint")
 
 
-def silver_refresh(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def silver_refresh(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Rebuild both silver tables with the folder as bronze, and report the gate's figures in one row."""
-    bronze = ParquetFolder(spark, folder)
+    bronze = open_tables(spark, source)
     result = stages.build_silver(catalog or Catalog.scratch(spark), bronze, bronze["order_feed"])
     checks = {check.check_name: check for check in result.checks}
     figures = {
@@ -62,10 +74,12 @@ def silver_refresh(spark: SparkSession, folder: str, catalog: Catalog | None = N
     return report.withColumn("min_sale_amount", F.col("min_sale_amount").cast(LINE_AMOUNT))
 
 
-def gold_refresh(spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None) -> DataFrame:
+def gold_refresh(
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
+) -> DataFrame:
     """Store the enriched sales, rebuild gold from them, and report each table's rows, revenue and verdict."""
     catalog = catalog or Catalog.scratch(spark)
-    catalog.silver.write(stages.SILVER_SALES, enriched_sales(ParquetFolder(spark, folder)))
+    catalog.silver.write(stages.SILVER_SALES, enriched_sales(open_tables(spark, source)))
     result = stages.build_gold(catalog, as_of)
     revenues = stack(
         result.audited[table].agg(F.lit(table).alias("table_name"), total(column).alias("revenue"))
@@ -76,9 +90,9 @@ def gold_refresh(spark: SparkSession, folder: str, as_of: date = YEAR_END, catal
     return report.join(revenues, "table_name", "left").select("table_name", "row_count", "revenue", "passed")
 
 
-def orders_clean_upsert(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def orders_clean_upsert(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Store the clean orders of the history, merge the landed lines in, and return the stored table."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     book = OrderBook(catalog or Catalog.scratch(spark))
     book.merge("history", tables["order_feed"])
     book.merge("landed", parse_lines(tables["order_landing"]))
@@ -86,10 +100,10 @@ def orders_clean_upsert(spark: SparkSession, folder: str, catalog: Catalog | Non
 
 
 def daily_kpi_late_merge(
-    spark: SparkSession, folder: str, close: date = LAST_CLOSE, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, close: date = LAST_CLOSE, catalog: Catalog | None = None
 ) -> DataFrame:
     """Store the daily KPIs of the lines that arrived by a close, merge in all later ones, and show what changed."""
-    tables, catalog = ParquetFolder(spark, folder), catalog or Catalog.scratch(spark)
+    tables, catalog = open_tables(spark, source), catalog or Catalog.scratch(spark)
     on_time = (F.col("arrival_date") <= close).eqNullSafe(True)
     kpi_merge.merge_daily_kpi(catalog, "on_time", kpi_merge.arrived_sales(tables, on_time))
     kpi_merge.merge_daily_kpi(catalog, "late", kpi_merge.arrived_sales(tables, ~on_time))
@@ -97,11 +111,11 @@ def daily_kpi_late_merge(
 
 
 def rfm_incremental_merge(
-    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Store customer totals as of a month before, merge in all other lines, and return the rescored state."""
     catalog = catalog or Catalog.scratch(spark)
-    sales, close = Sales.from_folder(spark, folder), shift_months(as_of, -1)
+    sales, close = Sales.from_source(spark, source), shift_months(as_of, -1)
     closed = (F.col("sale_date") <= close).eqNullSafe(True)
     rfm_merge.merge_customer_totals(catalog, "closed", sales.where_date(closed), close)
     rfm_merge.merge_customer_totals(catalog, "latest", sales.where_date(~closed), as_of)
@@ -109,21 +123,21 @@ def rfm_incremental_merge(
 
 
 def rfm_segment_history(
-    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Each customer's segments as validity periods: catch up on eleven month ends, then add ``as_of``."""
     catalog = catalog or Catalog.scratch(spark)
-    months = materialize(rfm_merge.customer_months(Sales.from_folder(spark, folder)))
+    months = materialize(rfm_merge.customer_months(Sales.from_source(spark, source)))
     rfm_merge.extend_segment_history(catalog, months, [shift_months(as_of, -back) for back in range(1, 12)])
     rfm_merge.extend_segment_history(catalog, months, [as_of])
     return rfm_merge.SEGMENT_HISTORY.read(catalog).select("customer_sk", "valid_from", "valid_to", "segment")
 
 
 def sales_month_backfill(
-    spark: SparkSession, folder: str, month: date = HALF_YEAR_END, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, month: date = HALF_YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Store the sales by month, repair one month, and report every month with the lines that it gained."""
-    tables, silver = ParquetFolder(spark, folder), (catalog or Catalog.scratch(spark)).silver
+    tables, silver = open_tables(spark, source), (catalog or Catalog.scratch(spark)).silver
     grain = ["sale_month", "channel"]
 
     def stored_totals() -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_end
-from tillhouse.functions.money import total
 from tillhouse.operators.frames import stack
-from tillhouse.rfm.scoring import customer_totals, with_recency, with_scores
+from tillhouse.rfm.scoring import combined_totals, customer_totals, with_recency, with_scores
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.loads import Load, LoadLog, Target
@@ -32,12 +31,7 @@ def merge_customer_totals(catalog: Catalog, load_id: str, sales: Sales, as_of: d
         merged = (
             stack([load.stored(CUSTOMER_STATE, like=batch), batch])
             .groupBy("customer_sk")
-            .agg(
-                F.max("last_sale_date").alias("last_sale_date"),
-                F.sum("frequency").alias("frequency"),
-                total("monetary").alias("monetary"),
-                F.max("segment").alias("previous_segment"),
-            )
+            .agg(*combined_totals(), F.max("segment").alias("previous_segment"))
         )
         load.replace(CUSTOMER_STATE, with_scores(with_recency(merged, as_of)).selectExpr(*merged.columns, "segment"))
 

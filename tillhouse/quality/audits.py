@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero
 from tillhouse.operators.frames import small_frame, stack
 from tillhouse.operators.series import fill_days
-from tillhouse.sales.channels import SALES_TABLES
+from tillhouse.sales.channels import SALES_TABLES, amount_from_prices, fact_rows
 from tillhouse.sales.dimensions import ADDRESS, CALENDAR, CUSTOMER, ITEM, PROMOTION, SHOP
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.tables import Tables
@@ -78,6 +78,24 @@ def orphan_keys(tables: Tables) -> DataFrame:
     return names.join(audit, "reference_no", "left").drop("reference_no").fillna(0)
 
 
+def amount_consistency(tables: Tables) -> DataFrame:
+    """Per channel and month: how often the booked amount contradicts the row's own prices.
+
+    A month with few ``contradicting_rows`` can safely have its missing amounts recomputed, and
+    ``repairable_revenue`` is what that would add.
+    """
+    rows = Sales(fact_rows(tables, "sales_price", "coupon_amt"), tables).select("sale_month")
+    compared = rows.withColumn("expected", amount_from_prices())
+    return compared.groupBy("channel", "sale_month").agg(
+        F.expr("count(*) AS source_rows"),
+        F.expr("count(sale_amount - expected) AS compared_rows"),
+        F.expr("count_if(sale_amount != expected) AS contradicting_rows"),
+        amount_or_zero(F.expr("sum(sale_amount - expected)")).alias("booked_excess"),
+        F.expr("count(expected) FILTER (WHERE sale_amount IS NULL) AS repairable_rows"),
+        amount_or_zero(F.expr("sum(expected) FILTER (WHERE sale_amount IS NULL)")).alias("repairable_revenue"),
+    )
+
+
 class Stage(NamedTuple):
     """A table to reconcile, with the SQL expressions for the lines and the revenue that a row stands for."""
 

@@ -3,7 +3,7 @@
 from tillhouse.orders.duckdb_sql import WEB_ORDERS_CLEAN
 from tillhouse.reports.duckdb_sql import DAILY_SALES_KPI, REVENUE_BY_CATEGORY_CHANNEL
 from tillhouse.rfm.duckdb_sql import RFM_METRICS
-from tillhouse.sales.duckdb_sql import SALES_ENRICHED, UNION_CHANNELS, enriched
+from tillhouse.sales.duckdb_sql import SALES_ENRICHED, UNION_CHANNELS, UNION_CHANNELS_WITH_DETAILS, enriched
 from tillhouse.sources.schemas import STAR_TABLES
 
 
@@ -216,3 +216,30 @@ SELECT coalesce(min(item_price), 0)::DECIMAL(12,2) AS min_item_price, coalesce(m
        coalesce(min(sale_amount), 0)::DECIMAL(12,2) AS min_sale_amount
 FROM ({SALES_ENRICHED})
 """
+
+_NULL_DETAILS = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS check_no, 'null_ratio' AS check_name, (n - {column}) / nullif(n, 0) AS observed,
+           0.05::DOUBLE AS threshold, {_share_within(repr(column), "share of nulls", f"n - {column}", "n", 0.05)}
+    FROM filled
+    """
+    for number, column in enumerate(("item_category", "sale_date", "quantity"), start=1)
+)
+
+CHECK_SUITE = f"""
+WITH filled AS (SELECT count(*) AS n, coalesce(min(quantity), 0) AS lowest, count(COLUMNS(*)) FROM ({SALES_ENRICHED}))
+{_NULL_DETAILS}
+UNION ALL SELECT 4, 'non_negative', lowest, 0, {_at_least("'quantity'", "minimum", "lowest", "0")} FROM filled
+"""
+
+AMOUNT_CONSISTENCY_AUDIT = f"""
+SELECT channel, date_trunc('month', d_date)::DATE AS sale_month, count(*) AS source_rows,
+       count(excess) AS compared_rows, count(*) FILTER (excess != 0) AS contradicting_rows,
+       coalesce(sum(excess), 0)::DECIMAL(20,2) AS booked_excess, count(repair) AS repairable_rows,
+       coalesce(sum(repair), 0)::DECIMAL(20,2) AS repairable_revenue
+FROM (
+    SELECT *, TRY_CAST(quantity * sales_price - coupon_amt AS DECIMAL(10,2)) AS expected,
+           sale_amount - expected AS excess, if(sale_amount IS NULL, expected, NULL) AS repair
+    FROM ({UNION_CHANNELS_WITH_DETAILS}) LEFT JOIN date_dim ON d_date_sk = date_sk
+) GROUP BY ALL
+"""

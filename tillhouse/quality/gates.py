@@ -64,6 +64,12 @@ def silver_gate(sales: DataFrame, source_rows: DataFrame, limits: Limits = SILVE
     return checks.evaluate(sales, suite)
 
 
+def detail_checks(limit: float = 0.05) -> list[Check]:
+    """What the silver gate lets pass but reports feel: lines without a category, a date or a sound quantity."""
+    details = ("item_category", "sale_date", "quantity")
+    return [*(checks.max_null_ratio(column, limit) for column in details), checks.non_negative("quantity")]
+
+
 def gold_gate(tables: Mapping[str, DataFrame]) -> DataFrame:
     """None of the tables is empty."""
     return check_tables(tables, tables, lambda name, _: [checks.min_rows(name, 1)])

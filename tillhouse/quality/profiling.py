@@ -56,8 +56,10 @@ def dominant_keys(table: DataFrame, columns: Sequence[str], share: float = 0.01)
         *(F.expr(f"approx_top_k_accumulate(bigint(`{name}`), {tracked})").alias(name) for name in columns),
     )
     estimates = (f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {tracked}), {candidates})" for name in columns)
+    # Spark cannot combine no sketches at all. Grouped by a constant, an empty table has no group to combine.
     return (
-        lanes.selectExpr("sum(table_rows) AS table_rows", f"array({', '.join(estimates)}) AS columns")
+        lanes.groupBy(F.lit(True))
+        .agg(F.expr("sum(table_rows) AS table_rows"), F.expr(f"array({', '.join(estimates)}) AS columns"))
         .select("table_rows", F.posexplode("columns"))
         .select("table_rows", F.lit(list(columns))[F.col("pos")].alias("column_name"), F.inline("col"))
         .where(F.col("item").isNotNull() & (F.col("count") >= reported_from * F.col("table_rows")))

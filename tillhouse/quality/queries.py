@@ -1,8 +1,8 @@
-"""Named checks and audits. Each takes a session and the folder of the source tables, and raises no failure."""
+"""Named checks and audits. Each takes a session and the source tables, and raises no failure."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +18,22 @@ from tillhouse.sales.channels import CHANNELS, SALES_TABLES, fact_rows
 from tillhouse.sales.enrich import enriched_sales
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.schemas import STAR_TABLES
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 
 GATE_COLUMNS = ("check_no", "check_name", "observed", "threshold", "passed", "message")
 
 
-def check_min_rows(spark: SparkSession, folder: str) -> DataFrame:
+def check_min_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Whether any source table is empty or truncated."""
-    return gates.bronze_gate(ParquetFolder(spark, folder)).selectExpr(
+    return gates.bronze_gate(open_tables(spark, source)).selectExpr(
         "table_name", "checked_rows AS row_count", "bigint(threshold) AS min_rows", "passed", "message"
     )
 
 
-def check_null_ratio(spark: SparkSession, folder: str, limit: float = 0.01) -> DataFrame:
+def check_null_ratio(spark: SparkSession, source: Source, limit: float = 0.01) -> DataFrame:
     """Whether the share of nulls in each column of the sales tables is within a limit."""
     report = gates.check_tables(
-        ParquetFolder(spark, folder, as_found=True),
+        open_tables(spark, source, as_found=True),
         SALES_TABLES,
         lambda _, table: [checks.max_null_ratio(column, limit) for column in table.columns],
     )
@@ -48,12 +48,12 @@ def check_null_ratio(spark: SparkSession, folder: str, limit: float = 0.01) -> D
     )
 
 
-def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+def check_non_negative(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the quantities and amounts of sales and feed are free of negative values."""
     columns = {channel.table: [channel.quantity, channel.amount, channel.details["net_profit"]] for channel in CHANNELS}
     columns["order_feed"] = ["quantity", "unit_price"]
     report = gates.check_tables(
-        ParquetFolder(spark, folder), columns, lambda name, _: [checks.non_negative(column) for column in columns[name]]
+        open_tables(spark, source), columns, lambda name, _: [checks.non_negative(column) for column in columns[name]]
     )
     return report.selectExpr(
         "table_name",
@@ -65,9 +65,9 @@ def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def check_row_loss(spark: SparkSession, folder: str, limit: float = 0.05) -> DataFrame:
+def check_row_loss(spark: SparkSession, source: Source, limit: float = 0.05) -> DataFrame:
     """Whether each channel and the order feed keep enough of their rows on the way to silver."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     records = tables["order_feed"]
 
     def by_stage(sales: DataFrame, orders: DataFrame) -> DataFrame:
@@ -89,37 +89,48 @@ def check_row_loss(spark: SparkSession, folder: str, limit: float = 0.05) -> Dat
     )
 
 
-def order_feed_gate(spark: SparkSession, folder: str) -> DataFrame:
+def order_feed_gate(spark: SparkSession, source: Source) -> DataFrame:
     """The suite of checks on the order feed, with all failures together."""
-    records = ParquetFolder(spark, folder)["order_feed"]
+    records = open_tables(spark, source)["order_feed"]
     return checks.evaluate(records, gates.feed_checks(records)).selectExpr(*GATE_COLUMNS)
 
 
-def silver_gate(spark: SparkSession, folder: str) -> DataFrame:
+def check_suite(spark: SparkSession, source: Source, suite: Sequence[checks.Check] | None = None) -> DataFrame:
+    """Any list of checks on the enriched sales, in one pass; by default those on the details of a line."""
+    sales = enriched_sales(open_tables(spark, source))
+    return checks.evaluate(sales, gates.detail_checks() if suite is None else suite).selectExpr(*GATE_COLUMNS)
+
+
+def silver_gate(spark: SparkSession, source: Source) -> DataFrame:
     """What the silver gate would say of the sources, without writing anything."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return gates.silver_gate(enriched_sales(tables), fact_rows(tables)).selectExpr(*GATE_COLUMNS)
 
 
-def gold_gate(spark: SparkSession, folder: str) -> DataFrame:
+def gold_gate(spark: SparkSession, source: Source) -> DataFrame:
     """What the gold gate would say of the sources, without writing anything."""
-    report = gates.gold_gate(gold_tables(Sales.from_folder(spark, folder), YEAR_END))
+    report = gates.gold_gate(gold_tables(Sales.from_source(spark, source), YEAR_END))
     return report.selectExpr("table_name", "checked_rows AS row_count", "passed", "message")
 
 
-def silver_gate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+def silver_gate_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """The silver checks per channel and month, to find bad loads that the overall gate hides."""
-    return gates.silver_gate_by_month(ParquetFolder(spark, folder))
+    return gates.silver_gate_by_month(open_tables(spark, source))
 
 
-def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Missing keys told apart from keys that match no dimension row."""
-    return audits.orphan_keys(ParquetFolder(spark, folder))
+    return audits.orphan_keys(open_tables(spark, source))
+
+
+def amount_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Booked amounts against quantity and prices, with what a repair of each month would add."""
+    return audits.amount_consistency(open_tables(spark, source))
 
 
-def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Lines and revenue traced from bronze through silver to gold, with what each table leaves out."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     sales = Sales.from_star(tables)
     revenues = revenue.by_category_channel(sales)
     stages = [
@@ -132,20 +143,20 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile(stages)
 
 
-def daily_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+def daily_volume_anomalies(spark: SparkSession, source: Source) -> DataFrame:
     """Days on which a channel has far fewer or far more lines than usual for the weekday."""
-    return audits.volume_anomalies(Sales.from_folder(spark, folder))
+    return audits.volume_anomalies(Sales.from_source(spark, source))
 
 
-def fact_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def fact_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Range, nulls and approximate distinct values of every column of the sales tables."""
-    tables = ParquetFolder(spark, folder, as_found=True)
+    tables = open_tables(spark, source, as_found=True)
     return _per_table(SALES_TABLES, lambda name: profiling.numeric_profile(tables[name]))
 
 
-def dominant_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
+def dominant_keys_approx(spark: SparkSession, source: Source) -> DataFrame:
     """The customers and items that are on 1% or more of the rows of a sales table."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     keys = {channel.table: [channel.customer, channel.item] for channel in CHANNELS}
     return _per_table(keys, lambda name: profiling.dominant_keys(tables[name], keys[name]))
 
@@ -153,22 +164,22 @@ def dominant_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
 # The single measurements behind the gates.
 
 
-def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+def row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each source table."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return _per_table(STAR_TABLES, lambda name: tables[name].agg(checks.row_count().alias("row_count")))
 
 
-def null_count(spark: SparkSession, folder: str) -> DataFrame:
+def null_count(spark: SparkSession, source: Source) -> DataFrame:
     """The number of nulls in each column of the enriched sales."""
-    sales = enriched_sales(ParquetFolder(spark, folder))
+    sales = enriched_sales(open_tables(spark, source))
     counts = sales.agg(*(checks.null_count(column).alias(column) for column in sales.columns))
     return counts.unpivot([], sales.columns, "column_name", "null_count")
 
 
-def column_min(spark: SparkSession, folder: str) -> DataFrame:
+def column_min(spark: SparkSession, source: Source) -> DataFrame:
     """The smallest price, quantity and amount of the enriched sales, 0 where there is none."""
-    sales = enriched_sales(ParquetFolder(spark, folder))
+    sales = enriched_sales(open_tables(spark, source))
     measures = ("item_price", "quantity", "sale_amount")
     return sales.agg(*(checks.column_min(name).alias(f"min_{name}") for name in measures))
 

@@ -148,3 +148,36 @@ SELECT *, row_number() OVER best AS revenue_rank, (sum(revenue) OVER best)::DECI
        (sum(revenue) OVER best)::DOUBLE / nullif(sum(revenue) OVER (), 0) AS running_share
 FROM buyers WINDOW best AS (ORDER BY revenue DESC, customer_sk)
 """
+
+ITEM_ABC_CLASSES = f"""
+WITH sold AS (SELECT item_sk, sum(sale_amount) AS amount FROM ({SALES_ENRICHED}) WHERE item_sk NOT NULL GROUP BY ALL),
+standings AS (
+    SELECT *, row_number() OVER best AS revenue_rank, sum(amount) OVER best AS running, sum(amount) OVER () AS total
+    FROM sold WINDOW best AS (ORDER BY amount DESC, item_sk)
+)
+SELECT i_item_sk AS item_sk, i_category AS item_category, coalesce(amount, 0)::DECIMAL(20,2) AS revenue, revenue_rank,
+       running::DOUBLE / nullif(total, 0) AS running_share,
+       CASE WHEN amount IS NULL THEN 'unsold' WHEN running - amount < 0.8 * total THEN 'A'
+            WHEN running - amount < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+FROM item_dim LEFT JOIN standings ON standings.item_sk = i_item_sk
+"""
+
+SHIPPING_LEAD_TIMES = f"""
+SELECT channel, sale_month, count(*) AS line_count, count(waited) AS timed_lines, avg(waited) AS mean_days,
+       quantile_cont(waited, 0.5) AS median_days, quantile_cont(waited, 0.9) AS p90_days
+FROM (
+    SELECT channel, date_trunc('month', sold.d_date)::DATE AS sale_month,
+           if(shipped.d_date >= sold.d_date, shipped.d_date - sold.d_date, NULL) AS waited
+    FROM ({LINES_WITH_DETAILS})
+    LEFT JOIN date_dim AS sold ON sold.d_date_sk = date_sk
+    LEFT JOIN date_dim AS shipped ON shipped.d_date_sk = ship_date_sk
+    WHERE channel != 'store'
+) GROUP BY ALL
+"""
+
+SORT_BY_REVENUE = f"""
+SELECT *, row_number() OVER (ORDER BY total_revenue DESC, item_category NULLS FIRST, channel) AS position
+FROM ({REVENUE_BY_CATEGORY_CHANNEL})
+"""
+
+SORT_BY_DATE = f"SELECT *, row_number() OVER (ORDER BY sale_date NULLS FIRST) AS position FROM ({DAILY_SALES_KPI})"

@@ -1,97 +1,122 @@
-"""Named reports. Each takes a session and the folder of the source tables."""
+"""Named reports. Each takes a session and the source tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.ranking import ranked
 from tillhouse.orders.clean import clean_orders
-from tillhouse.reports import customers, daily, estimates, performance, revenue
+from tillhouse.reports import customers, daily, estimates, items, performance, revenue, shipping
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 
 CUSTOMER_SKETCHES = "daily_customer_sketches"
 
 
-def revenue_by_category_channel(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_category_channel(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, units and lines per item category and channel, highest revenue first."""
-    return revenue.by_category_channel(Sales.from_folder(spark, folder))
+    return revenue.by_category_channel(Sales.from_source(spark, source))
 
 
-def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, units and lines per buyer's region, item category and channel."""
-    return revenue.by_region(ParquetFolder(spark, folder))
+    return revenue.by_region(open_tables(spark, source))
 
 
-def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and distinct customers by year, category and channel, with every subtotal."""
-    return revenue.cube(Sales.from_folder(spark, folder))
+    return revenue.cube(Sales.from_source(spark, source))
 
 
-def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly revenue per category and channel, with the year to date and yearly growth."""
-    return revenue.monthly_growth(Sales.from_folder(spark, folder))
+    return revenue.monthly_growth(Sales.from_source(spark, source))
 
 
-def daily_revenue_with_feed(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue_with_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Daily revenue per category and channel, with clean feed orders added to web sales."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return revenue.daily_with_feed(Sales.from_star(tables), clean_orders(tables["order_feed"]))
 
 
-def top_items_by_category(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
+def top_items_by_category(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
     """The items with the highest revenue in each category and channel."""
-    tables = ParquetFolder(spark, folder)
-    return revenue.top_items(Sales.from_star(tables), tables, count)
+    tables = open_tables(spark, source)
+    return items.top_items(Sales.from_star(tables), tables, count)
 
 
-def daily_sales_kpi(spark: SparkSession, folder: str) -> DataFrame:
+def item_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every item classed as A, B, C or unsold by its place in revenue, for stock planning."""
+    tables = open_tables(spark, source)
+    return items.abc_classes(Sales.from_star(tables), tables)
+
+
+def daily_sales_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue, lines and distinct customers per date, oldest first."""
-    return daily.sales_kpi(Sales.from_folder(spark, folder))
+    return daily.sales_kpi(Sales.from_source(spark, source))
 
 
-def daily_kpi_trend(spark: SparkSession, folder: str) -> DataFrame:
+def daily_kpi_trend(spark: SparkSession, source: Source) -> DataFrame:
     """A gap-free daily series with weekly revenue, 30-day active and first-time customers."""
-    return daily.kpi_trend(Sales.from_folder(spark, folder))
+    return daily.kpi_trend(Sales.from_source(spark, source))
 
 
-def order_value_kpi(spark: SparkSession, folder: str) -> DataFrame:
+def order_value_kpi(spark: SparkSession, source: Source) -> DataFrame:
     """Daily counts and values of whole orders, where the standard KPI table counts lines."""
-    return daily.order_value_kpi(ParquetFolder(spark, folder))
+    return daily.order_value_kpi(open_tables(spark, source))
 
 
-def store_performance(spark: SparkSession, folder: str) -> DataFrame:
+def store_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Yearly revenue, profit, tickets and customers of each store."""
-    return performance.stores(ParquetFolder(spark, folder))
+    return performance.stores(open_tables(spark, source))
 
 
-def promotion_performance(spark: SparkSession, folder: str) -> DataFrame:
+def promotion_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and profit booked on each promotion, against its cost."""
-    return performance.promotions(ParquetFolder(spark, folder))
+    return performance.promotions(open_tables(spark, source))
+
 
+def shipping_lead_times(spark: SparkSession, source: Source) -> DataFrame:
+    """The days from sale to shipping per channel and month: mean, median and 90th percentile."""
+    return shipping.lead_times(open_tables(spark, source))
 
-def channel_overlap(spark: SparkSession, folder: str) -> DataFrame:
+
+def channel_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """Customers and their revenue by the combination of channels they buy in."""
-    return customers.channel_overlap(Sales.from_folder(spark, folder))
+    return customers.channel_overlap(Sales.from_source(spark, source))
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each month's first-time buyers come back in later months."""
-    return customers.cohort_retention(Sales.from_folder(spark, folder))
+    return customers.cohort_retention(Sales.from_source(spark, source))
 
 
-def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+def customer_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """All customers ranked by revenue, with a running share."""
-    return customers.revenue_concentration(Sales.from_folder(spark, folder))
+    return customers.revenue_concentration(Sales.from_source(spark, source))
 
 
-def unique_customers_rollup_approx(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def unique_customers_rollup_approx(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Estimated distinct customers per day, month and year, from stored daily sketches."""
     gold = (catalog or Catalog.scratch(spark)).gold
-    gold.write(CUSTOMER_SKETCHES, estimates.daily_customer_sketches(Sales.from_folder(spark, folder)))
+    gold.write(CUSTOMER_SKETCHES, estimates.daily_customer_sketches(Sales.from_source(spark, source)))
     return estimates.unique_customers_rollup(gold[CUSTOMER_SKETCHES])
 
 
-def sale_amount_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+def sale_amount_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """The approximate median and other percentiles of line amounts per category and channel."""
-    return estimates.amount_quantiles(Sales.from_folder(spark, folder))
+    return estimates.amount_quantiles(Sales.from_source(spark, source))
+
+
+# Files keep no row order, so exports that need the order of the gold tables carry it in a column.
+
+
+def sort_by_revenue(spark: SparkSession, source: Source) -> DataFrame:
+    """The revenue per category and channel with each row's position, highest revenue first."""
+    return ranked(revenue_by_category_channel(spark, source), revenue.highest_first(), "position").orderBy("position")
+
+
+def sort_by_date(spark: SparkSession, source: Source) -> DataFrame:
+    """The daily KPIs with each row's position, oldest first after the undated lines."""
+    return ranked(daily_sales_kpi(spark, source), ["sale_date"], "position").orderBy("position")

@@ -1,17 +1,15 @@
-"""Revenue by category, channel, region, period and item."""
+"""Revenue by category, channel, region and period."""
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero, ratio
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import join_null_safe
-from tillhouse.operators.ranking import top_per_group
 from tillhouse.orders.feed import order_time
 from tillhouse.sales.channels import WEB, fact_lines
 from tillhouse.sales.dimensions import ADDRESS, ITEM
@@ -24,8 +22,12 @@ PUBLISHED_TOTALS = {"revenue": "total_revenue", "units": "total_units", "line_co
 
 def by_category_channel(sales: Sales) -> DataFrame:
     """Revenue, units and lines per item category and channel, highest revenue first."""
-    totals = sales.totals("item_category", "channel").withColumnsRenamed(PUBLISHED_TOTALS)
-    return totals.orderBy(F.desc("total_revenue"), "item_category", "channel")
+    return sales.totals("item_category", "channel").withColumnsRenamed(PUBLISHED_TOTALS).orderBy(*highest_first())
+
+
+def highest_first() -> list[Column]:
+    """The order of ``by_category_channel``, which leaves no ties."""
+    return [F.desc("total_revenue"), F.asc("item_category"), F.asc("channel")]
 
 
 def by_region(tables: Tables) -> DataFrame:
@@ -95,17 +97,3 @@ def daily_with_feed(sales: Sales, clean_orders: DataFrame) -> DataFrame:
         .agg(*added_totals(), amount_or_zero(F.sum("feed_revenue")).alias("feed_revenue"))
         .withColumnsRenamed(PUBLISHED_TOTALS)
     )
-
-
-def top_items(sales: Sales, tables: Tables, count: int = 10) -> DataFrame:
-    """The best-selling items of each category and channel, with their share of all its known items."""
-    shelf = ["item_category", "channel"]
-    items = sales.by_item("channel").where("item_sk IS NOT NULL")
-    leaders = top_per_group(items, shelf, [F.desc("revenue"), "item_sk"], count, "item_rank")
-    shelf_totals = items.groupBy(*shelf).agg(F.sum("revenue").alias("shelf_revenue"))
-    return (
-        join_null_safe(leaders, shelf_totals, shelf)
-        .join(ITEM.select(tables, "product_name"), "item_sk")
-        .withColumn("revenue_share", ratio("revenue", "shelf_revenue"))
-        .select(*shelf, "item_rank", "item_sk", "product_name", "revenue", "revenue_share")
-    )

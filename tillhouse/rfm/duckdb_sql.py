@@ -66,6 +66,8 @@ WITH legacy AS (
 SELECT * EXCLUDE (usual_segment), {SEGMENT} AS segment, {SEGMENT} != usual_segment AS segment_differs FROM legacy
 """
 
+RFM_GROUPED_SCORING = f"SELECT {_SEGMENT_COLUMNS} FROM ({RFM_SEGMENTS_LEGACY})"
+
 RFM_FITTED_SEGMENTS = f"""
 WITH base AS ({RFM_METRICS}),
 ordered AS (

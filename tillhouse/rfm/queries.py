@@ -1,4 +1,4 @@
-"""Named queries on customer segments. Each takes a session and the folder of the source tables."""
+"""Named queries on customer segments. Each takes a session and the source tables."""
 
 from __future__ import annotations
 
@@ -13,99 +13,105 @@ from tillhouse.rfm.scoring import SCORES, SEGMENT_COLUMNS, CutPoints
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Source
 
 # For a business whose customers buy a few times a year rather than every month.
 SLOW_TRADE_CUT_POINTS = CutPoints(recency=(90, 180, 365, 730), frequency=(3, 6, 12, 24), monetary=(100, 250, 600, 1500))
 
 
-def rfm_metrics(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_metrics(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Each known customer's days since the last purchase, lines and spend."""
-    return scoring.customer_metrics(Sales.from_folder(spark, folder), as_of)
+    return scoring.customer_metrics(Sales.from_source(spark, source), as_of)
 
 
-def customer_rfm_segments(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def customer_rfm_segments(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """The three scores and the segment of every known customer."""
-    return scoring.customer_segments(Sales.from_folder(spark, folder), as_of)
+    return scoring.customer_segments(Sales.from_source(spark, source), as_of)
 
 
 def rfm_custom_cut_points(
-    spark: SparkSession, folder: str, as_of: date = YEAR_END, cut_points: CutPoints = SLOW_TRADE_CUT_POINTS
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, cut_points: CutPoints = SLOW_TRADE_CUT_POINTS
 ) -> DataFrame:
     """Scores and segments by cut points of the caller's choice."""
-    return scoring.customer_segments(Sales.from_folder(spark, folder), as_of, cut_points)
+    return scoring.customer_segments(Sales.from_source(spark, source), as_of, cut_points)
 
 
-def rfm_segments_legacy(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_segments_legacy(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Segments with the inverted recency fallback of older tables, marking whom it affects."""
-    legacy = scoring.with_legacy_recency(rfm_scores(spark, folder, as_of))
+    legacy = scoring.with_legacy_recency(rfm_scores(spark, source, as_of))
     return legacy.selectExpr(*SEGMENT_COLUMNS, "segment_differs")
 
 
+def rfm_grouped_scoring(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
+    """The legacy segments in the five columns of the gold table, for consumers that still expect them."""
+    return rfm_segments_legacy(spark, source, as_of).selectExpr(*SEGMENT_COLUMNS)
+
+
 def rfm_fitted_segments(
-    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Scores and segments by the exact quintiles of the customer base, which are stored."""
-    metrics = materialize(rfm_metrics(spark, folder, as_of))
+    metrics = materialize(rfm_metrics(spark, source, as_of))
     cut_points = fitting.fit_cut_points((catalog or Catalog.scratch(spark)).gold, metrics)
     return scoring.with_scores(metrics, cut_points).selectExpr(*SEGMENT_COLUMNS)
 
 
-def rfm_cut_points_approx(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_cut_points_approx(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Suggested cut points: the approximate quintiles of each metric."""
-    return fitting.approximate_quintiles(rfm_metrics(spark, folder, as_of))
+    return fitting.approximate_quintiles(rfm_metrics(spark, source, as_of))
 
 
-def rfm_score_grid(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_score_grid(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """All 125 combinations of scores with their segment, customers and revenue."""
-    return analysis.score_grid(Sales.from_folder(spark, folder), as_of)
+    return analysis.score_grid(Sales.from_source(spark, source), as_of)
 
 
-def rfm_segment_summary(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_segment_summary(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Size, revenue share and typical behaviour of each segment."""
-    return analysis.segment_summary(Sales.from_folder(spark, folder), as_of)
+    return analysis.segment_summary(Sales.from_source(spark, source), as_of)
 
 
-def rfm_segment_migration(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_segment_migration(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """How customers moved between segments over one year."""
-    moves = analysis.segment_migration(Sales.from_folder(spark, folder), shift_months(as_of, -12), as_of)
+    moves = analysis.segment_migration(Sales.from_source(spark, source), shift_months(as_of, -12), as_of)
     return moves.withColumnRenamed("revenue", f"revenue_{as_of.year}")
 
 
-def segment_category_mix(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def segment_category_mix(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Which categories each segment spends on, compared with all known customers."""
-    return analysis.category_mix(Sales.from_folder(spark, folder), as_of)
+    return analysis.category_mix(Sales.from_source(spark, source), as_of)
 
 
 # The single steps of the scoring, for tracing how a customer came by a segment.
 
 
-def known_customers(spark: SparkSession, folder: str) -> DataFrame:
+def known_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The totals of the customers who are scored: those found in the customer table."""
-    return scoring.customer_totals(Sales.from_folder(spark, folder))
+    return scoring.customer_totals(Sales.from_source(spark, source))
 
 
-def days_since(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def days_since(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """The whole days from each customer's last purchase to the as-of day."""
-    return rfm_metrics(spark, folder, as_of).select("customer_sk", "last_sale_date", "recency_days")
+    return rfm_metrics(spark, source, as_of).select("customer_sk", "last_sale_date", "recency_days")
 
 
-def rfm_defaults(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_defaults(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Each customer's metrics as they are scored, with missing ones filled in."""
     values = (value.alias(metric) for metric, value in scoring.metric_values().items())
-    return rfm_metrics(spark, folder, as_of).select("customer_sk", *values)
+    return rfm_metrics(spark, source, as_of).select("customer_sk", *values)
 
 
-def rfm_scores(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_scores(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """Each customer's metrics beside the scores and the segment that they give."""
-    return scoring.with_scores(rfm_metrics(spark, folder, as_of))
+    return scoring.with_scores(rfm_metrics(spark, source, as_of))
 
 
-def threshold_score(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def threshold_score(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """How many customers the cut points give each score of each metric."""
-    scores = rfm_scores(spark, folder, as_of).unpivot([], list(SCORES), "score_name", "score")
+    scores = rfm_scores(spark, source, as_of).unpivot([], list(SCORES), "score_name", "score")
     return scores.groupBy("score_name", "score").count().withColumnRenamed("count", "customers")
 
 
-def rfm_segment_rules(spark: SparkSession, folder: str, as_of: date = YEAR_END) -> DataFrame:
+def rfm_segment_rules(spark: SparkSession, source: Source, as_of: date = YEAR_END) -> DataFrame:
     """How many customers each segment rule catches."""
-    return rfm_scores(spark, folder, as_of).groupBy("segment").count().withColumnRenamed("count", "customers")
+    return rfm_scores(spark, source, as_of).groupBy("segment").count().withColumnRenamed("count", "customers")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_or_today
+from tillhouse.functions.money import total
 from tillhouse.sales.totals import Sales
 
 # The recency of a customer without any dated purchase.
@@ -62,6 +63,15 @@ def customer_totals(sales: Sales) -> DataFrame:
     return totals.selectExpr("customer_sk", "last_sale_date", "line_count AS frequency", "revenue AS monetary")
 
 
+def combined_totals(last_date: str = "last_sale_date") -> list[Column]:
+    """The aggregates that merge several rows of ``customer_totals`` into one."""
+    return [
+        F.max(last_date).alias(last_date),
+        F.sum("frequency").alias("frequency"),
+        total("monetary").alias("monetary"),
+    ]
+
+
 def with_recency(totals: DataFrame, as_of: date | None, last_date: str = "last_sale_date") -> DataFrame:
     """Add ``recency_days`` as of a day, by default today: negative for later sales, null without a date."""
     return totals.withColumn("recency_days", F.datediff(day_or_today(as_of), last_date))

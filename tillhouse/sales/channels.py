@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import LINE_AMOUNT
@@ -87,6 +87,11 @@ def fact_rows(tables: Tables, *details: str, channels: Sequence[Channel] = CHANN
     return stack(conform(tables[channel.table], channel, *details) for channel in channels)
 
 
+def amount_from_prices() -> Column:
+    """What a row's amount should be: quantity times ``sales_price`` less ``coupon_amt``. Null if it does not fit."""
+    return F.expr("quantity * sales_price - coupon_amt").try_cast(LINE_AMOUNT)
+
+
 def with_amount(rows: DataFrame) -> DataFrame:
     """The rows that count as sales lines: all that have an amount, be it zero or negative."""
     return rows.where("sale_amount IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Named queries on single sales lines. Each takes a session and the folder of the source tables."""
+"""Named queries on single sales lines. Each takes a session and the source tables."""
 
 from __future__ import annotations
 
@@ -9,78 +9,78 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.sales import enrich
 from tillhouse.sales.channels import CATALOG, STORE, Channel, fact_lines, fact_rows
 from tillhouse.sales.dimensions import CUSTOMER, ITEM, attach_date
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 
 CATALOG_BY_RECIPIENT = replace(CATALOG, name="catalog_shipped", customer="cs_ship_customer_sk", date="cs_ship_date_sk")
 
 
-def sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
+def sales_enriched(spark: SparkSession, source: Source) -> DataFrame:
     """Store, catalog and web lines in one table, with customer, item and date."""
-    return enrich.enriched_sales(ParquetFolder(spark, folder))
+    return enrich.enriched_sales(open_tables(spark, source))
 
 
-def sales_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+def sales_deduplicated(spark: SparkSession, source: Source) -> DataFrame:
     """The enriched sales with repeated source rows merged, and how often each came."""
-    return enrich.deduplicated_sales(ParquetFolder(spark, folder))
+    return enrich.deduplicated_sales(open_tables(spark, source))
 
 
-def enrich_channel(spark: SparkSession, folder: str, channel: Channel = STORE) -> DataFrame:
+def enrich_channel(spark: SparkSession, source: Source, channel: Channel = STORE) -> DataFrame:
     """The enriched lines of one sales table, described by a column mapping."""
-    return enrich.enriched_sales(ParquetFolder(spark, folder), [channel])
+    return enrich.enriched_sales(open_tables(spark, source), [channel])
 
 
-def enrich_channel_by_recipient(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_channel_by_recipient(spark: SparkSession, source: Source) -> DataFrame:
     """Catalog lines by who received them and when they were shipped."""
-    return enrich_channel(spark, folder, CATALOG_BY_RECIPIENT)
+    return enrich_channel(spark, source, CATALOG_BY_RECIPIENT)
 
 
 # The single steps of the enrichment, for tracing where a line is lost or changed.
 
 
-def table_scan(spark: SparkSession, folder: str, table: str = STORE.table) -> DataFrame:
+def table_scan(spark: SparkSession, source: Source, table: str = STORE.table) -> DataFrame:
     """One source table, exactly as its files have it."""
-    return ParquetFolder(spark, folder, as_found=True)[table]
+    return open_tables(spark, source, as_found=True)[table]
 
 
-def union_channels(spark: SparkSession, folder: str) -> DataFrame:
+def union_channels(spark: SparkSession, source: Source) -> DataFrame:
     """Every row of the three sales tables under shared names, with unchecked keys."""
-    return fact_rows(ParquetFolder(spark, folder))
+    return fact_rows(open_tables(spark, source))
 
 
-def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
+def cast_measures(spark: SparkSession, source: Source) -> DataFrame:
     """The quantity and amount of every sales row in the types that silver stores."""
-    return union_channels(spark, folder).select("quantity", "sale_amount")
+    return union_channels(spark, source).select("quantity", "sale_amount")
 
 
-def tag_channel(spark: SparkSession, folder: str) -> DataFrame:
+def tag_channel(spark: SparkSession, source: Source) -> DataFrame:
     """The order number of every sales row, with the channel that makes it unambiguous."""
-    return fact_rows(ParquetFolder(spark, folder), "order_number").select("channel", "order_number")
+    return fact_rows(open_tables(spark, source), "order_number").select("channel", "order_number")
 
 
-def drop_null_amount(spark: SparkSession, folder: str) -> DataFrame:
+def drop_null_amount(spark: SparkSession, source: Source) -> DataFrame:
     """The sales rows that have an amount, before any join."""
-    return fact_lines(ParquetFolder(spark, folder))
+    return fact_lines(open_tables(spark, source))
 
 
-def join_customer(spark: SparkSession, folder: str) -> DataFrame:
+def join_customer(spark: SparkSession, source: Source) -> DataFrame:
     """Every sales row with its customer's names."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return CUSTOMER.attach(fact_rows(tables), tables, *enrich.CUSTOMER_DETAILS)
 
 
-def join_item(spark: SparkSession, folder: str) -> DataFrame:
+def join_item(spark: SparkSession, source: Source) -> DataFrame:
     """Every sales row with its item's category and current price."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return ITEM.attach(fact_rows(tables), tables, *enrich.ITEM_DETAILS)
 
 
-def join_date(spark: SparkSession, folder: str) -> DataFrame:
+def join_date(spark: SparkSession, source: Source) -> DataFrame:
     """Every sales row with its calendar date."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return attach_date(fact_rows(tables), tables)
 
 
-def conform_channel(spark: SparkSession, folder: str, channel: Channel = CATALOG) -> DataFrame:
+def conform_channel(spark: SparkSession, source: Source, channel: Channel = CATALOG) -> DataFrame:
     """Every row of one sales table in the enriched columns, also those without an amount."""
-    tables = ParquetFolder(spark, folder)
+    tables = open_tables(spark, source)
     return enrich.enrich(fact_rows(tables, channels=[channel]), tables)

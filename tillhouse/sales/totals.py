@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL_AMOUNT
 from tillhouse.sales.channels import fact_lines
 from tillhouse.sales.dimensions import CUSTOMER, ITEM, attach_date
-from tillhouse.sources.tables import ParquetFolder, Tables
+from tillhouse.sources.tables import Source, Tables, open_tables
 
 PERIODS = {"sale_date": "sale_date", "sale_month": "trunc(sale_date, 'month')", "sale_year": "year(sale_date)"}
 
@@ -36,8 +36,8 @@ class Sales:
         return cls(fact_lines(tables), tables)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Sales:
-        return cls.from_star(ParquetFolder(spark, folder))
+    def from_source(cls, spark: SparkSession, source: Source) -> Sales:
+        return cls.from_star(open_tables(spark, source))
 
     def where_date(self, condition: Column) -> Sales:
         """The lines that meet a condition on ``sale_date``."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,10 @@ class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+# What the named queries read: the path of a ``ParquetFolder``, or any ``Tables``.
+Source = str | Tables
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """A folder with one Parquet file or directory ``<name>.parquet`` per table.
@@ -52,7 +57,19 @@ class Database:
     renamed: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self.name}.{self.renamed.get(name, name)}")
+        return self.spark.table(self._qualified(name))
+
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream. Rows must only ever be appended to it."""
+        return self.spark.readStream.options(**file_stream_options()).table(self._qualified(name))
+
+    def _qualified(self, name: str) -> str:
+        return f"{self.name}.{self.renamed.get(name, name)}"
+
+
+def open_tables(spark: SparkSession, source: Source, *, as_found: bool = False) -> Tables:
+    """The tables of a source."""
+    return ParquetFolder(spark, str(source), as_found) if isinstance(source, str | PathLike) else source
 
 
 def file_stream_options(max_files: int | None = None) -> dict[str, int | str]:

@@ -20,7 +20,7 @@ from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import join_null_safe, likely_matches
 from tillhouse.orders.book import OrderBook, OrderChanges
 from tillhouse.orders.feed import buyer, order_amount, order_time
-from tillhouse.rfm.scoring import with_recency, with_scores
+from tillhouse.rfm.scoring import combined_totals, with_recency, with_scores
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.loads import Load, Target
 from tillhouse.sources.scratch import materialize
@@ -88,15 +88,8 @@ def keep_buyer_segments(
         orders = book.stage(load, batch)
         totals = buyer_totals(orders.changed.where("sign = 1"))
         if not load.is_first:
-            totals = (
-                stack([load.stored(BUYER_SEGMENTS, like=totals), totals])
-                .groupBy("buyer")
-                .agg(
-                    F.max("last_order_date").alias("last_order_date"),
-                    F.sum("frequency").alias("frequency"),
-                    total("monetary").alias("monetary"),
-                )
-            )
+            both = stack([load.stored(BUYER_SEGMENTS, like=totals), totals])
+            totals = both.groupBy("buyer").agg(*combined_totals("last_order_date"))
             affected = load.keep(buyer_totals(orders.changed.where("sign = -1")).select("buyer"))
             if affected.count():
                 totals = stack([totals.join(affected, "buyer", "left_anti"), _totalled_afresh(affected, orders)])

@@ -1,4 +1,4 @@
-"""Named queries that read the source tables in a folder as streams, and return the table that results.
+"""Named queries that read the source tables as streams, and return the table that results.
 
 Each works off what is there and stops. Given the same catalog again, it resumes with the files that
 were added meanwhile; without one it starts from an empty catalog in the scratch folder.
@@ -16,70 +16,72 @@ from tillhouse.rfm.scoring import customer_segments
 from tillhouse.sales.channels import SALES_TABLES
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.tables import ParquetFolder
+from tillhouse.sources.tables import Source, open_tables
 from tillhouse.streaming import monitors, orders, revenue, sessions
 
 
-def stream_orders_clean(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def stream_orders_clean(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """The clean orders, kept current with duplicates removed over all of history."""
     catalog = catalog or Catalog.scratch(spark)
-    orders.keep_orders_clean(catalog, _order_records(spark, folder)).awaitTermination()
+    orders.keep_orders_clean(catalog, _order_records(spark, source)).awaitTermination()
     return OrderBook(catalog).orders()
 
 
-def stream_hourly_revenue(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def stream_hourly_revenue(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Revenue per hour of order time and category, corrected for resent and late orders."""
     catalog = catalog or Catalog.scratch(spark)
-    orders.keep_hourly_revenue(catalog, _order_records(spark, folder)).awaitTermination()
+    orders.keep_hourly_revenue(catalog, _order_records(spark, source)).awaitTermination()
     return orders.HOURLY_REVENUE.read(catalog)
 
 
 def stream_buyer_rfm(
-    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Running totals and a current segment for every buyer in the order feed."""
     catalog = catalog or Catalog.scratch(spark)
-    orders.keep_buyer_segments(catalog, _order_records(spark, folder), as_of).awaitTermination()
+    orders.keep_buyer_segments(catalog, _order_records(spark, source), as_of).awaitTermination()
     return orders.BUYER_SEGMENTS.read(catalog)
 
 
-def stream_buyer_sessions(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def stream_buyer_sessions(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Each buyer's feed activity grouped into shopping sessions."""
     catalog = catalog or Catalog.scratch(spark)
-    sessions.keep_sessions(catalog, _order_records(spark, folder)).awaitTermination()
+    sessions.keep_sessions(catalog, _order_records(spark, source)).awaitTermination()
     return sessions.stored_sessions(catalog)
 
 
 def stream_orders_with_segment(
-    spark: SparkSession, folder: str, as_of: date = YEAR_END, catalog: Catalog | None = None
+    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Every order record tagged with its buyer's customer account and segment."""
-    catalog, tables = catalog or Catalog.scratch(spark), ParquetFolder(spark, folder)
+    catalog, tables = catalog or Catalog.scratch(spark), open_tables(spark, source)
     segments = customer_segments(Sales.from_star(tables), as_of)
-    orders.tag_orders(catalog, _order_records(spark, folder), tables, segments).awaitTermination()
+    orders.tag_orders(catalog, _order_records(spark, source), tables, segments).awaitTermination()
     return orders.TAGGED_ORDERS.read(catalog)
 
 
-def stream_file_gate(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def stream_file_gate(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Quality checks on each file of the order feed."""
     catalog = catalog or Catalog.scratch(spark)
-    monitors.keep_file_checks(catalog, _order_records(spark, folder)).awaitTermination()
+    monitors.keep_file_checks(catalog, _order_records(spark, source)).awaitTermination()
     return monitors.FILE_REPORT.read(catalog)
 
 
-def stream_feed_lateness(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def stream_feed_lateness(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """How late order records reach bronze, per day of loading."""
     catalog = catalog or Catalog.scratch(spark)
-    monitors.keep_lateness(catalog, _order_records(spark, folder)).awaitTermination()
+    monitors.keep_lateness(catalog, _order_records(spark, source)).awaitTermination()
     return monitors.LATENESS_REPORT.read(catalog)
 
 
-def stream_revenue_by_category_channel(spark: SparkSession, folder: str, catalog: Catalog | None = None) -> DataFrame:
+def stream_revenue_by_category_channel(
+    spark: SparkSession, source: Source, catalog: Catalog | None = None
+) -> DataFrame:
     """Revenue per category and channel, kept current from three streams of sales lines."""
-    catalog, tables = catalog or Catalog.scratch(spark), ParquetFolder(spark, folder)
+    catalog, tables = catalog or Catalog.scratch(spark), open_tables(spark, source)
     revenue.keep_revenue(catalog, {name: tables.stream(name) for name in SALES_TABLES}, tables).awaitTermination()
     return revenue.LIVE_REVENUE.read(catalog)
 
 
-def _order_records(spark: SparkSession, folder: str) -> DataFrame:
-    return ParquetFolder(spark, folder).stream("order_feed")
+def _order_records(spark: SparkSession, source: Source) -> DataFrame:
+    return open_tables(spark, source).stream("order_feed")
