@@ -1,16 +1,20 @@
 """The approximate queries stay within their error bounds of the exact figures."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.comparison import run_duckdb
+from tests.comparison import assert_same_rows, run_duckdb
 from tillhouse.quality.queries import dominant_keys_approx, fact_column_profile
+from tillhouse.reports import estimates
 from tillhouse.reports.queries import sale_amount_quantiles_approx, unique_customers_rollup_approx
 from tillhouse.rfm.duckdb_sql import RFM_DEFAULTS
 from tillhouse.rfm.queries import rfm_cut_points_approx
 from tillhouse.sales.channels import CHANNELS, SALES_TABLES
 from tillhouse.sales.duckdb_sql import SALES_ENRICHED
+from tillhouse.sales.totals import Sales
 
 
 @pytest.fixture(params=["large", "awkward", "empty"])
@@ -47,6 +51,19 @@ def test_distinct_customers_per_period(spark, folder):
     assert all(is_near(estimates[key], count) for key, count in counts.items())
 
 
+def test_distinct_customers_do_not_depend_on_repeated_lines_or_their_order(spark, data):
+    sales = Sales.from_source(spark, data / "sf0.1")
+    repeated = replace(sales, lines=sales.lines.union(sales.lines).repartition(3))
+    once, twice = (
+        estimates.unique_customers_rollup(sketches).drop("line_count")
+        for sketches in (
+            estimates.daily_customer_sketches(sales).coalesce(1),
+            estimates.daily_customer_sketches(repeated).repartition(5),
+        )
+    )
+    assert_same_rows(twice, once)
+
+
 def test_amount_quantiles(spark, folder):
     sql = f"SELECT item_category, channel, list(sale_amount::DOUBLE) FROM ({SALES_ENRICHED}) GROUP BY ALL"
     amounts = {(category, channel): values for category, channel, values in exact(folder, sql)}

@@ -4,9 +4,14 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tillhouse.identity import queries
+from tillhouse.identity.accounts import accounts_by_email, identity_groups
+from tillhouse.identity.matching import match_buyers
+from tillhouse.orders import feed
+from tillhouse.sources.tables import ParquetFolder
 
 PLACE_WEIGHTS = {(True, True): 1.0, (True, False): 0.9, (False, True): 0.7}
 
@@ -71,5 +76,18 @@ def test_buyers_get_the_account_that_comparing_all_pairs_gives(spark, shop, like
         assert (match.match_score or 0) == pytest.approx(max(scores))
 
 
+def test_known_buyers_are_found_again_once_their_e_mail_is_hidden(spark, sample):
+    tables = ParquetFolder(spark, sample)
+    people = identity_groups(tables)
+    owners = accounts_by_email(tables).join(people, "customer_sk")
+    # The true person takes the place of the e-mail, where it matches no account but stays visible to the test.
+    records = tables["order_feed"].withColumn("email", feed.buyer()).join(owners, "email")
+    matches = match_buyers(records.withColumn("customer_email", F.col("person_sk").cast("string")), tables)
+
+    outcomes = matches.join(people, "customer_sk", "left").selectExpr("buyer_email = person_sk AS is_right")
+    linked, right = outcomes.selectExpr("count(is_right) / count(*)", "count_if(is_right) / count(is_right)").first()
+    assert linked >= 0.85 and right >= 0.98
+
+
 def test_no_buyers_give_no_matches(spark, empty):
     assert queries.feed_buyer_matching(spark, empty).count() == 0

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -206,6 +207,26 @@ def test_a_misfiled_item_cannot_vouch_for_itself(spark, shop, like_a_cluster):
     assert result.where("predicted_category IS NULL").count() == 0
 
 
+def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_dear_items_or_the_season(spark, shop):
+    dice, prices, seasons = random.Random(3), {1: 10, 2: 200}, {"2024-03-01": 1, "2024-12-01": 2}
+
+    def sell(item, day, promo=None, extra=0):
+        shop.sale(item=item, day=day, promo_sk=promo, amount=prices[item] * seasons[day] + extra + dice.gauss(0, 1))
+
+    for key in prices:
+        shop.item(key)
+        shop.add("promotion", p_promo_sk=key, p_promo_id=f"P{key}")
+    for _ in range(200):
+        sell(1, "2024-03-01", promo=1, extra=3)
+        sell(2, "2024-12-01", promo=2)
+    for item, day, _ in product(prices, seasons, range(2000)):
+        sell(item, day)
+
+    effective, idle = queries.promotion_uplift(spark, shop.save()).orderBy("promo_sk").collect()
+    assert 0 < effective.uplift_low <= 3 * 200 <= effective.uplift_high
+    assert idle.uplift_low <= 0 <= idle.uplift_high
+
+
 @pytest.mark.parametrize("name", [*FORECASTS, "rfm_clusters", "item_category_prediction"])
 def test_nothing_or_next_to_nothing_to_learn_from(spark, empty, shop, name):
     query = getattr(queries, name)

@@ -30,7 +30,7 @@ def test_min_rows(spark, rows, passes):
 def test_null_ratio(spark, nulls, passes):
     result = verdict(lines(spark, 1000, nulls), checks.max_null_ratio("customer_id", 0.01))
     assert (result.passed, result.observed) == (passes, nulls / 1000)
-    assert result.message.startswith(f"customer_id: share of nulls is {nulls / 1000:.2%}")
+    assert result.message.startswith(f"customer_id: share of nulls is {nulls / 1000:.2%} ({nulls} of 1000 rows)")
 
 
 @pytest.mark.parametrize(("lowest", "passes"), [(5, True), (0, True), (-0.01, False), (-15.5, False)])

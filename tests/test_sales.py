@@ -6,9 +6,11 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
 from tests.shop import money
+from tillhouse.functions.money import LINE_AMOUNT, line_total
 from tillhouse.named_queries import named_queries
 from tillhouse.operators.frames import small_frame
 from tillhouse.quality import gates
@@ -56,6 +58,13 @@ def test_an_amount_that_does_not_fit_fails_instead_of_vanishing(spark):
         conform(fact, channel).collect()
 
 
+def test_adding_whole_cents_is_exact_over_the_range_of_amounts(spark):
+    cents = spark.range(-(10**10) + 1, 10**10, 99_991).union(spark.range(10**10 - 50_000, 10**10))
+    amounts = cents.selectExpr("id", f"CAST(id * 0.01 AS {LINE_AMOUNT}) AS amount")
+    sums = amounts.groupBy("id").agg(line_total("amount").alias("as_cents"), F.sum("amount").alias("as_decimals"))
+    assert sums.where("as_cents != as_decimals").isEmpty()
+
+
 def test_revenue_comes_highest_first_and_days_oldest_first_after_the_undated(spark, awkward):
     sales = Sales.from_source(spark, awkward)
     revenues = [row.total_revenue for row in revenue.by_category_channel(sales).collect()]

@@ -10,12 +10,15 @@ steps of power iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import closing
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.contents import BASKET, Baskets
 from tillhouse.baskets.pairs import neighbour_counts
-from tillhouse.operators.joins import HotKeys, look_up
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import HotKeys, look_up, shuffle_partitions
 from tillhouse.sources.scratch import materialize_measured
 
 MAX_STEPS = 200
@@ -32,8 +35,13 @@ def page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 0.001)
     The bound is proven, not estimated: when no item's residual exceeds that fraction of the base
     score, no item's error exceeds that fraction of its own score.
     """
-    links = _Links(baskets)
-    weights = links.received(baskets.items.select("item_sk", F.lit(1.0).alias("direction")))
+    with closing(_Links(baskets)) as links:
+        return _solve(links, baskets.items, damping, tolerance)
+
+
+def _solve(links: _Links, items: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Run conjugate gradients, storing the state of every step so that a lost executor costs only that step."""
+    weights = links.received(items.select("item_sk", F.lit(1.0).alias("direction")))
     linked, graph = materialize_measured(
         weights.selectExpr("item_sk", "received AS weight").where("weight > 0"),
         items=F.count("*"),
@@ -68,19 +76,33 @@ class _Links:
     """The links between items, in the form of the baskets that can hold more than one."""
 
     def __init__(self, baskets: Baskets):
-        self._chunks = baskets.chunks.where("size(items) > 1 OR chunk_count > 1").select(*BASKET, "items")
-        self._members = self._chunks.select(*BASKET, F.explode("items").alias("item_sk"))
+        def members(condition: str) -> DataFrame:
+            return baskets.chunks.where(condition).select(*BASKET, F.explode("items").alias("item_sk"))
+
+        small = members("chunk_count = 1 AND size(items) > 1")
+        # Cached by basket, these rows are not shuffled again for as long as the items can be broadcast.
+        self._small = small.repartition(shuffle_partitions(small), *BASKET).sortWithinPartitions(*BASKET).persist()
+        self._large = members("chunk_count > 1")
+        self._has_large = not self._large.isEmpty()
         self._hot_items = baskets.hot_items()
-        self._hot_baskets = HotKeys(self._members, BASKET)
+        self._hot_baskets = HotKeys(self._large, BASKET)
 
     def received(self, items: DataFrame) -> DataFrame:
-        """Add to each item the sum of ``direction`` over its links, as ``received``."""
-        sending = look_up(self._members, items.select("item_sk", "direction"), "item_sk", "inner", self._hot_items)
-        pools = sending.groupBy(*BASKET).agg(F.sum("direction").alias("pool"))
-        returned = (
-            look_up(self._chunks, pools, BASKET, "inner", self._hot_baskets)
-            .select(F.explode("items").alias("item_sk"), "pool")
-            .groupBy("item_sk")
-            .agg(F.sum("pool").alias("pooled"), F.count("*").alias("pools"))
-        )
+        """Add to each item the sum of ``direction`` over its links, as ``received``.
+
+        A basket of one chunk is summed by a window. A larger one is aggregated and joined back,
+        which keeps it spread over tasks.
+        """
+
+        def sending(members: DataFrame) -> DataFrame:
+            return look_up(members, items.select("item_sk", "direction"), "item_sk", "inner", self._hot_items)
+
+        pooled = sending(self._small).withColumn("pool", F.sum("direction").over(Window.partitionBy(*BASKET)))
+        if self._has_large:
+            pools = sending(self._large).groupBy(*BASKET).agg(F.sum("direction").alias("pool"))
+            pooled = stack([pooled, look_up(self._large, pools, BASKET, "inner", self._hot_baskets)], fill_missing=True)
+        returned = pooled.groupBy("item_sk").agg(F.sum("pool").alias("pooled"), F.count("*").alias("pools"))
         return items.join(returned, "item_sk").selectExpr(*items.columns, "pooled - pools * direction AS received")
+
+    def close(self) -> None:
+        self._small.unpersist()

@@ -44,4 +44,5 @@ def json_kind(value: Column) -> Column:
         "map('BIGINT', 'bigint', 'DECIMAL', 'double', 'DOUBLE', 'double', 'BOOLEAN', 'boolean',"
         " 'OBJECT', 'struct', 'ARRAY', 'array', 'STRING', 'string')"
     )
-    return F.try_element_at(kinds, F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
+    bare_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return F.try_element_at(kinds, bare_type)

@@ -14,6 +14,19 @@ def total(amount: Column | str) -> Column:
     return F.sum(amount).cast(TOTAL_AMOUNT)
 
 
+def line_total(amount: str) -> Column:
+    """Aggregate: ``total`` for a column of type ``LINE_AMOUNT``, added up as whole cents.
+
+    That is much faster than adding 20-digit decimals, and as exact: ten digits survive a double.
+    """
+    return from_cents(f"sum(bigint(rint(double({amount}) * 100)))")
+
+
+def from_cents(cents: str) -> Column:
+    """The amount that an SQL expression gives in whole cents, at the precision of totals."""
+    return F.expr(f"CAST({cents} * 0.01 AS {TOTAL_AMOUNT})")
+
+
 def amount_or_zero(amount: Column | str) -> Column:
     """An amount at the precision of totals, 0 where it is null."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL_AMOUNT)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 MERGE_LANES = 512
+# HyperLogLog with 2^14 registers: at most 16 KB, with a standard error of 0.8%.
+DISTINCT_SKETCH_BITS = 14
 # A KLL sketch of this size misplaces a rank by under 0.04% in 99 of 100 cases.
 QUANTILE_SKETCH_SIZE = 8_192
 
@@ -21,6 +23,15 @@ def in_lanes(rows: DataFrame, *by: str) -> GroupedData:
     return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*by, "_lane")
 
 
+def distinct_estimate(sketch: Column) -> Column:
+    """The number of distinct values in a HyperLogLog sketch, the same in whatever order they were added.
+
+    A sketch normally estimates from the history of its updates. Merged with itself, it forgets that
+    history and estimates from its registers alone.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approximate_quantiles(rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """Per group and ``pct``: the group's exact ``size``, and a ``value`` of it that lies near that rank.
 

@@ -25,7 +25,9 @@ def repair_month(layer: Layer, tables: Tables, month: date) -> None:
     """Rebuild the month that holds the given day with missing amounts recomputed. Other months' files stay."""
     first_day = month.replace(day=1)
     days = CALENDAR.select(tables, "sale_date").where(F.trunc("sale_date", "month") == first_day)
-    rows = fact_rows(tables, "sales_price", "coupon_amt").join(F.broadcast(days), "date_sk", "left_semi")
+    # As literals, the month's 31 keys at most reach the scan, which then skips the data of other months.
+    in_month = F.col("date_sk").isin([day.date_sk for day in days.collect()])
+    rows = fact_rows(tables, "sales_price", "coupon_amt").where(in_month)
     repaired = enrich(with_amount(recompute_missing_amounts(rows)), tables)
     layer.write_partitions(MONTHLY_SALES, _with_month(repaired), [(str(first_day),)])
 

@@ -145,14 +145,16 @@ def with_verdicts(measurements: DataFrame) -> DataFrame:
     judged = measurements.withColumns(
         {"observed": F.coalesce("lowest", share), "passed": _keeps_bound(F.col("lowest"), share, F.col("threshold"))}
     )
+    counts = """if(check_name = 'row_loss',
+        format_string('%d rows, of which %d remain', checked_rows, checked_rows - flagged_rows),
+        format_string('%d of %d rows', flagged_rows, checked_rows))"""
     message = f"""
         CASE WHEN observed IS NULL THEN format_string('%s: no rows to take the %s from', subject, finding)
              WHEN lowest IS NOT NULL THEN format_string(
                  '%s: %s is %s, %s the required %s',
                  subject, finding, {_plain("observed")}, if(passed, 'meeting', 'below'), {_plain("threshold")})
              ELSE format_string(
-                 '%s: %s is %s (%d rows, of which %d remain), %s the limit of %s',
-                 subject, finding, {_percent("observed")}, checked_rows, checked_rows - flagged_rows,
+                 '%s: %s is %s (%s), %s the limit of %s', subject, finding, {_percent("observed")}, {counts},
                  if(passed, 'within', 'above'), {_percent("threshold")})
         END"""
     return judged.withColumn("message", F.expr(message)).drop("finding", "lowest")

@@ -19,11 +19,14 @@ def _at_least(subject: str, finding: str, value: str, minimum: str) -> str:
 def _share_within(subject: str, finding: str, flagged: str, rows: str, limit: float) -> str:
     """The columns ``passed`` and ``message`` of a check on a share of rows."""
     share = f"({flagged}) / nullif({rows}, 0)"
+    counts = f"{flagged}, ' of ', {rows}, ' rows'"
+    if finding == "share of lost rows":
+        counts = f"{rows}, ' rows, of which ', {rows} - ({flagged}), ' remain'"
     return f"""
     coalesce({share} <= {limit}, false) AS passed,
     if({rows} = 0, concat({subject}, ': no rows to take the {finding} from'),
-       printf('%s: {finding} is %.2f%% (%d rows, of which %d remain), %s the limit of {100 * limit:.2f}%%',
-              {subject}, 100 * ({share}), {rows}, {rows} - ({flagged}), if({share} <= {limit}, 'within', 'above'))
+       printf('%s: {finding} is %.2f%% (%s), %s the limit of {100 * limit:.2f}%%',
+              {subject}, 100 * ({share}), concat({counts}), if({share} <= {limit}, 'within', 'above'))
     ) AS message
     """
 

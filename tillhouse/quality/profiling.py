@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillhouse.operators.sketches import in_lanes
+from tillhouse.operators.sketches import DISTINCT_SKETCH_BITS, distinct_estimate, in_lanes
 
-# HyperLogLog with 2^14 registers has a standard error of 0.8%.
-DISTINCT_SKETCH_BITS = 14
 # Wide enough for every bigint and every amount.
 EXTREME = "decimal(22,2)"
 
@@ -33,13 +31,18 @@ def numeric_profile(table: DataFrame) -> DataFrame:
             coalesce(sum(row_count - column_{number}.filled), 0) AS null_count,
             CAST(min(column_{number}.low) AS {EXTREME}) AS min_value,
             CAST(max(column_{number}.high) AS {EXTREME}) AS max_value,
-            hll_sketch_estimate(hll_union_agg(column_{number}.sketch, true)) AS approx_distinct
+            hll_union_agg(column_{number}.sketch, true) AS sketch
         )"""
         for number in range(len(columns))
     )
     lanes = in_lanes(table).agg(F.expr("count(*) AS row_count"), *map(F.expr, per_lane))
-    profile = lanes.selectExpr(f"array({', '.join(merged)}) AS columns")
-    return profile.select(F.posexplode("columns")).select(F.lit(columns)[F.col("pos")].alias("column_name"), "col.*")
+    return (
+        lanes.selectExpr(f"array({', '.join(merged)}) AS columns")
+        .select(F.posexplode("columns"))
+        .select(F.lit(columns)[F.col("pos")].alias("column_name"), "col.*")
+        .withColumn("approx_distinct", distinct_estimate(F.col("sketch")))
+        .drop("sketch")
+    )
 
 
 def dominant_keys(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

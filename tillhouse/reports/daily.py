@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero, ratio, total
+from tillhouse.functions.money import amount_or_zero, line_total, ratio, total
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.operators.quantiles import Histogram
 from tillhouse.operators.series import fill_days
@@ -74,7 +74,7 @@ def order_value_kpi(tables: Tables) -> DataFrame:
     lines = attach_date(fact_lines(tables, "order_number").where("order_number IS NOT NULL"), tables)
     orders = lines.groupBy("channel", "order_number").agg(
         F.expr("min(sale_date) AS order_date"),
-        F.expr(f"CAST(sum(sale_amount) AS {TOTAL_AMOUNT}) AS order_value"),
+        line_total("sale_amount").alias("order_value"),
         F.expr("count(*) AS line_count"),
     )
     values = Histogram.of(orders, grain, "order_value", F.sum("line_count").alias("line_count"))

@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sketches import approximate_quantiles
+from tillhouse.operators.sketches import DISTINCT_SKETCH_BITS, approximate_quantiles, distinct_estimate
 from tillhouse.sales.totals import Sales
 
-# HyperLogLog with 2^14 registers: at most 16 KB, with a standard error of 0.8%.
-CUSTOMER_SKETCH_BITS = 14
 ALL_CHANNELS = "all"
 
 
@@ -23,7 +21,7 @@ def daily_customer_sketches(sales: Sales) -> DataFrame:
         .groupBy("sale_date", "channel")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_agg("customer_sk", CUSTOMER_SKETCH_BITS).alias("customers"),
+            F.hll_sketch_agg("customer_sk", DISTINCT_SKETCH_BITS).alias("customers"),
         )
     )
 
@@ -40,7 +38,7 @@ def unique_customers_rollup(daily_sketches: DataFrame) -> DataFrame:
         .groupBy("period_type", "period_start", "channel")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+            distinct_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_or_zero, ratio, total
+from tillhouse.functions.money import amount_or_zero, line_total, ratio
 from tillhouse.sales.channels import STORE, fact_lines
 from tillhouse.sales.dimensions import CUSTOMER, PROMOTION, SHOP, attach_date
 from tillhouse.sources.tables import Tables
@@ -17,8 +17,8 @@ def stores(tables: Tables) -> DataFrame:
     located = SHOP.attach(lines, tables, "store_name", "floor_space")
     described = attach_date(CUSTOMER.attach(located, tables, sample=lines), tables)
     years = described.groupBy("store_sk", F.year("sale_date").alias("sale_year"), "store_name", "floor_space").agg(
-        total("sale_amount").alias("revenue"),
-        total("net_profit").alias("profit"),
+        line_total("sale_amount").alias("revenue"),
+        line_total("net_profit").alias("profit"),
         F.count_distinct("order_number").alias("tickets"),
         F.count_distinct("customer_sk").alias("customers"),
     )
@@ -36,7 +36,9 @@ def promotions(tables: Tables) -> DataFrame:
     """Per promotion, also an unused one: what was booked on it, and how much of that outside its period."""
     lines = fact_lines(tables, "promo_sk", "net_profit").where("promo_sk IS NOT NULL")
     days = lines.groupBy("promo_sk", "date_sk").agg(
-        F.expr("count(*) AS line_count"), total("sale_amount").alias("revenue"), total("net_profit").alias("profit")
+        F.expr("count(*) AS line_count"),
+        line_total("sale_amount").alias("revenue"),
+        line_total("net_profit").alias("profit"),
     )
     outside_period = F.expr("sum(line_count) FILTER (WHERE sale_date < start_date OR sale_date > end_date)")
     booked = (

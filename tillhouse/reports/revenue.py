@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
-from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero, ratio
+from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero, from_cents, ratio
 from tillhouse.operators.frames import stack
 from tillhouse.orders.feed import order_time
 from tillhouse.sales.channels import WEB, fact_lines
@@ -43,7 +43,7 @@ def cube(sales: Sales) -> DataFrame:
 
     The ``all_*`` flags tell a subtotal from a real null. Spark's own cube would shuffle every row
     eight times to count distinct customers. Here a customer's totals meet in one task first, where
-    they are multiplied and merged again, so only finished cells are shuffled.
+    they are multiplied and merged again in whole cents, so only finished cells are shuffled.
     """
     axes = {"all_years": "sale_year", "all_categories": "item_category", "all_channels": "channel"}
     cell = [*axes, *axes.values()]
@@ -51,16 +51,18 @@ def cube(sales: Sales) -> DataFrame:
         F.struct(*(F.lit(is_totalled).alias(flag) for flag, is_totalled in zip(axes, choice)))
         for choice in product([False, True], repeat=len(axes))
     ]
+    sums = [F.sum(name).alias(name) for name in PUBLISHED_TOTALS]
     customer_cells = (
         sales.by_customer_key(*axes.values())
+        .withColumn("revenue", F.expr("bigint(revenue * 100)"))
         .repartition("customer_sk")
         .select("*", F.inline(F.array(*subsets)))
         .withColumns({axis: F.when(~F.col(flag), F.col(axis)) for flag, axis in axes.items()})
         .groupBy("customer_sk", "is_known", *cell)
-        .agg(*added_totals())
+        .agg(*sums)
     )
-    cells = customer_cells.groupBy(*cell).agg(*added_totals(), F.count_if("is_known").alias("unique_customers"))
-    return cells.withColumnsRenamed(PUBLISHED_TOTALS)
+    cells = customer_cells.groupBy(*cell).agg(*sums, F.count_if("is_known").alias("unique_customers"))
+    return cells.withColumn("revenue", from_cents("revenue")).withColumnsRenamed(PUBLISHED_TOTALS)
 
 
 def monthly_growth(sales: Sales) -> DataFrame:

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL_AMOUNT
+from tillhouse.functions.money import line_total, total
+from tillhouse.operators.joins import HotKeys, look_up
 from tillhouse.sales.channels import fact_lines
 from tillhouse.sales.dimensions import CUSTOMER, ITEM, attach_date
 from tillhouse.sources.tables import Source, Tables, open_tables
@@ -78,7 +79,11 @@ class Sales:
         totals = self._per_customer_key(by, also).where("customer_sk IS NOT NULL")
         if self.dimensions is None:
             return totals
-        return totals.join(CUSTOMER.select(self.dimensions), "customer_sk", "left_semi")
+        known = CUSTOMER.select(self.dimensions)
+        if "item_sk" in by:
+            # Periods, channels and categories are few, but a house account can have bought every item.
+            return look_up(totals, known, "customer_sk", "left_semi", HotKeys(self.lines, ["customer_sk"]))
+        return totals.join(known, "customer_sk", "left_semi")
 
     def by_customer_key(self, *by: str, also: Sequence[Column] = ()) -> DataFrame:
         """``by_customer`` over all lines: ``is_known`` is false where the key is null or has no customer."""
@@ -96,7 +101,7 @@ class Sales:
 def line_totals() -> list[Column]:
     """The aggregates that turn single lines into totals."""
     return [
-        F.expr(f"CAST(sum(sale_amount) AS {TOTAL_AMOUNT}) AS revenue"),
+        line_total("sale_amount").alias("revenue"),
         F.expr("sum(quantity) AS units"),
         F.expr("count(*) AS line_count"),
     ]
@@ -105,7 +110,7 @@ def line_totals() -> list[Column]:
 def added_totals() -> list[Column]:
     """The aggregates that combine totals into coarser ones."""
     return [
-        F.expr(f"CAST(sum(revenue) AS {TOTAL_AMOUNT}) AS revenue"),
+        total("revenue").alias("revenue"),
         F.expr("sum(units) AS units"),
         F.expr("sum(line_count) AS line_count"),
     ]

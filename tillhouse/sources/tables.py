@@ -72,6 +72,12 @@ def open_tables(spark: SparkSession, source: Source, *, as_found: bool = False)
     return ParquetFolder(spark, str(source), as_found) if isinstance(source, str | PathLike) else source
 
 
+def open_stream(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One table of a source as a stream. A dict must hold streams already."""
+    tables = open_tables(spark, source)
+    return tables[name] if isinstance(tables, Mapping) else tables.stream(name)
+
+
 def file_stream_options(max_files: int | None = None) -> dict[str, int | str]:
     """Options that bound a micro-batch, by its number of files or else by its size, and let no file be too old."""
     limit = {"maxBytesPerTrigger": MAX_BATCH_BYTES} if max_files is None else {"maxFilesPerTrigger": max_files}

@@ -16,7 +16,7 @@ from tillhouse.rfm.scoring import customer_segments
 from tillhouse.sales.channels import SALES_TABLES
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.tables import Source, open_tables
+from tillhouse.sources.tables import Source, open_stream, open_tables
 from tillhouse.streaming import monitors, orders, revenue, sessions
 
 
@@ -78,10 +78,11 @@ def stream_revenue_by_category_channel(
     spark: SparkSession, source: Source, catalog: Catalog | None = None
 ) -> DataFrame:
     """Revenue per category and channel, kept current from three streams of sales lines."""
-    catalog, tables = catalog or Catalog.scratch(spark), open_tables(spark, source)
-    revenue.keep_revenue(catalog, {name: tables.stream(name) for name in SALES_TABLES}, tables).awaitTermination()
+    catalog = catalog or Catalog.scratch(spark)
+    streams = {name: open_stream(spark, source, name) for name in SALES_TABLES}
+    revenue.keep_revenue(catalog, streams, open_tables(spark, source)).awaitTermination()
     return revenue.LIVE_REVENUE.read(catalog)
 
 
 def _order_records(spark: SparkSession, source: Source) -> DataFrame:
-    return open_tables(spark, source).stream("order_feed")
+    return open_stream(spark, source, "order_feed")
