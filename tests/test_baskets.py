@@ -6,10 +6,11 @@ from typing import NamedTuple
 import numpy as np
 import pytest
 
+from tests.comparison import rows_of
 from tests.shop import Shop
 from tillhouse.baskets import centrality, pairs, queries
 from tillhouse.baskets.contents import MAX_GIANTS, Baskets
-from tillhouse.sales.channels import CHANNELS, STORE
+from tillhouse.sales.channels import CHANNELS, SALES_TABLES, STORE
 from tillhouse.sources.tables import ParquetFolder
 
 ITEMS = 60
@@ -72,6 +73,19 @@ def test_ranks(orders, baskets):
     assert np.allclose(ranks.score, exact, rtol=0.001, atol=0)
 
 
+def test_large_orders_of_rare_items_are_not_expanded(spark, shop):
+    """Twelve orders of 30,000 items each hold five billion pairs, of which one is bought three times."""
+    lines = spark.range(12 * 30_000).selectExpr(
+        "id % 12 AS ss_ticket_number",
+        "if(id < 24, id div 12, id) AS ss_item_sk",
+        *(f"1 AS {column}" for column in (STORE.customer, STORE.date, STORE.quantity, STORE.amount)),
+    )
+    others = ParquetFolder(spark, shop.save())
+    tables = {name: others[name] for name in SALES_TABLES}
+    tables |= {STORE.table: lines, "item_dim": spark.range(12 * 30_000).toDF("i_item_sk")}
+    assert rows_of(queries.item_pair_affinity(spark, tables)) == [(0, 1, 12, 12, 12, 1.0)]
+
+
 def test_nothing_is_ranked_without_shared_baskets(spark, empty):
     ranks = queries.item_copurchase_rank(spark, empty)
     assert (ranks.columns, ranks.count()) == (["item_sk", "neighbours", "score"], 0)

@@ -76,14 +76,11 @@ class _Links:
     """The links between items, in the form of the baskets that can hold more than one."""
 
     def __init__(self, baskets: Baskets):
-        def members(condition: str) -> DataFrame:
-            return baskets.chunks.where(condition).select(*BASKET, F.explode("items").alias("item_sk"))
-
-        small = members("chunk_count = 1 AND size(items) > 1")
+        small = baskets.members("chunk_count = 1 AND size(items) > 1").drop("chunk_count")
         # Cached by basket, these rows are not shuffled again for as long as the items can be broadcast.
         self._small = small.repartition(shuffle_partitions(small), *BASKET).sortWithinPartitions(*BASKET).persist()
-        self._large = members("chunk_count > 1")
-        self._has_large = not self._large.isEmpty()
+        self._large = baskets.members("chunk_count > 1")
+        self._has_large = baskets.large_count > 0
         self._hot_items = baskets.hot_items()
         self._hot_baskets = HotKeys(self._large, BASKET)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,33 +41,39 @@ class Baskets:
     """Which basket holds which items, prepared so that no basket ever has to fit in one task.
 
     ``chunks`` has a sorted array of ``items`` per basket and ``chunk_no``. Nearly every basket has a
-    ``chunk_count`` of 1. Its ``giant_bit`` is a power of two for the giants, such as a default order
-    number, and 0 for all others. ``items`` has each item's number of ``baskets``, and the bits of
-    its giants in ``giants``.
+    ``chunk_count`` of 1; the others are large. Its ``giant_bit`` is a power of two for the giants
+    among those, such as a default order number, and 0 for all others. ``items`` has each item's
+    number of ``baskets``, and the bits of its giants in ``giants``.
     """
 
     chunks: DataFrame
     items: DataFrame
+    count: int
+    large_count: int
     giant_count: int
     chunk_lines: int
 
     @classmethod
     def of(cls, tables: Tables, chunk_lines: int = CHUNK_LINES) -> Baskets:
-        large, giant_count = _large_orders(order_lines(tables), chunk_lines)
-        lines = look_up(ordered_items(tables), large, BASKET).fillna({"chunk_count": 1, "giant_bit": 0})
-        chunks = materialize(in_chunks(lines, "giant_bit"))
+        lines = look_up(ordered_items(tables), _large_orders(order_lines(tables), chunk_lines), BASKET)
+        chunks, found = materialize_measured(
+            in_chunks(lines.fillna({"chunk_count": 1, "giant_bit": 0}), "giant_bit"),
+            small=F.expr("count_if(chunk_count = 1)"),
+            has_large=F.expr("bool_or(chunk_count > 1)"),
+            last_bit=F.zeroifnull(F.max("giant_bit")),
+        )
+        large_count = chunks.where("chunk_count > 1").select(*BASKET).distinct().count() if found["has_large"] else 0
         items = (
             chunks.selectExpr("explode(items) AS item_sk", "giant_bit")
             .groupBy("item_sk")
             .agg(F.expr("count(*) AS baskets"), F.expr("bit_or(giant_bit) AS giants"))
         )
-        return cls(chunks, materialize(items), giant_count, chunk_lines)
+        giant_count = found["last_bit"].bit_length()
+        return cls(chunks, materialize(items), found["small"] + large_count, large_count, giant_count, chunk_lines)
 
-    @cached_property
-    def count(self) -> int:
-        """The number of baskets."""
-        whole = self.chunks.where("chunk_count = 1").select(*BASKET)
-        return whole.union(self.chunks.where("chunk_count > 1").select(*BASKET).distinct()).count()
+    def members(self, condition: str) -> DataFrame:
+        """One row per basket and ``item_sk``, with ``chunk_count``, for the chunks that meet a condition."""
+        return self.chunks.where(condition).select(*BASKET, "chunk_count", F.explode("items").alias("item_sk"))
 
     def hot_items(self, key: str = "item_sk") -> HotKeys:
         """The items that are in very many baskets, for a join on ``key``."""
@@ -83,13 +88,13 @@ def in_chunks(lines: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def _large_orders(lines: DataFrame, chunk_lines: int) -> tuple[DataFrame, int]:
-    """The ``chunk_count`` and ``giant_bit`` of the orders that need several chunks, and the number of giants."""
+def _large_orders(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """The ``chunk_count`` and ``giant_bit`` of the orders that need several chunks."""
     sizes = lines.groupBy(*BASKET).agg(F.ceil(F.count("*") / chunk_lines).cast("int").alias("chunk_count"))
     large, found = materialize_measured(sizes.where("chunk_count > 1"), most=F.zeroifnull(F.max("chunk_count")))
     if found["most"] < MIN_GIANT_CHUNKS:
-        return large.withColumn("giant_bit", F.lit(0)), 0
+        return large.withColumn("giant_bit", F.lit(0))
     largest_first = large.where(F.col("chunk_count") >= MIN_GIANT_CHUNKS).orderBy(F.desc("chunk_count"), *BASKET)
     giants = [(*basket, 1 << place) for place, basket in enumerate(largest_first.select(*BASKET).take(MAX_GIANTS))]
     bits = small_frame(lines.sparkSession, giants, "order_number bigint, channel_no tinyint, giant_bit int")
-    return materialize(large.join(bits, BASKET, "left")), len(giants)
+    return materialize(large.join(bits, BASKET, "left"))

@@ -2,7 +2,8 @@
 
 Two items share as many giants as their bit masks have bits in common, so giants are counted with
 arithmetic. The other baskets are expanded one chunk, or one pair of chunks, at a time. That bounds
-the work per row, and spreads a large basket over tasks.
+the work per row, and spreads a large basket over tasks. A large basket first loses the items that
+are too rare to be in any wanted pair.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.contents import BASKET, Baskets, in_chunks
 from tillhouse.operators.frames import small_frame, stack
 from tillhouse.operators.joins import look_up, shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
 SHARED_GIANTS = "bit_count(giants_a & giants_b)"
@@ -23,7 +25,7 @@ SHARED_GIANTS = "bit_count(giants_a & giants_b)"
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of items that share at least ``min_baskets`` baskets, with their lift over chance."""
-    meetings = _ordinary_meetings(baskets).withColumn("is_ordinary", F.lit(True))
+    meetings = _ordinary_meetings(baskets, min_baskets).withColumn("is_ordinary", F.lit(True))
     if baskets.giant_count >= min_baskets:
         meetings = stack([meetings, _meetings(_giant_overlaps(baskets, min_baskets))], fill_missing=True)
     counted = meetings.groupBy(*PAIR).agg(F.count("is_ordinary").alias("ordinary_baskets"))
@@ -39,7 +41,7 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """For each item that shares a basket with another: the exact number of such ``neighbours``."""
-    pairs = _ordinary_meetings(baskets).distinct()
+    pairs = _ordinary_meetings(baskets, min_baskets=1).distinct()
     if baskets.giant_count:
         pairs = _with_item_counts(pairs, baskets).where(f"{SHARED_GIANTS} = 0")
     neighbours = pairs.selectExpr("stack(2, item_a, item_b) AS item_sk", "1L AS neighbours")
@@ -77,25 +79,35 @@ def _giant_overlaps(baskets: Baskets, size: int) -> DataFrame:
     return in_chunks(stand_ins.withColumns({"channel_no": F.lit(0), "chunk_count": F.lit(chunk_count)}))
 
 
-def _ordinary_meetings(baskets: Baskets) -> DataFrame:
-    return _meetings(baskets.chunks.where("giant_bit = 0"))
+def _ordinary_meetings(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The ``_meetings`` outside the giants, complete for all pairs that could share ``min_baskets`` baskets."""
+    in_small = _within_chunks(baskets.chunks.where("chunk_count = 1"))
+    if not baskets.large_count:
+        return in_small
+    frequent = baskets.items.where(F.col("baskets") >= min_baskets).select("item_sk")
+    large = look_up(baskets.members("chunk_count > 1 AND giant_bit = 0"), frequent, "item_sk", "left_semi")
+    return stack([in_small, _meetings(materialize(in_chunks(large)))])
 
 
 def _meetings(chunks: DataFrame) -> DataFrame:
     """One row each time two items meet in a basket, with ``item_a`` below ``item_b``."""
-    within_chunks = chunks.selectExpr("items", "posexplode(items) AS (at, item_a)").selectExpr(
-        "item_a", "explode(slice(items, at + 2, size(items))) AS item_b"
-    )
+    return stack([_within_chunks(chunks), _across_chunks(chunks)])
+
+
+def _within_chunks(chunks: DataFrame) -> DataFrame:
+    firsts = chunks.selectExpr("items", "posexplode(items) AS (at, item_a)")
+    return firsts.selectExpr("item_a", "explode(slice(items, at + 2, size(items))) AS item_b")
 
+
+def _across_chunks(chunks: DataFrame) -> DataFrame:
     tile = [*BASKET, "low", "high"]
     parts = chunks.where("chunk_count > 1").withColumn("facing", F.expr("explode(sequence(0, chunk_count - 1))"))
     lows = parts.where("chunk_no < facing").select(*BASKET, "chunk_no", "facing", "items").toDF(*tile, "ones")
     highs = parts.where("chunk_no > facing").select(*BASKET, "facing", "chunk_no", "items").toDF(*tile, "others")
     # A fixed number of partitions keeps Spark from merging tiles, which are small only until they are expanded.
     tiles = lows.repartition(shuffle_partitions(chunks), *tile).join(highs.hint("merge"), tile)
-    across_chunks = (
+    return (
         tiles.selectExpr("others", "explode(ones) AS one")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
-    return stack([within_chunks, across_chunks])

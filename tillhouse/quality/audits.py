@@ -34,7 +34,7 @@ def orphan_keys(tables: Tables) -> DataFrame:
     that lags behind. Keys are counted before they are looked up, so each one is joined once.
     """
     facts = {name: tables[name] for name in SALES_TABLES}
-    references = [
+    key_columns = [
         (name, column, dimension.table)
         for name, fact in facts.items()
         for column in fact.columns
@@ -46,10 +46,10 @@ def orphan_keys(tables: Tables) -> DataFrame:
     def used_keys(name: str) -> DataFrame:
         cells = [
             f"{number}, {dimension_no[dimension]}, bigint({column})"
-            for number, (table, column, dimension) in enumerate(references)
+            for number, (table, column, dimension) in enumerate(key_columns)
             if table == name
         ]
-        return facts[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (reference_no, dimension_no, key)")
+        return facts[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, dimension_no, key)")
 
     known_keys = stack(
         tables[dimension.table].selectExpr(
@@ -59,10 +59,10 @@ def orphan_keys(tables: Tables) -> DataFrame:
         )
         for dimension in KEY_SUFFIXES.values()
     )
-    usage = stack(map(used_keys, facts)).groupBy("reference_no", "dimension_no", "key").count()
+    usage = stack(map(used_keys, facts)).groupBy("column_no", "dimension_no", "key").count()
     audit = (
         usage.join(known_keys, ["dimension_no", "key"], "left")
-        .groupBy("reference_no")
+        .groupBy("column_no")
         .agg(
             F.expr("sum(count) FILTER (WHERE key IS NULL) AS null_rows"),
             F.expr("sum(count) FILTER (WHERE found) AS matched_rows"),
@@ -72,10 +72,10 @@ def orphan_keys(tables: Tables) -> DataFrame:
     )
     names = small_frame(
         audit.sparkSession,
-        [(number, *reference) for number, reference in enumerate(references)],
-        "reference_no int, table_name string, column_name string, dimension_name string",
+        [(number, *place) for number, place in enumerate(key_columns)],
+        "column_no int, table_name string, column_name string, dimension_name string",
     )
-    return names.join(audit, "reference_no", "left").drop("reference_no").fillna(0)
+    return names.join(audit, "column_no", "left").drop("column_no").fillna(0)
 
 
 def amount_consistency(tables: Tables) -> DataFrame:
