@@ -42,10 +42,14 @@ def test_stage_by_stage(run, catalog, source, landing, capsys):
     assert run("silver") == 1
     assert "silver gate: 2 failed" in capsys.readouterr().err
 
-    assert run("silver", "--min-rows", 1, "--max-row-loss", 0.5) == 0
+    assert run("silver", "--min-rows", 1, "--max-row-loss", 0.5, "--by-month") == 0
+    assert "sale_month=2024-12-01" in catalog.silver["sales_enriched"].inputFiles()[0]
     assert run("gold", "--as-of", "2024-12-31", "--monetary", 10, 20, 30, 60) == 0
     assert rows_of(catalog.gold[GOLD_SEGMENTS]) == [(1, 4, 1, 5, "new_customers")]
 
+    assert run("query", "rfm_fitted_segments") == run("gold", "--as-of", "2024-12-31", "--fitted-cut-points") == 0
+    assert rows_of(catalog.gold[GOLD_SEGMENTS]) == [(1, 1, 5, 5, "at_risk_high_value")]
+
 
 def test_bronze_can_be_checked_listed_and_queried(spark, run, catalog, source, landing, tmp_path, capsys):
     assert run("bronze", "--source", source) == run("ingest", "--landing", landing) == 0
@@ -78,7 +82,9 @@ def test_a_refresh_and_the_jobs_that_build_on_it(run, catalog, source, landing,
 
     assert run("close-month", "2024-12-31") == run("repair-month", "2024-12-01") == 0
     assert rows_of(catalog.gold["customer_segment_history"], "segment") == [("new_customers",)]
-    assert rows_of(catalog.silver["sales_enriched_by_month"], "sale_amount") == [(money(7),), (money(60),)]
+    assert rows_of(catalog.silver["sales_enriched"], "sale_amount") == [(money(7),), (money(60),)]
+    assert run("gold") == 0
+    assert rows_of(catalog.gold["daily_sales_kpi"], "daily_revenue") == [(money(67),)]
     assert run("follow-sales", "--source", source) == 0
     assert rows_of(catalog.gold["revenue_by_category_channel_current"], "total_revenue") == [(money(60),)]
 

@@ -21,6 +21,7 @@ from tillhouse.reports.duckdb_sql import DAILY_SALES_KPI, REVENUE_BY_CATEGORY_CH
 from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE, GOLD_SEGMENTS, GOLD_TABLES
 from tillhouse.rfm.duckdb_sql import CUSTOMER_RFM_SEGMENTS
 from tillhouse.sales.duckdb_sql import SALES_ENRICHED
+from tillhouse.sales.enrich import enriched_sales
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import SchemaChangeError
 from tillhouse.sources.schemas import STAR_TABLES
@@ -140,11 +141,11 @@ def test_a_repair_rewrites_one_month_and_can_be_repeated(spark, shop, catalog):
     shop.sale(day="2024-07-01", quantity=2, **priced)
     shop.sale(day="2024-07-01", amount=3)
     tables, silver = ParquetFolder(spark, shop.save()), catalog.silver
-    backfill.store_by_month(silver, tables)
-    july_files = silver[backfill.MONTHLY_SALES].inputFiles()
+    backfill.store_by_month(silver, enriched_sales(tables))
+    july_files = silver[stages.SILVER_SALES].inputFiles()
 
     for _ in range(2):
         backfill.repair_month(silver, tables, date(2024, 6, 15))
-        stored = rows_of(silver[backfill.MONTHLY_SALES], "sale_month", "sale_amount")
+        stored = rows_of(silver[stages.SILVER_SALES], "sale_month", "sale_amount")
         assert stored == [(date(2024, 6, 1), money(7)), (date(2024, 7, 1), money(3))]
     assert all(Path(file.removeprefix("file://")).exists() for file in july_files)

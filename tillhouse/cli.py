@@ -53,7 +53,7 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    refresh = add(commands.refresh, _catalog, _source, _limits, _as_of, _cut_points)
+    refresh = add(commands.refresh, _catalog, _source, _limits, _by_month, _as_of, _cut_points)
     refresh.add_argument("--landing", metavar="FOLDER", help="where JSON order files land; without it none are loaded")
     refresh.add_argument("--from", dest="first", choices=LAYERS, default="bronze", help="resume at this stage")
 
@@ -63,7 +63,7 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("--landing", metavar="FOLDER", required=True, help="where JSON order files land")
     ingest.add_argument("--adopt-new-fields", action="store_true", help="first add columns for the feed's new fields")
 
-    add(commands.silver, _catalog, _limits)
+    add(commands.silver, _catalog, _limits, _by_month)
     add(commands.gold, _catalog, _as_of, _cut_points)
 
     check = add(commands.check, _catalog)
@@ -129,6 +129,11 @@ def _cut_points(command: ArgumentParser) -> None:
     for metric in METRICS:
         default = getattr(DEFAULT_CUT_POINTS, metric)
         group.add_argument(f"--{metric}", nargs=4, type=float, default=default, metavar="N", help=f"default {default}")
+    group.add_argument("--fitted-cut-points", action="store_true", help="instead use those of rfm_fitted_segments")
+
+
+def _by_month(command: ArgumentParser) -> None:
+    command.add_argument("--by-month", action="store_true", help="divide the silver sales table by month")
 
 
 def _as_of(command: ArgumentParser) -> None:

@@ -14,6 +14,7 @@ from tillhouse.plans.refresh import Refresh
 from tillhouse.quality import checks, gates
 from tillhouse.quality.gates import Limits
 from tillhouse.reports.gold import GOLD_SEGMENTS
+from tillhouse.rfm.fitting import stored_cut_points
 from tillhouse.rfm.scoring import CutPoints
 from tillhouse.sales.channels import SALES_TABLES, fact_lines
 from tillhouse.sales.totals import Sales
@@ -40,9 +41,15 @@ class UsageError(ValueError):
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Take the source tables and landed orders through bronze, silver and gold, stopping at a failed gate."""
-    source = _source(spark, options) if options.first == "bronze" else None
+    catalog = _catalog(spark, options)
     job = Refresh(
-        _catalog(spark, options), source, options.landing, options.as_of, _limits(options), _cut_points(options)
+        catalog,
+        source=_source(spark, options) if options.first == "bronze" else None,
+        landing=options.landing,
+        as_of=options.as_of,
+        limits=_limits(options),
+        cut_points=_cut_points(catalog, options),
+        sales_by_month=options.by_month,
     )
     job.run(options.first)
 
@@ -63,12 +70,13 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def silver(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the enriched sales and the clean orders from bronze, behind the quality gate."""
-    Refresh(_catalog(spark, options), limits=_limits(options)).run("silver", "silver")
+    Refresh(_catalog(spark, options), limits=_limits(options), sales_by_month=options.by_month).run("silver", "silver")
 
 
 def gold(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the revenue, daily KPI and customer segment tables from silver."""
-    Refresh(_catalog(spark, options), as_of=options.as_of, cut_points=_cut_points(options)).run("gold", "gold")
+    catalog = _catalog(spark, options)
+    Refresh(catalog, as_of=options.as_of, cut_points=_cut_points(catalog, options)).run("gold", "gold")
 
 
 def check(spark: SparkSession, options: Namespace) -> None:
@@ -104,10 +112,8 @@ def close_month(spark: SparkSession, options: Namespace) -> None:
 
 
 def repair_month(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild one month of the monthly sales table from bronze, recomputing missing amounts."""
+    """Rebuild one month of the silver sales table from bronze, recomputing missing amounts."""
     catalog = _catalog(spark, options)
-    if backfill.MONTHLY_SALES not in catalog.silver:
-        backfill.store_by_month(catalog.silver, catalog.bronze)
     backfill.repair_month(catalog.silver, catalog.bronze, options.day)
 
 
@@ -192,7 +198,9 @@ def _limits(options: Namespace) -> Limits:
     return Limits(options.min_rows, options.max_null_customers, options.max_row_loss)
 
 
-def _cut_points(options: Namespace) -> CutPoints:
+def _cut_points(catalog: Catalog, options: Namespace) -> CutPoints:
+    if options.fitted_cut_points:
+        return stored_cut_points(catalog.gold)
     try:
         return CutPoints(options.recency, options.frequency, options.monetary)
     except ValueError as error:

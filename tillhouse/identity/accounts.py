@@ -15,6 +15,9 @@ from tillhouse.sales.dimensions import CUSTOMER
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.tables import Tables
 
+# What links accounts: a first name, last name and address, or an e-mail with an empty last name.
+MARK = ["text", "last_name", "address_sk"]
+
 
 def accounts_by_email(tables: Tables) -> DataFrame:
     """One row per folded ``email``, with the smallest ``customer_sk`` that has it, so joins never multiply rows."""
@@ -30,13 +33,9 @@ def identity_groups(tables: Tables) -> DataFrame:
     groups as all pairs would, with one edge per mark.
     """
     accounts = CUSTOMER.select(tables, *CUSTOMER.attributes)
-    email = F.array(folded("email"))
-    resident = F.array(folded("customer_first_name"), folded("customer_last_name"), F.col("address_sk").cast("string"))
-    marks = accounts.select(
-        F.col("customer_sk").cast("bigint").alias("a"), F.explode(F.array(email, resident)).alias("mark")
-    ).where("size(array_compact(mark)) = size(mark)")
-    shared = marks.groupBy("mark").agg(F.expr("min(a) AS b"), F.expr("count(*) AS holders")).where("holders > 1")
-    people = connected_components(look_up(marks, shared, "mark", "inner").where("a != b"))
+    marks = _marks(accounts)
+    shared = marks.groupBy(*MARK).agg(F.expr("min(a) AS b"), F.expr("count(*) AS holders")).where("holders > 1")
+    people = connected_components(look_up(marks, shared, MARK, "inner").where("a != b"))
     return accounts.join(people.withColumnRenamed("node", "customer_sk"), "customer_sk", "left").selectExpr(
         "customer_sk", "coalesce(component, customer_sk) AS person_sk", "coalesce(size, 1) AS group_size"
     )
@@ -54,3 +53,11 @@ def person_segments(sales: Sales, groups: DataFrame, as_of: date | None = None)
         .agg(F.expr("count(*) AS buying_accounts"), *combined_totals())
     )
     return with_scores(with_recency(people, as_of))
+
+
+def _marks(accounts: DataFrame) -> DataFrame:
+    """Up to two rows per account ``a``, one for each ``MARK`` that it has in full."""
+    email = (folded("email"), F.lit(""), F.lit(0).cast("bigint"))
+    resident = (folded("customer_first_name"), folded("customer_last_name"), F.col("address_sk").cast("bigint"))
+    both = F.stack(F.lit(2), *email, *resident).alias(*MARK)
+    return accounts.select(F.col("customer_sk").cast("bigint").alias("a"), both).dropna()

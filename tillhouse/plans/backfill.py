@@ -1,4 +1,7 @@
-"""Store the enriched sales by month, so that one bad month can be repaired on its own."""
+"""Repair one bad month of the stored sales table on its own.
+
+The next gold refresh picks a repair up. It lasts until silver is next rebuilt from bronze.
+"""
 
 from __future__ import annotations
 
@@ -7,35 +10,35 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.plans.stages import SILVER_SALES, draft_sales
 from tillhouse.sales.channels import amount_from_prices, fact_rows, with_amount
 from tillhouse.sales.dimensions import CALENDAR
-from tillhouse.sales.enrich import enrich, enriched_sales
+from tillhouse.sales.enrich import enrich, with_sale_month
 from tillhouse.sources.catalog import Layer
 from tillhouse.sources.tables import Tables
 
-MONTHLY_SALES = "sales_enriched_by_month"
 
+def store_by_month(silver: Layer, sales: DataFrame) -> None:
+    """Store enriched sales as the sales table, with one partition per month and one for undated lines."""
+    silver.publish(draft_sales(silver, sales, by_month=True).version)
 
-def store_by_month(layer: Layer, tables: Tables) -> int:
-    """Write all enriched sales, one partition per ``sale_month`` and one for undated lines."""
-    return layer.write(MONTHLY_SALES, _with_month(enriched_sales(tables)), partition_by=["sale_month"])
 
+def repair_month(silver: Layer, tables: Tables, month: date) -> None:
+    """Rebuild the month that holds the given day with missing amounts recomputed.
 
-def repair_month(layer: Layer, tables: Tables, month: date) -> None:
-    """Rebuild the month that holds the given day with missing amounts recomputed. Other months' files stay."""
+    The files of other months stay, unless the table is not divided by month yet and must be first.
+    """
+    if not silver.published(SILVER_SALES).partition_by:
+        store_by_month(silver, silver[SILVER_SALES])
     first_day = month.replace(day=1)
     days = CALENDAR.select(tables, "sale_date").where(F.trunc("sale_date", "month") == first_day)
-    # As literals, the month's 31 keys at most reach the scan, which then skips the data of other months.
+    # As literals, the keys of these few days reach the scan, which then skips the data of other months.
     in_month = F.col("date_sk").isin([day.date_sk for day in days.collect()])
     rows = fact_rows(tables, "sales_price", "coupon_amt").where(in_month)
     repaired = enrich(with_amount(recompute_missing_amounts(rows)), tables)
-    layer.write_partitions(MONTHLY_SALES, _with_month(repaired), [(str(first_day),)])
+    silver.write_partitions(SILVER_SALES, with_sale_month(repaired), [(str(first_day),)])
 
 
 def recompute_missing_amounts(rows: DataFrame) -> DataFrame:
     """Fill a null amount with quantity times price less coupon, if all three are known and the result fits."""
     return rows.withColumn("sale_amount", F.coalesce("sale_amount", amount_from_prices()))
-
-
-def _with_month(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("sale_month", F.trunc("sale_date", "month"))

@@ -141,9 +141,9 @@ def sales_month_backfill(
     grain = ["sale_month", "channel"]
 
     def stored_totals() -> DataFrame:
-        return Sales(silver[backfill.MONTHLY_SALES]).totals(*grain)
+        return Sales(silver[stages.SILVER_SALES]).totals(*grain)
 
-    backfill.store_by_month(silver, tables)
+    backfill.store_by_month(silver, enriched_sales(tables))
     before = materialize(stored_totals().selectExpr(*grain, "line_count AS lines_before"))
     backfill.repair_month(silver, tables, month)
     return join_null_safe(stored_totals(), before, grain, "left").selectExpr(

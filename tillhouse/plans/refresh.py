@@ -37,6 +37,7 @@ class Refresh:
     limits: Limits = SILVER_LIMITS
     cut_points: CutPoints = DEFAULT_CUT_POINTS
     source_tables: Sequence[str] = STAR_TABLES
+    sales_by_month: bool = False
 
     def run(self, first: str = "bronze", last: str = "gold") -> list[StageResult]:
         """Run the stages from ``first`` to ``last``. A failed gate ends the run with ``QualityGateError``."""
@@ -64,7 +65,7 @@ class Refresh:
     def _silver(self) -> StageResult:
         bronze = self.catalog.bronze
         order_records = BRONZE_ORDERS.read(self.catalog) if BRONZE_ORDERS.name in bronze else None
-        return build_silver(self.catalog, bronze, order_records, self.limits)
+        return build_silver(self.catalog, bronze, order_records, self.limits, self.sales_by_month)
 
     def _gold(self) -> StageResult:
         return build_gold(self.catalog, self.as_of, self.cut_points)

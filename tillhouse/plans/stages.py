@@ -21,7 +21,7 @@ from tillhouse.quality.checks import enforce
 from tillhouse.reports.gold import gold_tables
 from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, CutPoints
 from tillhouse.sales.channels import fact_rows
-from tillhouse.sales.enrich import enriched_sales
+from tillhouse.sales.enrich import enriched_sales, with_sale_month
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog, Draft, Layer
 from tillhouse.sources.schemas import STAR_TABLES
@@ -73,14 +73,18 @@ def build_bronze(
 
 
 def build_silver(
-    catalog: Catalog, bronze: Tables, order_records: DataFrame | None, limits: gates.Limits = gates.SILVER_LIMITS
+    catalog: Catalog,
+    bronze: Tables,
+    order_records: DataFrame | None,
+    limits: gates.Limits = gates.SILVER_LIMITS,
+    by_month: bool = False,
 ) -> StageResult:
     """Rebuild the enriched sales if they pass the gate, and the clean orders, which have no gate."""
     silver = catalog.silver
-    tables = {SILVER_SALES: enriched_sales(bronze)}
+    writes = {SILVER_SALES: partial(draft_sales, silver, enriched_sales(bronze), by_month)}
     if order_records is not None:
-        tables[SILVER_ORDERS] = clean_orders(order_records)
-    drafts = _draft_together(silver, tables, replace_schema=True)
+        writes[SILVER_ORDERS] = partial(silver.draft, SILVER_ORDERS, clean_orders(order_records), replace_schema=True)
+    drafts = run_together(catalog.spark, writes)
 
     sales = silver.read(drafts[SILVER_SALES].version)
     report = gates.silver_gate(sales, fact_rows(bronze), limits).collect()
@@ -91,10 +95,18 @@ def build_silver(
     return result
 
 
+def draft_sales(silver: Layer, sales: DataFrame, by_month: bool) -> Draft:
+    """Draft the sales table. Dividing it by month costs a shuffle, and lets a month be read or repaired alone."""
+    if by_month:
+        return silver.draft(SILVER_SALES, with_sale_month(sales), replace_schema=True, partition_by=["sale_month"])
+    return silver.draft(SILVER_SALES, sales, replace_schema=True)
+
+
 def build_gold(catalog: Catalog, as_of: date | None = None, cut_points: CutPoints = DEFAULT_CUT_POINTS) -> StageResult:
     """Rebuild the gold tables from stored silver. None is replaced if one is empty or would change its schema."""
     gold = catalog.gold
-    drafts = _draft_together(gold, gold_tables(Sales(catalog.silver[SILVER_SALES]), as_of, cut_points))
+    reports = gold_tables(Sales(catalog.silver[SILVER_SALES]), as_of, cut_points)
+    drafts = run_together(catalog.spark, {name: partial(gold.draft, name, rows) for name, rows in reports.items()})
 
     tables = {name: gold.read(draft.version) for name, draft in drafts.items()}
     result = StageResult("gold", _row_counts(drafts), gates.gold_gate(tables).collect(), tables)
@@ -104,10 +116,5 @@ def build_gold(catalog: Catalog, as_of: date | None = None, cut_points: CutPoint
     return result
 
 
-def _draft_together(layer: Layer, tables: Mapping[str, DataFrame], replace_schema: bool = False) -> dict[str, Draft]:
-    writes = {name: partial(layer.draft, name, rows, replace_schema=replace_schema) for name, rows in tables.items()}
-    return run_together(layer.spark, writes)
-
-
 def _row_counts(drafts: Mapping[str, Draft]) -> dict[str, int]:
     return {name: draft.row_count for name, draft in drafts.items()}

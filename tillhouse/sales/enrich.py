@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.sales.channels import CHANNELS, Channel, conform, fact_lines, with_amount
@@ -42,6 +43,11 @@ def enriched_sales(tables: Tables, channels: Sequence[Channel] = CHANNELS) -> Da
     return enrich(fact_lines(tables, channels=channels), tables)
 
 
+def with_sale_month(sales: DataFrame) -> DataFrame:
+    """Add the first day of each line's month, null for an undated line."""
+    return sales.withColumn("sale_month", F.trunc("sale_date", "month"))
+
+
 def deduplicated_sales(tables: Tables) -> DataFrame:
     """``enriched_sales`` with source rows that are equal in every column merged, and their ``copies`` counted."""
 
