@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tillhouse.operators.frames import small_frame
 from tillhouse.sources.catalog import Catalog, MissingTableError, SchemaChangeError
+from tillhouse.sources.partitions import only_partitions
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import Database
 
@@ -98,6 +99,13 @@ def test_partitions_are_replaced_or_emptied_and_others_keep_their_files(spark, c
     assert {file: file.stat().st_mtime_ns for file in july.iterdir()} == files
 
 
+def test_reading_some_partitions_opens_no_other_files(spark, catalog):
+    catalog.silver.write("t", months(spark, (1, JUNE), (2, JULY), (3, None)), partition_by=["month"])
+    (july,) = (file for file in catalog.silver["t"].inputFiles() if str(JULY) in file)
+    Path(july.removeprefix("file://")).write_text("damaged on purpose for the test")
+    assert rows_of(only_partitions(catalog.silver["t"], ["month"], [(str(JUNE),), (None,)])) == [(1, JUNE), (3, None)]
+
+
 def test_a_rewritten_partitioned_table_shows_only_its_new_partitions(spark, catalog):
     for row in [(1, JUNE), (2, JULY), (3, JULY)]:
         catalog.silver.write("t", months(spark, row), partition_by=["month"])

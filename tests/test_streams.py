@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_matches_sql, rows_of
 from tests.shop import LOADED_AT, add_awkward_orders, money
 from tillhouse.named_queries import named_queries
+from tillhouse.operators import joins
 from tillhouse.sales.channels import CHANNELS
+from tillhouse.sources.loads import compact
 from tillhouse.sources.tables import ParquetFolder
 from tillhouse.streaming import duckdb_sql, monitors, queries
 
@@ -39,6 +41,20 @@ def test_three_deliveries_with_a_replayed_batch(spark, shop, catalog, name):
     assert_matches_sql(result, shop.folder, getattr(duckdb_sql, name.upper()))
 
 
+@pytest.mark.parametrize("name", ["stream_buyer_rfm", "stream_buyer_sessions"])
+@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS], ids=["saturated filter", "sparse filter"])
+def test_batches_too_large_to_broadcast_on_compacted_tables(
+    spark, shop, catalog, like_a_cluster, monkeypatch, name, filter_words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    dice = random.Random(6)
+    for _ in range(2):
+        compact(catalog)
+        add_awkward_orders(shop, dice, 150)
+        result = getattr(queries, name)(spark, shop.save(), catalog=catalog)
+    assert_matches_sql(result, shop.folder, getattr(duckdb_sql, name.upper()))
+
+
 def test_an_earlier_version_moves_an_order_to_another_hour_and_buyer(spark, shop, catalog):
     shop.order("stays", "2024-10-01T08:10:00Z", unit_price=1.0)
     shop.order("moves", "2024-12-01T10:10:00Z", unit_price=2.0)
@@ -68,6 +84,19 @@ def test_a_late_record_unites_sessions_across_a_month_end(spark, shop, catalog):
     assert minutes_and_orders() == [(0, 1), (60, 2)]
 
 
+def test_a_session_of_many_weeks_still_knows_its_first_order(spark, shop, catalog):
+    times = [(LOADED_AT - timedelta(minutes=30 * steps)).isoformat() for steps in range(2000, -1, -1)]
+    shop.order("alone", "2024-01-01T00:00:00Z")
+    for number, at in enumerate(times[:-1]):
+        shop.order(f"o{number}", at)
+    queries.stream_buyer_sessions(spark, shop.save(), catalog)
+
+    shop.order("o0", times[-1])
+    sessions = queries.stream_buyer_sessions(spark, shop.save(), catalog)
+    lengths = sessions.select(F.timestamp_diff("minute", "session_start", "session_end"), "order_count")
+    assert rows_of(lengths) == [(0, 1), (30 * 2000, 2000)]
+
+
 def test_a_running_stream_keeps_its_table_current(spark, shop, catalog):
     def delayed(hours):
         shop.order("a", (LOADED_AT - timedelta(hours=hours)).isoformat())
