@@ -1,15 +1,22 @@
 """The command line runs each job and reports failures through its exit status."""
 
 import json
+from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.shop import Shop, money, order_record
 from tillhouse.cli import main
 from tillhouse.commands import ORDER_STREAMS
 from tillhouse.named_queries import named_queries
+from tillhouse.orders.quarantine import QUARANTINE
 from tillhouse.reports.gold import GOLD_SEGMENTS
+from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.schemas import STAR_TABLES
+from tillhouse.sources.tables import ParquetFolder
 
 
 @pytest.fixture
@@ -66,6 +73,26 @@ def test_bronze_can_be_checked_listed_and_queried(spark, run, catalog, source, l
     assert rows_of(catalog.gold["order_file_checks"], "_source_file", "passed") == [("a.json", True)]
 
 
+def test_a_database_with_other_names_narrower_keys_and_more_columns(spark, run, catalog, source):
+    theirs = Catalog.scratch(spark).bronze
+    renamed = {"customer_dim": "customer", "item_dim": "item", "store_dim": "store"}
+    for name in STAR_TABLES:
+        table = ParquetFolder(spark, source)[name]
+        keys = {key: F.expr(f"int({key} % 1000000)") for key in table.columns if key.endswith("_sk")}
+        theirs.write(renamed.get(name, name), table.withColumns({**keys, "remark": F.lit("unused")}))
+
+    names = [word for pair in renamed.items() for word in ("--source-table", *pair)]
+    assert run("refresh", "--source-database", theirs.database, *names, "--min-rows", 1, "--max-row-loss", 0.5) == 0
+    assert rows_of(catalog.gold["daily_sales_kpi"]) == [(date(2024, 12, 1), money(60), 1, 1)]
+
+
+def test_a_damaged_line_is_quarantined_with_its_place(run, catalog, landing):
+    # The cut-off line is made up for the test.
+    (Path(landing) / "b.json").write_text('\n{"order_id": "cut')
+    assert run("quarantine", "--landing", landing) == 0
+    assert rows_of(catalog.silver[QUARANTINE], "source_file", "line_no", "reason") == [("b.json", 2, "corrupt")]
+
+
 def test_a_refresh_and_the_jobs_that_build_on_it(run, catalog, source, landing, tmp_path):
     assert run("refresh", "--source", source, "--landing", landing, "--min-rows", 1, "--max-row-loss", 0.5) == 0
     assert [run("follow-orders", job) for job in ORDER_STREAMS] == [0] * len(ORDER_STREAMS)

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import rows_of
+from tests.settings import KEEP_PARTITIONS, spark_settings
 from tests.shop import order_record
 from tillhouse.orders.feed import FEED_FIELDS
+from tillhouse.orders.landing import numbered_lines
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.loads import LostProgressError
 from tillhouse.streaming.ingest import BRONZE_ORDERS, OrderIngest
@@ -75,6 +77,15 @@ def test_a_table_without_its_checkpoint_is_refused_rather_than_silently_left_beh
         ingest.run()
 
 
+def test_lines_are_numbered_through_the_blocks_of_a_large_file(spark, ingest):
+    files = {"large.json": [f"line {number}" if number % 9 else "" for number in range(3000, 0, -1)], "b.json": ["x"]}
+    for name, lines in files.items():
+        land(ingest, name, *lines)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096", **KEEP_PARTITIONS}):
+        found = rows_of(numbered_lines(spark, ingest.landing))
+    assert found == sorted((name, *line) for name, lines in files.items() for line in enumerate(lines, start=1))
+
+
 def test_new_fields_widen_the_table_without_reloading_or_retyping(ingest):
     land(ingest, "a.json", order_record("old", gift_wrap=True))
     ingest.run()

@@ -114,7 +114,7 @@ def test_recommendations_hit_like_best_sellers_and_are_more_varied(spark, data,
 
 
 def test_recommendations_are_the_best_of_all_items_scored_one_by_one(spark, shop, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(recommendations, "PLACES_PER_RUN", 7)
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 7)
     dice = random.Random(1)
     classes = {item: dice.choice(["lamps", "lamps", "rugs", "kites", None]) for item in range(40)}
     owned = {customer: set(dice.sample(range(40), size)) for customer, size in enumerate([40, 36, 25, *[1, 3, 6] * 9])}

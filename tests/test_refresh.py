@@ -15,13 +15,14 @@ from tillhouse.plans import backfill, duckdb_sql, kpi_merge, queries, rfm_merge,
 from tillhouse.plans.refresh import Refresh, run_report
 from tillhouse.quality.checks import QualityGateError
 from tillhouse.quality.gates import Limits
+from tillhouse.quality.queries import layer_reconciliation
 from tillhouse.reporting_dates import YEAR_END
 from tillhouse.reports import daily
 from tillhouse.reports.duckdb_sql import DAILY_SALES_KPI, REVENUE_BY_CATEGORY_CHANNEL
 from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE, GOLD_SEGMENTS, GOLD_TABLES
 from tillhouse.rfm.duckdb_sql import CUSTOMER_RFM_SEGMENTS
 from tillhouse.sales.duckdb_sql import SALES_ENRICHED
-from tillhouse.sales.enrich import enriched_sales
+from tillhouse.sales.enrich import SILVER_SALES, enriched_sales
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import SchemaChangeError
 from tillhouse.sources.schemas import STAR_TABLES
@@ -46,7 +47,7 @@ def test_a_refresh_stores_every_layer_and_can_be_repeated(spark, sample, catalog
     assert {("bronze", "web_orders_stream", 2, "ok"), ("silver", "web_orders_clean", 1, "ok")} < set(first)
     for table in STAR_TABLES:
         assert_same_rows(catalog.bronze[table], source[table])
-    assert_matches_sql(catalog.silver[stages.SILVER_SALES], sample, SALES_ENRICHED)
+    assert_matches_sql(catalog.silver[SILVER_SALES], sample, SALES_ENRICHED)
     for table, sql in zip(GOLD_TABLES, (REVENUE_BY_CATEGORY_CHANNEL, DAILY_SALES_KPI, CUSTOMER_RFM_SEGMENTS)):
         assert_matches_sql(spark.table(catalog.gold.qualified(table)), sample, sql)
 
@@ -59,31 +60,40 @@ def test_a_failed_silver_gate_keeps_the_last_good_tables_and_the_run_can_resume(
     with pytest.raises(QualityGateError, match="silver gate: 2 failed") as caught:
         small_refresh.run()
     assert [failure.split(":")[0] for failure in caught.value.failures] == ["customer_sk", "sales_enriched"]
-    assert catalog.silver[stages.SILVER_SALES].count() == 1
+    assert catalog.silver[SILVER_SALES].count() == 1
     assert rows_of(catalog.gold[GOLD_REVENUE], "total_revenue") == [(money(10),)]
 
     replace(small_refresh, source=None, limits=Limits(1, 0.5, 0.5)).run(first="silver")
     assert rows_of(catalog.gold[GOLD_REVENUE], "total_revenue") == [(money(15),)]
 
 
+def test_reconciliation_shows_that_stored_gold_lags_behind(spark, shop, catalog, small_refresh):
+    small_refresh.run()
+    shop.sale(amount=5)
+    shop.save()
+    small_refresh.run(last="silver")
+    gaps = layer_reconciliation(spark, catalog.bronze, catalog).where("revenue_gap != 0")
+    assert rows_of(gaps, "stage_name", "revenue_gap") == [(GOLD_DAILY_KPI, money(5)), (GOLD_REVENUE, money(5))]
+
+
 def test_the_rows_that_failed_a_gate_can_be_looked_at(spark, shop, small_refresh):
     shop.sale(amount=-1)
     shop.save()
     results = list(small_refresh.stages())
-    assert results[-1].audited[stages.SILVER_SALES].where("sale_amount < 0").count() == 1
+    assert results[-1].audited[SILVER_SALES].where("sale_amount < 0").count() == 1
     statuses = rows_of(run_report(spark, results).select("layer", "status").distinct())
     assert statuses == [("bronze", "ok"), ("gold", "skipped"), ("silver", "failed")]
 
 
 def test_gold_is_replaced_as_a_whole_or_not_at_all(spark, catalog, small_refresh):
     small_refresh.run()
-    sales = catalog.silver[stages.SILVER_SALES].withColumn("sale_amount", F.lit(99).cast("decimal(10,2)"))
+    sales = catalog.silver[SILVER_SALES].withColumn("sale_amount", F.lit(99).cast("decimal(10,2)"))
 
-    catalog.silver.write(stages.SILVER_SALES, sales.withColumn("customer_sk", F.lit(None).cast("bigint")))
+    catalog.silver.write(SILVER_SALES, sales.withColumn("customer_sk", F.lit(None).cast("bigint")))
     with pytest.raises(QualityGateError, match=f"gold gate: 1 failed\n  - {GOLD_SEGMENTS}"):
         small_refresh.run(first="gold")
-    retyped = catalog.silver[stages.SILVER_SALES].withColumn("customer_sk", F.lit("1"))
-    catalog.silver.write(stages.SILVER_SALES, retyped, replace_schema=True)
+    retyped = catalog.silver[SILVER_SALES].withColumn("customer_sk", F.lit("1"))
+    catalog.silver.write(SILVER_SALES, retyped, replace_schema=True)
     with pytest.raises(SchemaChangeError, match="customer_sk"):
         small_refresh.run(first="gold")
     assert rows_of(catalog.gold[GOLD_DAILY_KPI], "daily_revenue") == [(money(10),)]
@@ -142,10 +152,10 @@ def test_a_repair_rewrites_one_month_and_can_be_repeated(spark, shop, catalog):
     shop.sale(day="2024-07-01", amount=3)
     tables, silver = ParquetFolder(spark, shop.save()), catalog.silver
     backfill.store_by_month(silver, enriched_sales(tables))
-    july_files = silver[stages.SILVER_SALES].inputFiles()
+    july_files = silver[SILVER_SALES].inputFiles()
 
     for _ in range(2):
         backfill.repair_month(silver, tables, date(2024, 6, 15))
-        stored = rows_of(silver[stages.SILVER_SALES], "sale_month", "sale_amount")
+        stored = rows_of(silver[SILVER_SALES], "sale_month", "sale_amount")
         assert stored == [(date(2024, 6, 1), money(7)), (date(2024, 7, 1), money(3))]
     assert all(Path(file.removeprefix("file://")).exists() for file in july_files)

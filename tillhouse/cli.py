@@ -59,8 +59,7 @@ def build_parser() -> ArgumentParser:
 
     add(commands.bronze, _catalog, _source)
 
-    ingest = add(commands.ingest, _catalog, _every)
-    ingest.add_argument("--landing", metavar="FOLDER", required=True, help="where JSON order files land")
+    ingest = add(commands.ingest, _catalog, _landing, _every)
     ingest.add_argument("--adopt-new-fields", action="store_true", help="first add columns for the feed's new fields")
 
     add(commands.silver, _catalog, _limits, _by_month)
@@ -70,6 +69,8 @@ def build_parser() -> ArgumentParser:
     check.add_argument("subject", choices=("tables", "orders"), help="the copied tables or the loaded orders")
     _limits(check, FEED_LIMITS)
 
+    add(commands.quarantine, _catalog, _landing)
+
     merge = add(commands.merge_sales, _catalog, _source, _as_of)
     merge.add_argument("load_id", help="the name of the delivery; one that was merged before is skipped")
 
@@ -117,6 +118,10 @@ def _source(command: ArgumentParser) -> None:
     )
 
 
+def _landing(command: ArgumentParser) -> None:
+    command.add_argument("--landing", metavar="FOLDER", required=True, help="where JSON order files land")
+
+
 def _limits(command: ArgumentParser, defaults: Limits = SILVER_LIMITS) -> None:
     group = command.add_argument_group("limits of the gate")
     for name, default in vars(defaults).items():

@@ -8,7 +8,9 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tillhouse.named_queries import PACKAGES, named_queries
-from tillhouse.plans import backfill, kpi_merge, rfm_merge, stages
+from tillhouse.orders.landing import numbered_lines
+from tillhouse.orders.quarantine import QUARANTINE, store_triage
+from tillhouse.plans import backfill, kpi_merge, rfm_merge
 from tillhouse.plans.inventory import inventory
 from tillhouse.plans.refresh import Refresh
 from tillhouse.quality import checks, gates
@@ -17,6 +19,7 @@ from tillhouse.reports.gold import GOLD_SEGMENTS
 from tillhouse.rfm.fitting import stored_cut_points
 from tillhouse.rfm.scoring import CutPoints
 from tillhouse.sales.channels import SALES_TABLES, fact_lines
+from tillhouse.sales.enrich import SILVER_SALES
 from tillhouse.sales.totals import Sales
 from tillhouse.sources import loads
 from tillhouse.sources.catalog import Catalog
@@ -92,6 +95,13 @@ def check(spark: SparkSession, options: Namespace) -> None:
     checks.enforce(f"bronze {options.subject}", results)
 
 
+def quarantine(spark: SparkSession, options: Namespace) -> None:
+    """Store every landed line that does not become a clean order, with its file, line number and the reason."""
+    layer = _catalog(spark, options).silver
+    store_triage(layer, numbered_lines(spark, options.landing))
+    print(f"{layer.qualified(QUARANTINE)} has {layer[QUARANTINE].count():,} rows")
+
+
 def merge_sales(spark: SparkSession, options: Namespace) -> None:
     """Merge one delivery of new sales lines into the running daily KPIs and customer totals."""
     catalog = _catalog(spark, options)
@@ -106,7 +116,7 @@ def merge_sales(spark: SparkSession, options: Namespace) -> None:
 def close_month(spark: SparkSession, options: Namespace) -> None:
     """Add month ends to the history of customer segments, from silver."""
     catalog = _catalog(spark, options)
-    months = rfm_merge.customer_months(Sales(catalog.silver[stages.SILVER_SALES]))
+    months = rfm_merge.customer_months(Sales(catalog.silver[SILVER_SALES]))
     is_extended = rfm_merge.extend_segment_history(catalog, months, options.month_ends)
     print("the history is extended" if is_extended else "the history already covers these month ends")
 

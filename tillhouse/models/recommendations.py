@@ -10,11 +10,11 @@ exactly the top n, with work in the number of purchases rather than customers ti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import HotKeys, look_up, shuffle_partitions
+from tillhouse.operators.joins import HotKeys, look_up
 from tillhouse.operators.ranking import ranked, top_per_group
 from tillhouse.sales.dimensions import ITEM
 from tillhouse.sales.totals import Sales
@@ -23,13 +23,13 @@ from tillhouse.sources.tables import Tables
 
 # Everyone's taste counts as much as this many of a customer's own purchases.
 PRIOR_PURCHASES = 8
-# The places to try for a customer with a very long history are spread over tasks in runs of this length.
-PLACES_PER_RUN = 10_000
+# Shelves are joined in pages of this many places, so that most customers need one row per shelf.
+PLACES_PER_PAGE = 16
 
 # Every item stands on the shelf of its class, numbered from 0, and on one for the whole assortment.
 ASSORTMENT = -1
 SHELVES = f"explode(array(shiftrightunsigned(xxhash64(item_class), 1), {ASSORTMENT})) AS shelf"
-POSITION = ["shelf", "place"]
+PAGE = ["shelf", "page"]
 
 
 def recommend_items(history: Sales, tables: Tables, count: int = 10) -> DataFrame:
@@ -59,30 +59,34 @@ def _offers(shelved: DataFrame, displays: DataFrame, purchases: int, count: int)
     The deepest place tried on a shelf has that many new items at or above it. Its appeal is thus
     assured, and whatever falls below it on another shelf is dropped before it is shuffled again.
     """
-    interests = (
+    interests = materialize(
         shelved.groupBy("customer_sk", "shelf")
         .agg(F.expr("count(*) AS owned_on_shelf"))
         .withColumn("depth", F.col("owned_on_shelf") + count)
     )
-    hot_positions = HotKeys(_places_to_try(interests), POSITION)
     own_taste = f"if(shelf = {ASSORTMENT}, 0, owned_on_shelf * (buyers / total_buyers))"
-    appeal = F.expr(f"{own_taste} + {PRIOR_PURCHASES} * try_divide(buyers, {purchases})")
-
-    def with_appeal(places: DataFrame, how: str) -> DataFrame:
-        return look_up(places, displays, POSITION, how, hot_positions).withColumn("appeal", appeal)
-
-    bounded = with_appeal(interests.withColumn("place", F.col("depth")), "left").selectExpr(
+    appeal = f"({own_taste} + {PRIOR_PURCHASES} * try_divide(buyers, {purchases}))"
+    bounded = look_up(interests, displays.withColumnRenamed("place", "depth"), ["shelf", "depth"]).selectExpr(
         *interests.columns,
         "max(owned_on_shelf) OVER (PARTITION BY customer_sk) AS owned_in_all",
-        "coalesce(max(appeal) OVER (PARTITION BY customer_sk), 0) AS assured_appeal",
+        f"coalesce(max({appeal}) OVER (PARTITION BY customer_sk), 0) AS assured_appeal",
     )
-    contenders = with_appeal(_places_to_try(bounded), "inner").where("appeal >= assured_appeal")
-    return contenders.selectExpr("customer_sk", "item_sk", f"appeal / (owned_in_all + {PRIOR_PURCHASES}) AS score")
 
-
-def _places_to_try(interests: DataFrame) -> DataFrame:
-    """Repeat each row of a customer and shelf for every ``place`` up to its ``depth``."""
-    runs = interests.selectExpr("*", f"explode(sequence(1L, depth, {PLACES_PER_RUN})) AS run_start")
-    return runs.repartition(shuffle_partitions(runs), "customer_sk", "run_start").selectExpr(
-        *interests.columns, f"explode(sequence(run_start, least(run_start + {PLACES_PER_RUN - 1}, depth))) AS place"
+    pages = displays.groupBy("shelf", _page_of("place").alias("page"), "total_buyers").agg(
+        F.collect_list(F.struct("place", "item_sk", "buyers")).alias("entries")
+    )
+    return (
+        look_up(_pages_to_try(bounded), pages, PAGE, "inner", HotKeys(_pages_to_try(interests), PAGE))
+        .select("*", F.inline("entries"))
+        .where(f"place <= depth AND {appeal} >= assured_appeal")
+        .selectExpr("customer_sk", "item_sk", f"{appeal} / (owned_in_all + {PRIOR_PURCHASES}) AS score")
     )
+
+
+def _pages_to_try(interests: DataFrame) -> DataFrame:
+    """Repeat each row of a customer and shelf for every ``page`` down to its ``depth``."""
+    return interests.withColumn("page", F.explode(F.sequence(F.lit(0).cast("bigint"), _page_of("depth"))))
+
+
+def _page_of(place: str) -> Column:
+    return F.expr(f"({place} - 1) div {PLACES_PER_PAGE}")

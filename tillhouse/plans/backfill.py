@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.plans.stages import SILVER_SALES, draft_sales
+from tillhouse.plans.stages import draft_sales
 from tillhouse.sales.channels import amount_from_prices, fact_rows, with_amount
 from tillhouse.sales.dimensions import CALENDAR
-from tillhouse.sales.enrich import enrich, with_sale_month
+from tillhouse.sales.enrich import SILVER_SALES, enrich, with_sale_month
 from tillhouse.sources.catalog import Layer
 from tillhouse.sources.tables import Tables
 

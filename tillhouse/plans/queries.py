@@ -22,7 +22,7 @@ from tillhouse.plans.inventory import inventory
 from tillhouse.reporting_dates import HALF_YEAR_END, LAST_CLOSE, YEAR_END
 from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE
 from tillhouse.sales.channels import STORE
-from tillhouse.sales.enrich import enriched_sales
+from tillhouse.sales.enrich import SILVER_SALES, enriched_sales
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.schemas import STAR_TABLES
@@ -62,7 +62,7 @@ def silver_refresh(spark: SparkSession, source: Source, catalog: Catalog | None
     checks = {check.check_name: check for check in result.checks}
     figures = {
         "source_rows bigint": checks["row_loss"].checked_rows,
-        "sales_rows bigint": result.row_counts[stages.SILVER_SALES],
+        "sales_rows bigint": result.row_counts[SILVER_SALES],
         "order_rows bigint": result.row_counts[stages.SILVER_ORDERS],
         "null_customer_ratio double": checks["null_ratio"].observed,
         "min_sale_amount double": checks["non_negative"].observed,
@@ -79,7 +79,7 @@ def gold_refresh(
 ) -> DataFrame:
     """Store the enriched sales, rebuild gold from them, and report each table's rows, revenue and verdict."""
     catalog = catalog or Catalog.scratch(spark)
-    catalog.silver.write(stages.SILVER_SALES, enriched_sales(open_tables(spark, source)))
+    catalog.silver.write(SILVER_SALES, enriched_sales(open_tables(spark, source)))
     result = stages.build_gold(catalog, as_of)
     revenues = stack(
         result.audited[table].agg(F.lit(table).alias("table_name"), total(column).alias("revenue"))
@@ -141,7 +141,7 @@ def sales_month_backfill(
     grain = ["sale_month", "channel"]
 
     def stored_totals() -> DataFrame:
-        return Sales(silver[stages.SILVER_SALES]).totals(*grain)
+        return Sales(silver[SILVER_SALES]).totals(*grain)
 
     backfill.store_by_month(silver, enriched_sales(tables))
     before = materialize(stored_totals().selectExpr(*grain, "line_count AS lines_before"))

@@ -21,14 +21,13 @@ from tillhouse.quality.checks import enforce
 from tillhouse.reports.gold import gold_tables
 from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, CutPoints
 from tillhouse.sales.channels import fact_rows
-from tillhouse.sales.enrich import enriched_sales, with_sale_month
+from tillhouse.sales.enrich import SILVER_SALES, enriched_sales, with_sale_month
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog, Draft, Layer
 from tillhouse.sources.schemas import STAR_TABLES
 from tillhouse.sources.tables import Tables
 from tillhouse.streaming.ingest import BRONZE_ORDERS, OrderIngest
 
-SILVER_SALES = "sales_enriched"
 SILVER_ORDERS = "web_orders_clean"
 
 

@@ -14,6 +14,7 @@ from tillhouse.orders.clean import clean_orders
 from tillhouse.quality import checks
 from tillhouse.quality.checks import Check
 from tillhouse.sales.channels import SALES_TABLES, fact_rows
+from tillhouse.sales.enrich import SILVER_SALES
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.schemas import STAR_TABLES
 from tillhouse.sources.tables import Tables
@@ -56,10 +57,10 @@ def bronze_gate(tables: Tables, limits: Limits = SILVER_LIMITS) -> DataFrame:
 def silver_gate(sales: DataFrame, source_rows: DataFrame, limits: Limits = SILVER_LIMITS) -> DataFrame:
     """The enriched sales are many enough, mostly have a customer, are never negative and lost few rows."""
     suite = [
-        checks.min_rows("sales_enriched", limits.min_rows),
+        checks.min_rows(SILVER_SALES, limits.min_rows),
         checks.max_null_ratio("customer_sk", limits.max_null_customers),
         checks.non_negative("sale_amount"),
-        checks.max_row_loss("sales_enriched", limits.max_row_loss, upstream=checks.rows_of(source_rows)),
+        checks.max_row_loss(SILVER_SALES, limits.max_row_loss, upstream=checks.rows_of(source_rows)),
     ]
     return checks.evaluate(sales, suite)
 

@@ -11,12 +11,12 @@ from tillhouse.operators.frames import stack
 from tillhouse.orders.clean import clean_orders
 from tillhouse.quality import audits, checks, gates, profiling
 from tillhouse.reporting_dates import YEAR_END
-from tillhouse.reports import daily, revenue
-from tillhouse.reports.gold import gold_tables
+from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE, gold_tables
 from tillhouse.rfm.scoring import customer_totals
 from tillhouse.sales.channels import CHANNELS, SALES_TABLES, fact_rows
-from tillhouse.sales.enrich import enriched_sales
+from tillhouse.sales.enrich import SILVER_SALES, enriched_sales
 from tillhouse.sales.totals import Sales
+from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.schemas import STAR_TABLES
 from tillhouse.sources.tables import Source, open_tables
 
@@ -128,16 +128,20 @@ def amount_consistency_audit(spark: SparkSession, source: Source) -> DataFrame:
     return audits.amount_consistency(open_tables(spark, source))
 
 
-def layer_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Lines and revenue traced from bronze through silver to gold, with what each table leaves out."""
+def layer_reconciliation(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
+    """Lines and revenue traced from bronze through silver to gold, in a catalog's stored tables if one is given."""
     tables = open_tables(spark, source)
-    sales = Sales.from_star(tables)
-    revenues = revenue.by_category_channel(sales)
+    if catalog is None:
+        lines, sales = enriched_sales(tables), Sales.from_star(tables)
+        gold = gold_tables(sales)
+    else:
+        lines, gold = catalog.silver[SILVER_SALES], catalog.gold
+        sales = Sales(lines)
     stages = [
         audits.Stage("bronze", fact_rows(tables), "1", "sale_amount"),
-        audits.Stage("sales_enriched", enriched_sales(tables), "1", "sale_amount"),
-        audits.Stage("revenue_by_category_channel", revenues, "num_transactions", "total_revenue"),
-        audits.Stage("daily_sales_kpi", daily.sales_kpi(sales), "daily_order_count", "daily_revenue"),
+        audits.Stage(SILVER_SALES, lines, "1", "sale_amount"),
+        audits.Stage(GOLD_REVENUE, gold[GOLD_REVENUE], "num_transactions", "total_revenue"),
+        audits.Stage(GOLD_DAILY_KPI, gold[GOLD_DAILY_KPI], "daily_order_count", "daily_revenue"),
         audits.Stage("rfm_metrics", customer_totals(sales), "frequency", "monetary"),
     ]
     return audits.reconcile(stages)

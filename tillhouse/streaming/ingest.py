@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.orders.feed import parse_lines
 from tillhouse.orders.fields import SavedSchema, stored_fields
+from tillhouse.orders.landing import read_lines, stream_lines
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.loads import Target
-from tillhouse.sources.tables import file_stream_options
 from tillhouse.streaming.runner import start_appending
 
 BRONZE_ORDERS = Target("bronze", "web_orders_stream")
@@ -38,8 +38,7 @@ class OrderIngest:
 
     def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
         """Start the load from where the last one stopped, with the saved fields."""
-        reader = self.catalog.spark.readStream.options(**file_stream_options(max_files_per_batch))
-        lines = _as_lines(reader.text(self.landing, recursiveFileLookup=True))
+        lines = stream_lines(self.catalog.spark, self.landing, max_files_per_batch)
         records = with_lineage(parse_lines(lines, "source_file", fields=self.schema.current()))
         return start_appending(self.catalog, BRONZE_ORDERS, records, every)
 
@@ -53,7 +52,7 @@ class OrderIngest:
 
     def adopt_new_fields(self) -> None:
         """``add_fields`` for every field that has a value in any landed file, with its inferred type."""
-        lines = _as_lines(self.catalog.spark.read.text(self.landing, recursiveFileLookup=True))
+        lines = read_lines(self.catalog.spark, self.landing)
         inferred = stored_fields(self.catalog.bronze, lines, infer_again=True).where("value_count > 0")
         fields = inferred.select("field_name", "data_type").orderBy("field_name").take(MAX_FEED_FIELDS + 1)
         if len(fields) > MAX_FEED_FIELDS:
@@ -65,9 +64,3 @@ def with_lineage(records: DataFrame) -> DataFrame:
     """Say of each record when it was loaded and from which ``source_file``."""
     lineage = {"_ingested_at": F.current_timestamp(), "_source_file": F.col("source_file")}
     return records.withColumns(lineage).drop("source_file")
-
-
-def _as_lines(files: DataFrame) -> DataFrame:
-    # Spark reports the name in URI encoding, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("source_file"), F.col("value").alias("line_text"))
