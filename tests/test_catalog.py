@@ -10,7 +10,7 @@ from tests.comparison import rows_of
 from tillhouse.operators.frames import small_frame
 from tillhouse.sources.catalog import Catalog, MissingTableError, SchemaChangeError
 from tillhouse.sources.partitions import only_partitions
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, materialize_briefly, scratch_folder
 from tillhouse.sources.tables import Database
 
 JUNE, JULY = date(2024, 6, 1), date(2024, 7, 1)
@@ -150,3 +150,12 @@ def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark).startswith(shared)
     assert all(shared in file for file in materialize(numbers(spark, 1)).inputFiles())
+
+
+def test_a_brief_intermediate_result_removes_its_own_files_and_no_others(spark):
+    lasting = materialize(numbers(spark, 1))
+    with materialize_briefly(lasting) as brief:
+        files = [Path(file.removeprefix("file://")) for file in brief.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert rows_of(lasting) == [(1,)]

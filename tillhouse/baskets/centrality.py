@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.contents import BASKET, Baskets
 from tillhouse.baskets.pairs import neighbour_counts
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import HotKeys, look_up, shuffle_partitions
+from tillhouse.operators.joins import HotKeys, look_up
 from tillhouse.sources.scratch import materialize_measured
 
 MAX_STEPS = 200
@@ -77,8 +77,9 @@ class _Links:
 
     def __init__(self, baskets: Baskets):
         small = baskets.members("chunk_count = 1 AND size(items) > 1").drop("chunk_count")
+        partitions = max(len(baskets.chunks.inputFiles()), 1)
         # Cached by basket, these rows are not shuffled again for as long as the items can be broadcast.
-        self._small = small.repartition(shuffle_partitions(small), *BASKET).sortWithinPartitions(*BASKET).persist()
+        self._small = small.repartition(partitions, *BASKET).sortWithinPartitions(*BASKET).persist()
         self._large = baskets.members("chunk_count > 1")
         self._has_large = baskets.large_count > 0
         self._hot_items = baskets.hot_items()

@@ -52,8 +52,13 @@ class SharedPath:
         finally:
             stream.close()
 
+    def delete(self) -> None:
+        """Remove a scratch folder that this run created."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def delete_on_exit(self) -> None:
-        """Have Hadoop remove this path when the Spark application ends."""
+        """``delete`` when the Spark application ends."""
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_null_safe
 from tillhouse.sources.catalog import Catalog, TableVersion
 from tillhouse.sources.partitions import Partition, only_partitions, partitions_in
+from tillhouse.sources.scratch import materialize_briefly
 
 LOAD_ID = "load_id"
 # Stands for all loads up to the last compaction. No load can have this id.
@@ -106,9 +107,8 @@ class Load(ExitStack):
         self._log = log
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that several changes use, until the load is written aside."""
-        self.callback(rows.unpersist)
-        return rows.persist()
+        """Compute rows that several changes use once, and keep them until the load is written aside."""
+        return self.enter_context(materialize_briefly(rows))
 
     def stored(self, target: Target, like: DataFrame) -> DataFrame:
         """The table's rows before this load, in the columns of ``like``; none on the first load."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -24,11 +26,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, and also leaves later steps a columnar table whose
     true size Spark knows when it chooses their joins. The table lasts until the application ends.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.mode("errorifexists").parquet(path)
-    SharedPath(spark, path).delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    stored, own_folder = _write_to_new_folder(rows)
+    own_folder.delete_on_exit()
+    return stored
+
+
+@contextmanager
+def materialize_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a stream does not pile up tables."""
+    stored, own_folder = _write_to_new_folder(rows)
+    try:
+        yield stored
+    finally:
+        own_folder.delete()
 
 
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -38,6 +48,14 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return stored, observation.get
 
 
+def _write_to_new_folder(rows: DataFrame) -> tuple[DataFrame, SharedPath]:
+    """The write fails if the folder exists, so it holds nothing but these rows and is safe to remove."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), SharedPath(spark, path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
