@@ -97,6 +97,15 @@ def test_a_session_of_many_weeks_still_knows_its_first_order(spark, shop, catalo
     assert rows_of(lengths) == [(0, 1), (30 * 2000, 2000)]
 
 
+@pytest.mark.parametrize("name", ["stream_orders_clean", "stream_buyer_sessions"])
+def test_order_times_at_the_ends_of_the_calendar_find_their_partitions_again(spark, shop, catalog, name):
+    for minute in (50, 30):
+        for hour, offset in [("9999-12-31T23", "-08:00"), ("0001-01-01T00", "+05:00"), ("1582-10-10T00", "Z")]:
+            shop.order(hour, f"{hour}:{minute}:00{offset}")
+        result = getattr(queries, name)(spark, shop.save(), catalog=catalog)
+    assert_matches_sql(result, shop.folder, getattr(duckdb_sql, name.upper()))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, shop, catalog):
     def delayed(hours):
         shop.order("a", (LOADED_AT - timedelta(hours=hours)).isoformat())

@@ -25,7 +25,7 @@ SESSION_GAP_SECONDS = 30 * 60
 
 SESSIONS = Target("gold", "buyer_sessions", key=("buyer", "session_start"), partition_by=("end_month", LOAD_ID))
 # Which orders a buyer was seen with in which slot, for recounting a session that grows.
-SLOT_ORDERS = Target("silver", "buyer_slot_orders", partition_by=(LOAD_ID,))
+SLOT_ORDERS = Target("silver", "buyer_slot_orders", partition_by=("slot_month", LOAD_ID))
 
 
 def keep_sessions(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -53,9 +53,9 @@ def merge_sessions(load: Load, records: DataFrame) -> None:
         .withColumn("slot", F.explode(F.sequence(_slot("session_start"), _slot("session_end"))))
     )
 
-    new_orders = activity.select("buyer", "slot", "order_id")
-    first_slot = parts.agg(_slot(F.min("joint_start"))).scalar()
-    old_orders = load.stored(SLOT_ORDERS, like=new_orders).where(F.col("slot") >= first_slot)
+    new_orders = activity.select("buyer", "slot", "order_id", _month("session_start").alias("slot_month"))
+    first_month = parts.agg(_month(F.min("joint_start"))).scalar()
+    old_orders = load.stored(SLOT_ORDERS, like=new_orders).where(F.col("slot_month") >= first_month)
     orders = stack([likely_matches(old_orders, slots, ["buyer", "slot"]), new_orders])
     sessions = (
         look_up(orders, slots, ["buyer", "slot"], "inner")
