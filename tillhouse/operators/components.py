@@ -8,11 +8,13 @@ analysis", 2020).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,10 @@ from tillhouse.sources.scratch import materialize, materialize_measured
 
 # With Arrow batches of the default size, a task holds a million edges at a time.
 BATCHES_PER_CHUNK = 100
+EDGES_PER_TASK = 500_000
+
+# Tasks carry the helpers that they call, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its smallest node.
     """
-    edges = materialize(edges.select("a", "b"))
+    edges = _in_full_chunks(edges.select("a", "b"))
     passes = []
     while True:
         leaders, found = materialize_measured(_leaders(edges, len(passes)), disputed=F.count_if("is_disputed"))
@@ -36,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         if not found["disputed"]:
             break
-        edges = materialize(_contract(edges, leaders))
+        edges = _in_full_chunks(_contract(edges, leaders))
 
     roots = passes.pop()
     for leaders in reversed(passes):
@@ -46,6 +52,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return look_up(roots, components, "leader", "inner").drop("leader")
 
 
+def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``count - 1`` of one task's edges, the smallest node that each is connected to."""
+    root = np.arange(count)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _in_full_chunks(edges: DataFrame) -> DataFrame:
+    """Store edges and read them in as few tasks as their number allows. Fuller chunks need fewer passes."""
+    stored = materialize(edges)
+    return stored.coalesce(stored.count() // EDGES_PER_TASK + 1)
+
+
 def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     """Each node's best ``leader`` over all chunks of edges. If no chunks disagree, these are the components."""
 
@@ -59,11 +81,7 @@ def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
             nodes, priorities = nodes[best_first], priorities[best_first]
             left, right = np.argsort(best_first)[ends].reshape(2, -1)
 
-            root = np.arange(len(nodes))
-            while (root[left] != root[right]).any():
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = local_roots(len(nodes), left, right)
             yield pa.record_batch([nodes, priorities[root], nodes[root]], ["node", "priority", "leader"])
 
     prioritised = edges.selectExpr("a", "b", f"xxhash64({pass_no}, a)", f"xxhash64({pass_no}, b)")
