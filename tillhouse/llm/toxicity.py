@@ -4,9 +4,10 @@ The learner is that of McMahan et al., "Ad click prediction: a view from the tre
 shard of the examples runs it from the same state, and the states are averaged after each epoch. Its L1
 term leaves most weights at exactly zero, so the model that is broadcast for scoring is small.
 
-Features are only present or absent, so a long text does not dilute an insult. They keep all 64 bits
-of their hashes: in a table of fixed size, some harmless phrase of any long text would share the slot
-of an insult.
+Features are only present or absent, so a long text does not dilute an insult. A present one has its
+log-count ratio as its value (Wang and Manning, "Baselines and bigrams", 2012), which lets a rare insult
+outweigh common words. Features keep all 64 bits of their hashes: in a table of fixed size, some harmless
+phrase of any long text would share the slot of an insult.
 """
 
 from __future__ import annotations
@@ -33,17 +34,19 @@ SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 PAIR_DISTANCES = (1, 2)
 # A word also counts by its stem, so that what is learned about one inflection holds for the others.
 STEM_BYTES = 5
+# The toxic share of a feature is smoothed as if this many average texts had it too.
+PRIOR_TEXTS = 4
 
 
 @dataclass(frozen=True)
 class Ftrl:
     """A coordinate learns at the rate ``alpha / (beta + root of its summed squared gradients)``."""
 
-    alpha: float = 10.0
-    beta: float = 5.0
-    l1: float = 4.0
+    alpha: float = 0.5
+    beta: float = 1.0
+    l1: float = 2.0
     l2: float = 0.01
-    epochs: int = 6
+    epochs: int = 5
     examples_per_shard: int = 8_000
     max_features: int = 1 << 18
 
@@ -52,11 +55,12 @@ class Ftrl:
         beyond_l1 = np.clip(pull, -self.l1, self.l1) - pull
         return beyond_l1 / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, pull: np.ndarray, squares: np.ndarray, present: np.ndarray, label: int) -> None:
-        """Update the state in place with one example."""
+    def learn(self, state: np.ndarray, present: np.ndarray, values: np.ndarray, label: int) -> None:
+        """Update the state in place with one example, given by the slots and values of its features."""
+        pull, squares = state
         own_pull, before = pull[present], squares[present]
         weights = self.weights(own_pull, before)
-        gradient = sigmoid(weights.sum()) - label
+        gradient = (sigmoid((weights * values).sum()) - label) * values
         squares[present] = after = before + gradient**2
         pull[present] = own_pull + gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
 
@@ -92,13 +96,14 @@ def fit_toxicity(examples: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
 
         # The last coordinate is the intercept.
         state = np.zeros((2, len(vocabulary) + 1))
+        values = np.append(_log_count_ratios(encoded, len(vocabulary), (toxic_count + 1) / (count + 2)), 1)
         for _ in range(ftrl.epochs):
-            shared = spark.sparkContext.broadcast(state)
+            shared = spark.sparkContext.broadcast((state, values))
             changes = by_shard.mapInArrow(partial(_run_epoch, ftrl, shared), "slot bigint, pull double, squares double")
             slots, *mean = changes.groupBy("slot").avg("pull", "squares").toArrow().columns
             state[:, slots.to_numpy()] += [column.to_numpy() for column in mean]
             shared.destroy()
-    weights = ftrl.weights(*state)
+    weights = ftrl.weights(*state) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(vocabulary[used], weights[used], float(weights[-1]))
 
@@ -177,12 +182,31 @@ def _encode(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
             yield pa.record_batch(columns, ["position", "label", "present"])
 
 
-def _run_epoch(ftrl: Ftrl, start: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _log_count_ratios(encoded: DataFrame, size: int, toxic_share: float) -> np.ndarray:
+    """For each slot, how much higher the log odds of toxicity are among the examples that have it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, size))
+        for batch in batches:
+            slots, labels = batch["present"].flatten(), batch["label"].take(batch["present"].value_parent_indices())
+            totals += np.bincount(slots, minlength=size), np.bincount(slots.filter(labels.cast("bool")), minlength=size)
+        slots = np.flatnonzero(totals[0])
+        yield pa.record_batch([slots, totals[0, slots], totals[1, slots]], ["slot", "texts", "toxic"])
+
+    counted = encoded.mapInArrow(count, "slot bigint, texts double, toxic double").groupBy("slot").sum("texts", "toxic")
+    _, texts, toxic = (column.to_numpy() for column in counted.toArrow().sort_by("slot").columns)
+    odds = (toxic + PRIOR_TEXTS * toxic_share) / (texts - toxic + PRIOR_TEXTS * (1 - toxic_share))
+    return np.log(odds * (1 - toxic_share) / toxic_share)
+
+
+def _run_epoch(ftrl: Ftrl, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How one shard's examples change the state."""
-    pull, squares = state = start.value.copy()
+    start, values = shared.value
+    state = start.copy()
     for batch in batches:
-        for present, label in zip(batch["present"], batch["label"].to_pylist(), strict=True):
-            ftrl.learn(pull, squares, np.append(present.values.to_numpy(), len(pull) - 1), label)
-    change = state - start.value
+        for features, label in zip(batch["present"], batch["label"].to_pylist(), strict=True):
+            present = np.append(features.values.to_numpy(), len(values) - 1)
+            ftrl.learn(state, present, values[present], label)
+    change = state - start
     slots = np.flatnonzero(change.any(axis=0))
     yield pa.record_batch([slots, *change[:, slots].copy(order="C")], ["slot", "pull", "squares"])
