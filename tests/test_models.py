@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_table, rows_of, run_duckdb
+from tests.shop import day_key
 from tillhouse.models import queries, recommendations
 from tillhouse.models.clusters import COORDINATES
 from tillhouse.reporting_dates import HALF_YEAR_END, LAST_CLOSE, YEAR_END
@@ -207,24 +208,38 @@ def test_a_misfiled_item_cannot_vouch_for_itself(spark, shop, like_a_cluster):
     assert result.where("predicted_category IS NULL").count() == 0
 
 
-def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_dear_items_or_the_season(spark, shop):
-    dice, prices, seasons = random.Random(3), {1: 10, 2: 200}, {"2024-03-01": 1, "2024-12-01": 2}
-
-    def sell(item, day, promo=None, extra=0):
-        shop.sale(item=item, day=day, promo_sk=promo, amount=prices[item] * seasons[day] + extra + dice.gauss(0, 1))
-
-    for key in prices:
-        shop.item(key)
-        shop.add("promotion", p_promo_sk=key, p_promo_id=f"P{key}")
-    for _ in range(200):
-        sell(1, "2024-03-01", promo=1, extra=3)
-        sell(2, "2024-12-01", promo=2)
-    for item, day, _ in product(prices, seasons, range(2000)):
-        sell(item, day)
-
-    effective, idle = queries.promotion_uplift(spark, shop.save()).orderBy("promo_sk").collect()
-    assert 0 < effective.uplift_low <= 3 * 200 <= effective.uplift_high
-    assert idle.uplift_low <= 0 <= idle.uplift_high
+def december_promotion(shop, key):
+    period = {"p_start_date_sk": day_key("2024-12-01"), "p_end_date_sk": day_key("2024-12-20")}
+    shop.add("promotion", p_promo_sk=key, p_promo_id=f"P{key}", **period)
+
+
+def test_uplift_sees_extra_sales_and_discounts_but_not_the_season(spark, shop):
+    dice = random.Random(3)
+    for key in (1, 2, 3, 4):
+        december_promotion(shop, key)
+    shop.add("promotion", p_promo_sk=5, p_promo_id="P5")
+    for day, item in product((date(2024, 11, 1) + timedelta(days) for days in range(50)), (1, 2, 3, 8, 9)):
+        is_peak = day.month == 12
+        promo = item if is_peak and item in (2, 3) else None
+        for _ in range((40 if is_peak else 20) + dice.randint(-2, 2)):
+            shop.sale(item=item, day=day, promo_sk=promo, amount=8 if promo == 2 else 10)
+        for _ in range(25 if is_peak and item == 1 else 0):
+            shop.sale(item=1, day=day, promo_sk=1, amount=9)
+
+    extra, discount, idle, unused, undated = queries.promotion_uplift(spark, shop.save()).orderBy("promo_sk").collect()
+    assert 0 < extra.uplift_low < 500 * 9 < extra.uplift_high
+    assert discount.uplift_low < -2 * discount.line_count < discount.uplift_high < 0
+    assert -500 < idle.uplift_low < 0 < idle.uplift_high < 500
+    assert (unused.uplift_revenue, undated.uplift_revenue) == (0, None)
+
+
+def test_an_idle_promotion_on_rarely_sold_items_has_no_uplift(spark, shop):
+    dice = random.Random(4)
+    december_promotion(shop, 1)
+    for day, _ in product((date(2024, 11, 1) + timedelta(days) for days in range(50)), range(200)):
+        shop.sale(item=dice.randrange(5000), day=day, promo_sk=1 if day.month == 12 and dice.random() < 0.3 else None)
+    idle = queries.promotion_uplift(spark, shop.save()).first()
+    assert abs(idle.uplift_revenue) < 0.15 * float(idle.revenue)
 
 
 @pytest.mark.parametrize("name", [*FORECASTS, "rfm_clusters", "item_category_prediction"])

@@ -1,19 +1,14 @@
-"""How sales respond to discounts and promotions."""
+"""How sales respond to discounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_or_zero, ratio
 from tillhouse.sales.channels import fact_lines
-from tillhouse.sales.dimensions import ITEM, PROMOTION
-from tillhouse.sales.totals import Sales, line_totals
+from tillhouse.sales.dimensions import ITEM
 from tillhouse.sources.tables import Tables
 
-# Half the width of a 95% confidence interval, in standard errors.
-CONFIDENCE_Z = 1.96
-
 
 def price_elasticity(tables: Tables) -> DataFrame:
     """Per category, the least squares line of ln(quantity) on ln(sales price / list price)."""
@@ -40,83 +35,3 @@ def price_elasticity(tables: Tables) -> DataFrame:
         "mean_y - covariance / variance_x * mean_x AS intercept",
         "covariance * covariance / (variance_x * variance_y) AS r_squared",
     )
-
-
-def promotion_uplift(tables: Tables) -> DataFrame:
-    """Per promotion: its revenue against what the same purchases would have brought without it.
-
-    Each promoted line is compared with the unpromoted lines of the same item, scaled by how
-    unpromoted sales ran in its channel and month. The difference is what extra units gained less what
-    the discount gave away. It assumes that the customer would have bought the item anyway; campaigns
-    overlap all year, so sales alone cannot show how many visits one of them drew.
-
-    A line whose item never sold unpromoted has no comparison. It counts as revenue, with no uplift.
-    """
-    market = Window.partitionBy("channel", "sale_month")
-
-    def unpromoted(column: str) -> Column:
-        return F.sum(F.when(F.col("promo_sk").isNull(), F.col(column))).over(market)
-
-    climate = F.coalesce(F.try_divide(unpromoted("amount"), unpromoted("usual")), F.lit(1.0))
-    # A line gains ``amount - climate * usual``. Its sum and the sum of its squares follow from the moments.
-    gains = _compared_moments(tables).withColumn("climate", climate).groupBy("promo_sk").agg(
-        F.expr("sum(line_count) AS line_count"),
-        F.expr("sum(compared_lines) AS compared_lines"),
-        F.expr("sum(revenue) AS revenue"),
-        F.expr("sum(extra_units) AS extra_units"),
-        F.expr("sum(amount - climate * usual) AS uplift"),
-        F.expr("sum(amount_squared - 2 * climate * amount_by_usual + pow(climate, 2) * usual_squared) AS squares"),
-    )
-    variance = "greatest(squares - pow(uplift, 2) / compared_lines, 0) / (compared_lines - 1)"
-    standard_error = F.expr(f"if(compared_lines > 1, sqrt(compared_lines * {variance}), NULL)")
-    effects = gains.withColumn("standard_error", standard_error).drop("squares")
-    return (
-        PROMOTION.select(tables, "promo_name", "promo_cost")
-        .join(effects, "promo_sk", "left")
-        .fillna(0, ["line_count", "compared_lines", "extra_units", "uplift"])
-        .withColumn("revenue", amount_or_zero("revenue"))
-        .selectExpr(
-            "* EXCEPT (uplift, standard_error)",
-            "revenue - uplift AS baseline_revenue",
-            "uplift AS uplift_revenue",
-            f"uplift - {CONFIDENCE_Z} * standard_error AS uplift_low",
-            f"uplift + {CONFIDENCE_Z} * standard_error AS uplift_high",
-            "uplift - promo_cost AS uplift_after_cost",
-        )
-    )
-
-
-def _compared_moments(tables: Tables) -> DataFrame:
-    """Per promotion, channel and month: sums over the lines' ``amount`` and the ``usual`` one of their item.
-
-    Lines are totalled first, so the window over a best seller sees one row per promotion, channel
-    and month. Unpromoted lines have a null ``promo_sk``.
-    """
-    grain = ["promo_sk", "channel", "sale_month"]
-    cells = (
-        Sales(fact_lines(tables, "promo_sk"), tables)
-        .select("sale_month")
-        .groupBy("item_sk", *grain)
-        .agg(*line_totals(), F.expr("count(quantity) AS counted"), F.expr("sum(pow(sale_amount, 2)) AS squares"))
-        .join(ITEM.select(tables).withColumn("is_known", F.lit(True)), "item_sk", "left")
-    )
-
-    def unpromoted(column: str) -> Column:
-        is_baseline = F.col("promo_sk").isNull() & F.col("is_known")
-        return F.sum(F.when(is_baseline, F.col(column))).over(Window.partitionBy("item_sk"))
-
-    usual = {
-        "usual": ratio(unpromoted("revenue"), unpromoted("line_count")),
-        "usual_units": ratio(unpromoted("units"), unpromoted("counted")),
-    }
-    return cells.withColumns(usual).groupBy(*grain).agg(
-        F.expr("sum(line_count) AS line_count"),
-        F.expr("sum(revenue) AS revenue"),
-        F.expr("sum(units - counted * usual_units) AS extra_units"),
-        F.expr("sum(line_count) FILTER (WHERE usual IS NOT NULL) AS compared_lines"),
-        F.expr("double(sum(revenue) FILTER (WHERE usual IS NOT NULL)) AS amount"),
-        F.expr("sum(squares) FILTER (WHERE usual IS NOT NULL) AS amount_squared"),
-        F.expr("sum(revenue * usual) AS amount_by_usual"),
-        F.expr("sum(line_count * usual) AS usual"),
-        F.expr("sum(line_count * pow(usual, 2)) AS usual_squared"),
-    )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models import categories, demand, pricing, recommendations
+from tillhouse.models import categories, demand, pricing, recommendations, uplift
 from tillhouse.models.clusters import ClusterModel
 from tillhouse.models.outlook import CustomerOutlook
 from tillhouse.reporting_dates import HALF_YEAR_END, LAST_CLOSE, YEAR_END
@@ -73,4 +73,4 @@ def price_elasticity(spark: SparkSession, source: Source) -> DataFrame:
 
 def promotion_uplift(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue that each promotion added to what would have sold anyway, with a 95% interval."""
-    return pricing.promotion_uplift(open_tables(spark, source))
+    return uplift.promotion_uplift(open_tables(spark, source))
