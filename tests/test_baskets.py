@@ -8,8 +8,8 @@ import pytest
 
 from tests.comparison import rows_of
 from tests.shop import Shop
-from tillhouse.baskets import centrality, pairs, queries
-from tillhouse.baskets.contents import MAX_GIANTS, Baskets
+from tillhouse.baskets import centrality, pairs, queries, reach
+from tillhouse.baskets.contents import Baskets
 from tillhouse.sales.channels import CHANNELS, SALES_TABLES, STORE
 from tillhouse.sources.tables import ParquetFolder
 
@@ -27,7 +27,7 @@ class Orders(NamedTuple):
 @pytest.fixture(scope="module")
 def orders(spark, tmp_path_factory) -> Orders:
     shop, dice = Shop(tmp_path_factory.mktemp("baskets")), random.Random(1)
-    sizes = [dice.randrange(16, 30) for _ in range(MAX_GIANTS + 2)] + [dice.randrange(1, 11) for _ in range(60)]
+    sizes = [dice.randrange(16, 30) for _ in range(10)] + [dice.randrange(1, 11) for _ in range(60)]
     baskets = [dice.sample(range(ITEMS - 4), size) for size in sizes] + [[56], [57, 58], [59]]
     holds = np.zeros((len(baskets), ITEMS))
     for item in range(ITEMS):
@@ -44,8 +44,10 @@ def orders(spark, tmp_path_factory) -> Orders:
     return Orders(shop.save(), holds.T @ holds, len(baskets))
 
 
-@pytest.fixture(params=[4, 40, 1000], ids=["eight giants", "one giant", "whole baskets"])
-def baskets(request, spark, orders, like_a_cluster) -> Baskets:
+@pytest.fixture(params=[4, 40, 1000], ids=["many large", "one large", "whole baskets"])
+def baskets(request, spark, orders, like_a_cluster, monkeypatch) -> Baskets:
+    monkeypatch.setattr(reach, "BLOCK_ITEMS", 16)
+    monkeypatch.setattr(reach, "COHORTS_PER_TASK", 20)
     return Baskets.of(ParquetFolder(spark, orders.folder), chunk_lines=request.param)
 
 
@@ -73,19 +75,29 @@ def test_ranks(orders, baskets):
     assert np.allclose(ranks.score, exact, rtol=0.001, atol=0)
 
 
+def store_tickets(spark, shop, line_count, ticket, item):
+    """Tables whose store lines take their ticket and item from SQL expressions of the line's ``id``."""
+    others = (f"1 AS {column}" for column in (STORE.customer, STORE.date, STORE.quantity, STORE.amount))
+    lines = spark.range(line_count).selectExpr(f"{ticket} AS ss_ticket_number", f"{item} AS ss_item_sk", *others)
+    folder = ParquetFolder(spark, shop.save())
+    tables = {name: folder[name] for name in SALES_TABLES}
+    return tables | {STORE.table: lines, "item_dim": spark.range(line_count).toDF("i_item_sk")}
+
+
 def test_large_orders_of_rare_items_are_not_expanded(spark, shop):
     """Twelve orders of 30,000 items each hold five billion pairs, of which one is bought three times."""
-    lines = spark.range(12 * 30_000).selectExpr(
-        "id % 12 AS ss_ticket_number",
-        "if(id < 24, id div 12, id) AS ss_item_sk",
-        *(f"1 AS {column}" for column in (STORE.customer, STORE.date, STORE.quantity, STORE.amount)),
-    )
-    others = ParquetFolder(spark, shop.save())
-    tables = {name: others[name] for name in SALES_TABLES}
-    tables |= {STORE.table: lines, "item_dim": spark.range(12 * 30_000).toDF("i_item_sk")}
+    tables = store_tickets(spark, shop, 12 * 30_000, "id % 12", "if(id < 24, id div 12, id)")
     assert rows_of(queries.item_pair_affinity(spark, tables)) == [(0, 1, 12, 12, 12, 1.0)]
 
 
+def test_fifty_overlapping_orders_of_20000_items_are_not_expanded(spark, shop):
+    """The orders form a ring in which each shares half its items with the next: ten billion pairs."""
+    tables = store_tickets(spark, shop, 10**6, "id div 20000", "(id div 20000 * 10000 + id % 20000) % 500000")
+    ring = Baskets.of(tables)
+    assert rows_of(pairs.neighbour_counts(ring).groupBy("neighbours").count()) == [(29_999, 500_000)]
+    assert pairs.pair_affinity(ring).isEmpty()
+
+
 def test_nothing_is_ranked_without_shared_baskets(spark, empty):
     ranks = queries.item_copurchase_rank(spark, empty)
     assert (ranks.columns, ranks.count()) == (["item_sk", "neighbours", "score"], 0)

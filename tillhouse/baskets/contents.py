@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import small_frame
 from tillhouse.operators.joins import HotKeys, look_up
+from tillhouse.operators.ranking import ranked
 from tillhouse.sales.channels import CHANNELS, fact_lines
 from tillhouse.sales.dimensions import ITEM
 from tillhouse.sources.scratch import materialize, materialize_measured
@@ -19,9 +20,6 @@ BASKET = ["order_number", "channel_no"]
 
 # An order with more lines than this is cut into chunks of about this many.
 CHUNK_LINES = 512
-# The largest orders of at least so many chunks count as giants. Eight cover any with over a ninth of all lines.
-MIN_GIANT_CHUNKS = 4
-MAX_GIANTS = 8
 
 
 def order_lines(tables: Tables) -> DataFrame:
@@ -41,35 +39,42 @@ class Baskets:
     """Which basket holds which items, prepared so that no basket ever has to fit in one task.
 
     ``chunks`` has a sorted array of ``items`` per basket and ``chunk_no``. Nearly every basket has a
-    ``chunk_count`` of 1; the others are large. Its ``giant_bit`` is a power of two for the giants
-    among those, such as a default order number, and 0 for all others. ``items`` has each item's
-    number of ``baskets``, and the bits of its giants in ``giants``.
+    ``chunk_count`` of 1; the others, such as a default order number, are large. ``items`` has each item's
+    number of ``baskets``, and in ``larges`` the sorted numbers of its large ones, where 1 is the largest.
     """
 
     chunks: DataFrame
     items: DataFrame
     count: int
     large_count: int
-    giant_count: int
     chunk_lines: int
 
     @classmethod
     def of(cls, tables: Tables, chunk_lines: int = CHUNK_LINES) -> Baskets:
         lines = look_up(ordered_items(tables), _large_orders(order_lines(tables), chunk_lines), BASKET)
         chunks, found = materialize_measured(
-            in_chunks(lines.fillna({"chunk_count": 1, "giant_bit": 0}), "giant_bit"),
+            in_chunks(lines.fillna({"chunk_count": 1}), *BASKET, "large_no"),
             small=F.expr("count_if(chunk_count = 1)"),
             has_large=F.expr("bool_or(chunk_count > 1)"),
-            last_bit=F.zeroifnull(F.max("giant_bit")),
         )
         large_count = chunks.where("chunk_count > 1").select(*BASKET).distinct().count() if found["has_large"] else 0
+        larges = "sort_array(collect_list(large_no))" if large_count else "CAST(array() AS array<bigint>)"
         items = (
-            chunks.selectExpr("explode(items) AS item_sk", "giant_bit")
+            chunks.selectExpr("explode(items) AS item_sk", "large_no")
             .groupBy("item_sk")
-            .agg(F.expr("count(*) AS baskets"), F.expr("bit_or(giant_bit) AS giants"))
+            .agg(F.expr("count(*) AS baskets"), F.expr(f"{larges} AS larges"))
         )
-        giant_count = found["last_bit"].bit_length()
-        return cls(chunks, materialize(items), found["small"] + large_count, large_count, giant_count, chunk_lines)
+        return cls(chunks, materialize(items), found["small"] + large_count, large_count, chunk_lines)
+
+    @cached_property
+    def cohorts(self) -> DataFrame:
+        """The items that are in the same ``larges``: their ``size``, and the smallest of them as ``cohort``."""
+        alike = self.items.where("size(larges) > 0").groupBy("larges")
+        return materialize(alike.agg(F.expr("bigint(min(item_sk)) AS cohort"), F.expr("count(*) AS size")))
+
+    def cohort_members(self) -> DataFrame:
+        """Each ``item_sk`` of a large basket, with the columns of its cohort."""
+        return look_up(self.items.where("size(larges) > 0").drop("baskets"), self.cohorts, "larges", "inner")
 
     def members(self, condition: str) -> DataFrame:
         """One row per basket and ``item_sk``, with ``chunk_count``, for the chunks that meet a condition."""
@@ -80,21 +85,16 @@ class Baskets:
         return HotKeys(self.chunks.select(F.explode("items").alias(key)), [key])
 
 
-def in_chunks(lines: DataFrame, *carried: str) -> DataFrame:
-    """Gather each basket's distinct items in ``chunk_count`` arrays. An item's hash decides in which."""
+def in_chunks(lines: DataFrame, *group: str) -> DataFrame:
+    """Gather each group's distinct items in ``chunk_count`` arrays. An item's hash decides in which."""
     chunk_no = F.expr("int(pmod(xxhash64(item_sk), chunk_count)) AS chunk_no")
-    return lines.groupBy(*BASKET, chunk_no, "chunk_count", *carried).agg(
-        F.sort_array(F.collect_set("item_sk")).alias("items")
-    )
+    return lines.groupBy(*group, chunk_no, "chunk_count").agg(F.sort_array(F.collect_set("item_sk")).alias("items"))
 
 
 def _large_orders(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """The ``chunk_count`` and ``giant_bit`` of the orders that need several chunks."""
+    """The ``chunk_count`` and ``large_no`` of the orders that need several chunks."""
     sizes = lines.groupBy(*BASKET).agg(F.ceil(F.count("*") / chunk_lines).cast("int").alias("chunk_count"))
-    large, found = materialize_measured(sizes.where("chunk_count > 1"), most=F.zeroifnull(F.max("chunk_count")))
-    if found["most"] < MIN_GIANT_CHUNKS:
-        return large.withColumn("giant_bit", F.lit(0))
-    largest_first = large.where(F.col("chunk_count") >= MIN_GIANT_CHUNKS).orderBy(F.desc("chunk_count"), *BASKET)
-    giants = [(*basket, 1 << place) for place, basket in enumerate(largest_first.select(*BASKET).take(MAX_GIANTS))]
-    bits = small_frame(lines.sparkSession, giants, "order_number bigint, channel_no tinyint, giant_bit int")
-    return materialize(large.join(bits, BASKET, "left"))
+    large, found = materialize_measured(sizes.where("chunk_count > 1"), orders=F.count("*"))
+    if not found["orders"]:
+        return large.withColumn("large_no", F.lit(None).cast("bigint"))
+    return materialize(ranked(large, [F.desc("chunk_count"), *BASKET], "large_no"))

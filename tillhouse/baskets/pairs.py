@@ -1,38 +1,34 @@
-"""Which items share baskets, counted exactly without expanding the giant baskets into pairs.
+"""Which items share baskets, counted exactly without expanding the large baskets into pairs of items.
 
-Two items share as many giants as their bit masks have bits in common, so giants are counted with
-arithmetic. The other baskets are expanded one chunk, or one pair of chunks, at a time. That bounds
-the work per row, and spreads a large basket over tasks. A large basket first loses the items that
-are too rare to be in any wanted pair.
+Small baskets are expanded one at a time. The large baskets that two items share are the intersection of
+their lists, and items with the same list are handled together, as a cohort.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.baskets.contents import BASKET, Baskets, in_chunks
-from tillhouse.operators.frames import small_frame, stack
+from tillhouse.baskets.contents import Baskets, in_chunks
+from tillhouse.baskets.reach import cohort_reach
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import look_up, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
-SHARED_GIANTS = "bit_count(giants_a & giants_b)"
+SHARED_LARGE = "size(array_intersect(larges_a, larges_b))"
 
 
 def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """The pairs of items that share at least ``min_baskets`` baskets, with their lift over chance."""
-    meetings = _ordinary_meetings(baskets, min_baskets).withColumn("is_ordinary", F.lit(True))
-    if baskets.giant_count >= min_baskets:
-        meetings = stack([meetings, _meetings(_giant_overlaps(baskets, min_baskets))], fill_missing=True)
-    counted = meetings.groupBy(*PAIR).agg(F.count("is_ordinary").alias("ordinary_baskets"))
-    within_reach = counted.where(F.col("ordinary_baskets") + baskets.giant_count >= min_baskets)
+    meetings = _within_chunks(baskets.chunks.where("chunk_count = 1")).withColumn("is_small", F.lit(True))
+    if baskets.large_count >= min_baskets:
+        meetings = stack([meetings, _frequent_in_large(baskets, min_baskets)], fill_missing=True)
+    counted = meetings.groupBy(*PAIR).agg(F.count("is_small").alias("small_baskets"))
+    within_reach = counted.where(F.col("small_baskets") + baskets.large_count >= min_baskets)
     return (
         _with_item_counts(within_reach, baskets)
-        .withColumn("pair_baskets", F.expr(f"ordinary_baskets + {SHARED_GIANTS}"))
+        .withColumn("pair_baskets", F.expr(f"small_baskets + {SHARED_LARGE}"))
         .where(F.col("pair_baskets") >= min_baskets)
         .withColumn("lift", F.expr(f"double(pair_baskets) * {baskets.count} / (double(baskets_a) * baskets_b)"))
         .select(*PAIR, "pair_baskets", "baskets_a", "baskets_b", "lift")
@@ -41,57 +37,46 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """For each item that shares a basket with another: the exact number of such ``neighbours``."""
-    pairs = _ordinary_meetings(baskets, min_baskets=1).distinct()
-    if baskets.giant_count:
-        pairs = _with_item_counts(pairs, baskets).where(f"{SHARED_GIANTS} = 0")
+    pairs = _within_chunks(baskets.chunks.where("chunk_count = 1")).distinct()
+    if baskets.large_count:
+        pairs = _with_item_counts(pairs, baskets).where("NOT arrays_overlap(larges_a, larges_b)")
     neighbours = pairs.selectExpr("stack(2, item_a, item_b) AS item_sk", "1L AS neighbours")
-    if baskets.giant_count:
-        neighbours = stack([neighbours, _neighbours_in_giants(baskets)])
+    if baskets.large_count:
+        in_large = look_up(baskets.cohort_members(), materialize(cohort_reach(baskets)), "cohort", "inner")
+        neighbours = stack([neighbours, in_large.selectExpr("item_sk", "reach - 1 AS neighbours")])
     return neighbours.groupBy("item_sk").agg(F.sum("neighbours").alias("neighbours")).where("neighbours > 0")
 
 
-def _neighbours_in_giants(baskets: Baskets) -> DataFrame:
-    """Items with the same mask meet the same items in giants, and eight giants make at most 255 masks."""
-    in_giants = baskets.items.where("giants != 0")
-    sizes = dict(in_giants.groupBy("giants").count().collect())
-    reach = [(mask, sum(size for other, size in sizes.items() if mask & other) - 1) for mask in sizes]
-    per_mask = small_frame(in_giants.sparkSession, reach, "giants int, neighbours bigint")
-    return in_giants.join(F.broadcast(per_mask), "giants").select("item_sk", "neighbours")
-
-
 def _with_item_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
     for side in "ab":
         key = f"item_{side}"
-        counts = baskets.items.toDF(key, f"baskets_{side}", f"giants_{side}")
+        counts = baskets.items.toDF(key, f"baskets_{side}", f"larges_{side}")
         pairs = look_up(pairs, counts, key, "inner", baskets.hot_items(key))
     return pairs
 
 
-def _giant_overlaps(baskets: Baskets, size: int) -> DataFrame:
-    """The chunks of a stand-in basket for each choice of ``size`` giants, with the items that are in all of them.
+def _frequent_in_large(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs of items that share ``min_baskets`` large baskets. Only pairs of the result are formed.
 
-    Every pair in it is frequent, so the work grows with the result and not with the giants.
+    Two cohorts that share so many also share one that is not among the ``min_baskets - 1`` largest of either.
+    So they meet only there, and are expanded into their items once their lists have been compared.
     """
-    choices = [sum(bits) for bits in combinations((1 << place for place in range(baskets.giant_count)), size)]
-    items = baskets.items.where(F.bit_count("giants") >= size)
-    chunk_count = max(1, math.ceil(items.count() / baskets.chunk_lines))
-    stand_ins = items.withColumn("order_number", F.explode(F.lit(choices))).where("(order_number & ~giants) = 0")
-    return in_chunks(stand_ins.withColumns({"channel_no": F.lit(0), "chunk_count": F.lit(chunk_count)}))
-
-
-def _ordinary_meetings(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The ``_meetings`` outside the giants, complete for all pairs that could share ``min_baskets`` baskets."""
-    in_small = _within_chunks(baskets.chunks.where("chunk_count = 1"))
-    if not baskets.large_count:
-        return in_small
-    frequent = baskets.items.where(F.col("baskets") >= min_baskets).select("item_sk")
-    large = look_up(baskets.members("chunk_count > 1 AND giant_bit = 0"), frequent, "item_sk", "left_semi")
-    return stack([in_small, _meetings(materialize(in_chunks(large)))])
-
+    chunk_count = F.ceil(F.col("size") / baskets.chunk_lines).cast("int").alias("chunk_count")
+    cohorts = baskets.cohorts.where(F.size("larges") >= min_baskets)
+    places = cohorts.selectExpr("cohort AS item_sk", f"explode(slice(larges, {min_baskets}, size(larges))) AS large_no")
+    crowds = places.groupBy("large_no").agg(F.count("*").alias("size")).select("large_no", chunk_count)
+    gathered = materialize(in_chunks(look_up(places, crowds, "large_no", "inner"), "large_no"))
+    met = stack([_within_chunks(gathered), _across_chunks(gathered), cohorts.select("cohort", "cohort").toDF(*PAIR)])
+    for side in "ab":
+        met = met.join(cohorts.selectExpr(f"cohort AS item_{side}", f"larges AS larges_{side}"), f"item_{side}")
+    frequent = met.where(f"{SHARED_LARGE} >= {min_baskets}").select(*PAIR).distinct()
 
-def _meetings(chunks: DataFrame) -> DataFrame:
-    """One row each time two items meet in a basket, with ``item_a`` below ``item_b``."""
-    return stack([_within_chunks(chunks), _across_chunks(chunks)])
+    members = baskets.cohort_members().where(F.size("larges") >= min_baskets).select("cohort", "item_sk", chunk_count)
+    chunks = materialize(in_chunks(members, "cohort").drop("chunk_count"))
+    halves = frequent.join(chunks.toDF("item_a", "low", "ones"), "item_a")
+    tiles = halves.join(chunks.toDF("item_b", "high", "others"), "item_b").where("item_a != item_b OR low < high")
+    spread = tiles.repartition(shuffle_partitions(tiles), *PAIR, "low", "high")
+    return stack([_within_chunks(chunks), _within_tiles(spread)])
 
 
 def _within_chunks(chunks: DataFrame) -> DataFrame:
@@ -100,12 +85,15 @@ def _within_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def _across_chunks(chunks: DataFrame) -> DataFrame:
-    tile = [*BASKET, "low", "high"]
+    tile = ["large_no", "low", "high"]
     parts = chunks.where("chunk_count > 1").withColumn("facing", F.expr("explode(sequence(0, chunk_count - 1))"))
-    lows = parts.where("chunk_no < facing").select(*BASKET, "chunk_no", "facing", "items").toDF(*tile, "ones")
-    highs = parts.where("chunk_no > facing").select(*BASKET, "facing", "chunk_no", "items").toDF(*tile, "others")
+    lows = parts.where("chunk_no < facing").select("large_no", "chunk_no", "facing", "items").toDF(*tile, "ones")
+    highs = parts.where("chunk_no > facing").select("large_no", "facing", "chunk_no", "items").toDF(*tile, "others")
     # A fixed number of partitions keeps Spark from merging tiles, which are small only until they are expanded.
-    tiles = lows.repartition(shuffle_partitions(chunks), *tile).join(highs.hint("merge"), tile)
+    return _within_tiles(lows.repartition(shuffle_partitions(chunks), *tile).join(highs.hint("merge"), tile))
+
+
+def _within_tiles(tiles: DataFrame) -> DataFrame:
     return (
         tiles.selectExpr("others", "explode(ones) AS one")
         .selectExpr("one", "explode(others) AS other")

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import look_up
-from tillhouse.sources.scratch import materialize_measured
+from tillhouse.sources.scratch import materialize, materialize_measured
 
 
 def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
     """Every sorted ``itemset`` of any size that at least ``min_count`` baskets contain, with that ``count``.
 
     ``baskets`` has ``items``, a sorted array without repeats, and the ``count`` of baskets like it.
-    It is read once per level. Only frequent sets are extended, so a large basket yields a few
-    candidates per frequent set rather than all its subsets.
+    Each level starts from the stored result of the one before. Only frequent sets are extended, and only
+    by frequent items, so a large basket yields a few candidates per frequent set rather than all its subsets.
     """
     growing = baskets.selectExpr("slice(items, 1, 0) AS itemset", "items AS rest", "count")
     levels = []
@@ -34,4 +34,8 @@ def frequent_itemsets(baskets: DataFrame, min_count: int) -> DataFrame:
         # A frequent set of the next size has one frequent subset of this size per member.
         if found["sets"] <= len(levels):
             return stack(levels)
-        growing = look_up(candidates, frequent.select("itemset"), "itemset", "left_semi")
+        if len(levels) == 1:
+            frequent_items = frequent.agg(F.expr("collect_list(itemset[0])")).scalar()
+            candidates = candidates.withColumn("rest", F.array_intersect("rest", frequent_items))
+        extensible = candidates.where("size(rest) > 0")
+        growing = materialize(look_up(extensible, frequent.select("itemset"), "itemset", "left_semi"))
