@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import re
 from dataclasses import replace
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +102,19 @@ def test_a_gate_scans_each_table_once(spark, sample):
 def test_the_core_tables_need_no_python_no_cross_join_and_no_single_task(spark, sample, name):
     plan = plan_of(named_queries()[name](spark, sample))
     assert not any(step in plan for step in ("Python", "Pandas", "Cartesian", "NestedLoop", "SinglePartition"))
+
+
+def test_hot_customers_and_items_are_sampled_in_one_pass(spark, awkward, like_a_cluster):
+    frame = type(spark.range(0))
+    with patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sample:
+        plan = plan_of(enriched_sales(ParquetFolder(spark, awkward)))
+    assert sample.call_count == 1 and len(re.findall(r"Left keys.*_salt", plan)) == 2
+
+
+def test_store_performance_does_not_multiply_lines(spark, awkward, like_a_cluster):
+    assert "Expand" not in plan_of(named_queries()["store_performance"](spark, awkward))
+
+
+@pytest.mark.parametrize("name", ["sort_by_revenue", "sort_by_date"])
+def test_the_sorts_need_no_scratch_table(spark, awkward, like_a_cluster, name):
+    assert all(awkward in file for file in named_queries()[name](spark, awkward).inputFiles())

@@ -5,23 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_or_zero, line_total, ratio
+from tillhouse.functions.money import amount_or_zero, line_total, ratio, total
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.sales.channels import STORE, fact_lines
 from tillhouse.sales.dimensions import CUSTOMER, PROMOTION, SHOP, attach_date
 from tillhouse.sources.tables import Tables
 
 
 def stores(tables: Tables) -> DataFrame:
-    """Per store and year: revenue, profit, distinct tickets and customers, and revenue per floor space."""
+    """Per store and year: revenue, profit, distinct tickets and customers, and revenue per floor space.
+
+    Lines are totalled per customer before they meet the customer table, and tickets are counted apart.
+    """
     lines = fact_lines(tables, "store_sk", "order_number", "net_profit", channels=[STORE])
-    located = SHOP.attach(lines, tables, "store_name", "floor_space")
-    described = attach_date(CUSTOMER.attach(located, tables, sample=lines), tables)
-    years = described.groupBy("store_sk", F.year("sale_date").alias("sale_year"), "store_name", "floor_space").agg(
-        line_total("sale_amount").alias("revenue"),
-        line_total("net_profit").alias("profit"),
-        F.count_distinct("order_number").alias("tickets"),
-        F.count_distinct("customer_sk").alias("customers"),
+    located = attach_date(SHOP.attach(lines, tables), tables).withColumn("sale_year", F.year("sale_date"))
+    grain = ["store_sk", "sale_year"]
+    per_customer = located.groupBy(*grain, "customer_sk").agg(
+        line_total("sale_amount").alias("revenue"), line_total("net_profit").alias("profit")
+    )
+    totals = (
+        CUSTOMER.attach_to_totals(per_customer, tables)
+        .groupBy(*grain)
+        .agg(total("revenue").alias("revenue"), total("profit").alias("profit"), F.count("customer_sk").alias("customers"))
     )
+    tickets = located.groupBy(*grain).agg(F.count_distinct("order_number").alias("tickets"))
+    described = SHOP.attach_to_totals(join_null_safe(totals, tickets, grain), tables, "store_name", "floor_space")
+    years = described.select(*grain, "store_name", "floor_space", "revenue", "profit", "tickets", "customers")
     per_area = F.when(F.col("floor_space") > 0, ratio("revenue", "floor_space"))
     return years.withColumn("revenue_per_area", per_area).drop("floor_space")
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import ranked
 from tillhouse.orders.clean import clean_orders
 from tillhouse.reports import customers, daily, estimates, items, performance, revenue, shipping
 from tillhouse.sales.totals import Sales
@@ -114,9 +114,14 @@ def sale_amount_quantiles_approx(spark: SparkSession, source: Source) -> DataFra
 
 def sort_by_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue per category and channel with each row's position, highest revenue first."""
-    return ranked(revenue_by_category_channel(spark, source), revenue.highest_first(), "position").orderBy("position")
+    return _numbered(revenue_by_category_channel(spark, source), *revenue.highest_first())
 
 
 def sort_by_date(spark: SparkSession, source: Source) -> DataFrame:
     """The daily KPIs with each row's position, oldest first after the undated lines."""
-    return ranked(daily_sales_kpi(spark, source), ["sale_date"], "position").orderBy("position")
+    return _numbered(daily_sales_kpi(spark, source), "sale_date")
+
+
+def _numbered(report: DataFrame, *order: Column | str) -> DataFrame:
+    """One task numbers the rows. Categories or the calendar bound them, however large the sales grow."""
+    return report.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint")).orderBy("position")

@@ -12,7 +12,7 @@ from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero, from_cents,
 from tillhouse.operators.frames import stack
 from tillhouse.orders.feed import order_time
 from tillhouse.sales.channels import WEB, fact_lines
-from tillhouse.sales.dimensions import ADDRESS, ITEM
+from tillhouse.sales.dimensions import ADDRESS, ITEM, hot_keys_of
 from tillhouse.sales.totals import Sales, added_totals, line_totals
 from tillhouse.sources.tables import Tables
 
@@ -33,7 +33,9 @@ def highest_first() -> list[Column]:
 def by_region(tables: Tables) -> DataFrame:
     """``by_category_channel`` split by the state of the address that each line was sold or billed to."""
     lines = fact_lines(tables, "address_sk")
-    located = ADDRESS.attach(ITEM.attach(lines, tables, "item_category"), tables, "region", sample=lines)
+    hot_keys = hot_keys_of(lines, ITEM, ADDRESS)
+    described = ITEM.attach(lines, tables, "item_category", hot_keys=hot_keys)
+    located = ADDRESS.attach(described, tables, "region", hot_keys=hot_keys)
     totals = located.groupBy("region", "item_category", "channel").agg(*line_totals())
     return totals.withColumnsRenamed(PUBLISHED_TOTALS)
 

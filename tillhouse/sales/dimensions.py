@@ -26,12 +26,8 @@ class Dimension:
         renamed = (f"{self.attributes[name]} AS {name}" for name in attributes)
         return tables[self.table].selectExpr(f"{self.source_key} AS {self.key}", *renamed)
 
-    def attach(self, lines: DataFrame, tables: Tables, *attributes: str, sample: DataFrame | None = None) -> DataFrame:
-        """Add attributes to lines, spreading hot keys. An unmatched line stays, with its key set to null.
-
-        ``sample`` is a cheaper frame with the same keys as ``lines``, in which to look for hot ones.
-        """
-        hot_keys = HotKeys(lines if sample is None else sample, [self.key])
+    def attach(self, lines: DataFrame, tables: Tables, *attributes: str, hot_keys: HotKeys | None = None) -> DataFrame:
+        """Add attributes to lines, spreading hot keys. An unmatched line stays, with its key set to null."""
         return self._keep_found_key(look_up(lines, self._marked(tables, attributes), self.key, hot_keys=hot_keys))
 
     def attach_to_totals(self, totals: DataFrame, tables: Tables, *attributes: str) -> DataFrame:
@@ -85,6 +81,11 @@ PROMOTION = Dimension(
 CALENDAR = Dimension("date_dim", "d_date_sk", "date_sk", {"sale_date": "d_date"})
 
 
+def hot_keys_of(lines: DataFrame, first: Dimension, *others: Dimension) -> HotKeys:
+    """The hot keys of lines for joins with several dimensions, from one pass over them."""
+    return HotKeys(lines, [first.key], [[other.key] for other in others])
+
+
 def attach_date(rows: DataFrame, tables: Tables, key: str = "date_sk", name: str = "sale_date") -> DataFrame:
     """Replace a date key by its calendar date, null if it is unknown.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.sales.channels import CHANNELS, Channel, conform, fact_lines, with_amount
-from tillhouse.sales.dimensions import CUSTOMER, ITEM, attach_date
+from tillhouse.sales.dimensions import CUSTOMER, ITEM, attach_date, hot_keys_of
 from tillhouse.sources.tables import Tables
 
 SILVER_SALES = "sales_enriched"
@@ -34,9 +34,9 @@ def enrich(lines: DataFrame, tables: Tables, *carried: str, sample: DataFrame |
 
     ``sample`` is a cheaper frame with the same keys as ``lines``, in which to look for hot ones.
     """
-    sample = lines if sample is None else sample
-    described = ITEM.attach(lines, tables, *ITEM_DETAILS, sample=sample)
-    described = CUSTOMER.attach(described, tables, *CUSTOMER_DETAILS, sample=sample)
+    hot_keys = hot_keys_of(lines if sample is None else sample, ITEM, CUSTOMER)
+    described = ITEM.attach(lines, tables, *ITEM_DETAILS, hot_keys=hot_keys)
+    described = CUSTOMER.attach(described, tables, *CUSTOMER_DETAILS, hot_keys=hot_keys)
     return attach_date(described, tables).selectExpr(*SALES_COLUMNS, *carried)
 
 
