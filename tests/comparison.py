@@ -33,6 +33,17 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, wanted.collect()), key=_nulls_last)
 
 
+def shuffled_parts(frame: DataFrame) -> list[str]:
+    """The text of every part of a frame's plan whose rows are shuffled."""
+
+    def below(node) -> list[str]:
+        if node.nodeName() == "Exchange":
+            return [node.toString()]
+        return [part for child in range(node.children().size()) for part in below(node.children().apply(child))]
+
+    return below(frame._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order. Doubles may differ by rounding."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"

@@ -159,3 +159,17 @@ def test_a_brief_intermediate_result_removes_its_own_files_and_no_others(spark):
         assert files and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert rows_of(lasting) == [(1,)]
+
+
+def test_a_truncated_note_leaves_the_earlier_version_readable(spark, catalog):
+    for value in (1, 2):
+        catalog.gold.write("numbers", numbers(spark, value))
+    note = Path(catalog.gold.root.uri.removeprefix("file:")) / "numbers" / "green.json"
+    note.write_text(note.read_text()[:20])
+    assert rows_of(catalog.gold["numbers"]) == [(1,)]
+
+
+def test_a_cluster_refuses_a_default_root_on_one_machine(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="all executors share"):
+        Catalog(spark, "shop")

@@ -4,14 +4,14 @@ from itertools import count
 
 import pytest
 
-from tests.comparison import rows_of
+from tests.comparison import rows_of, shuffled_parts
 from tillhouse.operators.frames import small_frame
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.loads import COMPACTED, LOAD_ID, LoadLog, LostProgressError, Target, compact
+from tillhouse.sources.loads import LOAD_NO, LoadLog, LostProgressError, Target, compact
 
 TOTAL = Target("gold", "total")
-STOCK = Target("silver", "stock", key=("item",), partition_by=("shelf", LOAD_ID))
+STOCK = Target("silver", "stock", key=("item",), partition_by=("shelf", LOAD_NO), looked_up_by=("item",))
 STOCK_COLUMNS = ("item", "units", "shelf")
 
 
@@ -24,8 +24,8 @@ def deliver(catalog, load_id, rows, removed=()):
 
     def change(load):
         stock = small_frame(catalog.spark, rows, "item string, units int, shelf string")
-        outdated = small_frame(catalog.spark, removed, f"item string, shelf string, {LOAD_ID} string")
-        load.append(STOCK, stock, deleting=outdated)
+        items = small_frame(catalog.spark, [(item,) for item in removed], "item string")
+        load.append(STOCK, stock, deleting=load.matching(STOCK, items, like=load.as_stored(STOCK, stock)))
         units = stock.selectExpr("bigint(units) AS units")
         load.replace(TOTAL, load.stored(TOTAL, like=units).union(units).selectExpr("sum(units) AS units"))
 
@@ -39,27 +39,41 @@ def test_a_known_load_changes_nothing(catalog):
 
 def test_rows_move_between_partitions_and_null_is_a_key_and_a_partition(catalog):
     deliver(catalog, "first", [("a", 1, "x"), (None, 2, None), ("c", 3, "z")])
-    deliver(catalog, "second", [("a", 4, None), (None, 5, "y")], removed=[("a", "x", "first"), (None, None, "first")])
+    deliver(catalog, "second", [("a", 4, None), (None, 5, "y")], removed=["a", None])
     assert rows_of(STOCK.read(catalog), *STOCK_COLUMNS) == [("a", 4, None), ("c", 3, "z"), (None, 5, "y")]
 
 
-def test_a_load_rewrites_only_the_partitions_that_it_deletes_from(catalog):
+def test_a_load_rewrites_no_file_and_sql_sees_only_current_rows(spark, catalog):
     deliver(catalog, "first", [("a", 1, "x"), ("b", 2, "y"), ("c", 3, "y")])
-    before = set(STOCK.read(catalog).inputFiles())
-    deliver(catalog, "second", [("d", 4, "x")], removed=[("b", "y", "first")])
-    (rewritten,) = before - set(STOCK.read(catalog).inputFiles())
-    assert "shelf=y" in rewritten
-    assert rows_of(STOCK.read(catalog), "item", LOAD_ID) == [("a", "first"), ("c", "first"), ("d", "second")]
+    before = set(STOCK.appended.read(catalog).inputFiles())
+    deliver(catalog, "second", [("d", 4, "x")], removed=["b"])
+    assert before < set(STOCK.appended.read(catalog).inputFiles())
+    for table in (STOCK.read(catalog), spark.table(catalog.silver.qualified(STOCK.name))):
+        assert rows_of(table, "item", LOAD_NO) == [("a", 1), ("c", 1), ("d", 2)]
 
 
-def test_loads_go_on_after_a_compaction(catalog):
-    for load_id in "abc":
-        deliver(catalog, load_id, [(load_id, 1, "x")])
-    assert compact(catalog) == [catalog.silver.qualified(STOCK.name)]
-    assert len(STOCK.read(catalog).inputFiles()) == 1
+def test_a_look_up_shuffles_the_batch_but_not_the_history(spark, catalog, like_a_cluster):
+    deliver(catalog, "first", [(str(number), 1, "x") for number in range(100)])
+
+    def change(load):
+        items = small_frame(spark, [("7",), ("7",), ("new",)], "item string")
+        found = load.matching(STOCK.appended, items, like=items)
+        shuffles = shuffled_parts(found)
+        assert shuffles and not any(STOCK.appended.name in part for part in shuffles)
+        assert rows_of(found) == [("7",)]
 
-    assert not deliver(catalog, "c", [("c", 1, "x")])
-    deliver(catalog, "d", [("a", 2, "x")], removed=[("a", "x", COMPACTED)])
+    assert LoadLog(catalog, "stock").apply("second", change)
+
+
+def test_loads_go_on_after_a_compaction(catalog):
+    for load_id in "ab":
+        deliver(catalog, load_id, [(load_id, 1, "x"), ("c", 1, "x")], removed=["c"])
+    assert compact(catalog) == [catalog.silver.qualified(table.name) for table in (STOCK.appended, STOCK.superseded)]
+    assert rows_of(STOCK.appended.read(catalog), "item", LOAD_NO) == [("a", 0), ("b", 0), ("c", 0)]
+    assert STOCK.superseded.read(catalog).isEmpty()
+
+    assert not deliver(catalog, "b", [("b", 1, "x")])
+    deliver(catalog, "d", [("a", 2, "x")], removed=["a"])
     assert rows_of(STOCK.read(catalog), "item", "units") == [("a", 2), ("b", 1), ("c", 1)]
 
 
@@ -75,7 +89,7 @@ def test_a_run_can_stop_before_any_of_its_notes(spark, monkeypatch):
 
         def deliver_both():
             deliver(catalog, "first", [("a", 1, "x"), ("b", 2, "y")])
-            deliver(catalog, "second", [("a", 4, "y")], removed=[("a", "x", "first")])
+            deliver(catalog, "second", [("a", 4, "y")], removed=["a"])
 
         monkeypatch.setattr(SharedPath, "write_text", write_or_stop)
         try:

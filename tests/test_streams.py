@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, rows_of, shuffled_parts
 from tests.shop import LOADED_AT, add_awkward_orders, money
 from tillhouse.named_queries import named_queries
-from tillhouse.operators import joins
+from tillhouse.operators.joins import look_up
+from tillhouse.orders.book import OrderBook
 from tillhouse.sales.channels import CHANNELS
 from tillhouse.sources.loads import compact
 from tillhouse.sources.tables import ParquetFolder
-from tillhouse.streaming import duckdb_sql, monitors, queries
+from tillhouse.streaming import duckdb_sql, monitors, orders, queries
 
 
 def lose_last_commit(catalog) -> None:
@@ -42,11 +43,7 @@ def test_three_deliveries_with_a_replayed_batch(spark, shop, catalog, name):
 
 
 @pytest.mark.parametrize("name", ["stream_buyer_rfm", "stream_buyer_sessions"])
-@pytest.mark.parametrize("filter_words", [1, joins.FILTER_WORDS], ids=["saturated filter", "sparse filter"])
-def test_batches_too_large_to_broadcast_on_compacted_tables(
-    spark, shop, catalog, like_a_cluster, monkeypatch, name, filter_words
-):
-    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+def test_batches_too_large_to_broadcast_on_compacted_tables(spark, shop, catalog, like_a_cluster, name):
     dice = random.Random(6)
     for _ in range(2):
         compact(catalog)
@@ -71,6 +68,35 @@ def test_an_earlier_version_moves_an_order_to_another_hour_and_buyer(spark, shop
     ]
 
 
+def test_only_buyers_with_new_orders_or_a_new_score_are_written(spark, shop, catalog):
+    for name, day in [("ann", "2024-12-30"), ("bo", "2024-12-10"), ("cy", "2023-01-01")]:
+        shop.order(name, f"{day}T10:00:00Z", customer_email=name)
+    queries.stream_buyer_rfm(spark, shop.save(), catalog=catalog)
+    before = set(orders.BUYER_SEGMENTS.appended.read(catalog).inputFiles())
+    shop.order("more", customer_email="ann")
+    buyers = queries.stream_buyer_rfm(spark, shop.save(), date(2025, 1, 15), catalog)
+    assert rows_of(buyers, "buyer", "frequency", "recency_score") == [("ann", 2, 5), ("bo", 1, 4), ("cy", 1, 1)]
+    versions = orders.BUYER_SEGMENTS.appended.read(catalog)
+    assert before < set(versions.inputFiles())
+    assert rows_of(versions.where("load_no > 1"), "buyer") == [("ann",), ("bo",)]
+
+
+def test_an_oversized_order_is_set_aside_and_stops_no_stream(spark, shop, catalog):
+    shop.order("usual")
+    shop.order("huge", unit_price=1e19)
+    assert rows_of(queries.stream_hourly_revenue(spark, shop.save(), catalog), "revenue") == [(money(10),)]
+    assert rows_of(queries.stream_buyer_rfm(spark, shop.save(), catalog=catalog), "monetary") == [(money(10),)]
+    assert rows_of(OrderBook(catalog).oversized.read(catalog), "order_id", "sale_amount") == [("huge", 1e19)]
+    assert [table for table in catalog.silver.tables() if table.endswith("_versions")] == ["web_orders_current_versions"]
+
+
+def test_the_records_of_a_hot_buyer_are_salted(spark, awkward, like_a_cluster, monkeypatch):
+    joins = []
+    monkeypatch.setattr(orders, "look_up", lambda *sides: joins.append(look_up(*sides)) or joins[-1])
+    queries.stream_orders_with_segment(spark, awkward)
+    assert ["_salt" in part.splitlines()[0] for part in shuffled_parts(joins[0])] == [True, True]
+
+
 def test_a_late_record_unites_sessions_across_a_month_end(spark, shop, catalog):
     def minutes_and_orders():
         sessions = queries.stream_buyer_sessions(spark, shop.save(), catalog)

@@ -16,8 +16,6 @@ SAMPLE_FRACTION = 0.005
 MAX_HOT_KEYS = 1_000
 # Salts are hashed to partitions, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 4
-# A Bloom filter of so many 64-bit words, with three bits per key, lets about 1% pass at ten million keys.
-FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -29,15 +27,22 @@ class HotKeys:
 
     rows: DataFrame
     on: Sequence[str]
+    # Further keys of the same rows, for later joins. They are sampled in the same pass.
+    also: Sequence[Sequence[str]] = ()
+
+    def condition(self, on: Sequence[str]) -> Column | None:
+        """True on rows that carry a hot value of one of the keys, null included; None if no value is hot."""
+        position = [list(key) for key in (self.on, *self.also)].index(list(on))
+        hot = [str(fingerprint) for key_no, fingerprint in self._most_frequent if key_no == position]
+        return F.expr(f"{_fingerprint(on)} IN ({', '.join(hot)})") if hot else None
 
     @cached_property
-    def condition(self) -> Column | None:
-        """True on rows that carry a hot key, null keys included; None if no key is hot."""
-        fingerprint = f"xxhash64({', '.join(self.on)})"
-        counts = self.rows.selectExpr(f"{fingerprint} AS key").sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-        frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-        hot = [str(row.key) for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-        return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
+    def _most_frequent(self) -> list[tuple[int, int]]:
+        keys = [self.on, *self.also]
+        sample = self.rows.selectExpr(f"array({', '.join(map(_fingerprint, keys))}) AS keys").sample(SAMPLE_FRACTION, 0)
+        counts = sample.selectExpr("posexplode(keys) AS (key_no, key)").groupBy("key_no", "key").count()
+        frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).orderBy(F.desc("count"))
+        return [(row.key_no, row.key) for row in frequent.take(MAX_HOT_KEYS * len(keys))]
 
 
 def look_up(
@@ -51,7 +56,7 @@ def look_up(
     over several joins, or to look for them in a frame that is cheaper to compute than ``rows``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    is_hot = None if fits_broadcast(table) else (hot_keys or HotKeys(rows, keys)).condition
+    is_hot = None if fits_broadcast(table) else (hot_keys or HotKeys(rows, keys)).condition(keys)
     if is_hot is None:
         return rows.join(table, keys, how)
 
@@ -71,23 +76,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def likely_matches(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows of a large ``history`` that share a key with a ``batch``, null included, and maybe a few more.
-
-    The history is scanned but never shuffled. Keys too many to broadcast are condensed into a Bloom
-    filter, which has at most ``FILTER_WORDS`` rows whatever the size of the batch.
-    """
-    keys = batch.select(*on)
-    if fits_broadcast(keys):
-        return join_null_safe(history, keys, on, "left_semi")
-    fingerprint = f"xxhash64({', '.join(on)})"
-    word = f"pmod({fingerprint}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({fingerprint}, {shift}) & 63))" for shift in (40, 46, 52))
-    words = _with_key_types(keys, history, on).groupBy(F.expr(f"{word} AS _word"))
-    bloom_filter = words.agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return history.join(F.broadcast(bloom_filter), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -99,6 +87,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _fingerprint(key: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
+
+
 def _with_key_types(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal keys hash alike only if their types are equal. A key that does not fit matches no row."""
     return table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})

@@ -2,71 +2,100 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import likely_matches
-from tillhouse.orders.clean import ORDER_COLUMNS, earliest_records, is_valid, precedence, priced
+from tillhouse.operators.joins import join_null_safe
+from tillhouse.orders.clean import ORDER_COLUMNS, earliest_records, is_valid, placed_at, precedence, priced
 from tillhouse.orders.feed import order_time
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import LOAD_ID, Load, LoadLog, Target
+from tillhouse.sources.loads import LOAD_NO, Load, LoadLog, Target
+from tillhouse.sources.partitions import only_partitions, partitions_in
 
+# No order is this large, and a million that are not can be added up without an overflow.
+OVERSIZED = 10**12
+PARTITION = ("order_month", LOAD_NO)
 
-class OrderChanges(NamedTuple):
-    """The clean orders that a load added (``sign`` 1) or removed (-1), and all that there were before it."""
 
-    changed: DataFrame
-    before: DataFrame
+def is_oversized() -> Column:
+    """Whether the amount or quantity of a valid order is too large to go into totals."""
+    return F.expr(f"sale_amount >= {OVERSIZED} OR abs(double(quantity)) >= {OVERSIZED}")
 
 
 class OrderBook:
-    """The record that counts for every order id seen so far, in two silver tables.
+    """The record that counts for every order id seen so far, in silver tables that a merge only adds to.
 
-    ``<name>`` holds the valid ones, divided by the month of the order and by load. New orders are
-    appended, however late they are; only an order that is overtaken by an earlier version has its
-    partition rewritten. ``<name>_rejected`` holds the invalid ones, which must be remembered so that
-    a later, valid copy of such an order is not mistaken for a new one.
+    ``<name>`` holds the valid orders. One that is overtaken by an earlier version is listed as superseded.
+    ``<name>_rejected`` holds the invalid ones, which must be remembered so that a later, valid copy of
+    such an order is not mistaken for a new one. ``<name>_oversized`` lists, as they arrive, the valid
+    orders that running totals leave out.
     """
 
     def __init__(self, catalog: Catalog, name: str = "web_orders_current"):
         self.catalog = catalog
         self.name = name
-        self._clean = Target("silver", name, key=("order_id",), partition_by=("order_month", LOAD_ID))
-        self._rejected = Target("silver", f"{name}_rejected", key=("order_id",), partition_by=(LOAD_ID,))
+        self.log = LoadLog(catalog, name)
+        self.clean = Target("silver", name, key=("order_id",), partition_by=PARTITION, looked_up_by=("order_id",))
+        self.rejected = Target("silver", f"{name}_rejected", partition_by=(LOAD_NO,), looked_up_by=("order_id",))
+        self.oversized = Target("silver", f"{name}_oversized", partition_by=(LOAD_NO,))
 
     def orders(self) -> DataFrame:
         """The stored clean orders: the rows that ``clean_orders`` gives over all records merged so far."""
-        return self._clean.read(self.catalog).selectExpr(*ORDER_COLUMNS)
-
-    def merge(self, load_id: str, records: DataFrame) -> bool:
-        """Merge a batch of records. The outcome does not depend on how records fall into batches."""
-        return LoadLog(self.catalog, self.name).apply(load_id, lambda load: self.stage(load, records))
-
-    def stage(self, load: Load, records: DataFrame) -> OrderChanges:
-        """Make the merge part of a load that may also update tables derived from the orders."""
-        partition = {"order_month": F.trunc(utc_date(order_time()), "month"), LOAD_ID: F.lit(load.id)}
-        arrivals = priced(earliest_records(records)).withColumns(partition)
-        clean = load.stored(self._clean, like=arrivals)
-        if load.is_first:
-            changes = arrivals.withColumn("sign", F.lit(1))
-        else:
-            changes = _overtakings(load.keep(arrivals), stack([clean, load.stored(self._rejected, like=arrivals)]))
-        changes = load.keep(changes)
-
-        for target, belongs in ((self._clean, is_valid()), (self._rejected, ~is_valid())):
-            own = changes.where(belongs)
-            load.append(target, own.where("sign = 1").drop("sign"), deleting=own.where("sign = -1"))
-        return OrderChanges(changes.where(is_valid()), clean)
-
-
-def _overtakings(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The arrivals that are new or precede their stored rival (``sign`` 1), and those rivals (-1)."""
-    rivals = likely_matches(stored, arrivals, ["order_id"])
-    contest = stack([arrivals.withColumn("sign", F.lit(1)), rivals.withColumn("sign", F.lit(-1))])
-    # An id has two rows at most here, and the stored one wins a tie.
-    is_winner = F.row_number().over(Window.partitionBy("order_id").orderBy(precedence(), "sign")) == 1
-    return contest.withColumn("is_winner", is_winner).where("is_winner = (sign = 1)").drop("is_winner")
+        return self.clean.read(self.catalog).selectExpr(*ORDER_COLUMNS)
+
+    def merge(self, records: DataFrame, load_id: str | None = None) -> bool:
+        """Merge a batch of records. The outcome does not depend on how records fall into batches.
+
+        Merging records again changes nothing. A ``load_id`` only saves that work: a known one is skipped.
+        """
+        return self.log.apply(load_id or uuid.uuid4().hex, lambda load: self.stage(load, records))
+
+    def stage(self, load: Load, records: DataFrame) -> None:
+        """Make the merge the content of a load."""
+        dated = priced(earliest_records(records)).withColumn("order_month", F.trunc(utc_date(order_time()), "month"))
+        arrivals = load.keep(dated.withColumn("checksum", F.xxhash64(F.to_json(F.struct(*ORDER_COLUMNS)))))
+        winners, overtaken = (arrivals, None) if load.is_first else self._contest(load, arrivals)
+        load.append(self.clean, winners.where(is_valid()), deleting=overtaken)
+        load.append(self.rejected, winners.where(~is_valid()))
+        load.append(self.oversized, winners.where(is_valid() & is_oversized()).select(*ORDER_COLUMNS))
+
+    def compactions(self) -> int:
+        """How often the book was compacted. Each time it forgets the changes so far."""
+        return self.catalog.silver.published(self.clean.appended.name).number
+
+    def changes_after(self, load_no: int) -> DataFrame:
+        """The clean orders that later loads added (``sign`` 1) or removed (-1). Only their partitions are read."""
+        return stack(
+            table.read(self.catalog).where(F.col(LOAD_NO) > load_no).selectExpr(*ORDER_COLUMNS, f"{sign} AS sign")
+            for table, sign in ((self.clean.appended, 1), (self.clean.superseded, -1))
+        )
+
+    def _contest(self, load: Load, arrivals: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The arrivals that are new or precede all stored records of their order, and the clean orders they overtake.
+
+        Ids, times and checksums settle nearly all arrivals. Whole records are read only for the others,
+        and only from the partitions in which their rivals lie.
+        """
+        tables, whole = (self.clean, self.rejected), load.as_stored(self.clean, arrivals)
+        brief = whole.select("order_id", "order_ts", "checksum", *PARTITION)
+        known = stack(load.matching(table, arrivals, like=brief) for table in tables)
+        challengers = arrivals.select("order_id", placed_at().alias("new_time"), F.col("checksum").alias("new_checksum"))
+        holds = (placed_at() < F.col("new_time")) | (F.col("checksum") == F.col("new_checksum"))
+        rivals = load.keep(join_null_safe(known, challengers, ["order_id"]).select("order_id", *PARTITION, holds.alias("holds")))
+
+        unbeaten = join_null_safe(arrivals, rivals.where("holds"), ["order_id"], "left_anti")
+        in_doubt = rivals.where("NOT holds")
+        partitions = partitions_in(in_doubt, PARTITION)
+        if not partitions:
+            return load.keep(unbeaten), None
+        stored = (load.matching(table, in_doubt, like=load.as_stored(table, arrivals)) for table in tables)
+        contest = stack([unbeaten, *(only_partitions(rows, PARTITION, partitions) for rows in stored)], fill_missing=True)
+        # Only stored records have a load number, and they win a tie.
+        place = F.row_number().over(Window.partitionBy("order_id").orderBy(precedence(), F.asc_nulls_last(LOAD_NO)))
+        judged = load.keep(contest.withColumn("place", place))
+        winners = judged.where(f"place = 1 AND {LOAD_NO} IS NULL").select(*arrivals.columns)
+        return winners, judged.where(f"place > 1 AND {LOAD_NO} IS NOT NULL").where(is_valid())

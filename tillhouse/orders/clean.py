@@ -11,15 +11,19 @@ ORDER_COLUMNS = (*(name for name in FEED_FIELDS if name != "channel"), "sale_amo
 _ORDER_DETAILS = tuple(name for name in FEED_FIELDS if name != "order_id")
 
 
+def placed_at() -> Column:
+    """The order time as a number, by which unknown times come last."""
+    return F.coalesce(F.unix_micros(order_time()), F.lit(2**63 - 1))
+
+
 def precedence(*tie_breakers: str) -> Column:
     """Sorts the records of an order so that the one that counts comes first.
 
     That is the earliest, with unknown times last. Ties go to the smallest fields in column order,
     nulls last, so the outcome never depends on the order in which records arrive.
     """
-    placed_at = F.coalesce(F.unix_micros(order_time()), F.lit(2**63 - 1))
     nulls_last = (f"{name} IS NULL AS _no_{name}, {name}" for name in (*_ORDER_DETAILS, *tie_breakers))
-    return F.struct(placed_at.alias("placed_at"), F.expr(f"struct({', '.join(nulls_last)}) AS record"))
+    return F.struct(placed_at().alias("placed_at"), F.expr(f"struct({', '.join(nulls_last)}) AS record"))
 
 
 def earliest_records(records: DataFrame, *tie_breakers: str) -> DataFrame:

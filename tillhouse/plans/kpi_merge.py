@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import join_null_safe, likely_matches
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.reports.daily import kpi_of_customer_days
 from tillhouse.sales.channels import fact_lines
 from tillhouse.sales.dimensions import attach_date
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import LOAD_ID, Load, LoadLog, Target
+from tillhouse.sources.loads import LOAD_NO, Load, LoadLog, Target
 from tillhouse.sources.partitions import only_partitions, partitions_in
 from tillhouse.sources.tables import Tables
 
 DAILY_KPI = Target("gold", "daily_sales_kpi_current", key=("sale_date",))
+VISIT = ("sale_date", "customer_sk")
 # Distinct counts cannot be added up, so each customer who was counted on a date is remembered.
-COUNTED_CUSTOMERS = Target("silver", "daily_counted_customers", partition_by=("sale_quarter", LOAD_ID))
-VISIT = ["sale_date", "customer_sk"]
+COUNTED_CUSTOMERS = Target("silver", "daily_counted_customers", (), ("sale_quarter", LOAD_NO), looked_up_by=VISIT)
 
 
 def arrived_sales(tables: Tables, condition: Column) -> Sales:
@@ -33,10 +33,11 @@ def merge_daily_kpi(catalog: Catalog, load_id: str, sales: Sales) -> bool:
     """Add a load of lines to the stored KPI table. Returns False, changing nothing, for a known load id."""
 
     def change(load: Load) -> None:
-        days = load.keep(sales.by_customer_key("sale_date").withColumn("sale_quarter", F.trunc("sale_date", "quarter")))
+        uniform = {"customer_sk": F.col("customer_sk").cast("bigint"), "sale_quarter": F.trunc("sale_date", "quarter")}
+        days = load.keep(sales.by_customer_key("sale_date").withColumns(uniform))
         dates = days.select("sale_date").distinct()
         if not load.is_first:
-            days = load.keep(_without_recounts(days, COUNTED_CUSTOMERS.read(catalog)))
+            days = load.keep(_without_recounts(load, days))
         load.append(COUNTED_CUSTOMERS, days.where("is_known").select(*VISIT, "sale_quarter"))
 
         added = kpi_of_customer_days(days).withColumn("first_load_id", F.lit(None).cast("string"))
@@ -67,9 +68,9 @@ def kpi_with_changes(catalog: Catalog, latest_load_id: str) -> DataFrame:
     return DAILY_KPI.read(catalog).withColumn("change_type", change_type).drop("first_load_id", "last_load_id")
 
 
-def _without_recounts(days: DataFrame, counted: DataFrame) -> DataFrame:
+def _without_recounts(load: Load, days: DataFrame) -> DataFrame:
     """A customer who was counted on a date before adds revenue and lines to it like an unknown one."""
-    same_quarters = only_partitions(counted, ["sale_quarter"], partitions_in(days, ["sale_quarter"]))
-    rivals = likely_matches(same_quarters, days, VISIT)
+    counted = load.matching(COUNTED_CUSTOMERS, days, like=days.select(*VISIT, "sale_quarter"))
+    rivals = only_partitions(counted, ["sale_quarter"], partitions_in(days, ["sale_quarter"]))
     marked = join_null_safe(days, rivals.selectExpr(*VISIT, "true AS was_counted"), VISIT, "left")
     return marked.withColumn("is_known", F.expr("is_known AND was_counted IS NULL")).drop("was_counted")

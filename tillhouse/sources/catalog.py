@@ -4,6 +4,9 @@ Overwriting plain files in place would leave readers with half a table, and a fa
 So each table has two folders, ``<root>/<layer>/<table>/blue`` and ``green``. New rows are drafted in
 the one that is not in use, can be audited there, and are published by a small note beside it. A new
 session needs only these notes. SQL finds the published rows as ``<catalog>_<layer>.<table>``.
+
+A large table whose rows get replaced one by one is a view of two tables that only grow: the rows of
+``<table>_versions`` that are not listed in ``<table>_superseded``.
 """
 
 from __future__ import annotations
@@ -20,13 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import SharedPath
-from tillhouse.sources.metastore import ExternalTable, create_database
+from tillhouse.sources.metastore import KEY_HASH, ExternalTable, create_database, create_view_without
 from tillhouse.sources.partitions import Partition, partition_of_row
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import is_local, scratch_folder
 from tillhouse.sources.tables import file_stream_options
 
 LAYERS = ("bronze", "silver", "gold")
 TABLE_FOLDERS = ("blue", "green")
+VERSIONS, SUPERSEDED = "_versions", "_superseded"
+# Tells one version of a row from all other rows of its table.
+ROW_ID = "row_id"
 
 
 class SchemaChangeError(ValueError):
@@ -46,18 +52,18 @@ class TableVersion:
     schema: StructType
     file_format: str
     partition_by: Sequence[str] = ()
+    buckets: int = 0
 
     @property
     def folder(self) -> str:
         return TABLE_FOLDERS[self.number % 2]
 
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+    def to_note(self) -> dict:
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
-    def from_json(cls, text: str) -> TableVersion:
-        fields = json.loads(text)
-        return cls(**{**fields, "schema": StructType.fromJson(fields["schema"])})
+    def from_note(cls, note: dict) -> TableVersion:
+        return cls(**{**note, "schema": StructType.fromJson(note["schema"])})
 
 
 class Draft(NamedTuple):
@@ -74,6 +80,8 @@ class Catalog:
         self.spark = spark
         self.name = _identifier(name)
         self.root = SharedPath(spark, root or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}").absolute()
+        if root is None and self.root.uri.startswith("file:") and not is_local(spark):
+            raise ValueError(f"{self.root.uri} is a folder of this machine: name a root that all executors share")
         self.layers = {layer: Layer(spark, f"{name}_{layer}", self.root / layer, file_format) for layer in LAYERS}
         self.bronze, self.silver, self.gold = self.layers.values()
 
@@ -107,11 +115,17 @@ class Layer:
     file_format: str
 
     def __contains__(self, table: str) -> bool:
-        return self._latest(table) is not None
+        return any(map(self._latest, (table, table + SUPERSEDED)))
 
     def __getitem__(self, table: str) -> DataFrame:
+        if self._latest(table + SUPERSEDED):
+            return self.still_current(table, self[table + VERSIONS])
         return self.read(self.published(table))
 
+    def still_current(self, table: str, versions: DataFrame) -> DataFrame:
+        """Those of some rows of ``<table>_versions`` that have not been superseded."""
+        return versions.join(self[table + SUPERSEDED], ROW_ID, "left_anti").select(*versions.columns)
+
     def tables(self) -> list[str]:
         """The names of all published tables."""
         return [name for name in self.root.names() if _is_identifier(name) and name in self]
@@ -141,38 +155,41 @@ class Layer:
         reader = self.spark.readStream.options(**file_stream_options())
         return reader.load(self.location(version).uri, version.file_format, version.schema)
 
-    def write(
-        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: Sequence[str] = ()
-    ) -> int:
-        """Replace all rows of a table, creating it if absent, and return how many were written."""
-        draft = self.draft(table, rows, replace_schema=replace_schema, partition_by=partition_by)
+    def write(self, table: str, rows: DataFrame, **layout) -> int:
+        """Replace all rows of a table, creating it if absent, and return how many were written. See ``draft``."""
+        draft = self.draft(table, rows, **layout)
         self.publish(draft.version)
         return draft.row_count
 
     def draft(
-        self, table: str, rows: DataFrame, *, replace_schema: bool = False, partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        replace_schema: bool = False,
+        partition_by: Sequence[str] = (),
+        bucketed: bool = False,
     ) -> Draft:
         """Write the next version of a table without publishing it.
 
         Other column names or types than the published ones are refused before anything is written,
-        unless ``replace_schema`` asks for them.
+        unless ``replace_schema`` asks for them. A ``bucketed`` table gets a bucket by ``key_hash`` for
+        each core of the cluster, so that a join on that column does not shuffle it.
         """
         latest = self._latest(table)
         if latest and not replace_schema:
             rows = self._in_shape_of(latest, rows)
         number = latest.number + 1 if latest else 0
-        version = TableVersion(table, number, rows.schema.toNullable(), self.file_format, partition_by)
-        if partition_by:
-            # Gathers small partitions into one file each and splits oversized ones over tasks.
-            rows = rows.hint("rebalance", *partition_by)
+        buckets = self.spark.sparkContext.defaultParallelism if bucketed else 0
+        version = TableVersion(table, number, rows.schema.toNullable(), self.file_format, partition_by, buckets)
         written = Observation()
-        self._save(version, rows.observe(written, F.expr("count(*) AS row_count")), overwrite="static")
+        self._save(version, _in_few_files(version, rows).observe(written, F.expr("count(*) AS row_count")))
         return Draft(version, written.get["row_count"])
 
     def publish(self, version: TableVersion) -> None:
         """Make a version the one that readers see. Publishing it again changes nothing."""
         version = replace(version, schema=version.schema.toNullable())
-        self._note(version.table, version.folder).write_text(version.to_json())
+        self._note(version.table, version.folder).write_text(json.dumps(version.to_note()))
         self.register(version)
 
     def write_partitions(self, table: str, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
@@ -181,31 +198,45 @@ class Layer:
         The listed ``partitions`` are replaced in any case: one for which there are no rows ends up empty.
         """
         version = self.published(table)
-        rows = self._in_shape_of(version, rows).hint("rebalance", *version.partition_by)
+        self.register(version, again=False)
+        name = self.qualified(table)
+        rows = _in_few_files(version, self._in_shape_of(version, rows)).select(*self.spark.table(name).columns)
         written = Observation()
         filled = F.collect_set(partition_of_row(version.partition_by)).alias("partitions")
-        self._save(version, rows.observe(written, filled), overwrite="dynamic")
-        self.register(version)
+        rows.observe(written, filled).write.insertInto(name, overwrite=True)
         for partition in set(map(tuple, partitions)) - set(map(tuple, written.get["partitions"])):
             self._external(version).empty_partition(partition)
 
-    def register(self, version: TableVersion) -> None:
+    def register(self, version: TableVersion, *, again: bool = True) -> None:
         """Point the table's SQL name at a version's files, creating the layer's database if it is absent."""
         create_database(self.spark, self.database, self.root.uri)
-        self._external(version).register()
+        self._external(version).register(again=again)
+        if version.table.endswith(SUPERSEDED):
+            view = version.table.removesuffix(SUPERSEDED)
+            self.register(self.published(view + VERSIONS), again=False)
+            create_view_without(self.spark, *map(self.qualified, (view, view + VERSIONS, version.table)), ROW_ID)
 
     def _external(self, version: TableVersion) -> ExternalTable:
         name, location = self.qualified(version.table), self.location(version).uri
-        return ExternalTable(self.spark, name, location, version.schema, version.file_format, version.partition_by)
-
-    def _save(self, version: TableVersion, rows: DataFrame, overwrite: str) -> None:
-        writer = rows.write.format(version.file_format).partitionBy(*version.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite).save(self.location(version).uri)
+        layout = version.schema, version.file_format, version.partition_by, version.buckets
+        return ExternalTable(self.spark, name, location, *layout)
+
+    def _save(self, version: TableVersion, rows: DataFrame) -> None:
+        writer = rows.write.format(version.file_format).partitionBy(*version.partition_by).mode("overwrite")
+        writer = writer.options(partitionOverwriteMode="static", path=self.location(version).uri)
+        if version.buckets:
+            # Spark writes buckets only for a table with a name. The files outlast the name.
+            name = self.qualified(f"draft_{uuid.uuid4().hex}")
+            create_database(self.spark, self.database, self.root.uri)
+            writer.bucketBy(version.buckets, KEY_HASH).saveAsTable(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            writer.save()
 
     def _latest(self, table: str) -> TableVersion | None:
-        # A note that a stop left empty is skipped, and the other version stays in force.
-        notes = filter(None, (self._note(table, folder).read_text() for folder in TABLE_FOLDERS))
-        return max(map(TableVersion.from_json, notes), key=lambda version: version.number, default=None)
+        # A damaged note is skipped, and the other version stays in force.
+        notes = filter(None, (self._note(table, folder).read_json() for folder in TABLE_FOLDERS))
+        return max(map(TableVersion.from_note, notes), key=lambda version: version.number, default=None)
 
     def _note(self, table: str, folder: str) -> SharedPath:
         return self.root / _identifier(table) / f"{folder}.json"
@@ -225,6 +256,13 @@ class Layer:
         return rows.to(version.schema)
 
 
+def _in_few_files(version: TableVersion, rows: DataFrame) -> DataFrame:
+    """Give each bucket one task. Without buckets, gather small partitions and split oversized ones."""
+    if version.buckets:
+        return rows.repartition(version.buckets, KEY_HASH)
+    return rows.hint("rebalance", *version.partition_by) if version.partition_by else rows
+
+
 def _is_identifier(name: str) -> bool:
     return re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name) is not None
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,30 +29,51 @@ class SharedPath:
         return SharedPath(self.spark, file_system.makeQualified(path).toString())
 
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it is absent."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        """The sorted names in this folder, without unfinished files; none if it is absent."""
+        return sorted(name for entry in self._entries() if not (name := entry.getPath().getName()).startswith("."))
+
+    def count(self) -> int:
+        """How many files and folders this folder has."""
+        return len(self._entries())
+
+    def find(self, pattern: str) -> list[str]:
+        """The folders and non-empty files at any depth whose name matches a glob pattern."""
+        file_system, _ = self._resolve()
+        found, level = [], self
+        while len(file_system.globStatus((level / "*")._resolve()[1]) or ()):
+            matches = file_system.globStatus((level / pattern)._resolve()[1])
+            found += [entry.getPath().toString() for entry in matches if entry.isDirectory() or entry.getLen()]
+            level /= "*"
+        return found
 
-    def read_text(self) -> str | None:
-        """The file's text. None if it is absent, or if a stop during its writing left it empty."""
+    def read_json(self) -> dict | None:
+        """The object in a control file. None if the file is absent or was cut short."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8") or None
+            return json.loads(bytes(stream.readAllBytes()))
+        except ValueError:
+            return None
         finally:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Replace the file in one step: the text is written under another name first."""
         file_system, path = self._resolve()
-        stream = file_system.create(path, True)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        unfinished = hadoop.Path(path.getParent(), f".{uuid.uuid4().hex}.tmp") if text else path
+        stream = file_system.create(unfinished, True)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+        # A plain rename replaces an existing file only on some file systems.
+        if text and not file_system.rename(unfinished, path):
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(unfinished, path, options)
 
     def delete(self) -> None:
         """Remove a scratch folder that this run created."""
@@ -62,6 +85,12 @@ class SharedPath:
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 
+    def _entries(self):
+        file_system, path = self._resolve()
+        return file_system.listStatus(path) if file_system.exists(path) else []
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # Hadoop keeps the checksum of a local file in a second file, and two files cannot be replaced in one step.
+        return (file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system), path

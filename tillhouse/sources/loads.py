@@ -4,8 +4,9 @@ A load first writes its new rows aside and notes what is pending, and only then
 A run that stops before the note has changed nothing; one that stops after it is completed by the
 next run. A job must not run twice at the same time.
 
-Tables that grow with the history are divided by ``load_id``. New rows then go into new partitions,
-and a load rewrites an old partition only to delete a row from it.
+Tables that grow with the history are divided by ``load_no``, and a load only adds partitions to them.
+It deletes a row by listing it as superseded, and finds stored rows through buckets, so that the
+history is neither rewritten nor shuffled.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ import json
 import re
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
-from tillhouse.sources.catalog import Catalog, TableVersion
-from tillhouse.sources.partitions import Partition, only_partitions, partitions_in
+from tillhouse.operators.joins import fits_broadcast, join_null_safe
+from tillhouse.sources.catalog import ROW_ID, SUPERSEDED, VERSIONS, Catalog, TableVersion
+from tillhouse.sources.metastore import KEY_HASH
 from tillhouse.sources.scratch import materialize_briefly
 
-LOAD_ID = "load_id"
-# Stands for all loads up to the last compaction. No load can have this id.
-COMPACTED = "_compacted"
+LOAD_NO = "load_no"
+# Stands for all loads up to the last compaction. Loads are numbered from 1.
+COMPACTED = 0
+EXACT_INSTANTS = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 class LostProgressError(RuntimeError):
@@ -35,16 +37,39 @@ class LostProgressError(RuntimeError):
 
 @dataclass(frozen=True)
 class Target:
-    """A table that an incremental job maintains."""
+    """A table that an incremental job maintains.
+
+    Rows can be deleted from one that is divided by load if it has a ``key``, and found by the
+    ``looked_up_by`` columns, whose hash divides it into buckets.
+    """
 
     layer: str
     name: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
+
+    @property
+    def is_versioned(self) -> bool:
+        return bool(self.key) and LOAD_NO in self.partition_by
+
+    @property
+    def appended(self) -> Target:
+        """The table of all rows that were ever added."""
+        return replace(self, name=self.name + VERSIONS, key=()) if self.is_versioned else self
+
+    @property
+    def superseded(self) -> Target:
+        """The table of the rows that were deleted since the last compaction."""
+        return Target(self.layer, self.name + SUPERSEDED, partition_by=(LOAD_NO,))
 
     def read(self, catalog: Catalog) -> DataFrame:
         return catalog.layers[self.layer][self.name]
 
+    def contents(self, catalog: Catalog) -> DataFrame:
+        """``read`` without the columns that only serve the loads."""
+        return self.read(catalog).drop(KEY_HASH, ROW_ID, LOAD_NO)
+
 
 class LoadLog:
     """Remembers which loads of one job have reached its tables."""
@@ -54,20 +79,31 @@ class LoadLog:
         self.folder = catalog.job_folder(job)
         self._applied = self.folder / "applied"
         self._pending = self.folder / "pending.json"
+        self._registered: set[str] = set()
 
     def applied(self) -> list[str]:
         """The ids of all applied loads, sorted as text."""
         self.finish_pending()
         return self._applied.names()
 
+    def count(self) -> int:
+        """How many loads were applied, which is the number of the latest."""
+        self.finish_pending()
+        return self._applied.count()
+
+    def latest(self) -> str:
+        """The id of the load that was applied last; empty if there is none."""
+        self.finish_pending()
+        return (self._pending.read_json() or {}).get("load_id", "")
+
     def apply(self, load_id: str, change: Callable[[Load], object]) -> bool:
         """Let ``change`` describe a load and publish it. Returns False if the id was applied before."""
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", load_id):
             raise ValueError(f"{load_id!r} is not a valid load id: use letters, digits, '_', '.' and '-'")
-        self.finish_pending()
+        number = self.count() + 1
         if (self._applied / load_id).exists():
             return False
-        with Load(self, load_id, is_first=not self._applied.exists()) as load:
+        with Load(self, load_id, number) as load:
             change(load)
         pending = {"load_id": load_id, "drafts": load.drafts, "patches": load.patches}
         self._pending.write_text(json.dumps(pending))
@@ -78,32 +114,41 @@ class LoadLog:
         """Where the new partitions of a table wait. They cannot be written over the files they are made from."""
         return (self.folder / "staged" / table).uri
 
+    def with_buckets(self, target: Target) -> tuple[DataFrame, int]:
+        """A table read by its SQL name, the only way in which Spark knows of its buckets, and their number."""
+        layer = self.catalog.layers[target.layer]
+        version = layer.published(target.name)
+        # Another session may have added partitions before this job started, but not since.
+        layer.register(version, again=target.name not in self._registered)
+        self._registered.add(target.name)
+        return layer.spark.table(layer.qualified(target.name)), version.buckets
+
     def finish_pending(self) -> None:
         """Complete the load that a stopped run had noted but not yet published in full."""
-        if note := self._pending.read_text():
-            pending = json.loads(note)
-            if not (self._applied / pending["load_id"]).exists():
-                self._finish(**pending)
+        pending = self._pending.read_json()
+        if pending and not (self._applied / pending["load_id"]).exists():
+            self._finish(**pending)
 
     def _finish(self, load_id: str, drafts: list, patches: list) -> None:
         for layer, version in drafts:
-            self.catalog.layers[layer].publish(TableVersion.from_json(version))
-        for layer, table, partitions in patches:
+            self.catalog.layers[layer].publish(TableVersion.from_note(version))
+        for layer, table in patches:
             tables = self.catalog.layers[layer]
             rows = self.catalog.spark.read.schema(tables.published(table).schema).parquet(self.staging_path(table))
-            tables.write_partitions(table, rows, partitions)
+            tables.write_partitions(table, rows)
         (self._applied / load_id).write_text("")
 
 
 class Load(ExitStack):
     """The changes of one load, at most one per table. The first load creates the job's tables."""
 
-    def __init__(self, log: LoadLog, load_id: str, is_first: bool):
+    def __init__(self, log: LoadLog, load_id: str, number: int):
         super().__init__()
         self.id = load_id
-        self.is_first = is_first
-        self.drafts: list[tuple[str, str]] = []
-        self.patches: list[tuple[str, str, Sequence[Partition]]] = []
+        self.number = number
+        self.is_first = number == 1
+        self.drafts: list[tuple[str, dict]] = []
+        self.patches: list[tuple[str, str]] = []
         self._log = log
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -114,13 +159,28 @@ class Load(ExitStack):
         """The table's rows before this load, in the columns of ``like``; none on the first load."""
         return like.limit(0) if self.is_first else target.read(self._log.catalog).select(*like.columns)
 
+    def matching(self, target: Target, batch: DataFrame, like: DataFrame) -> DataFrame:
+        """The ``stored`` rows that a row of the batch looks up, null keys included, and rarely a few more.
+
+        Only the hashes of the batch's keys are broadcast or shuffled. Its key columns must have the stored types.
+        """
+        if self.is_first:
+            return like.limit(0)
+        history, buckets = self._log.with_buckets(target.appended)
+        hashes = batch.select(_key_hash(target))
+        wanted = hashes if fits_broadcast(hashes) else hashes.distinct().repartition(buckets, KEY_HASH)
+        found = history.join(wanted, KEY_HASH, "left_semi")
+        if target.is_versioned:
+            found = self._log.catalog.layers[target.layer].still_current(target.name, found)
+        return found.select(*like.columns)
+
     def replace(self, target: Target, rows: DataFrame) -> None:
         """Replace all rows of the table."""
         layer = self._log.catalog.layers[target.layer]
         if self.is_first and target.name in layer:
             raise LostProgressError(f"{layer.qualified(target.name)} exists, but {self._log.folder.uri} lists no load")
-        draft = layer.draft(target.name, rows, partition_by=target.partition_by)
-        self.drafts.append((target.layer, draft.version.to_json()))
+        draft = layer.draft(target.name, rows, partition_by=target.partition_by, bucketed=bool(target.looked_up_by))
+        self.drafts.append((target.layer, draft.version.to_note()))
 
     def upsert(self, target: Target, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Insert ``rows`` into a small table in place of those with the same key. The table is written anew.
@@ -131,30 +191,33 @@ class Load(ExitStack):
         kept = join_null_safe(self.stored(target, like=rows), keys, target.key, "left_anti")
         self.replace(target, kept.unionByName(rows))
 
-    def replace_partitions(self, target: Target, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and the listed ones even if they get no rows."""
+    def replace_partitions(self, target: Target, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` fall in."""
         if self.is_first:
             self.replace(target, rows)
         else:
             rows.write.mode("overwrite").parquet(self._log.staging_path(target.name))
-            self.patches.append((target.layer, target.name, partitions))
+            self.patches.append((target.layer, target.name))
 
-    def append(self, target: Target, rows: DataFrame, deleting: DataFrame | None = None) -> None:
-        """Add ``rows`` to a table that is divided by load, and take out the stored rows in ``deleting``.
+    def as_stored(self, target: Target, rows: DataFrame) -> DataFrame:
+        """New rows with the columns that ``append`` adds to them."""
+        added = {KEY_HASH: _key_hash(target)} if target.looked_up_by else {}
+        if target.is_versioned:
+            added[ROW_ID] = F.concat(F.lit(f"{self.number}:"), F.to_json(F.struct(*target.key), EXACT_INSTANTS))
+        return rows.withColumns({**added, LOAD_NO: F.lit(self.number)})
 
-        Those are given by their key and partition columns. They are read twice, so they should come
-        from ``keep``.
-        """
-        rows = rows.withColumn(LOAD_ID, F.lit(self.id))
-        affected = [] if self.is_first or deleting is None else partitions_in(deleting, target.partition_by)
-        if affected:
-            stored = only_partitions(target.read(self._log.catalog), target.partition_by, affected)
-            rows = join_null_safe(stored, deleting.select(*target.key), target.key, "left_anti").unionByName(rows)
-        self.replace_partitions(target, rows, affected)
+    def append(self, target: Target, rows: DataFrame, deleting: DataFrame | None = None) -> None:
+        """Add ``rows`` to a table that is divided by load, and take out the whole stored rows in ``deleting``."""
+        rows = self.as_stored(target, rows)
+        self.replace_partitions(target.appended, rows)
+        if target.is_versioned and self.is_first:
+            self.replace(target.superseded, rows.limit(0))
+        elif deleting is not None:
+            self.append(target.superseded, deleting.select(*rows.columns))
 
 
 def compact(catalog: Catalog) -> list[str]:
-    """Merge the many small partitions that loads leave behind, and return the SQL names of the tables.
+    """Merge the small partitions that loads leave behind, drop superseded rows, and return the tables' SQL names.
 
     Every table that is divided by load is written anew, so no job may run on the catalog meanwhile.
     """
@@ -162,9 +225,16 @@ def compact(catalog: Catalog) -> list[str]:
         LoadLog(catalog, job).finish_pending()
     compacted = []
     for layer in catalog.layers.values():
-        for version in map(layer.published, layer.tables()):
-            if LOAD_ID in version.partition_by:
-                rows = layer.read(version).withColumn(LOAD_ID, F.lit(COMPACTED))
-                layer.write(version.table, rows, partition_by=version.partition_by)
-                compacted.append(layer.qualified(version.table))
+        # The list of superseded rows may be emptied only once those rows are gone.
+        for table in sorted(layer.tables(), key=lambda name: name.endswith(SUPERSEDED)):
+            version = layer.published(table)
+            if LOAD_NO in version.partition_by:
+                rows = layer[table].limit(0) if table.endswith(SUPERSEDED) else layer[table.removesuffix(VERSIONS)]
+                layout = {"partition_by": version.partition_by, "bucketed": version.buckets > 0}
+                layer.write(table, rows.withColumn(LOAD_NO, F.lit(COMPACTED)), **layout)
+                compacted.append(layer.qualified(table))
     return compacted
+
+
+def _key_hash(target: Target) -> Column:
+    return F.xxhash64(*target.looked_up_by).alias(KEY_HASH)

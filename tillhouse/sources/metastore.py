@@ -13,6 +13,8 @@ from tillhouse.sources.partitions import Partition
 
 # The table property that marks a table as ours and tells whether its definition is still current.
 DEFINITION_PROPERTY = "tillhouse.definition"
+# The column by which a table with buckets is divided into them.
+KEY_HASH = "key_hash"
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
@@ -20,6 +22,11 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
+def create_view_without(spark: SparkSession, name: str, table: str, unwanted: str, on: str) -> None:
+    """Create a view of the rows of one table that have no match in another, unless it exists."""
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * FROM {table} ANTI JOIN {unwanted} USING ({on})")
+
+
 @dataclass(frozen=True)
 class ExternalTable:
     """What SQL must know to read a folder of files as the table ``name``."""
@@ -30,21 +37,26 @@ class ExternalTable:
     schema: StructType
     file_format: str
     partition_by: Sequence[str] = ()
+    buckets: int = 0
 
-    def register(self) -> None:
-        """Point the name at the files.
+    def register(self, *, again: bool = True) -> None:
+        """Point the name at the files. Without ``again``, the folders of a registered table are not listed anew.
 
         A table whose definition is unchanged is altered in one step, so dashboards never find it
         missing and its grants stay. Any other is created anew.
         """
-        definition = f"({self.schema.toDDL()}) USING {self.file_format}"
+        definition = f"({self.schema.toDDL()}) USING {self.file_format} OPTIONS (partitionOverwriteMode 'dynamic')"
         if self.partition_by:
             definition += f" PARTITIONED BY ({', '.join(self.partition_by)})"
+        if self.buckets:
+            definition += f" CLUSTERED BY ({KEY_HASH}) INTO {self.buckets} BUCKETS"
         # A metastore keeps a location for every partition, so a partitioned table cannot simply be moved.
         fixed = definition + self.location if self.partition_by else definition
         digest = hashlib.sha256(fixed.encode()).hexdigest()
 
         registered = self._registered_digest()
+        if registered == digest and not again:
+            return
         if registered == digest:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {_literal(self.location)}")
         else:

@@ -20,6 +20,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, and so see its folders."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from a scratch table.
 
@@ -61,7 +66,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

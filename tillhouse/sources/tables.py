@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from os import PathLike
 from typing import Protocol
@@ -15,6 +15,10 @@ from tillhouse.sources.schemas import SCHEMAS
 MAX_BATCH_BYTES = 256 * 1024**3
 
 
+class NotAStreamError(ValueError):
+    """A table that is replaced as a whole was to be read as a stream."""
+
+
 class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
@@ -55,12 +59,15 @@ class Database:
     spark: SparkSession
     name: str
     renamed: Mapping[str, str] = field(default_factory=dict)
+    snapshots: Collection[str] = ()
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream. Rows must only ever be appended to it."""
+        if name in self.snapshots:
+            raise NotAStreamError(f"{self._qualified(name)} is a snapshot: a stream would count each new copy again")
         return self.spark.readStream.options(**file_stream_options()).table(self._qualified(name))
 
     def _qualified(self, name: str) -> str:

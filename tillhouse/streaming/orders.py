@@ -2,11 +2,12 @@
 
 An earlier version of an order may arrive after any delay and must then replace the published one.
 A watermark would drop it, and Spark's streaming deduplication keeps the first record to arrive. So
-these jobs merge every batch into an ``OrderBook`` of their own and pass its changes on.
+one job merges every batch into the catalog's ``OrderBook``, and the totals follow the book's changes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,94 +18,126 @@ from tillhouse.functions.dates import utc_date, utc_hour
 from tillhouse.functions.money import TOTAL_AMOUNT, total
 from tillhouse.identity.accounts import accounts_by_email
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import join_null_safe, likely_matches
-from tillhouse.orders.book import OrderBook, OrderChanges
+from tillhouse.operators.joins import look_up
+from tillhouse.orders.book import OrderBook, is_oversized
 from tillhouse.orders.feed import buyer, order_amount, order_time
 from tillhouse.rfm.scoring import combined_totals, with_recency, with_scores
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import Load, Target
+from tillhouse.sources.loads import LOAD_NO, Load, LoadLog, Target
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Tables
-from tillhouse.streaming.runner import start_appending, start_loads
+from tillhouse.streaming.runner import start_loads
 
 HOURLY_REVENUE = Target("gold", "hourly_order_revenue")
-BUYER_SEGMENTS = Target("gold", "buyer_rfm_segments")
-TAGGED_ORDERS = Target("silver", "web_orders_tagged")
+BUYER_SEGMENTS = Target("gold", "buyer_rfm_segments", key=("buyer",), partition_by=(LOAD_NO,), looked_up_by=("buyer",))
+TAGGED_ORDERS = Target("silver", "web_orders_tagged", partition_by=(LOAD_NO,))
 
+BUYER_TOTALS = ("buyer", "last_order_date", "frequency", "monetary")
+SIGNED_AMOUNT = f"CAST(sign * sale_amount AS {TOTAL_AMOUNT})"
 
-def keep_orders_clean(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge the stream into the catalog's ``OrderBook``, removing duplicates over all of history."""
+# Brings one table up to date with the book, however many loads it has missed.
+Follower = Callable[[OrderBook], object]
+
+
+def keep_orders_clean(
+    catalog: Catalog, records: DataFrame, every: str | None = None, followers: Sequence[Follower] = ()
+) -> StreamingQuery:
+    """Merge the stream into the catalog's ``OrderBook``. Its followers catch up now and after every batch."""
     book = OrderBook(catalog)
-    return start_loads(catalog, book.name, records, book.stage, every)
+
+    def catch_up() -> None:
+        for follow in followers if book.log.count() else ():
+            follow(book)
+
+    catch_up()
+    return start_loads(catalog, book.name, records, book.stage, every, afterwards=catch_up)
 
 
-def keep_hourly_revenue(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
+def update_hourly_revenue(book: OrderBook) -> None:
     """Keep orders, units and revenue per UTC hour and category. A replaced order is taken out again."""
-    book = OrderBook(catalog, f"{HOURLY_REVENUE.name}_orders")
 
-    def change(load: Load, batch: DataFrame) -> None:
-        corrections = book.stage(load, batch).changed.select(
+    def change(load: Load, orders: DataFrame, is_whole: bool) -> None:
+        corrections = orders.select(
             utc_hour(order_time()).alias("hour_start"),
             "item_category",
             F.expr("bigint(sign) AS order_count"),
             F.expr("sign * quantity AS units"),
-            F.expr(f"CAST(sign * sale_amount AS {TOTAL_AMOUNT}) AS revenue"),
+            F.expr(f"{SIGNED_AMOUNT} AS revenue"),
         )
-        hours = (
-            stack([load.stored(HOURLY_REVENUE, like=corrections), corrections])
-            .groupBy("hour_start", "item_category")
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("units").alias("units"),
-                total("revenue").alias("revenue"),
-            )
+        terms = corrections if is_whole else stack([load.stored(HOURLY_REVENUE, like=corrections), corrections])
+        hours = terms.groupBy("hour_start", "item_category").agg(
+            F.sum("order_count").alias("order_count"), F.sum("units").alias("units"), total("revenue").alias("revenue")
         )
         load.replace(HOURLY_REVENUE, hours.where("hour_start IS NOT NULL AND order_count > 0"))
 
-    return start_loads(catalog, HOURLY_REVENUE.name, records, change, every)
-
+    _follow(book, LoadLog(book.catalog, HOURLY_REVENUE.name), change)
 
-def buyer_totals(orders: DataFrame) -> DataFrame:
-    """Per buyer of clean orders: ``last_order_date``, ``frequency`` and ``monetary`` in exact cents."""
-    totals = orders.groupBy(buyer().alias("buyer")).agg(
-        utc_date(F.max(order_time())).alias("last_order_date"),
-        F.expr("count(*) AS frequency"),
-        total(F.col("sale_amount").cast(TOTAL_AMOUNT)).alias("monetary"),
-    )
-    return totals.where("buyer IS NOT NULL")
 
-
-def keep_buyer_segments(
-    catalog: Catalog, records: DataFrame, as_of: date | None = None, every: str | None = None
-) -> StreamingQuery:
+def update_buyer_segments(book: OrderBook, as_of: date | None = None) -> None:
     """Keep running totals, scores and a segment for every buyer, as of a fixed day or the current one.
 
-    New orders are simply added. A latest date cannot be taken back, so the few buyers who lose an
-    order are totalled afresh from the orders that they still have.
+    Only the buyers whose orders changed are written, and on a new day those whose recency score did.
     """
-    book = OrderBook(catalog, f"{BUYER_SEGMENTS.name}_orders")
-
-    def change(load: Load, batch: DataFrame) -> None:
-        orders = book.stage(load, batch)
-        totals = buyer_totals(orders.changed.where("sign = 1"))
-        if not load.is_first:
-            both = stack([load.stored(BUYER_SEGMENTS, like=totals), totals])
-            totals = both.groupBy("buyer").agg(*combined_totals("last_order_date"))
-            affected = load.keep(buyer_totals(orders.changed.where("sign = -1")).select("buyer"))
-            if affected.count():
-                totals = stack([totals.join(affected, "buyer", "left_anti"), _totalled_afresh(affected, orders)])
-        load.replace(BUYER_SEGMENTS, with_scores(with_recency(totals, as_of, "last_order_date")).drop("recency_days"))
-
-    return start_loads(catalog, BUYER_SEGMENTS.name, records, change, every)
+    log = LoadLog(book.catalog, BUYER_SEGMENTS.name)
+    day = as_of or book.catalog.spark.sql("SELECT current_date()").first()[0]
+
+    def scored(totals: DataFrame) -> DataFrame:
+        return with_scores(with_recency(totals, day, "last_order_date")).drop("recency_days")
+
+    def change(load: Load, orders: DataFrame, is_whole: bool) -> None:
+        changes = load.keep(_buyer_changes(orders))
+        totals = changes.select(*BUYER_TOTALS)
+        shape = load.as_stored(BUYER_SEGMENTS, scored(totals))
+        outdated = load.stored(BUYER_SEGMENTS, like=shape)
+        if not is_whole:
+            due = changes.select("buyer")
+            if not log.latest().endswith(str(day)):
+                rescored = scored(outdated.withColumnRenamed("recency_score", "old_score"))
+                due = load.keep(stack([due, rescored.where("recency_score != old_score").select("buyer")]))
+            outdated = load.keep(load.matching(BUYER_SEGMENTS, due, like=shape))
+            totals = _corrected_totals(load, book, stack([outdated, changes], fill_missing=True))
+        load.append(BUYER_SEGMENTS, scored(totals), deleting=outdated)
+
+    _follow(book, log, change, setting=str(day))
+
+
+def _follow(book: OrderBook, log: LoadLog, change: Callable[[Load, DataFrame, bool], None], setting: str = "") -> None:
+    """Pass the orders that the book added or removed since a follower's latest load to ``change``, with their ``sign``.
+
+    The first time and after a compaction, these are all orders, and the flag says so. Oversized orders
+    are left out. The id of the follower's load records how far the book had come.
+    """
+    latest, loads, compactions = log.latest(), book.log.count(), book.compactions()
+    position = f"_{loads}_{compactions}_{setting}"
+    if latest.endswith(position):
+        return
+    is_whole = not latest or int(latest.split("_")[2]) != compactions
+    orders = book.orders().withColumn("sign", F.lit(1)) if is_whole else book.changes_after(int(latest.split("_")[1]))
+    log.apply(f"{log.count() + 1}{position}", lambda load: change(load, orders.where(~is_oversized()), is_whole))
+
+
+def _buyer_changes(orders: DataFrame) -> DataFrame:
+    """Per buyer of signed orders: what to add to the totals, and the latest date among the orders ``lost``."""
+    changes = orders.groupBy(buyer().alias("buyer")).agg(
+        utc_date(F.max(F.when(F.col("sign") > 0, order_time()))).alias("last_order_date"),
+        F.sum("sign").alias("frequency"),
+        total(F.expr(SIGNED_AMOUNT)).alias("monetary"),
+        utc_date(F.max(F.when(F.col("sign") < 0, order_time()))).alias("lost"),
+    )
+    return changes.where("buyer IS NOT NULL")
 
 
-def _totalled_afresh(buyers: DataFrame, orders: OrderChanges) -> DataFrame:
-    """The ``buyer_totals`` of some buyers over all orders that they have once the changes are made."""
-    theirs = likely_matches(orders.before.withColumn("buyer", buyer()), buyers, ["buyer"])
-    removed = orders.changed.where("sign = -1").select("order_id")
-    kept = join_null_safe(theirs, removed, ["order_id"], "left_anti")
-    remaining = stack([kept, orders.changed.where("sign = 1")], fill_missing=True)
-    return buyer_totals(remaining).join(buyers, "buyer", "left_semi")
+def _corrected_totals(load: Load, book: OrderBook, terms: DataFrame) -> DataFrame:
+    """Add up stored totals and their changes. A buyer who lost an order of their last day has that day looked up anew."""
+    summed = terms.groupBy("buyer").agg(*combined_totals("last_order_date"), F.max("lost").alias("lost"))
+    totals = load.keep(summed.where("frequency > 0").withColumn("is_unsure", F.expr("(lost >= last_order_date) IS TRUE")))
+    unsure = totals.where("is_unsure").drop("last_order_date")
+    if not unsure.isEmpty():
+        orders = book.orders().where(~is_oversized()).select(buyer().alias("buyer"), "order_ts")
+        theirs = look_up(orders, load.keep(unsure.select("buyer")), "buyer", "left_semi")
+        dates = theirs.groupBy("buyer").agg(utc_date(F.max(order_time())).alias("last_order_date"))
+        totals = stack([totals.where("NOT is_unsure"), unsure.join(dates, "buyer", "left")])
+    return totals.select(*BUYER_TOTALS)
 
 
 def tag_orders(
@@ -112,14 +145,16 @@ def tag_orders(
 ) -> StreamingQuery:
     """Append every record with its buyer's account and that account's segment, as they are at the start.
 
-    The static side is computed once rather than for each batch. The join keeps no state, so Spark
-    plans each batch adaptively and splits the partition of a hot buyer.
+    The static side is computed once rather than for each batch. The records of a hot buyer, and those
+    without one, are salted over all tasks.
     """
     segments = segments.select("customer_sk", "segment")
-    accounts = materialize(accounts_by_email(tables).join(segments, "customer_sk", "left"))
-    tagged = (
-        records.withColumns({"buyer": buyer(), "sale_amount": order_amount()})
-        .join(accounts.withColumnRenamed("email", "buyer"), "buyer", "left")
-        .select("order_id", "order_ts", "buyer", "customer_sk", "segment", "sale_amount")
-    )
-    return start_appending(catalog, TAGGED_ORDERS, tagged, every)
+    accounts = accounts_by_email(tables).join(segments, "customer_sk", "left").withColumnRenamed("email", "buyer")
+    accounts = materialize(accounts)
+
+    def change(load: Load, batch: DataFrame) -> None:
+        orders = batch.select("order_id", "order_ts", buyer().alias("buyer"), order_amount().alias("sale_amount"))
+        tagged = look_up(orders, accounts, "buyer")
+        load.append(TAGGED_ORDERS, tagged.select("order_id", "order_ts", "buyer", "customer_sk", "segment", "sale_amount"))
+
+    return start_loads(catalog, TAGGED_ORDERS.name, records, change, every)

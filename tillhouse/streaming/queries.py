@@ -7,6 +7,7 @@ were added meanwhile; without one it starts from an empty catalog in the scratch
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,8 @@ def stream_orders_clean(spark: SparkSession, source: Source, catalog: Catalog |
 
 def stream_hourly_revenue(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Revenue per hour of order time and category, corrected for resent and late orders."""
-    catalog = catalog or Catalog.scratch(spark)
-    orders.keep_hourly_revenue(catalog, _order_records(spark, source)).awaitTermination()
+    catalog, followers = catalog or Catalog.scratch(spark), [orders.update_hourly_revenue]
+    orders.keep_orders_clean(catalog, _order_records(spark, source), followers=followers).awaitTermination()
     return orders.HOURLY_REVENUE.read(catalog)
 
 
@@ -38,9 +39,9 @@ def stream_buyer_rfm(
     spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Running totals and a current segment for every buyer in the order feed."""
-    catalog = catalog or Catalog.scratch(spark)
-    orders.keep_buyer_segments(catalog, _order_records(spark, source), as_of).awaitTermination()
-    return orders.BUYER_SEGMENTS.read(catalog)
+    catalog, followers = catalog or Catalog.scratch(spark), [partial(orders.update_buyer_segments, as_of=as_of)]
+    orders.keep_orders_clean(catalog, _order_records(spark, source), followers=followers).awaitTermination()
+    return orders.BUYER_SEGMENTS.contents(catalog)
 
 
 def stream_buyer_sessions(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def stream_orders_with_segment(
     catalog, tables = catalog or Catalog.scratch(spark), open_tables(spark, source)
     segments = customer_segments(Sales.from_star(tables), as_of)
     orders.tag_orders(catalog, _order_records(spark, source), tables, segments).awaitTermination()
-    return orders.TAGGED_ORDERS.read(catalog)
+    return orders.TAGGED_ORDERS.contents(catalog)
 
 
 def stream_file_gate(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:

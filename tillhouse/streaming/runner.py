@@ -28,7 +28,12 @@ def start_appending(catalog: Catalog, target: Target, stream: DataFrame, every:
 
 
 def start_loads(
-    catalog: Catalog, job: str, stream: DataFrame, change: Callable[[Load, DataFrame], object], every: str | None = None
+    catalog: Catalog,
+    job: str,
+    stream: DataFrame,
+    change: Callable[[Load, DataFrame], object],
+    every: str | None = None,
+    afterwards: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Apply each micro-batch as one load, so that a batch replayed after a stop is not counted twice."""
     log = LoadLog(catalog, job)
@@ -37,6 +42,7 @@ def start_loads(
         if not log.apply(f"batch-{batch_id:010d}", lambda load: change(load, batch)):
             # A stateful stream saves its state only while a batch is read, even one that is not needed.
             batch.write.format("noop").mode("overwrite").save()
+        afterwards()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     has_output = any(load_id.startswith("batch-") for load_id in log.applied())

@@ -15,17 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import MICROS_PER_SECOND, utc_date
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import likely_matches, look_up
+from tillhouse.operators.joins import look_up
 from tillhouse.orders.feed import buyer, order_time
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import LOAD_ID, Load, Target
+from tillhouse.sources.loads import LOAD_NO, Load, Target
+from tillhouse.sources.partitions import only_partitions, partitions_in
 from tillhouse.streaming.runner import start_loads
 
 SESSION_GAP_SECONDS = 30 * 60
 
-SESSIONS = Target("gold", "buyer_sessions", key=("buyer", "session_start"), partition_by=("end_month", LOAD_ID))
+SESSIONS = Target(
+    "gold", "buyer_sessions", key=("buyer", "session_start"), partition_by=("end_month", LOAD_NO), looked_up_by=("buyer",)
+)
 # Which orders a buyer was seen with in which slot, for recounting a session that grows.
-SLOT_ORDERS = Target("silver", "buyer_slot_orders", partition_by=("slot_month", LOAD_ID))
+SLOT_ORDERS = Target("silver", "buyer_slot_orders", partition_by=("slot_month", LOAD_NO), looked_up_by=("buyer", "slot"))
 
 
 def keep_sessions(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -35,7 +38,7 @@ def keep_sessions(catalog: Catalog, records: DataFrame, every: str | None = None
 
 def stored_sessions(catalog: Catalog) -> DataFrame:
     """``buyer``, ``session_start``, ``session_end`` and ``order_count`` of all sessions, open ones included."""
-    return SESSIONS.read(catalog).drop(*SESSIONS.partition_by)
+    return SESSIONS.contents(catalog).drop("end_month")
 
 
 def merge_sessions(load: Load, records: DataFrame) -> None:
@@ -53,10 +56,9 @@ def merge_sessions(load: Load, records: DataFrame) -> None:
         .withColumn("slot", F.explode(F.sequence(_slot("session_start"), _slot("session_end"))))
     )
 
-    new_orders = activity.select("buyer", "slot", "order_id", _month("session_start").alias("slot_month"))
-    first_month = parts.agg(_month(F.min("joint_start"))).scalar()
-    old_orders = load.stored(SLOT_ORDERS, like=new_orders).where(F.col("slot_month") >= first_month)
-    orders = stack([likely_matches(old_orders, slots, ["buyer", "slot"]), new_orders])
+    new_orders = activity.select("buyer", "slot", "order_id", _slot_month(F.col("slot")))
+    months = [] if load.is_first else partitions_in(slots.select(_slot_month(F.col("slot"))), ["slot_month"])
+    orders = stack([only_partitions(load.matching(SLOT_ORDERS, slots, like=new_orders), ["slot_month"], months), new_orders])
     sessions = (
         look_up(orders, slots, ["buyer", "slot"], "inner")
         .groupBy("buyer", "session_start", "session_end")
@@ -72,11 +74,12 @@ def _spans(load: Load, activity: DataFrame) -> DataFrame:
         activity.groupBy("buyer", "slot")
         .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"))
         .drop("slot")
-        .withColumns({"end_month": _month("session_end"), LOAD_ID: F.lit(load.id)})
+        .withColumns({"order_count": F.lit(None).cast("bigint"), "end_month": _month("session_end")})
     )
-    first_month = activity.agg(_month(F.timestamp_seconds((F.min("slot") - 1) * SESSION_GAP_SECONDS))).scalar()
-    recent = load.stored(SESSIONS, like=new).where(F.col("end_month") >= first_month)
-    return stack([new, likely_matches(recent, activity, ["buyer"])]).withColumn("is_new", F.col(LOAD_ID) == load.id)
+    new = load.as_stored(SESSIONS, new)
+    first_month = activity.agg(_slot_month(F.min("slot") - 1)).scalar()
+    recent = load.matching(SESSIONS, activity, like=new).where(F.col("end_month") >= first_month)
+    return stack([new, recent]).withColumn("is_new", F.col(LOAD_NO) == load.number)
 
 
 def _touched_parts(spans: DataFrame) -> DataFrame:
@@ -99,5 +102,9 @@ def _month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def _slot_month(slot: Column) -> Column:
+    return _month(F.timestamp_seconds(slot * SESSION_GAP_SECONDS)).alias("slot_month")
+
+
 def _slot(instant: Column | str) -> Column:
     return F.floor(F.unix_seconds(instant) / SESSION_GAP_SECONDS)
