@@ -179,5 +179,5 @@ def _add_landed_lines(shop: Shop, dice: random.Random) -> None:
         line = json.dumps(record, ensure_ascii=dice.random() < 0.5)
         retyped = json.dumps(record | dice.choice([{"quantity": "two"}, {"quantity": 1.5}, {"unit_price": "9"}]))
         (text,) = dice.choices([line, retyped, line[:40], "  ", "gateway timeout", "[1]"], [80, 8, 4, 3, 3, 2])
-        file = f"orders_2024122{dice.choice([0, 4, 6, 6])}T000000.json"
+        file = f"orders_2024122{dice.choice([0, 4, 6, 6])}T000000.json" if line_no < 195 else "_orders.json"
         shop.add("order_landing", source_file=file, line_no=line_no, line_text=text)

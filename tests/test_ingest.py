@@ -10,10 +10,10 @@ from tests.comparison import rows_of
 from tests.settings import KEEP_PARTITIONS, spark_settings
 from tests.shop import order_record
 from tillhouse.orders.feed import FEED_FIELDS
-from tillhouse.orders.landing import numbered_lines
+from tillhouse.orders.landing import landed_name, numbered_lines
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.loads import LostProgressError
-from tillhouse.streaming.ingest import BRONZE_ORDERS, OrderIngest
+from tillhouse.streaming.ingest import BRONZE_ORDERS, LANDED_FIELDS, OrderIngest
 
 
 @pytest.fixture
@@ -91,13 +91,43 @@ def test_new_fields_widen_the_table_without_reloading_or_retyping(ingest):
     ingest.run()
     land(ingest, "b.json", order_record("new", gift_wrap=False, fee=4.5, Quantity="x", _own=1, unused=None))
     land(ingest, "c.json", order_record("odd", quantity="many", fee=4))
-    ingest.adopt_new_fields()
-    assert ingest.schema.current() == FEED_FIELDS | {"fee": "double", "gift_wrap": "boolean"}
+    assert ingest.adopt_new_fields() == {"quantity": ("bigint", "string")}
+    added = {"Quantity": "string", "_own": "bigint", "fee": "double", "gift_wrap": "boolean"}
+    assert ingest.schema.current() == FEED_FIELDS | added
 
     ingest.run()
     table = ingest.catalog.spark.table(ingest.catalog.bronze.qualified(BRONZE_ORDERS.name))
-    assert rows_of(table, "order_id", "quantity", "fee", "gift_wrap") == [
-        ("new", 1, 4.5, False),
-        ("odd", None, 4.0, None),
-        ("old", 1, None, None),
+    assert rows_of(table, "order_id", "quantity", "fee", "gift_wrap", "field_Quantity", "field__own") == [
+        ("new", 1, 4.5, False, "x", 1),
+        ("odd", None, 4.0, None, None, None),
+        ("old", 1, None, None, None, None),
     ]
+
+
+def test_adoption_reads_each_file_once_and_reports_a_type_that_no_longer_fits(ingest, caplog):
+    ingest.add_fields({"tip": "double"})
+    land(ingest, "a.json", {"fee": 1, "tip": 1, "source_file": "theirs"})
+    assert ingest.adopt_new_fields() == {}
+    land(ingest, "b.json", {"fee": 1.5, "tip": 1.5})
+    assert ingest.adopt_new_fields() == {"fee": ("bigint", "double")} and "fee is read as bigint" in caplog.text
+    assert rows_of(LANDED_FIELDS.read(ingest.catalog), "value_count") == [(1,), (2,), (2,)]
+    ingest.run()
+    assert rows_of(ingest.table(), "tip", "source_file", "_source_file") == [(1, "theirs", "a.json"), (1.5, None, "b.json")]
+
+
+def test_files_that_spark_would_hide_are_escaped_or_reported(ingest, caplog):
+    names = [".a.json", "_orders.json", "b:[1]+ü.json", "c._COPYING_", "~~d~~"]
+    for name in names:
+        land(ingest, landed_name(name), order_record(name))
+    land(ingest, "day/_missed.json", order_record("missed"))
+    ingest.run()
+    assert rows_of(ingest.table(), "order_id", "_source_file") == list(zip(names, names, strict=True))
+    assert caplog.text.count("is not loaded") == 1 and "day/_missed.json" in caplog.text
+
+
+def test_whole_paths_tell_files_of_one_name_apart(spark, ingest):
+    files = [land(ingest, f"day {day}/orders.json", order_record("a")) for day in (1, 2)]
+    OrderIngest(ingest.catalog, ingest.landing, with_path=True).run()
+    OrderIngest(ingest.catalog, ingest.landing).run()
+    assert rows_of(ingest.table(), "_source_path") == [(f"file:{file}",) for file in files]
+    assert rows_of(numbered_lines(spark, ingest.landing, with_path=True), "line_no") == [(1,), (1,)]

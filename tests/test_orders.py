@@ -28,6 +28,9 @@ LINES = [
     ('{"order_id": {"n":1}}', '{"n":1}', None, None, False),
     ('{"order_id": "a", "quantity": "2", "unit_price": 1}', "a", None, 1.0, True),
     ('{"order_id": "a", "quantity": 2.0}', "a", None, None, True),
+    ('{"order_id": "a", "quantity": 1e2, "unit_price": 1e999}', "a", None, float("inf"), True),
+    ('{"order_id":"a","quantity":{"x":1,"x":2},"unit_price":2}', "a", None, 2.0, True),
+    ('{"quantity":[{"x":1,"x":2},3],"order_id":["s","\\"s"],"_seal":1}', '["s","\\"s"]', None, None, True),
     ('{"order_id": "a", "quantity": 9223372036854775808}', "a", None, None, True),
     ('{"order_id": "a", "quantity": 1, "unit_price": "1.5"}', "a", 1, None, True),
     ('{"order_id": "a", "quantity": true, "unit_price": [1]}', "a", None, None, True),
@@ -136,9 +139,9 @@ def test_a_merge_inserts_replaces_deletes_and_remembers_rejected_orders(spark, c
         order_record("revived", EARLY, quantity=2),
         order_record("new", None, quantity=2),
     ]
-    book.merge("history", records(spark, *history))
+    book.merge(records(spark, *history))
     for load_id in ("arrivals", "the-same-again"):
-        book.merge(load_id, records(spark, *arrivals))
+        book.merge(records(spark, *arrivals), load_id)
         expected = [("kept", 1), ("new", 2), ("replaced", 2), ("revived", 2)]
         assert rows_of(book.orders(), "order_id", "quantity") == expected
 
@@ -150,5 +153,23 @@ def test_merged_orders_do_not_depend_on_how_records_fall_into_batches(spark, awk
     random.Random(seed).shuffle(rows)
     book = OrderBook(catalog)
     for batch in range(3):
-        book.merge(str(batch), records(spark, *rows[batch::3]))
+        book.merge(records(spark, *rows[batch::3]))
     assert_same_rows(book.orders(), clean_orders(feed))
+
+
+def test_a_repeated_key_inside_a_value_hides_no_field(spark):
+    lines = small_frame(spark, [("a.json", 1, '{"meta":{"x":1,"x":2},"z":1}')], SCHEMAS["order_landing"])
+    assert rows_of(infer_fields(lines)) == [("meta", "struct", 1, "a.json"), ("z", "bigint", 1, "a.json")]
+
+
+def test_overtaking_an_order_in_every_month_rewrites_no_file(spark, catalog, like_a_cluster):
+    def monthly(name, day):
+        return [order_record(f"{name}{month}", f"2024-{month:02}-{day}T10:00:00Z") for month in range(1, 13)]
+
+    book = OrderBook(catalog)
+    book.merge(records(spark, *monthly("stays", 20), *monthly("moves", 20)))
+    before = set(book.clean.appended.read(catalog).inputFiles())
+    book.merge(records(spark, *monthly("moves", 10)))
+    assert before < set(book.clean.appended.read(catalog).inputFiles())
+    assert rows_of(book.changes_after(1).groupBy("sign").count()) == [(-1, 12), (1, 12)]
+    assert_same_rows(book.orders(), clean_orders(records(spark, *monthly("stays", 20), *monthly("moves", 10))))

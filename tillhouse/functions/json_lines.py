@@ -2,47 +2,75 @@
 
 Spark's JSON reader is forgiving: it takes single quotes, ignores whatever follows the first value,
 and does not say which field had the wrong type. A feed that is audited line by line needs all three
-to be visible.
+to be visible. So every value is read as text, after a mark has been put at the start of each JSON
+string. The mark tells ``"2"`` from ``2``, and nested values need not be parsed at all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+MARK = "s"
 SEAL = "_seal"
 
 
-def json_object(line: str, shape: StructType | MapType) -> Column:
-    """The object on a line, or null unless the line is exactly one complete JSON object.
+def json_fields(line: str, names: Sequence[str]) -> Column:
+    """The marked values of some fields of a line's object, as a struct with the fields ``0``, ``1`` and so on.
+
+    Names are compared exactly. The struct is null unless the line is exactly one complete JSON object.
+    """
+    shape = _texts([*(MARK + name for name in names), SEAL])
+    return _json_object(line, shape).cast(_texts(map(str, range(len(shape)))))
+
+
+def json_entries(line: str) -> Column:
+    """``json_fields`` for whatever fields there are, as a map from marked names to marked values."""
+    return _json_object(line, MapType(StringType(), StringType()))
 
-    The line is parsed as the first element of an array whose second element holds the line's hash.
-    The parser finds that hash in its place only if nothing is missing from the line and nothing
-    trails it.
+
+def json_kind(marked: Column) -> Column:
+    """The kind of a marked value: bigint, double, boolean, struct, array or string; null for a JSON null.
+
+    Only integers that fit 64 bits are bigint. ``2.0`` and ``1e2`` are doubles.
+    """
+    return (
+        F.when(marked.startswith(MARK), "string")
+        .when(marked.startswith("{"), "struct")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(~marked.contains(".") & marked.try_cast("bigint").isNotNull(), "bigint")
+        .when(marked.isNotNull(), "double")
+    )
+
+
+def json_text(marked: Column) -> Column:
+    """The content of a marked string, and the JSON text of any other value."""
+    nested = F.regexp_replace(marked, f'"{MARK}{JSON_STRING[1:]}', '"$1"')
+    return F.when(marked.startswith(MARK), F.substr(marked, F.lit(2))).otherwise(nested)
+
+
+def _json_object(line: str, shape: StructType | MapType) -> Column:
+    """The line is parsed as the first element of an array whose second element holds the line's hash.
+
+    The parser finds that hash in its place only if nothing is missing from the line and nothing trails it.
     """
-    if isinstance(shape, StructType):
-        shape = StructType([*shape, StructField(SEAL, StringType())])
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
+    marked = F.regexp_replace(line, JSON_STRING, f'"{MARK}$1"')
+    sealed = F.concat(F.lit("["), marked, F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]'))
 
     def is_complete(elements: Column) -> Column:
-        return (F.size(elements) == 2) & (F.get(elements, 1)[SEAL].cast("string") == seal)
+        return (F.size(elements) == 2) & (F.get(elements, 1)[SEAL] == seal)
 
     # As the argument of a lambda, the parsed line is computed once however often it is used.
     complete = F.filter(F.array(F.from_json(sealed, ArrayType(shape), STRICT_JSON)), is_complete)
     return F.get(F.get(complete, 0), 0)
 
 
-def json_kind(value: Column) -> Column:
-    """The kind of a variant: bigint, double, boolean, struct, array or string; null for a JSON null.
-
-    Only integers that fit 64 bits are bigint. ``2.0`` and ``1e2`` are doubles.
-    """
-    kinds = F.expr(
-        "map('BIGINT', 'bigint', 'DECIMAL', 'double', 'DOUBLE', 'double', 'BOOLEAN', 'boolean',"
-        " 'OBJECT', 'struct', 'ARRAY', 'array', 'STRING', 'string')"
-    )
-    bare_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.try_element_at(kinds, bare_type)
+def _texts(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

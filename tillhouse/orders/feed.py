@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tillhouse.functions.dates import iso_instant
-from tillhouse.functions.json_lines import json_kind, json_object
+from tillhouse.functions.json_lines import json_fields, json_kind, json_text
 from tillhouse.functions.text import folded, has_content
 
 # The fields of an order record, in column order, with their types.
@@ -47,24 +46,37 @@ def buyer() -> Column:
     return folded("customer_email")
 
 
+def column_names(fields: Iterable[str]) -> list[str]:
+    """The column of each field: its own name, with ``field_`` put before it for as long as that is not free.
+
+    Spark ignores case in column names, and those that start with an underscore are reserved for lineage.
+    A column never changes its name when further fields follow.
+    """
+    columns = {}
+    for name in fields:
+        while not name or name.startswith("_") or name.lower() in columns:
+            name = f"field_{name}"
+        columns[name.lower()] = name
+    return list(columns.values())
+
+
 def parse_lines(lines: DataFrame, *carried: str, fields: Mapping[str, str] = FEED_FIELDS) -> DataFrame:
     """One record per ``line_text`` that is not blank: the fields, ``_corrupt_record`` and the carried columns.
 
     No line is lost. One that is not a complete JSON object has all fields null, a value of the wrong
     type is null on its own, and in both cases ``_corrupt_record`` holds the line. Works on streams.
     """
-    shape = StructType(
-        [StructField(name, VariantType() if kind in ACCEPTED_KINDS else StringType()) for name, kind in fields.items()]
-    )
-    parsed = lines.where(has_content("line_text")).withColumn("_record", json_object("line_text", shape))
+    parsed = lines.where(has_content("line_text")).withColumn("_record", json_fields("line_text", list(fields)))
 
     record = F.col("_record")
     columns, faulty = [], record.isNull()
-    for name, kind in fields.items():
-        value = record[name]
+    for position, (name, kind) in enumerate(zip(column_names(fields), fields.values(), strict=True)):
+        value = record[str(position)]
         if kind in ACCEPTED_KINDS:
             accepted = json_kind(value).isin(ACCEPTED_KINDS[kind])
             faulty |= ~accepted
-            value = F.when(accepted, value.try_cast(kind))
-        columns.append(value.alias(name))
+            # A number beyond the range of doubles comes back as "Infinity", in quotes.
+            columns.append(F.when(accepted, F.btrim(value, F.lit('"')).try_cast(kind)).alias(name))
+        else:
+            columns.append(json_text(value).alias(name))
     return parsed.select(*columns, F.when(faulty, F.col("line_text")).alias(CORRUPT_RECORD), *carried)

@@ -8,10 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, VariantType
 
-from tillhouse.functions.json_lines import json_kind, json_object
-from tillhouse.orders.feed import FEED_FIELDS
+from tillhouse.functions.json_lines import json_entries, json_kind, json_text
+from tillhouse.orders.feed import ACCEPTED_KINDS, FEED_FIELDS
 from tillhouse.sources.catalog import Layer
 from tillhouse.sources.files import SharedPath
 
@@ -24,17 +23,26 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     ``data_type`` is the kind that all non-null values share. Integers widen to double, and any other
     mix falls back to string. ``first_file`` shows when a field began to carry values.
     """
-    record = json_object("line_text", MapType(StringType(), VariantType()))
-    entries = lines.withColumn("record", record).selectExpr(
+    entries = lines.withColumn("record", json_entries("line_text")).selectExpr(
         "source_file", "map_keys(record) AS names", "posexplode(record) AS (at, field_name, value)"
     )
     # A field that is repeated within a line counts once, with its last value, as when it is loaded.
     last_entries = entries.where("NOT array_contains(slice(names, at + 2, size(names)), field_name)")
-    values = last_entries.select("source_file", "field_name", json_kind(F.col("value")).alias("kind"))
-    fields = values.groupBy("field_name").agg(
-        F.expr("sort_array(collect_set(kind)) AS kinds"),
-        F.expr("count(kind) AS value_count"),
-        F.expr("min(source_file) FILTER (WHERE kind IS NOT NULL) AS first_file"),
+    values = last_entries.select(
+        json_text(F.col("field_name")).alias("field_name"),
+        json_kind(F.col("value")).alias("data_type"),
+        F.expr("bigint(value IS NOT NULL) AS value_count"),
+        F.col("source_file").alias("first_file"),
+    )
+    return combined_fields(values)
+
+
+def combined_fields(findings: DataFrame) -> DataFrame:
+    """What ``infer_fields`` gives for all lines together, from what it gives for parts of them."""
+    fields = findings.groupBy("field_name").agg(
+        F.expr("sort_array(collect_set(data_type) FILTER (WHERE value_count > 0)) AS kinds"),
+        F.expr("sum(value_count) AS value_count"),
+        F.expr("min(first_file) FILTER (WHERE value_count > 0) AS first_file"),
     )
     return fields.selectExpr(
         "field_name",
@@ -64,22 +72,23 @@ class SavedSchema:
 
     def current(self) -> dict[str, str]:
         for name in reversed(self.folder.names()):
-            if text := (self.folder / name).read_text():
-                return json.loads(text)
+            if fields := (self.folder / name).read_json():
+                return fields
         return self._save(FEED_FIELDS)
 
     def widen(self, fields: Mapping[str, str]) -> dict[str, str]:
-        """Add the fields that are new; known ones keep their type and place.
-
-        Spark ignores case in column names, so a name that differs from a known one only in case is
-        not new. Names that start with an underscore are reserved for lineage.
-        """
+        """Add the fields that are new; known ones keep their type and place."""
         current = self.current()
-        widened = dict(current)
-        for name, kind in fields.items():
-            if name and not name.startswith("_") and name.lower() not in map(str.lower, widened):
-                widened[name] = kind
-        return current if widened == current else self._save(widened)
+        new = {name: kind for name, kind in fields.items() if name not in current}
+        return self._save(current | new) if new else current
+
+    def conflicts(self, fields: Mapping[str, str]) -> dict[str, tuple[str, str]]:
+        """The saved and the given type of each field whose saved type does not take all values of the given one."""
+        return {
+            name: (saved, fields[name])
+            for name, saved in self.current().items()
+            if name in fields and saved in ACCEPTED_KINDS and fields[name] not in ACCEPTED_KINDS[saved]
+        }
 
     def _save(self, fields: Mapping[str, str]) -> dict[str, str]:
         (self.folder / f"{len(self.folder.names()):06d}.json").write_text(json.dumps(fields))

@@ -1,16 +1,37 @@
-"""Read the raw lines of the order files in a landing folder, with all its subfolders."""
+"""Read the raw lines of the order files in a landing folder, with all its subfolders.
+
+Spark cannot read every file: it takes names that start with ``_`` or ``.`` for unfinished work. Such a
+file has to land under its ``landed_name``, and ``skipped_files`` finds those that did not.
+"""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import ranked
+from tillhouse.sources.files import SharedPath
 from tillhouse.sources.tables import file_stream_options
 
+HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
+ESCAPED_NAME = r"^~~((?:[\w.~-]|%[0-9A-F]{2})*)~~$"
+
+
+def landed_name(name: str) -> str:
+    """A name for a file that Spark reads, and from which ``source_file`` gives the original one back."""
+    return name if re.fullmatch(r"[A-Za-z0-9][\w.-]*(?<!_)", name, re.ASCII) else f"~~{quote(name, safe='')}~~"
+
+
+def skipped_files(spark: SparkSession, landing: str) -> list[str]:
+    """The folders and non-empty files in a landing folder that are not read because of their names."""
+    return [path for path in SharedPath(spark, landing).find(HIDDEN_NAMES) if not path.endswith(".crc")]
+
 
 def read_lines(spark: SparkSession, landing: str, *also: Column) -> DataFrame:
-    """The ``source_file`` and ``line_text`` of every line that has landed."""
+    """The ``source_file``, its whole ``source_path`` and the ``line_text`` of every line that has landed."""
     return spark.read.text(landing, recursiveFileLookup=True).select(*_line_columns(), *also)
 
 
@@ -20,18 +41,21 @@ def stream_lines(spark: SparkSession, landing: str, max_files_per_batch: int | N
     return reader.text(landing, recursiveFileLookup=True).select(*_line_columns())
 
 
-def numbered_lines(spark: SparkSession, landing: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, landing: str, with_path: bool = False) -> DataFrame:
     """``read_lines`` with each line's ``line_no`` from 1, which makes the table ``order_landing``.
 
     A large file is read in blocks, each by its own task and in order. Files of one name in several
-    subfolders are numbered through as one.
+    subfolders are numbered through as one, unless ``with_path`` makes ``source_file`` the whole path.
     """
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = ranked(read_lines(spark, landing, place.alias("place")), ["place"], "line_no", by=["source_file"])
-    return lines.selectExpr("source_file", "int(line_no) AS line_no", "line_text")
+    file = "source_path" if with_path else "source_file"
+    lines = read_lines(spark, landing, place.alias("place")).selectExpr(f"{file} AS source_file", "line_text", "place")
+    numbered = ranked(lines, ["place"], "line_no", by=["source_file"])
+    return numbered.selectExpr("source_file", "int(line_no) AS line_no", "line_text")
 
 
 def _line_columns() -> list[Column]:
-    # Spark reports the name in URI encoding, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return [name.alias("source_file"), F.col("value").alias("line_text")]
+    # Spark reports names in URI encoding, in which a plus sign stands for itself.
+    name, path = (F.url_decode(F.replace(f"_metadata.file_{part}", F.lit("+"), F.lit("%2B"))) for part in ("name", "path"))
+    original = F.coalesce(F.when(name.rlike(ESCAPED_NAME), F.try_url_decode(F.regexp_extract(name, ESCAPED_NAME, 1))), name)
+    return [original.alias("source_file"), path.alias("source_path"), F.col("value").alias("line_text")]

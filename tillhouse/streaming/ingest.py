@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.frames import stack
 from tillhouse.orders.feed import parse_lines
-from tillhouse.orders.fields import SavedSchema, stored_fields
-from tillhouse.orders.landing import read_lines, stream_lines
+from tillhouse.orders.fields import SavedSchema, combined_fields, infer_fields
+from tillhouse.orders.landing import skipped_files, stream_lines
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import Target
-from tillhouse.streaming.runner import start_appending
+from tillhouse.sources.loads import Load, Target
+from tillhouse.streaming.runner import start_appending, start_loads
+
+log = logging.getLogger(__name__)
 
 BRONZE_ORDERS = Target("bronze", "web_orders_stream")
+LANDED_FIELDS = Target("bronze", "landed_order_fields")
+SOURCE_PATH = "_source_path"
 # More fields than this suggests data used as field names, which must not become columns.
 MAX_FEED_FIELDS = 1_000
 
@@ -24,11 +30,13 @@ class OrderIngest:
     """The load from one landing folder, with all its subfolders, into the bronze order table.
 
     Files are taken as immutable: one that is rewritten under its old name is not read again.
+    Once a load has run ``with_path``, records also carry the whole path of their file.
     """
 
-    def __init__(self, catalog: Catalog, landing: str):
+    def __init__(self, catalog: Catalog, landing: str, with_path: bool = False):
         self.catalog = catalog
         self.landing = landing
+        self.with_path = with_path or (BRONZE_ORDERS.name in catalog.bronze and SOURCE_PATH in self.table().columns)
         self.schema = SavedSchema(catalog.job_folder(BRONZE_ORDERS.name) / "schema")
 
     def run(self) -> int:
@@ -37,9 +45,12 @@ class OrderIngest:
         return self.table().count()
 
     def start(self, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
-        """Start the load from where the last one stopped, with the saved fields."""
-        lines = stream_lines(self.catalog.spark, self.landing, max_files_per_batch)
-        records = with_lineage(parse_lines(lines, "source_file", fields=self.schema.current()))
+        """Start the load from where the last one stopped, with the saved fields. Unreadable names are logged."""
+        for path in skipped_files(self.catalog.spark, self.landing):
+            log.warning("%s is not loaded: Spark skips names that start with '_' or '.'. Rename it", path)
+        lines = with_lineage(stream_lines(self.catalog.spark, self.landing, max_files_per_batch))
+        lineage = ["_ingested_at", "_source_file", *[SOURCE_PATH] * self.with_path]
+        records = parse_lines(lines, *lineage, fields=self.schema.current())
         return start_appending(self.catalog, BRONZE_ORDERS, records, every)
 
     def table(self) -> DataFrame:
@@ -50,17 +61,34 @@ class OrderIngest:
         """Read further fields, given with their types, from the next start on. Old files are not reloaded."""
         self.schema.widen(fields)
 
-    def adopt_new_fields(self) -> None:
-        """``add_fields`` for every field that has a value in any landed file, with its inferred type."""
-        lines = read_lines(self.catalog.spark, self.landing)
-        inferred = stored_fields(self.catalog.bronze, lines, infer_again=True).where("value_count > 0")
-        fields = inferred.select("field_name", "data_type").orderBy("field_name").take(MAX_FEED_FIELDS + 1)
+    def adopt_new_fields(self) -> dict[str, tuple[str, str]]:
+        """``add_fields`` for every field that has a value in any landed file, with its inferred type.
+
+        Only the files that no earlier call has seen are read. A field keeps the type that it was added
+        with, so add a wider one first where the first values mislead. Logs and returns the saved and the
+        inferred type of the fields that have values which their saved type does not take.
+        """
+
+        def change(load: Load, lines: DataFrame) -> None:
+            found = infer_fields(lines)
+            load.replace(LANDED_FIELDS, combined_fields(stack([load.stored(LANDED_FIELDS, like=found), found])))
+
+        lines = stream_lines(self.catalog.spark, self.landing)
+        start_loads(self.catalog, LANDED_FIELDS.name, lines, change).awaitTermination()
+        if LANDED_FIELDS.name not in self.catalog.bronze:
+            return {}
+        inferred = LANDED_FIELDS.read(self.catalog).where("value_count > 0")
+        fields = dict(inferred.select("field_name", "data_type").orderBy("field_name").take(MAX_FEED_FIELDS + 1))
         if len(fields) > MAX_FEED_FIELDS:
             raise ValueError(f"the feed has more than {MAX_FEED_FIELDS} fields; name the wanted ones with add_fields")
-        self.add_fields(dict(fields))
+        self.add_fields(fields)
+        conflicts = self.schema.conflicts(fields)
+        for name, (saved, found) in conflicts.items():
+            log.warning("the field %s is read as %s, but its values need %s; see _corrupt_record", name, saved, found)
+        return conflicts
 
 
-def with_lineage(records: DataFrame) -> DataFrame:
-    """Say of each record when it was loaded and from which ``source_file``."""
-    lineage = {"_ingested_at": F.current_timestamp(), "_source_file": F.col("source_file")}
-    return records.withColumns(lineage).drop("source_file")
+def with_lineage(lines: DataFrame) -> DataFrame:
+    """Say of each line when it was loaded and from which file, under names that no field of the feed can take."""
+    renamed = lines.withColumnsRenamed({"source_file": "_source_file", "source_path": SOURCE_PATH})
+    return renamed.withColumn("_ingested_at", F.current_timestamp())
