@@ -1,5 +1,6 @@
 """The command line runs each job and reports failures through its exit status."""
 
+import inspect
 import json
 from datetime import date
 from pathlib import Path
@@ -94,8 +95,11 @@ def test_a_damaged_line_is_quarantined_with_its_place(run, catalog, landing):
 
 
 def test_a_refresh_and_the_jobs_that_build_on_it(run, catalog, source, landing, tmp_path):
-    assert run("refresh", "--source", source, "--landing", landing, "--min-rows", 1, "--max-row-loss", 0.5) == 0
-    assert [run("follow-orders", job) for job in ORDER_STREAMS] == [0] * len(ORDER_STREAMS)
+    feed = ["--landing", landing, "--adopt-new-fields", "--field", "fee", "double"]
+    assert run("refresh", "--source", source, *feed, "--min-rows", 1, "--max-row-loss", 0.5) == 0
+    assert rows_of(catalog.bronze["web_orders_stream"], "gift_wrap", "fee") == [(True, None)]
+    assert run("follow-orders", *ORDER_STREAMS) == 0
+    assert rows_of(catalog.gold["buyer_rfm_segments"], "monetary") == rows_of(catalog.gold["hourly_order_revenue"], "revenue")
     assert rows_of(catalog.silver["web_orders_tagged"], "order_id", "customer_sk") == [("a", 1)]
 
     delivery = Shop(tmp_path / "delivery", calendar=False)
@@ -116,6 +120,28 @@ def test_a_refresh_and_the_jobs_that_build_on_it(run, catalog, source, landing,
     assert rows_of(catalog.gold["revenue_by_category_channel_current"], "total_revenue") == [(money(60),)]
 
 
+def test_no_named_query_takes_refused_sales_into_silver_or_gold(run, catalog, shop, source):
+    assert run("refresh", "--source", source, "--min-rows", 1, "--max-row-loss", 0.5) == 0
+    assert run("merge-sales", "history", "--source", source) == 0
+    stored = [(layer, table) for layer in (catalog.silver, catalog.gold) for table in layer.tables()]
+    before = [rows_of(layer[table]) for layer, table in stored]
+
+    shop.sale(amount=-500)
+    assert run("refresh", "--source", shop.save(), "--min-rows", 1, "--max-row-loss", 0.5) == 1
+    assert run("query", "stream_revenue_by_category_channel") == 1
+    for name, query in named_queries().items():
+        if "catalog" in inspect.signature(query).parameters:
+            assert run("query", name, "--source", source) == 0, name
+    assert [rows_of(layer[table]) for layer, table in stored] == before
+
+
+def test_any_setting_of_a_query_can_be_given(spark, source, tmp_path):
+    output = str(tmp_path / "result")
+    cut_points = ["--set", "cut_points", '{"monetary": [1, 2, 3, 4]}']
+    assert main(["query", "rfm_custom_cut_points", "--source", source, *cut_points, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "monetary_score") == [(5,)]
+
+
 def test_a_named_query_takes_its_settings_and_stores_its_result(spark, source, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "rfm_metrics", "--source", source, "--as-of", "2024-12-03", "--output", output]) == 0
@@ -128,6 +154,8 @@ def test_a_named_query_takes_its_settings_and_stores_its_result(spark, source, t
         ["bronze"],
         ["gold", "--recency", 4, 3, 2, 1],
         ["query", "sales_enriched", "--source", "anywhere", "--score-only"],
+        ["query", "sales_enriched", "--source", "anywhere", "--set", "count", "3"],
+        ["query", "rfm_metrics", "--source", "anywhere", "--set", "as_of", "soon"],
         ["query", "no_such_query", "--source", "anywhere"],
     ],
 )

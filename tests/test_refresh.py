@@ -21,6 +21,7 @@ from tillhouse.reports import daily
 from tillhouse.reports.duckdb_sql import DAILY_SALES_KPI, REVENUE_BY_CATEGORY_CHANNEL
 from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE, GOLD_SEGMENTS, GOLD_TABLES
 from tillhouse.rfm.duckdb_sql import CUSTOMER_RFM_SEGMENTS
+from tillhouse.rfm.scoring import customer_totals
 from tillhouse.sales.duckdb_sql import SALES_ENRICHED
 from tillhouse.sales.enrich import SILVER_SALES, enriched_sales
 from tillhouse.sales.totals import Sales
@@ -110,18 +111,29 @@ def test_tasks_that_fail_halfway_and_run_again_count_no_row_twice(spark, catalog
     assert catalog.bronze["store_sales"].count() == 1000
 
 
-@pytest.mark.parametrize("name", ["daily_kpi_late_merge", "rfm_incremental_merge", "rfm_segment_history"])
-def test_applying_the_same_loads_again_changes_nothing(spark, awkward, catalog, name):
+def test_running_totals_are_exact_over_any_loads_and_their_repeats(spark, awkward, catalog):
+    sales = Sales.from_source(spark, awkward)
+    for channel in ("web", "store", "web", "catalog", "store"):
+        delivery = replace(sales, lines=sales.lines.where(f"channel = '{channel}'"))
+        kpi_merge.merge_daily_kpi(catalog, channel, delivery)
+        rfm_merge.merge_customer_totals(catalog, channel, delivery, YEAR_END)
+    assert_same_rows(kpi_merge.kpi_with_changes(catalog, "catalog").drop("change_type"), daily.sales_kpi(sales))
+    totals = customer_totals(sales)
+    assert_same_rows(rfm_merge.CUSTOMER_STATE.read(catalog).select(*totals.columns), totals)
+
+
+def test_the_segment_history_of_a_catalog_comes_from_silver_and_can_be_repeated(spark, awkward, empty, catalog):
+    catalog.silver.write(SILVER_SALES, enriched_sales(ParquetFolder(spark, awkward)))
     for _ in range(2):
-        result = getattr(queries, name)(spark, awkward, catalog=catalog)
-    assert_matches_sql(result, awkward, getattr(duckdb_sql, name.upper()))
+        result = queries.rfm_segment_history(spark, empty, catalog=catalog)
+    assert_matches_sql(result, awkward, duckdb_sql.RFM_SEGMENT_HISTORY)
 
 
-def test_customers_count_once_per_day_over_any_number_of_loads(spark, awkward, catalog):
-    sales = Sales.from_source(spark, awkward)
-    for channel in ("web", "store", "catalog"):
-        kpi_merge.merge_daily_kpi(catalog, channel, replace(sales, lines=sales.lines.where(f"channel = '{channel}'")))
-    assert_same_rows(kpi_merge.kpi_with_changes(catalog, "catalog").drop("change_type"), daily.sales_kpi(sales))
+def test_a_second_upsert_takes_the_lines_that_landed_meanwhile(spark, shop, catalog):
+    for name in "ab":
+        shop.add("order_landing", source_file=name, line_no=1, line_text=json.dumps(order_record(name)))
+        result = queries.orders_clean_upsert(spark, shop.save(), catalog=catalog)
+    assert rows_of(result, "order_id") == [("a",), ("b",)]
 
 
 def test_a_further_month_end_closes_changed_periods_only(spark, shop, catalog):
@@ -159,3 +171,11 @@ def test_a_repair_rewrites_one_month_and_can_be_repeated(spark, shop, catalog):
         stored = rows_of(silver[SILVER_SALES], "sale_month", "sale_amount")
         assert stored == [(date(2024, 6, 1), money(7)), (date(2024, 7, 1), money(3))]
     assert all(Path(file.removeprefix("file://")).exists() for file in july_files)
+
+
+def test_a_repair_that_brings_a_negative_amount_is_refused(spark, shop, catalog, small_refresh):
+    small_refresh.run(last="silver")
+    shop.sale(amount=-5)
+    with pytest.raises(QualityGateError, match="sale_amount"):
+        backfill.repair_month(catalog.silver, ParquetFolder(spark, shop.save()), date(2024, 12, 1))
+    assert rows_of(catalog.silver[SILVER_SALES], "sale_amount") == [(money(10),)]

@@ -16,9 +16,12 @@ from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, METRICS
 from tillhouse.session import session_builder
 from tillhouse.sources.catalog import LAYERS, MissingTableError, SchemaChangeError
 from tillhouse.sources.loads import LostProgressError
+from tillhouse.sources.tables import NotAStreamError
 
 # Failures whose message says all that an operator needs, without a stack trace.
-EXPECTED_FAILURES = (QualityGateError, SchemaChangeError, MissingTableError, LostProgressError)
+EXPECTED_FAILURES = (QualityGateError, SchemaChangeError, MissingTableError, LostProgressError, NotAStreamError)
+# An option that takes two values and may be repeated.
+PAIRS = {"nargs": 2, "action": "append", "default": []}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -53,15 +56,12 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    refresh = add(commands.refresh, _catalog, _source, _limits, _by_month, _as_of, _cut_points)
+    refresh = add(commands.refresh, _catalog, _source, _feed_fields, _limits, _by_month, _as_of, _cut_points)
     refresh.add_argument("--landing", metavar="FOLDER", help="where JSON order files land; without it none are loaded")
     refresh.add_argument("--from", dest="first", choices=LAYERS, default="bronze", help="resume at this stage")
 
     add(commands.bronze, _catalog, _source)
-
-    ingest = add(commands.ingest, _catalog, _landing, _every)
-    ingest.add_argument("--adopt-new-fields", action="store_true", help="first add columns for the feed's new fields")
-
+    add(commands.ingest, _catalog, _landing, _feed_fields, _every)
     add(commands.silver, _catalog, _limits, _by_month)
     add(commands.gold, _catalog, _as_of, _cut_points)
 
@@ -69,7 +69,7 @@ def build_parser() -> ArgumentParser:
     check.add_argument("subject", choices=("tables", "orders"), help="the copied tables or the loaded orders")
     _limits(check, FEED_LIMITS)
 
-    add(commands.quarantine, _catalog, _landing)
+    add(commands.quarantine, _catalog, _landing, _with_path)
 
     merge = add(commands.merge_sales, _catalog, _source, _as_of)
     merge.add_argument("load_id", help="the name of the delivery; one that was merged before is skipped")
@@ -79,8 +79,10 @@ def build_parser() -> ArgumentParser:
 
     repair = add(commands.repair_month, _catalog)
     repair.add_argument("day", type=date.fromisoformat, help="any day of the month, as YYYY-MM-DD")
+    repair.add_argument("--allow-negative", action="store_true", help="accept a month with negative amounts")
 
-    add(commands.follow_orders, _catalog, _as_of, _every).add_argument("job", choices=commands.ORDER_STREAMS)
+    follow = add(commands.follow_orders, _catalog, _as_of, _every)
+    follow.add_argument("jobs", nargs="+", choices=commands.ORDER_STREAMS)
     add(commands.follow_sales, _catalog, _source, _every)
     add(commands.compact, _catalog)
     add(commands.tables, _catalog)
@@ -91,6 +93,7 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--output", metavar="FOLDER", help="write the result to this new folder, as Parquet")
     query.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
     query.add_argument("--score-only", action="store_true", help="use the model stored in the catalog")
+    query.add_argument("--set", metavar=("NAME", "VALUE"), help="a further setting, such as: count 20", **PAIRS)
 
     subcommands.add_parser("queries", help="List the named queries.")
     return parser
@@ -110,11 +113,9 @@ def _source(command: ArgumentParser) -> None:
     place.add_argument("--source-database", metavar="NAME", help="a database in Spark's catalog")
     group.add_argument(
         "--source-table",
-        nargs=2,
-        action="append",
-        default=[],
         metavar=("OURS", "THEIRS"),
         help="a table that has another name in that database, such as: item_dim item",
+        **PAIRS,
     )
 
 
@@ -122,6 +123,17 @@ def _landing(command: ArgumentParser) -> None:
     command.add_argument("--landing", metavar="FOLDER", required=True, help="where JSON order files land")
 
 
+def _feed_fields(command: ArgumentParser) -> None:
+    group = command.add_argument_group("columns of the loaded orders")
+    group.add_argument("--adopt-new-fields", action="store_true", help="first add columns for the feed's new fields")
+    group.add_argument("--field", metavar=("NAME", "TYPE"), help="add a field of this type, such as: fee double", **PAIRS)
+    _with_path(command)
+
+
+def _with_path(command: ArgumentParser) -> None:
+    command.add_argument("--with-path", action="store_true", help="tell files of one name apart by their whole path")
+
+
 def _limits(command: ArgumentParser, defaults: Limits = SILVER_LIMITS) -> None:
     group = command.add_argument_group("limits of the gate")
     for name, default in vars(defaults).items():

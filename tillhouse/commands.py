@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import Namespace
+from dataclasses import is_dataclass, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tillhouse.named_queries import PACKAGES, named_queries
+from tillhouse.orders.feed import ACCEPTED_KINDS
 from tillhouse.orders.landing import numbered_lines
 from tillhouse.orders.quarantine import QUARANTINE, store_triage
 from tillhouse.plans import backfill, kpi_merge, rfm_merge
@@ -23,19 +28,20 @@ from tillhouse.sales.enrich import SILVER_SALES
 from tillhouse.sales.totals import Sales
 from tillhouse.sources import loads
 from tillhouse.sources.catalog import Catalog
+from tillhouse.sources.schemas import STAR_TABLES
 from tillhouse.sources.tables import Database, ParquetFolder
 from tillhouse.streaming import monitors, orders, revenue, sessions
 from tillhouse.streaming.ingest import BRONZE_ORDERS, OrderIngest
 
 # The jobs that follow the bronze orders and need nothing but a catalog, the records and an interval.
 PLAIN_ORDER_STREAMS = {
-    "clean-orders": orders.keep_orders_clean,
-    "hourly-revenue": orders.keep_hourly_revenue,
     "sessions": sessions.keep_sessions,
     "file-checks": monitors.keep_file_checks,
     "lateness": monitors.keep_lateness,
 }
-ORDER_STREAMS = (*PLAIN_ORDER_STREAMS, "buyer-segments", "tagged-orders")
+# These share the order book, and so run as one stream.
+BOOK_STREAMS = ("clean-orders", "hourly-revenue", "buyer-segments")
+ORDER_STREAMS = (*BOOK_STREAMS, *PLAIN_ORDER_STREAMS, "tagged-orders")
 
 
 class UsageError(ValueError):
@@ -48,7 +54,7 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
     job = Refresh(
         catalog,
         source=_source(spark, options) if options.first == "bronze" else None,
-        landing=options.landing,
+        landing=_order_ingest(catalog, options) if options.landing and options.first == "bronze" else None,
         as_of=options.as_of,
         limits=_limits(options),
         cut_points=_cut_points(catalog, options),
@@ -64,9 +70,7 @@ def bronze(spark: SparkSession, options: Namespace) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Load newly landed JSON order files into bronze, each exactly once."""
-    load = OrderIngest(_catalog(spark, options), options.landing)
-    if options.adopt_new_fields:
-        load.adopt_new_fields()
+    load = _order_ingest(_catalog(spark, options), options)
     load.start(options.every).awaitTermination()
     print(f"{load.catalog.bronze.qualified(BRONZE_ORDERS.name)} has {load.table().count():,} rows")
 
@@ -98,7 +102,7 @@ def check(spark: SparkSession, options: Namespace) -> None:
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Store every landed line that does not become a clean order, with its file, line number and the reason."""
     layer = _catalog(spark, options).silver
-    store_triage(layer, numbered_lines(spark, options.landing))
+    store_triage(layer, numbered_lines(spark, options.landing, options.with_path))
     print(f"{layer.qualified(QUARANTINE)} has {layer[QUARANTINE].count():,} rows")
 
 
@@ -124,20 +128,25 @@ def close_month(spark: SparkSession, options: Namespace) -> None:
 def repair_month(spark: SparkSession, options: Namespace) -> None:
     """Rebuild one month of the silver sales table from bronze, recomputing missing amounts."""
     catalog = _catalog(spark, options)
-    backfill.repair_month(catalog.silver, catalog.bronze, options.day)
+    backfill.repair_month(catalog.silver, catalog.bronze, options.day, options.allow_negative)
 
 
 def follow_orders(spark: SparkSession, options: Namespace) -> None:
-    """Bring a table that follows the bronze orders up to date."""
-    catalog = _catalog(spark, options)
+    """Bring tables that follow the bronze orders up to date."""
+    catalog, jobs, every = _catalog(spark, options), set(options.jobs), options.every
     records = catalog.bronze.stream(BRONZE_ORDERS.name)
-    if options.job == "buyer-segments":
-        running = orders.keep_buyer_segments(catalog, records, options.as_of, options.every)
-    elif options.job == "tagged-orders":
-        running = orders.tag_orders(catalog, records, catalog.bronze, catalog.gold[GOLD_SEGMENTS], options.every)
-    else:
-        running = PLAIN_ORDER_STREAMS[options.job](catalog, records, options.every)
-    running.awaitTermination()
+    running = [start(catalog, records, every) for job, start in PLAIN_ORDER_STREAMS.items() if job in jobs]
+    if not jobs.isdisjoint(BOOK_STREAMS):
+        followers = {
+            "hourly-revenue": orders.update_hourly_revenue,
+            "buyer-segments": partial(orders.update_buyer_segments, as_of=options.as_of),
+        }
+        running.append(orders.keep_orders_clean(catalog, records, every, [followers[job] for job in jobs & {*followers}]))
+    if "tagged-orders" in jobs:
+        running.append(orders.tag_orders(catalog, records, catalog.bronze, catalog.gold[GOLD_SEGMENTS], every))
+    # Waiting in turns lets the failure of any stream end the command.
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(1)]
 
 
 def follow_sales(spark: SparkSession, options: Namespace) -> None:
@@ -163,7 +172,7 @@ def tables(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query on source tables, by default the catalog's bronze, and show or store its result."""
     function = named_queries()[options.name]
-    parameters = inspect.signature(function).parameters.keys()
+    parameters = dict(list(inspect.signature(function).parameters.items())[2:])
     catalog = _catalog(spark, options) if options.catalog else None
     settings = {
         "as_of": options.as_of,
@@ -171,8 +180,9 @@ def query(spark: SparkSession, options: Namespace) -> None:
         "train": False if options.score_only else None,
     }
     given = {name: value for name, value in settings.items() if value is not None}
-    if unknown := given.keys() - parameters:
+    if unknown := (given.keys() | dict(options.set)) - parameters.keys():
         raise UsageError(f"{options.name} has no setting {', '.join(sorted(unknown))}")
+    given |= {name: _setting(text, parameters[name].default) for name, text in options.set}
     result = function(spark, _source(spark, options, fallback=catalog), **given)
     if options.output:
         result.write.parquet(options.output)
@@ -200,10 +210,32 @@ def _source(spark: SparkSession, options: Namespace, fallback: Catalog | None =
         return Database(spark, options.source_database, dict(options.source_table))
     if fallback:
         fallback.attach()
-        return Database(spark, fallback.bronze.database, {"order_feed": BRONZE_ORDERS.name})
+        return Database(spark, fallback.bronze.database, {"order_feed": BRONZE_ORDERS.name}, snapshots=STAR_TABLES)
     raise UsageError("name the source tables with --source or --source-database")
 
 
+def _order_ingest(catalog: Catalog, options: Namespace) -> OrderIngest:
+    load, fields = OrderIngest(catalog, options.landing, options.with_path), dict(options.field)
+    if not set(fields.values()) <= {*ACCEPTED_KINDS, "string"}:
+        raise UsageError(f"a field can be {', '.join(ACCEPTED_KINDS)} or string")
+    if conflicts := load.schema.conflicts(fields):
+        raise UsageError(f"these fields already have another type: {', '.join(conflicts)}")
+    load.add_fields(fields)
+    if options.adopt_new_fields:
+        load.adopt_new_fields()
+    return load
+
+
+def _setting(text: str, default: object) -> object:
+    """A value of the default's kind. Numbers, flags and lists are JSON, and so are the changes to a group of settings."""
+    try:
+        if isinstance(default, str | date):
+            return date.fromisoformat(text) if isinstance(default, date) else text
+        return replace(default, **json.loads(text)) if is_dataclass(default) else json.loads(text)
+    except (TypeError, ValueError) as error:
+        raise UsageError(f"{text!r} is not a valid setting: {error}") from error
+
+
 def _limits(options: Namespace) -> Limits:
     return Limits(options.min_rows, options.max_null_customers, options.max_row_loss)
 

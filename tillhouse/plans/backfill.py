@@ -10,11 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.plans.stages import draft_sales
+from tillhouse.quality import checks
 from tillhouse.sales.channels import amount_from_prices, fact_rows, with_amount
 from tillhouse.sales.dimensions import CALENDAR
 from tillhouse.sales.enrich import SILVER_SALES, enrich, with_sale_month
+from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Layer
+from tillhouse.sources.scratch import materialize, materialize_briefly
 from tillhouse.sources.tables import Tables
 
 
@@ -23,10 +27,11 @@ def store_by_month(silver: Layer, sales: DataFrame) -> None:
     silver.publish(draft_sales(silver, sales, by_month=True).version)
 
 
-def repair_month(silver: Layer, tables: Tables, month: date) -> None:
+def repair_month(silver: Layer, tables: Tables, month: date, allow_negative: bool = False) -> None:
     """Rebuild the month that holds the given day with missing amounts recomputed.
 
     The files of other months stay, unless the table is not divided by month yet and must be first.
+    A month with a negative amount raises ``QualityGateError`` and is not replaced, unless that is allowed.
     """
     if not silver.published(SILVER_SALES).partition_by:
         store_by_month(silver, silver[SILVER_SALES])
@@ -35,8 +40,20 @@ def repair_month(silver: Layer, tables: Tables, month: date) -> None:
     # As literals, the keys of these few days reach the scan, which then skips the data of other months.
     in_month = F.col("date_sk").isin([day.date_sk for day in days.collect()])
     rows = fact_rows(tables, "sales_price", "coupon_amt").where(in_month)
-    repaired = enrich(with_amount(recompute_missing_amounts(rows)), tables)
-    silver.write_partitions(SILVER_SALES, with_sale_month(repaired), [(str(first_day),)])
+    with materialize_briefly(enrich(with_amount(recompute_missing_amounts(rows)), tables)) as repaired:
+        if not allow_negative:
+            checks.enforce("repair", checks.evaluate(repaired, [checks.non_negative("sale_amount")]).collect())
+        silver.write_partitions(SILVER_SALES, with_sale_month(repaired), [(str(first_day),)])
+
+
+def repair_and_report(silver: Layer, tables: Tables, month: date, allow_negative: bool = False) -> DataFrame:
+    """``repair_month``, and the totals of every stored month and channel with the lines that it gained."""
+    grain = ["sale_month", "channel"]
+    before = materialize(Sales(silver[SILVER_SALES]).totals(*grain).selectExpr(*grain, "line_count AS lines_before"))
+    repair_month(silver, tables, month, allow_negative)
+    return join_null_safe(Sales(silver[SILVER_SALES]).totals(*grain), before, grain, "left").selectExpr(
+        *grain, "line_count", "revenue", "line_count - coalesce(lines_before, 0) AS added_lines"
+    )
 
 
 def recompute_missing_amounts(rows: DataFrame) -> DataFrame:

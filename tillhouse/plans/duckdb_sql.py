@@ -1,9 +1,9 @@
 """What the batch jobs report, stated in plain DuckDB SQL. The tests compare the two."""
 
 from tillhouse.orders.duckdb_sql import LANDED_RECORDS, WEB_ORDERS_CLEAN, cleaned
-from tillhouse.quality.duckdb_sql import GOLD_GATE, ROW_COUNTS, SILVER_GATE
-from tillhouse.rfm.duckdb_sql import RFM_SCORES, scored, segments_until
-from tillhouse.sales.duckdb_sql import LINES_WITH_DETAILS, SALES_ENRICHED, UNION_CHANNELS_WITH_DETAILS, enriched
+from tillhouse.quality.duckdb_sql import ROW_COUNTS, SILVER_GATE
+from tillhouse.rfm.duckdb_sql import scored
+from tillhouse.sales.duckdb_sql import SALES_ENRICHED, UNION_CHANNELS_WITH_DETAILS
 from tillhouse.sources.schemas import STAR_TABLES
 
 
@@ -17,9 +17,12 @@ def inventory_entry(name: str, rows: str) -> str:
 
 SNAPSHOT_TABLE = "SELECT * FROM store_sales"
 
-SNAPSHOT_MANIFEST = " UNION ALL ".join(inventory_entry(name, f"FROM {name}") for name in STAR_TABLES)
+_COPIES = " UNION ALL ".join(inventory_entry(name, f"FROM {name}") for name in STAR_TABLES)
+SNAPSHOT_MANIFEST = f"""
+{_COPIES} UNION ALL SELECT 'total', sum(column_count)::INT, sum(row_count)::BIGINT FROM ({_COPIES})
+"""
 
-BRONZE_SNAPSHOT = f"{ROW_COUNTS} UNION ALL SELECT 'total', sum(row_count)::BIGINT FROM ({ROW_COUNTS})"
+BRONZE_SNAPSHOT = ROW_COUNTS
 
 SILVER_REFRESH = f"""
 SELECT (SELECT count(*) FROM ({UNION_CHANNELS_WITH_DETAILS})) AS source_rows,
@@ -32,33 +35,8 @@ SELECT (SELECT count(*) FROM ({UNION_CHANNELS_WITH_DETAILS})) AS source_rows,
 FROM ({SILVER_GATE})
 """
 
-GOLD_REFRESH = f"""
-SELECT table_name, row_count,
-       if(table_name = 'customer_rfm_segments', NULL, (SELECT sum(sale_amount) FROM ({LINES_WITH_DETAILS})))
-           ::DECIMAL(20,2) AS revenue,
-       passed
-FROM ({GOLD_GATE})
-"""
-
 ORDERS_CLEAN_UPSERT = cleaned(f"FROM order_feed UNION ALL BY NAME FROM ({LANDED_RECORDS})")
 
-DAILY_KPI_LATE_MERGE = f"""
-WITH lines AS (
-    SELECT *, coalesce(coalesce(d_date, sale_date) <= DATE '2024-11-30', false) AS on_time
-    FROM ({enriched(LINES_WITH_DETAILS, ", ship_date_sk")}) LEFT JOIN date_dim ON d_date_sk = ship_date_sk
-)
-SELECT sale_date, sum(sale_amount)::DECIMAL(20,2) AS daily_revenue, count(*) AS daily_order_count,
-       count(DISTINCT customer_sk) AS daily_unique_customers,
-       CASE WHEN bool_and(on_time) THEN 'kept' WHEN bool_or(on_time) THEN 'updated' ELSE 'inserted' END AS change_type
-FROM lines GROUP BY sale_date
-"""
-
-RFM_INCREMENTAL_MERGE = f"""
-SELECT customer_sk, later.last_sale_date, later.frequency, later.monetary, earlier.segment AS previous_segment,
-       later.segment
-FROM ({RFM_SCORES}) AS later LEFT JOIN ({segments_until("2024-11-30")}) AS earlier USING (customer_sk)
-"""
-
 RFM_SEGMENT_HISTORY = f"""
 WITH month_ends AS (SELECT last_day(make_date(2024, month_no, 1)) AS valid_from FROM range(1, 13) AS months(month_no)),
 standings AS (
@@ -75,15 +53,3 @@ SELECT customer_sk, valid_from,
        lead(valid_from) OVER (PARTITION BY customer_sk ORDER BY valid_from) AS valid_to, segment
 FROM changes
 """
-
-SALES_MONTH_BACKFILL = f"""
-WITH repaired AS (
-    SELECT date_trunc('month', d_date)::DATE AS sale_month, channel, sale_amount,
-           coalesce(sale_amount, if(sale_month = DATE '2024-06-01',
-                                    TRY_CAST(quantity * sales_price - coupon_amt AS DECIMAL(10,2)), NULL)) AS amount
-    FROM ({UNION_CHANNELS_WITH_DETAILS}) LEFT JOIN date_dim ON d_date_sk = date_sk
-)
-SELECT sale_month, channel, count(*) AS line_count, sum(amount)::DECIMAL(20,2) AS revenue,
-       count(*) - count(sale_amount) AS added_lines
-FROM repaired WHERE amount IS NOT NULL GROUP BY ALL
-"""

@@ -1,6 +1,7 @@
 """Named queries that run a batch job on the source tables, and report on what it stored.
 
-They write to an empty catalog in the scratch folder, unless they are given one.
+They write to an empty catalog in the scratch folder, unless they are given one. In a given catalog,
+sales reach silver only through its gate, and gold only from silver.
 """
 
 from __future__ import annotations
@@ -12,17 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import shift_months
-from tillhouse.functions.money import LINE_AMOUNT, total
-from tillhouse.operators.frames import small_frame, stack
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.functions.money import LINE_AMOUNT
+from tillhouse.operators.frames import small_frame
 from tillhouse.orders.book import OrderBook
 from tillhouse.orders.feed import parse_lines
-from tillhouse.plans import backfill, kpi_merge, rfm_merge, stages
+from tillhouse.plans import rfm_merge, stages
 from tillhouse.plans.inventory import inventory
-from tillhouse.reporting_dates import HALF_YEAR_END, LAST_CLOSE, YEAR_END
-from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE
+from tillhouse.reporting_dates import YEAR_END
 from tillhouse.sales.channels import STORE
-from tillhouse.sales.enrich import SILVER_SALES, enriched_sales
+from tillhouse.sales.enrich import SILVER_SALES
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.schemas import STAR_TABLES
@@ -42,10 +41,12 @@ def snapshot_table(
 def snapshot_manifest(
     spark: SparkSession, source: Source, tables: Sequence[str] = STAR_TABLES, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Copy a list of source tables into bronze, and report the columns and rows that the copies read back with."""
+    """Copy a list of source tables into bronze, and report the columns and rows of each copy and in total."""
     catalog = catalog or Catalog.scratch(spark)
     stages.build_bronze(catalog, open_tables(spark, source, as_found=True), tables=tables)
-    return inventory(catalog).where((F.col("layer") == "bronze") & F.col("table_name").isin(*tables)).drop("layer")
+    copies = inventory(catalog).where((F.col("layer") == "bronze") & F.col("table_name").isin(*tables))
+    sums = F.expr("int(sum(column_count)) AS column_count"), F.expr("sum(row_count) AS row_count")
+    return copies.rollup("table_name").agg(*sums).fillna("total", ["table_name"])
 
 
 def bronze_snapshot(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
@@ -74,78 +75,24 @@ def silver_refresh(spark: SparkSession, source: Source, catalog: Catalog | None
     return report.withColumn("min_sale_amount", F.col("min_sale_amount").cast(LINE_AMOUNT))
 
 
-def gold_refresh(
-    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
+def orders_clean_upsert(
+    spark: SparkSession, source: Source, with_history: bool = True, catalog: Catalog | None = None
 ) -> DataFrame:
-    """Store the enriched sales, rebuild gold from them, and report each table's rows, revenue and verdict."""
-    catalog = catalog or Catalog.scratch(spark)
-    catalog.silver.write(SILVER_SALES, enriched_sales(open_tables(spark, source)))
-    result = stages.build_gold(catalog, as_of)
-    revenues = stack(
-        result.audited[table].agg(F.lit(table).alias("table_name"), total(column).alias("revenue"))
-        for table, column in {GOLD_REVENUE: "total_revenue", GOLD_DAILY_KPI: "daily_revenue"}.items()
-    )
-    verdicts = [(check.table_name, check.checked_rows, check.passed) for check in result.checks]
-    report = small_frame(spark, verdicts, "table_name string, row_count bigint, passed boolean")
-    return report.join(revenues, "table_name", "left").select("table_name", "row_count", "revenue", "passed")
-
-
-def orders_clean_upsert(spark: SparkSession, source: Source, catalog: Catalog | None = None) -> DataFrame:
     """Store the clean orders of the history, merge the landed lines in, and return the stored table."""
     tables = open_tables(spark, source)
     book = OrderBook(catalog or Catalog.scratch(spark))
-    book.merge("history", tables["order_feed"])
-    book.merge("landed", parse_lines(tables["order_landing"]))
+    if with_history:
+        book.merge(tables["order_feed"])
+    book.merge(parse_lines(tables["order_landing"]))
     return book.orders()
 
 
-def daily_kpi_late_merge(
-    spark: SparkSession, source: Source, close: date = LAST_CLOSE, catalog: Catalog | None = None
-) -> DataFrame:
-    """Store the daily KPIs of the lines that arrived by a close, merge in all later ones, and show what changed."""
-    tables, catalog = open_tables(spark, source), catalog or Catalog.scratch(spark)
-    on_time = (F.col("arrival_date") <= close).eqNullSafe(True)
-    kpi_merge.merge_daily_kpi(catalog, "on_time", kpi_merge.arrived_sales(tables, on_time))
-    kpi_merge.merge_daily_kpi(catalog, "late", kpi_merge.arrived_sales(tables, ~on_time))
-    return kpi_merge.kpi_with_changes(catalog, "late")
-
-
-def rfm_incremental_merge(
-    spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
-) -> DataFrame:
-    """Store customer totals as of a month before, merge in all other lines, and return the rescored state."""
-    catalog = catalog or Catalog.scratch(spark)
-    sales, close = Sales.from_source(spark, source), shift_months(as_of, -1)
-    closed = (F.col("sale_date") <= close).eqNullSafe(True)
-    rfm_merge.merge_customer_totals(catalog, "closed", sales.where_date(closed), close)
-    rfm_merge.merge_customer_totals(catalog, "latest", sales.where_date(~closed), as_of)
-    return rfm_merge.CUSTOMER_STATE.read(catalog)
-
-
 def rfm_segment_history(
     spark: SparkSession, source: Source, as_of: date = YEAR_END, catalog: Catalog | None = None
 ) -> DataFrame:
     """Each customer's segments as validity periods: catch up on eleven month ends, then add ``as_of``."""
-    catalog = catalog or Catalog.scratch(spark)
-    months = materialize(rfm_merge.customer_months(Sales.from_source(spark, source)))
+    sales = Sales(catalog.silver[SILVER_SALES]) if catalog else Sales.from_source(spark, source)
+    catalog, months = catalog or Catalog.scratch(spark), materialize(rfm_merge.customer_months(sales))
     rfm_merge.extend_segment_history(catalog, months, [shift_months(as_of, -back) for back in range(1, 12)])
     rfm_merge.extend_segment_history(catalog, months, [as_of])
     return rfm_merge.SEGMENT_HISTORY.read(catalog).select("customer_sk", "valid_from", "valid_to", "segment")
-
-
-def sales_month_backfill(
-    spark: SparkSession, source: Source, month: date = HALF_YEAR_END, catalog: Catalog | None = None
-) -> DataFrame:
-    """Store the sales by month, repair one month, and report every month with the lines that it gained."""
-    tables, silver = open_tables(spark, source), (catalog or Catalog.scratch(spark)).silver
-    grain = ["sale_month", "channel"]
-
-    def stored_totals() -> DataFrame:
-        return Sales(silver[SILVER_SALES]).totals(*grain)
-
-    backfill.store_by_month(silver, enriched_sales(tables))
-    before = materialize(stored_totals().selectExpr(*grain, "line_count AS lines_before"))
-    backfill.repair_month(silver, tables, month)
-    return join_null_safe(stored_totals(), before, grain, "left").selectExpr(
-        *grain, "line_count", "revenue", "line_count - coalesce(lines_before, 0) AS added_lines"
-    )

@@ -21,7 +21,7 @@ from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, CutPoints
 from tillhouse.sources.catalog import LAYERS, Catalog
 from tillhouse.sources.schemas import STAR_TABLES
 from tillhouse.sources.tables import Tables
-from tillhouse.streaming.ingest import BRONZE_ORDERS
+from tillhouse.streaming.ingest import BRONZE_ORDERS, OrderIngest
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ class Refresh:
 
     catalog: Catalog
     source: Tables | None = None
-    landing: str | None = None
+    landing: str | OrderIngest | None = None
     as_of: date | None = None
     limits: Limits = SILVER_LIMITS
     cut_points: CutPoints = DEFAULT_CUT_POINTS

@@ -12,13 +12,15 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import run_together
+from tillhouse.functions.money import total
+from tillhouse.operators.frames import run_together, small_frame, stack
 from tillhouse.orders.clean import clean_orders
 from tillhouse.quality import gates
 from tillhouse.quality.checks import enforce
-from tillhouse.reports.gold import gold_tables
+from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE, gold_tables
 from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, CutPoints
 from tillhouse.sales.channels import fact_rows
 from tillhouse.sales.enrich import SILVER_SALES, enriched_sales, with_sale_month
@@ -62,12 +64,12 @@ def snapshot_table(catalog: Catalog, source: Tables, table: str) -> int:
 
 
 def build_bronze(
-    catalog: Catalog, source: Tables, landing: str | None = None, tables: Sequence[str] = STAR_TABLES
+    catalog: Catalog, source: Tables, landing: str | OrderIngest | None = None, tables: Sequence[str] = STAR_TABLES
 ) -> StageResult:
-    """Snapshot the source tables and, given a landing folder, load its new order files meanwhile."""
+    """Snapshot the source tables and, given a landing folder or a load from one, load its new order files meanwhile."""
     loads = {table: partial(snapshot_table, catalog, source, table) for table in tables}
     if landing is not None:
-        loads[BRONZE_ORDERS.name] = OrderIngest(catalog, landing).run
+        loads[BRONZE_ORDERS.name] = (OrderIngest(catalog, landing) if isinstance(landing, str) else landing).run
     return StageResult("bronze", run_together(catalog.spark, loads))
 
 
@@ -115,5 +117,16 @@ def build_gold(catalog: Catalog, as_of: date | None = None, cut_points: CutPoint
     return result
 
 
+def gold_report(spark: SparkSession, result: StageResult) -> DataFrame:
+    """The rows, revenue and verdict of each table that ``build_gold`` made."""
+    revenues = stack(
+        result.audited[table].agg(F.lit(table).alias("table_name"), total(column).alias("revenue"))
+        for table, column in {GOLD_REVENUE: "total_revenue", GOLD_DAILY_KPI: "daily_revenue"}.items()
+    )
+    verdicts = [(check.table_name, check.checked_rows, check.passed) for check in result.checks]
+    report = small_frame(spark, verdicts, "table_name string, row_count bigint, passed boolean")
+    return report.join(revenues, "table_name", "left").select("table_name", "row_count", "revenue", "passed")
+
+
 def _row_counts(drafts: Mapping[str, Draft]) -> dict[str, int]:
     return {name: draft.row_count for name, draft in drafts.items()}

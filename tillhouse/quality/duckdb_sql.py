@@ -60,13 +60,15 @@ def _cells(*tables: str) -> str:
 
 SALES_CELLS = _cells("store_sales", "catalog_sales", "web_sales")
 
-ROW_COUNTS = " UNION ALL ".join(
+TABLE_ROWS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in STAR_TABLES
 )
 
+ROW_COUNTS = f"{TABLE_ROWS} UNION ALL SELECT 'total', sum(row_count)::BIGINT FROM ({TABLE_ROWS})"
+
 CHECK_MIN_ROWS = f"""
 SELECT *, {_at_least("table_name", "row count", "row_count", "min_rows")}
-FROM (SELECT *, if(table_name LIKE '%sales', 1000, 1)::BIGINT AS min_rows FROM ({ROW_COUNTS}))
+FROM (SELECT *, if(table_name LIKE '%sales', 1000, 1)::BIGINT AS min_rows FROM ({TABLE_ROWS}))
 """
 
 CHECK_NULL_RATIO = f"""

@@ -169,9 +169,10 @@ def dominant_keys_approx(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of rows in each source table."""
+    """The number of rows in each source table, and their total."""
     tables = open_tables(spark, source)
-    return _per_table(STAR_TABLES, lambda name: tables[name].agg(checks.row_count().alias("row_count")))
+    counts = _per_table(STAR_TABLES, lambda name: tables[name].agg(checks.row_count().alias("row_count")))
+    return counts.rollup("table_name").agg(F.sum("row_count").alias("row_count")).fillna("total", ["table_name"])
 
 
 def null_count(spark: SparkSession, source: Source) -> DataFrame:
