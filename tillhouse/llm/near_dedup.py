@@ -12,7 +12,7 @@ verifying every pair of every bucket would give, but few pairs are ever formed:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -25,12 +25,14 @@ from tillhouse.llm.arrays import list_array, slices
 from tillhouse.llm.frames import Workspace, digest, distinct_texts, shared_buckets, text_or_empty
 from tillhouse.llm.order_minhash import OrderMinHash, label_occurrences
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import HotKeys, look_up
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
 # Pivots per bucket and pass. Up to a thousand, Spark picks them in every task before the shuffle.
 FIRST_PIVOTS, PIVOT_GROWTH, MOST_PIVOTS = 32, 8, 1000
+# Keeps rounding from ruling out a pair that is exactly on the threshold.
+ROUNDING = 1e-6
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, scheme: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -83,23 +85,23 @@ def _text_classes(docs: DataFrame, threshold: float, scheme: OrderMinHash) -> Da
 
 def _connect(members: DataFrame, shingles: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
+    by_bucket = partial(look_up, on="bucket", how="inner", hot_keys=HotKeys(members, ["bucket"]))
     hubs = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    stars = members.join(hubs, "bucket").where("node != pivot")
-    components = connected_components(_verified(stars, shingles, threshold))
-    members = workspace.store(_in_open_buckets(_with_component(members, components)))
+    stars = by_bucket(members, hubs).where("node != pivot")
+    components = connected_components(_verified(stars, shingles, threshold, workspace))
+    members = workspace.store(_in_open_buckets(_with_component(members, components), by_bucket))
     if members.isEmpty():
         return components
 
-    members = members.join(_slack(members, shingles, threshold), "node")
-    members, quota = workspace.store(members), FIRST_PIVOTS
-    while not (members := workspace.store(_in_open_buckets(members, "slack"))).isEmpty():
+    members, quota = workspace.store(members.join(_slack(members, shingles, threshold), "node")), FIRST_PIVOTS
+    while not (members := workspace.store(_in_open_buckets(members, by_bucket, "slack"))).isEmpty():
         # A bucket is done once all members outside its largest class have been pivots.
         order = [F.desc("slack"), F.xxhash64("node")]
         pivots = top_per_group(members.where("component != largest"), ["bucket"], order, quota, "turn")
         pivots = pivots.selectExpr("bucket", "node AS pivot", "component AS pivot_component", "slack AS pivot_slack")
-        pairs = members.join(pivots, "bucket").where("component != pivot_component AND slack + pivot_slack >= 0")
+        pairs = by_bucket(members, pivots).where("component != pivot_component AND slack + pivot_slack >= 0")
         known = components.selectExpr("node AS a", "component AS b")
-        components = connected_components(_verified(pairs, shingles, threshold).unionByName(known))
+        components = connected_components(_verified(pairs, shingles, threshold, workspace).unionByName(known))
         waiting = members.join(pivots.selectExpr("bucket", "pivot AS node"), ["bucket", "node"], "left_anti")
         members, quota = _with_component(waiting, components), min(quota * PIVOT_GROWTH, MOST_PIVOTS)
     return components
@@ -110,7 +112,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_open_buckets(members: DataFrame, slack: str = "0") -> DataFrame:
+def _in_open_buckets(members: DataFrame, by_bucket: Callable[..., DataFrame], slack: str = "0") -> DataFrame:
     """The members that may still link with another class of their bucket, beside its ``largest`` class."""
     classes = members.groupBy("bucket", "component").agg(F.expr("count(*) AS size"), F.expr(f"max({slack}) AS best"))
     buckets = classes.groupBy("bucket").agg(
@@ -118,7 +120,7 @@ def _in_open_buckets(members: DataFrame, slack: str = "0") -> DataFrame:
         F.expr("max(best) AS best"),
         F.expr("count(*) AS classes"),
     )
-    joined = members.drop("largest").join(buckets.where("classes > 1"), "bucket")
+    joined = by_bucket(members.drop("largest"), buckets.where("classes > 1"))
     return joined.where(f"{slack} + best >= 0").drop("best", "classes")
 
 
@@ -129,7 +131,8 @@ def _slack(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFra
     of one class have, and no other member, use some of it up. So a link needs two slacks with a sum >= 0.
     """
     nodes = members.select("node", "component").distinct()
-    classed = nodes.join(nodes.groupBy("component").agg(F.count("*").alias("peers")), "component").join(shingles, "node")
+    peers = nodes.groupBy("component").agg(F.count("*").alias("peers"))
+    classed = look_up(nodes, peers, "component", "inner", HotKeys(members, ["component"])).join(shingles, "node")
 
     @F.arrow_udf("array<bigint>")
     def labelled(lists: pa.Array) -> pa.Array:
@@ -148,11 +151,12 @@ def _slack(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFra
         .agg(F.count("*").alias("private"))
     )
     sized = classed.selectExpr("node", "component", "size(shingles) AS size").join(private, "component", "left")
-    able = sized.fillna(0, ["private"]).where(F.col("private") <= F.col("size") * (1 - threshold) + 1e-6)
-    return able.select("node", (F.col("size") * (1 - threshold) / (1 + threshold) + 1e-6 - F.col("private")).alias("slack"))
+    able = sized.fillna(0, ["private"]).where(F.col("private") <= F.col("size") * (1 - threshold) + ROUNDING)
+    affordable = F.col("size") * (1 - threshold) / (1 + threshold) + ROUNDING
+    return able.select("node", (affordable - F.col("private")).alias("slack"))
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
     """The pairs of a ``node`` and a ``pivot`` that align, as edges ``a``-``b``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +166,9 @@ def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFr
             yield pa.record_batch([batch["node"], batch["pivot"]], ["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
 
     # Pivots are the skewed side. They are joined last, so that their shingles are not shuffled once per pair.
-    distinct = pairs.select("node", "pivot").distinct()
-    both = distinct.join(shingles, "node").join(shingles.toDF("pivot", "pivot_shingles"), "pivot")
+    distinct = workspace.store(pairs.select("node", "pivot").distinct())
+    pivots = shingles.toDF("pivot", "pivot_shingles")
+    both = look_up(distinct.join(shingles, "node"), pivots, "pivot", "inner", HotKeys(distinct, ["pivot"]))
     return both.mapInArrow(align, "a bigint, b bigint")
 
 
