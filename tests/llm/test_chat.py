@@ -1,7 +1,7 @@
 """Chat windows keep to their budget and can be read back exactly. All conversations here are made up."""
 
-import hashlib
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ FRAGMENTS = ["<turn>", "<text>", "</turn>\n", "<", "\\", "/", "turn>", "text>",
 def digests(turns):
     learned = "".join(text for role, text in turns if role == "assistant")
     plain = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return len(turns), hashlib.sha256(plain.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()
+    return len(turns), sha256(plain.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
 
 
 def test_windows_retain_the_system_turn_and_mask_repeated_answers(spark):
-    turns = [("system", "S"), ("user", "uu"), ("assistant", "aa"), ("user", "vvv"), ("assistant", "bb"), ("user", "w" * 9)]
+    turns = [("system", "S"), ("user", "uu"), ("assistant", "aa")]
+    turns += [("user", "vvv"), ("assistant", "bb"), ("user", "w" * 9)]
     rows = small_frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)], COLUMNS)
     windows = format_chats(rows, Budget(7, history_tokens=3), F.length("text")).orderBy("first_turn").collect()
     written = [f"<turn>{role}<text>{text}</turn>\n" for role, text in turns]
@@ -47,13 +48,14 @@ def test_every_conversation_is_read_back_exactly(spark, like_a_cluster, budget):
     rows = [(conv_id, 3 * number - 9, *own) for conv_id, turns in chats.items() for number, own in enumerate(turns)]
     chance.shuffle(rows)
     result = chat_digests(small_frame(spark, rows, COLUMNS).repartition(3), budget)
-    assert {row.conv_id: row[1:5] for row in result.collect()} == {conv_id: digests(own) for conv_id, own in chats.items()}
+    expected = {conv_id: digests(own) for conv_id, own in chats.items()}
+    assert {row.conv_id: row[1:5] for row in result.collect()} == expected
 
 
 def test_every_block_of_a_long_conversation_has_the_system_turn_and_its_history(spark):
     rows = [(1, number, "assistant" if number else "system", f"{number:03}") for number in range(100)]
-    windows = format_chats(small_frame(spark, rows, COLUMNS), Budget(40, 2, block_turns=7)).orderBy("first_turn").collect()
-    for window in windows[1:]:
+    windows = format_chats(small_frame(spark, rows, COLUMNS), Budget(40, 2, block_turns=7))
+    for window in windows.orderBy("first_turn").collect()[1:]:
         assert window.tokens <= 40 and window.n_repeated == 3
         assert window.text.startswith(f"<turn>system<text>000</turn>\n<turn>assistant<text>{window.first_turn - 3:03}")
 
@@ -63,7 +65,8 @@ def test_nulls_ties_repeats_and_a_very_long_turn(spark):
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 1, None, None)]
     rows += [(1, 3, "assistant", long)] * 2
     (result,) = chat_digests(with_clashing_columns(small_frame(spark, rows, COLUMNS))).collect()
-    assert result[1:5] == digests([("", ""), ("user", "a"), ("user", "b"), *[("assistant", long)] * 2, ("user", "last")])
+    in_order = [("", ""), ("user", "a"), ("user", "b"), *[("assistant", long)] * 2, ("user", "last")]
+    assert result[1:5] == digests(in_order)
 
 
 def test_no_turns_and_no_python(spark, sample):

@@ -1,6 +1,5 @@
 """The toxicity and quality classifiers, on labels that they never saw and on awkward rows."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +33,10 @@ def test_held_out_accuracy_in_both_classes(spark, data, query, label):
 
 @pytest.mark.parametrize(
     "query, label, held_out",
-    [(queries.toxicity_scores, "toxic", recipe.toxicity_hold_out), (queries.quality_scores, "quality", recipe.quality_hold_out)],
+    [
+        (queries.toxicity_scores, "toxic", recipe.toxicity_hold_out),
+        (queries.quality_scores, "quality", recipe.quality_hold_out),
+    ],
 )
 def test_held_out_labels_change_no_score(spark, data, query, label, held_out):
     tables = open_tables(spark, str(data / "sf0.001"))
@@ -61,7 +63,8 @@ def test_quality_follows_the_examples_and_reads_to_the_end(spark):
         return prose(seed, count).upper().replace(" ", "!! ")
 
     model = fit_quality(examples(spark, map(prose, range(100)), map(shouted, range(100, 200))))
-    good, bad, ends_badly = scores(score_quality, spark, [prose(300), shouted(301), prose(302, 30) + shouted(303, 200)], model)
+    texts = [prose(300), shouted(301), prose(302, 30) + shouted(303, 200)]
+    good, bad, ends_badly = scores(score_quality, spark, texts, model)
     assert good > 0.8 and bad < 0.2 and ends_badly < 0.5
 
 
@@ -79,6 +82,7 @@ def test_any_examples_give_every_text_a_score(spark, fit, score, positive, negat
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, [None, "b", "c", "d", "e"])
-    labels = small_frame(spark, [(0, 1), (1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 1)], "doc_id long, y int")
+    rows = [(0, 1), (1, 0), (1, 0), (2, 0), (2, 1), (3, None), (4, 7), (None, 1)]
+    labels = small_frame(spark, rows, "doc_id long, y int")
     assert sorted(map(tuple, labelled_sample(docs, labels, "y").collect())) == [("", 1), ("b", 0)]
     assert labelled_sample(docs, labels, "y", max_examples=1).count() == 1

@@ -89,7 +89,7 @@ def test_recall_inside_and_outside_a_crowd(spark, points, shard_rows):
     embeddings = table(spark, points)
     index = materialize(build_index(embeddings, shard_rows))
     assert index.selectExpr("sum(size(vec_ids))").first()[0] == len(points)
-    found = search_index(index, embeddings.where("vec_id % 10 = 0"), block_rows=200).orderBy("query_id", "rank").toPandas()
+    found = search_index(index, embeddings.where("vec_id % 10 = 0"), block_rows=200).orderBy("rank").toPandas()
     hits = 0
     for query_id, own in found.groupby("query_id"):
         distances = np.linalg.norm(points - points[query_id], axis=1)
@@ -105,7 +105,7 @@ def test_neighbours_of_awkward_rows(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [1.0, 2.0]), (3, [1.0, -2.0]), (-100, [1.0]), (None, [1.0, 0.0])]
     unusable = [(100 * number, vector) for number, vector in enumerate(UNUSABLE, 1)]
     embeddings = with_clashing_columns(small_frame(spark, rows + unusable, COLUMNS))
-    expected = [(-100, 1, 0, 0.0), (-100, 2, 3, 2.0), (-100, 3, 7, 2.0), (0, 1, -100, 0.0), (0, 2, 3, 2.0), (0, 3, 7, 2.0)]
+    expected = [(-100, 1, 0, 0), (-100, 2, 3, 2), (-100, 3, 7, 2), (0, 1, -100, 0), (0, 2, 3, 2), (0, 3, 7, 2)]
     assert sorted(map(tuple, queries.nearest_neighbours(spark, {"embeddings": embeddings}).collect())) == expected
 
 

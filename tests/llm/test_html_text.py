@@ -15,21 +15,22 @@ from tillhouse.operators.frames import small_frame
 ONE, TWO, THREE, NOISE = (prose(seed, 60).replace("ka ", "ka, ") for seed in range(4))
 LINKS = "<ul>" + "<li><a href='/x'>another page of this site</a>" * 30 + "</ul>"
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p><p>Short.</p><p>{THREE}</p>"
+SOUP = "< > </ <p> </p> <li> <td> <tr> <b> </b> <div> </div> <article> <!-- &# = ' x".split()
 LAYOUTS = {
     "semantic": f"<header>{NOISE}</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{NOISE * 9}</aside>",
     "classes": f"<div class=site-header>{NOISE}</div><div class='post'>{BODY}</div><div id='sidebar'><p>{NOISE}</div>",
     "nameless": f"<div>{LINKS}</div><div>We use cookies.</div><div>{BODY}</div><div>{LINKS}<p>© Example</div>",
     "bare": f"<title>x</title><body>{BODY}<footer>{NOISE}</footer>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>Imprint</table>",
-    "comments": f"<main><article>{BODY}</article><section id=comments>{f'<article><p>{NOISE}</article>' * 30}</section></main>",
+    "comments": f"<main><article>{BODY}</article><section id=comments>" + f"<article><p>{NOISE}</article>" * 30,
     "clutter inside": f"<article><header><h1>Title</h1></header><p>{ONE}<div class='ad'>{NOISE}</div><p>{TWO}"
-    f"<form><p>{NOISE}<input></form><p>Short.<button>Share</button><p hidden>x<p style='display: none'>y<p>{THREE}</article>",
+    f"<form><p>{NOISE}<input></form><p>Short.<button>Share</button><p hidden>x<p style='display: none'>y<p>{THREE}",
     "siblings": f"<div><h1>Title</h1><div class=part><p>{ONE}<p>{TWO}</div><div>{LINKS}</div>"
     f"<div class=part><p>Short.</div><p>{THREE}</div>",
-    "wrapped": f"<nav>{LINKS}</nav><div>{re.sub('(<(p|h1)>.*?</(p|h1)>)', lambda m: f'<div><div>{m[1]}</div></div>', BODY)}</div>",
+    "wrapped": f"<nav>{LINKS}</nav><div>" + re.sub(r"<(p|h1)>.*?</\1>", r"<div><div>\g<0></div></div>", BODY),
     "line breaks": f"<div>{LINKS}</div><div>Title<br>{ONE}<br><br>{TWO}<hr>Short.<br/>{THREE}</div>",
     "inside a form": f"<body class='has-sidebar'><form><nav>{LINKS}</nav><div>{BODY}</div></form>",
-    "lists and quotes": f"<article><h2>Title</h2><blockquote><p>{ONE}</blockquote><ol><li>{TWO}<li>Short.</ol><pre>{THREE}</pre>",
+    "lists": f"<article><h2>Title</h2><blockquote><p>{ONE}</blockquote><ol><li>{TWO}<li>Short.</ol><pre>{THREE}</pre>",
 }
 
 
@@ -56,7 +57,7 @@ def test_markup(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <tr> <b> </b> <div> </div> <article> <!-- &# = ' x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

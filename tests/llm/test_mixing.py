@@ -19,7 +19,7 @@ COLUMNS = "doc_id bigint, source string, text string"
 def corpus(spark):
     chance = random.Random(0)
     sources = chance.choices(["B", "a", "é", "\U0001f600", "Ａ", None], [1, 10, 3, 3, 3, 3], k=3000)
-    rows = [(number, source, prose(number, int(chance.lognormvariate(3, 1.2)))) for number, source in enumerate(sources)]
+    rows = [(key, source, prose(key, int(chance.lognormvariate(3, 1.2)))) for key, source in enumerate(sources)]
     return small_frame(spark, rows, COLUMNS)
 
 
@@ -46,8 +46,8 @@ def test_every_source_comes_near_its_target_and_reruns_agree(spark, corpus, like
 
 def test_rates_are_the_priors_tilted_by_one_factor_per_source_up_to_the_cap(corpus):
     prior = F.exp(F.col("doc_id") % 9 - 4)
-    plan = plan_mix(corpus, {"a": 3, "é": 1}, budget=0.9, max_copies=3, prior=prior).withColumn("tilt", F.col("rate") / prior)
-    free = F.when(F.col("rate") < 3, F.col("tilt"))
+    plan = plan_mix(corpus, {"a": 3, "é": 1}, budget=0.9, max_copies=3, prior=prior)
+    free = F.when(F.col("rate") < 3, F.col("rate") / prior)
     summary = plan.groupBy("source", "target").agg(F.expr("sum(size * rate)"), F.min(free), F.max(free), F.max("rate"))
     for source, target, expected, lowest, highest, top_rate in summary.collect():
         assert expected == pytest.approx(target, rel=1e-5) and lowest == pytest.approx(highest, rel=1e-4)
@@ -55,7 +55,8 @@ def test_rates_are_the_priors_tilted_by_one_factor_per_source_up_to_the_cap(corp
 
 
 def test_awkward_rows_are_copied_with_all_their_columns(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "x\x0by\xa0z"), (2, "b", None), (3, "b", ""), (4, "c", "w " * 300_000)]
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, None, "x\x0by\xa0z")]
+    rows += [(2, "b", None), (3, "b", ""), (4, "c", "w " * 300_000)]
     docs = with_clashing_columns(small_frame(spark, rows, COLUMNS))
     assert sorted(row.size for row in plan_mix(docs, {}).collect()) == [0, 0, 2, 2, 2, 300_000]
     doubled = mix(docs, lambda sources: [1] * len(sources), budget=2)

@@ -77,11 +77,12 @@ def test_the_report_on_the_sample_documents(spark, data):
 
 
 def test_removal_keeps_every_row_and_column_and_leaves_no_half_characters(spark):
-    rows = [(1, "xé0123456789ü!"), (1, "yĩ0123456789ö?"), (None, None), (2, "the same row"), (2, "the same row"), (3, "")]
+    rows = [(1, "xé0123456789ü!"), (1, "yĩ0123456789ö?"), (None, None), *[(2, "the same row")] * 2, (3, "")]
     docs = with_clashing_columns(small_frame(spark, rows, "doc_id bigint, text string"))
     result = remove_repeats(docs, 8)
     assert result.columns == docs.columns
-    assert Counter(row[:2] for row in result.collect()) == {(1, "x!"): 1, (1, "y?"): 1, (None, None): 1, (2, ""): 2, (3, ""): 1}
+    expected = {(1, "x!"): 1, (1, "y?"): 1, (None, None): 1, (2, ""): 2, (3, ""): 1}
+    assert Counter(row[:2] for row in result.collect()) == expected
     assert set(result.first()[2:]) == {"mine"}
 
 

@@ -28,7 +28,8 @@ def is_similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
     # An alignment that leaves k elements of the shorter side unmatched stays within k of the diagonals.
     one, other = sorted((one, other), key=len)
     spare = len(one) - needed
-    return spare >= 0 and any(_aligns_within(one, other, band, spare) for band in sorted({min(FIRST_BAND, spare), spare}))
+    bands = sorted({min(FIRST_BAND, spare), spare})
+    return spare >= 0 and any(_aligns_within(one, other, band, spare) for band in bands)
 
 
 def _occurs_in(values: np.ndarray, pool: np.ndarray) -> np.ndarray:

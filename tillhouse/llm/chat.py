@@ -111,12 +111,9 @@ def _in_blocks(rows: DataFrame, budget: Budget) -> DataFrame:
 
 def _windows(blocks: DataFrame, budget: Budget) -> DataFrame:
     """A row per window with its ``turns``. Within a block, ``before[i]`` is the sum of the tokens ahead of turn i."""
-    summed = blocks.withColumns(
-        {
-            "before": F.expr("aggregate(turns.tokens, array(0L), (sums, own) -> sums || array(element_at(sums, -1) + own))"),
-            "pinned": F.expr("int(turns[0].role = 'system' AND coalesce(turns[0].position, 1) = 1)"),
-        }
-    )
+    before = "aggregate(turns.tokens, array(0L), (sums, own) -> sums || array(element_at(sums, -1) + own))"
+    pinned = "int(turns[0].role = 'system' AND coalesce(turns[0].position, 1) = 1)"
+    summed = blocks.withColumns({"before": F.expr(before), "pinned": F.expr(pinned)})
 
     def fits(since: str) -> str:
         return f"before[pinned] + before[i + 1] - before[{since}] <= {budget.tokens}"
@@ -144,19 +141,19 @@ def _rendered(windows: DataFrame, budget: Budget) -> DataFrame:
         is_target = (turn["role"] == "assistant") & (index >= F.col("n_repeated"))
         return F.struct(head.alias("head"), escape(turn["text"]).alias("body"), is_target.alias("is_target"))
 
+    span = "named_struct('start', so_far.at + length(turn.head), 'length', length(turn.body))"
     loss_spans = f"""aggregate(
         written,
         named_struct('at', 0, 'spans', CAST(array() AS array<struct<start: int, length: int>>)),
         (so_far, turn) -> named_struct(
             'at', so_far.at + length(turn.head) + length(turn.body) + {len(CLOSE_TURN)},
-            'spans', CASE WHEN turn.is_target
-                THEN so_far.spans || array(named_struct('start', so_far.at + length(turn.head), 'length', length(turn.body)))
-                ELSE so_far.spans END),
+            'spans', if(turn.is_target, so_far.spans || array({span}), so_far.spans)),
         done -> done.spans)"""
-    text = F.array_join(F.transform("written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(CLOSE_TURN))), "")
+    whole_turns = F.transform("written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(CLOSE_TURN)))
     return (
         windows.withColumn("written", F.transform("turns", write))
         .withColumn("tokens", F.expr("aggregate(turns.tokens, 0L, (total, own) -> total + own)"))
-        .select("conv_id", "first_turn", "n_repeated", "tokens", text.alias("text"), F.expr(loss_spans).alias("loss_spans"))
+        .withColumns({"text": F.array_join(whole_turns, ""), "loss_spans": F.expr(loss_spans)})
+        .select("conv_id", "first_turn", "n_repeated", "tokens", "text", "loss_spans")
         .withColumn("over_budget", F.col("tokens") > budget.tokens)
     )

@@ -65,9 +65,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, cells: Cells
             nodes.drop("embedding")
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components, "node", "left")
-            .selectExpr(
-                "key", "first_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS component"
-            )
+            .withColumn("n_links", F.expr("coalesce(links, 0) + copies - 1"))
+            .selectExpr("key", "first_id", "n_links", "coalesce(component, node) AS component")
         )
         names = linked.groupBy("component").agg(F.min("first_id").alias("name"))
         groups = materialize(look_up(linked, names, "component", "inner").select("key", "n_links", "name"))

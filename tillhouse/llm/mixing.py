@@ -31,6 +31,9 @@ TRUST_RADIUS = 4.0
 # Documents are rounded together in lots of about this many.
 LOT_DOCUMENTS = 128
 
+SOURCES = "source string, source_size long, target double, tilt double, lots long"
+PLAN = "key binary, size long, source_size long, target double, rate double, copies int"
+
 
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ASCII white space."""
@@ -75,7 +78,8 @@ def plan_mix(
 def mix(docs: DataFrame, weights: Weights, budget: float = 1.0, max_copies: int = 2) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` takes it."""
     rows = docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("others"))
-    copied = plan_mix(rows, weights, budget, max_copies).withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
+    plan = plan_mix(rows, weights, budget, max_copies)
+    copied = plan.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies")))
     return copied.select(*(name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns))
 
 
@@ -112,7 +116,7 @@ def _balanced_sources(units: DataFrame, weights: Weights, budget: float, max_cop
     tilts = _solve_dual(units, names, targets, np.log(max_copies / lowest_priors), max_copies)
     columns = (sizes, targets, tilts, -(-counts // LOT_DOCUMENTS))
     rows = zip(names, *(column.tolist() for column in columns), strict=True)
-    return small_frame(units.sparkSession, rows, "source string, source_size long, target double, tilt double, lots long")
+    return small_frame(units.sparkSession, rows, SOURCES)
 
 
 def _solve_dual(units: DataFrame, names: list, targets: np.ndarray, ceiling: np.ndarray, max_copies: int) -> np.ndarray:
@@ -142,7 +146,8 @@ def _solve_dual(units: DataFrame, names: list, targets: np.ndarray, ceiling: np.
         with np.errstate(divide="ignore", invalid="ignore"):
             step = np.clip(np.log(targets / reached) * reached / hessian, -TRUST_RADIUS, TRUST_RADIUS)
             proposed = np.minimum(tilts + step, ceiling)
-            tilts = np.where(is_open, np.where((low < proposed) & (proposed <= high), proposed, (low + high) / 2), tilts)
+            bracketed = np.where((low < proposed) & (proposed <= high), proposed, (low + high) / 2)
+            tilts = np.where(is_open, bracketed, tilts)
     raise ArithmeticError(f"the rates did not converge in {MAX_NEWTON_STEPS} steps")
 
 
@@ -182,4 +187,4 @@ def _rounded(rated: DataFrame) -> DataFrame:
         .withColumns({"turn": F.row_number().over(lot), "draw": F.pmod(F.xxhash64(F.lit(1), "key"), 2**32) / 2**32})
         .sortWithinPartitions("source", "lot", "turn")
     )
-    return sequenced.mapInArrow(decide, "key binary, size long, source_size long, target double, rate double, copies int")
+    return sequenced.mapInArrow(decide, PLAN)

@@ -46,7 +46,8 @@ def build_index(
     shards = max(ceil(vectors.count() / shard_rows), 1)
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), shards)).groupBy("shard")
     vector_type = vectors.schema["embedding"].dataType.simpleString()
-    return dealt.applyInArrow(build, f"shard long, embedding {vector_type}, node long, vec_ids array<long>, edges array<int>")
+    columns = f"shard long, embedding {vector_type}, node long, vec_ids array<long>, edges array<int>"
+    return dealt.applyInArrow(build, columns)
 
 
 def search_index(

@@ -27,7 +27,8 @@ def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """How many words the mix takes of each document, beside its source's size and target."""
     docs = open_tables(spark, source)["documents"].select("doc_id", "source", "text")
     plan = mixing.plan_mix(docs, recipe.source_weights, recipe.MIX_BUDGET, recipe.MAX_COPIES)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies")
+    taken = "size * copies AS taken"
+    return plan.selectExpr("doc_id", "size", "source_size", "target", taken, "rate", "copies", "source")
 
 
 def page_articles(spark: SparkSession, source: Source) -> DataFrame:
