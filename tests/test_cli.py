@@ -99,7 +99,8 @@ def test_a_refresh_and_the_jobs_that_build_on_it(run, catalog, source, landing,
     assert run("refresh", "--source", source, *feed, "--min-rows", 1, "--max-row-loss", 0.5) == 0
     assert rows_of(catalog.bronze["web_orders_stream"], "gift_wrap", "fee") == [(True, None)]
     assert run("follow-orders", *ORDER_STREAMS) == 0
-    assert rows_of(catalog.gold["buyer_rfm_segments"], "monetary") == rows_of(catalog.gold["hourly_order_revenue"], "revenue")
+    assert rows_of(catalog.gold["buyer_rfm_segments"], "monetary") == [(money(10),)]
+    assert rows_of(catalog.gold["hourly_order_revenue"], "revenue") == [(money(10),)]
     assert rows_of(catalog.silver["web_orders_tagged"], "order_id", "customer_sk") == [("a", 1)]
 
     delivery = Shop(tmp_path / "delivery", calendar=False)

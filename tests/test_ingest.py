@@ -112,7 +112,8 @@ def test_adoption_reads_each_file_once_and_reports_a_type_that_no_longer_fits(in
     assert ingest.adopt_new_fields() == {"fee": ("bigint", "double")} and "fee is read as bigint" in caplog.text
     assert rows_of(LANDED_FIELDS.read(ingest.catalog), "value_count") == [(1,), (2,), (2,)]
     ingest.run()
-    assert rows_of(ingest.table(), "tip", "source_file", "_source_file") == [(1, "theirs", "a.json"), (1.5, None, "b.json")]
+    loaded = rows_of(ingest.table(), "tip", "source_file", "_source_file")
+    assert loaded == [(1, "theirs", "a.json"), (1.5, None, "b.json")]
 
 
 def test_files_that_spark_would_hide_are_escaped_or_reported(ingest, caplog):

@@ -87,7 +87,7 @@ def test_an_oversized_order_is_set_aside_and_stops_no_stream(spark, shop, catalo
     assert rows_of(queries.stream_hourly_revenue(spark, shop.save(), catalog), "revenue") == [(money(10),)]
     assert rows_of(queries.stream_buyer_rfm(spark, shop.save(), catalog=catalog), "monetary") == [(money(10),)]
     assert rows_of(OrderBook(catalog).oversized.read(catalog), "order_id", "sale_amount") == [("huge", 1e19)]
-    assert [table for table in catalog.silver.tables() if table.endswith("_versions")] == ["web_orders_current_versions"]
+    assert [name for name in catalog.silver.tables() if name.endswith("_versions")] == ["web_orders_current_versions"]
 
 
 def test_the_records_of_a_hot_buyer_are_salted(spark, awkward, like_a_cluster, monkeypatch):

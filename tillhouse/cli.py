@@ -126,7 +126,7 @@ def _landing(command: ArgumentParser) -> None:
 def _feed_fields(command: ArgumentParser) -> None:
     group = command.add_argument_group("columns of the loaded orders")
     group.add_argument("--adopt-new-fields", action="store_true", help="first add columns for the feed's new fields")
-    group.add_argument("--field", metavar=("NAME", "TYPE"), help="add a field of this type, such as: fee double", **PAIRS)
+    group.add_argument("--field", metavar=("NAME", "TYPE"), help="add a field, such as: fee double", **PAIRS)
     _with_path(command)
 
 

@@ -141,7 +141,8 @@ def follow_orders(spark: SparkSession, options: Namespace) -> None:
             "hourly-revenue": orders.update_hourly_revenue,
             "buyer-segments": partial(orders.update_buyer_segments, as_of=options.as_of),
         }
-        running.append(orders.keep_orders_clean(catalog, records, every, [followers[job] for job in jobs & {*followers}]))
+        chosen = [follow for job, follow in followers.items() if job in jobs]
+        running.append(orders.keep_orders_clean(catalog, records, every, chosen))
     if "tagged-orders" in jobs:
         running.append(orders.tag_orders(catalog, records, catalog.bronze, catalog.gold[GOLD_SEGMENTS], every))
     # Waiting in turns lets the failure of any stream end the command.
@@ -227,7 +228,7 @@ def _order_ingest(catalog: Catalog, options: Namespace) -> OrderIngest:
 
 
 def _setting(text: str, default: object) -> object:
-    """A value of the default's kind. Numbers, flags and lists are JSON, and so are the changes to a group of settings."""
+    """A value of the default's kind. Numbers, flags, lists and changes to a group of settings are JSON."""
     try:
         if isinstance(default, str | date):
             return date.fromisoformat(text) if isinstance(default, date) else text

@@ -54,8 +54,9 @@ def _daily_comparison(cells: DataFrame, periods: DataFrame) -> DataFrame:
     """The ``covered`` and the ``control`` revenue of each day during and before each promotion, 0 without sales."""
     periods = periods.where("start_date <= end_date").select("promo_sk", "start_date", "end_date")
     first_day, last_day = (cells.agg(bound("sale_date")).scalar() for bound in (F.min, F.max))
+    days_before = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(MIN_DAYS_BEFORE))
     calendar = materialize(
-        periods.withColumn("since", F.expr(f"start_date - greatest(datediff(end_date, start_date) + 1, {MIN_DAYS_BEFORE})"))
+        periods.withColumn("since", F.date_sub("start_date", days_before))
         .withColumn("sale_date", F.explode(F.sequence("since", "end_date")))
         .where(F.col("sale_date").between(first_day, last_day))
     )

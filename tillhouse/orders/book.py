@@ -83,9 +83,10 @@ class OrderBook:
         tables, whole = (self.clean, self.rejected), load.as_stored(self.clean, arrivals)
         brief = whole.select("order_id", "order_ts", "checksum", *PARTITION)
         known = stack(load.matching(table, arrivals, like=brief) for table in tables)
-        challengers = arrivals.select("order_id", placed_at().alias("new_time"), F.col("checksum").alias("new_checksum"))
+        challengers = arrivals.select("order_id", placed_at(), "checksum").toDF("order_id", "new_time", "new_checksum")
         holds = (placed_at() < F.col("new_time")) | (F.col("checksum") == F.col("new_checksum"))
-        rivals = load.keep(join_null_safe(known, challengers, ["order_id"]).select("order_id", *PARTITION, holds.alias("holds")))
+        met = join_null_safe(known, challengers, ["order_id"])
+        rivals = load.keep(met.select("order_id", *PARTITION, holds.alias("holds")))
 
         unbeaten = join_null_safe(arrivals, rivals.where("holds"), ["order_id"], "left_anti")
         in_doubt = rivals.where("NOT holds")
@@ -93,7 +94,8 @@ class OrderBook:
         if not partitions:
             return load.keep(unbeaten), None
         stored = (load.matching(table, in_doubt, like=load.as_stored(table, arrivals)) for table in tables)
-        contest = stack([unbeaten, *(only_partitions(rows, PARTITION, partitions) for rows in stored)], fill_missing=True)
+        defenders = (only_partitions(rows, PARTITION, partitions) for rows in stored)
+        contest = stack([unbeaten, *defenders], fill_missing=True)
         # Only stored records have a load number, and they win a tie.
         place = F.row_number().over(Window.partitionBy("order_id").orderBy(precedence(), F.asc_nulls_last(LOAD_NO)))
         judged = load.keep(contest.withColumn("place", place))

@@ -56,6 +56,8 @@ def numbered_lines(spark: SparkSession, landing: str, with_path: bool = False) -
 
 def _line_columns() -> list[Column]:
     # Spark reports names in URI encoding, in which a plus sign stands for itself.
-    name, path = (F.url_decode(F.replace(f"_metadata.file_{part}", F.lit("+"), F.lit("%2B"))) for part in ("name", "path"))
-    original = F.coalesce(F.when(name.rlike(ESCAPED_NAME), F.try_url_decode(F.regexp_extract(name, ESCAPED_NAME, 1))), name)
+    encoded = "_metadata.file_name", "_metadata.file_path"
+    name, path = (F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B"))) for column in encoded)
+    unescaped = F.try_url_decode(F.regexp_extract(name, ESCAPED_NAME, 1))
+    original = F.when(unescaped != "", unescaped).otherwise(name)
     return [original.alias("source_file"), path.alias("source_path"), F.col("value").alias("line_text")]

@@ -26,7 +26,7 @@ def stores(tables: Tables) -> DataFrame:
     totals = (
         CUSTOMER.attach_to_totals(per_customer, tables)
         .groupBy(*grain)
-        .agg(total("revenue").alias("revenue"), total("profit").alias("profit"), F.count("customer_sk").alias("customers"))
+        .agg(*(total(name).alias(name) for name in ("revenue", "profit")), F.count("customer_sk").alias("customers"))
     )
     tickets = located.groupBy(*grain).agg(F.count_distinct("order_number").alias("tickets"))
     described = SHOP.attach_to_totals(join_null_safe(totals, tickets, grain), tables, "store_name", "floor_space")

@@ -73,7 +73,8 @@ class SharedPath:
         if text and not file_system.rename(unfinished, path):
             options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
             options[0] = hadoop.Options.Rename.OVERWRITE
-            hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(unfinished, path, options)
+            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(unfinished, path, options)
 
     def delete(self) -> None:
         """Remove a scratch folder that this run created."""

@@ -128,9 +128,10 @@ def _buyer_changes(orders: DataFrame) -> DataFrame:
 
 
 def _corrected_totals(load: Load, book: OrderBook, terms: DataFrame) -> DataFrame:
-    """Add up stored totals and their changes. A buyer who lost an order of their last day has that day looked up anew."""
+    """Add up stored totals and their changes. Where an order of the last day was lost, that day is looked up anew."""
     summed = terms.groupBy("buyer").agg(*combined_totals("last_order_date"), F.max("lost").alias("lost"))
-    totals = load.keep(summed.where("frequency > 0").withColumn("is_unsure", F.expr("(lost >= last_order_date) IS TRUE")))
+    is_unsure = F.expr("(lost >= last_order_date) IS TRUE")
+    totals = load.keep(summed.where("frequency > 0").withColumn("is_unsure", is_unsure))
     unsure = totals.where("is_unsure").drop("last_order_date")
     if not unsure.isEmpty():
         orders = book.orders().where(~is_oversized()).select(buyer().alias("buyer"), "order_ts")
@@ -150,11 +151,11 @@ def tag_orders(
     """
     segments = segments.select("customer_sk", "segment")
     accounts = accounts_by_email(tables).join(segments, "customer_sk", "left").withColumnRenamed("email", "buyer")
-    accounts = materialize(accounts)
+    accounts = materialize(accounts.select("buyer", "customer_sk", "segment"))
 
     def change(load: Load, batch: DataFrame) -> None:
         orders = batch.select("order_id", "order_ts", buyer().alias("buyer"), order_amount().alias("sale_amount"))
-        tagged = look_up(orders, accounts, "buyer")
-        load.append(TAGGED_ORDERS, tagged.select("order_id", "order_ts", "buyer", "customer_sk", "segment", "sale_amount"))
+        tagged = look_up(orders, accounts, "buyer").select("order_id", "order_ts", *accounts.columns, "sale_amount")
+        load.append(TAGGED_ORDERS, tagged)
 
     return start_loads(catalog, TAGGED_ORDERS.name, records, change, every)

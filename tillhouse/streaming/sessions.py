@@ -24,11 +24,9 @@ from tillhouse.streaming.runner import start_loads
 
 SESSION_GAP_SECONDS = 30 * 60
 
-SESSIONS = Target(
-    "gold", "buyer_sessions", key=("buyer", "session_start"), partition_by=("end_month", LOAD_NO), looked_up_by=("buyer",)
-)
+SESSIONS = Target("gold", "buyer_sessions", ("buyer", "session_start"), ("end_month", LOAD_NO), looked_up_by=("buyer",))
 # Which orders a buyer was seen with in which slot, for recounting a session that grows.
-SLOT_ORDERS = Target("silver", "buyer_slot_orders", partition_by=("slot_month", LOAD_NO), looked_up_by=("buyer", "slot"))
+SLOT_ORDERS = Target("silver", "buyer_slot_orders", (), ("slot_month", LOAD_NO), looked_up_by=("buyer", "slot"))
 
 
 def keep_sessions(catalog: Catalog, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -58,7 +56,8 @@ def merge_sessions(load: Load, records: DataFrame) -> None:
 
     new_orders = activity.select("buyer", "slot", "order_id", _slot_month(F.col("slot")))
     months = [] if load.is_first else partitions_in(slots.select(_slot_month(F.col("slot"))), ["slot_month"])
-    orders = stack([only_partitions(load.matching(SLOT_ORDERS, slots, like=new_orders), ["slot_month"], months), new_orders])
+    old_orders = only_partitions(load.matching(SLOT_ORDERS, slots, like=new_orders), ["slot_month"], months)
+    orders = stack([old_orders, new_orders])
     sessions = (
         look_up(orders, slots, ["buyer", "slot"], "inner")
         .groupBy("buyer", "session_start", "session_end")
