@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ from tillhouse.llm.packing import Piece, best_level, fill_windows, pack, sequenc
 from tillhouse.llm.tokens import pack_ids, text_encoder
 from tillhouse.operators.frames import small_frame
 
-FRAGMENTS = [*"aJΣİé中😀9.,!' \n\t\x0b\x1c\xa0̌́\0", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aJΣİé中😀9.,!' \n\t\x0b\x1c\xa0̌́\0", "'s", "The", " Öß", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +36,9 @@ def test_encoding_gives_the_ids_of_the_tokenizer(name, way):
     definition = Path(recipe.tokenizer_file()).with_name(name).read_text(encoding="utf-8")
     encode, plain, chance = text_encoder(definition), Tokenizer.from_str(definition), random.Random(0)
     assert encode.__name__ == way
-    for text in ("".join(chance.choices(FRAGMENTS, k=chance.randint(0, 12))) for _ in range(20_000)):
-        assert encode(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids), text
+    texts = ["".join(chance.choices(FRAGMENTS, k=chance.randint(0, 12))) for _ in range(20_000)]
+    for text, ids in zip(texts, encode(pa.array(["cut off", *texts])[1:]).to_pylist(), strict=True):
+        assert ids == pack_ids(plain.encode(text, add_special_tokens=False).ids), text
 
 
 @settings(deadline=None, database=None)

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.arrays import slices
 from tillhouse.llm.frames import text_or_empty
 from tillhouse.llm.tokens import ID_BYTES, pack_ids, text_encoder
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 SEQUENCES_PER_BATCH = 512
+ENCODED_AT_ONCE_BYTES = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -64,14 +66,15 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 2048,
         if "encode" not in shared.value:
             shared.value["encode"] = text_encoder(shared.value["tokenizer"])
         encode, end = shared.value["encode"], pack_ids([end_id])
-        rows = (row for batch in batches for row in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True))
-        encoded = ((doc_id, encode(text.as_py()) + end) for doc_id, text in rows)
+        parts = (batch[rows] for batch in batches for rows in slices(batch["text"], ENCODED_AT_ONCE_BYTES))
+        rows = (row for part in parts for row in zip(part["doc_id"].to_pylist(), encode(part["text"]), strict=True))
+        encoded = ((doc_id, ids.as_py() + end) for doc_id, ids in rows)
         documents = (Piece(doc_id, len(ids) // ID_BYTES, 0, ids) for doc_id, ids in encoded)
         numbered = enumerate(fill_windows(documents, window, max_gap), TaskContext.get().partitionId() << 32)
         while sequences := list(islice(numbered, SEQUENCES_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*_rows(sequences), strict=True)], schema)
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.sortWithinPartitions(F.xxhash64("doc_id", "text")).mapInArrow(pack_partition, PIECES)
 
 

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 # A full cache takes about 150 MB.
 MAX_CACHED_WORDS = 1_000_000
 MAX_CACHED_WORD_BYTES = 40
-# With a comma or full stop, only words this short are frequent enough for an entry of their own.
-MAX_CACHED_CLAUSE_END_BYTES = 7
-# The first bytes of the combining accents in UTF-8. Some of them merge with a small letter but not its capital.
-ACCENT_LEADS = (b"\xcc", b"\xcd")
-PROBE = " The  cat's HAT,\tand a\r\nnaïve Émile. 12 3.50, etc...\v(so!), <|endoftext|>\f end. ".encode()
+# The letters of Latin-1. Their case can be changed, and their spelling for the model found, one by one.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+ALPHABET = "".join(LETTERS.findall(bytes(range(256)).decode("latin-1")))
+PROBE = f" The  cat's HAT,\tand a\r\nnaïve Émile. 12 3.50, etc...\v(so!), <|endoftext|>\f {ALPHABET}. "
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids, without added special tokens.
+def text_encoder(tokenizer_json: str) -> Encoder:
+    """A function from texts to their ids, without added special tokens.
 
     A tokenizer that is found to ignore case and white space sees each distinct word only once, which
-    is about ten times faster. Any other is given the whole texts.
+    is several times faster. Any other is given the whole texts.
     """
-    words = _WordIds(Tokenizer.from_str(tokenizer_json))
-    return words.by_word if words.by_word(PROBE) == words.directly(PROBE) else words.directly
+    words, probe = _WordIds(Tokenizer.from_str(tokenizer_json)), pa.array([PROBE])
+    return words.by_word if words.by_word(probe) == words.directly(probe) else words.directly
 
 
 class _WordIds(dict):
@@ -37,24 +41,43 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
-        self.special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self.tokenizer, self.model, self.spelling = tokenizer, tokenizer.model, {}
+        for letter in ALPHABET if tokenizer.normalizer and tokenizer.pre_tokenizer else "":
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            self.spelling[ord(letter)] = "".join(piece for piece, _ in pieces)
 
-    def directly(self, text: bytes) -> bytes:
-        return pack_ids(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def directly(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        return _word_by_word(texts, self._in_fewer_forms)
+
+    def _in_fewer_forms(self, words: pa.Array) -> pa.Array:
+        """Plain words are looked up in lower case, and apart from a comma or full stop after them."""
+        is_plain = pc.match_substring_regex(words, f"^{LETTERS.pattern}[.,]?$")
+        parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
+        return _word_by_word(pc.if_else(is_plain, parted, words), self._looked_up)
 
-    def by_word(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        case_matters = any(marker in lowered for marker in (*ACCENT_LEADS, *map(bytes.lower, self.special)))
-        return b"".join(map(self.__getitem__, (text if case_matters else lowered).split()))
+    def _looked_up(self, words: pa.Array) -> pa.Array:
+        return pa.array([self[word] for word in words.cast(pa.binary()).to_numpy(zero_copy_only=False)], pa.binary())
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.endswith((b",", b".")) and word[-2:-1].isalpha():
-            ids, longest = self[word[:-1]] + self[word[-1:]], MAX_CACHED_CLAUSE_END_BYTES
+        if LETTERS.fullmatch(text := word.decode(errors="replace")):
+            ids = pack_ids([token.id for token in self.model.tokenize(text.translate(self.spelling))])
         else:
-            ids, longest = self.directly(word), MAX_CACHED_WORD_BYTES
-        if len(word) <= longest:
+            ids = self._encode(word)
+        if len(word) <= MAX_CACHED_WORD_BYTES:
             if len(self) >= MAX_CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
+
+    def _encode(self, text: bytes) -> bytes:
+        return pack_ids(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _word_by_word(texts: pa.Array, encode: Encoder) -> pa.Array:
+    """Split texts at ASCII white space, encode each distinct word once, and join the ids of every text."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encode(words.dictionary).take(words.indices)), b"")
