@@ -94,4 +94,5 @@ class SharedPath:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         # Hadoop keeps the checksum of a local file in a second file, and two files cannot be replaced in one step.
-        return (file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system), path
+        is_local = file_system.getUri().getScheme() == "file"
+        return (file_system.getRawFileSystem() if is_local else file_system), path
