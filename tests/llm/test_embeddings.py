@@ -84,10 +84,16 @@ def test_pruning_keeps_one_edge_per_direction():
     assert sorted(line[edges[edges != NO_NODE], 0]) == [-1, 1]
 
 
+def test_a_sparse_graph_asks_for_a_wider_beam():
+    cloud = np.random.default_rng(2).normal(size=(1000, 32))
+    dense, sparse = (PrunedGraph.build(cloud, degree, 32, 1.2).sufficient_beam(16, 0.95) for degree in (32, 6))
+    assert dense < sparse < len(cloud)
+
+
 @pytest.mark.parametrize("shard_rows", [4096, 700])
 def test_recall_inside_and_outside_a_crowd(spark, points, shard_rows):
     embeddings = table(spark, points)
-    index = materialize(build_index(embeddings, shard_rows))
+    index = materialize(build_index(embeddings, max_shard_bytes=shard_rows * points[0].nbytes))
     assert index.selectExpr("sum(size(vec_ids))").first()[0] == len(points)
     found = search_index(index, embeddings.where("vec_id % 10 = 0"), block_rows=200).orderBy("rank").toPandas()
     hits = 0

@@ -1,13 +1,14 @@
 """Approximate nearest neighbours by Euclidean distance, from a robust-pruned graph per shard.
 
 Rows are dealt to shards of bounded size by a hash, so no cluster or repeated vector makes one large.
+Every query visits every shard, so shards grow with the table, up to what a task can hold.
 The index is an ordinary table that can be stored and searched many times. Queries visit the shards
 in blocks, and every task keeps only the best few rows per query before they are merged.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,24 @@ from tillhouse.llm.vectors import is_usable, matrix
 from tillhouse.operators.ranking import top_per_group
 
 MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# A shard has this many rows per square root of all rows. That leaves ever more shards to build in parallel.
+SHARD_GROWTH = 32
+MIN_SHARD_ROWS = 2048
+MIN_SEARCH_BEAM = 64
 
 
 def build_index(
-    embeddings: DataFrame, shard_rows: int = 4096, degree: int = 32, beam: int = 48, relaxation: float = 1.2
+    embeddings: DataFrame,
+    max_shard_bytes: int = 32 << 20,
+    degree: int = 32,
+    beam: int = 48,
+    relaxation: float = 1.2,
+    recall: float = 0.95,
 ) -> DataFrame:
     """A row per ``node`` of each ``shard``: its ``embedding``, the ``vec_ids`` that have it, and its ``edges``.
 
+    Each shard measures itself against brute force, and notes the ``search_beam`` at which it reaches ``recall``.
+
     Rows with a null id, or with a null, empty, zero or non-finite vector, take no part. Repeated rows count
     once, shorter vectors are filled up with zeros, and other columns are ignored.
     """
@@ -36,34 +48,37 @@ def build_index(
         rows = rows.sort_by("vec_id")
         points, firsts, kinds = np.unique(matrix(rows["embedding"]), axis=0, return_index=True, return_inverse=True)
         shuffled = np.argsort(scramble(np.arange(len(points))))
-        edges, nodes = PrunedGraph.build(points[shuffled], degree, beam, relaxation).edges, np.argsort(shuffled)[kinds]
+        graph = PrunedGraph.build(points[shuffled], degree, beam, relaxation)
+        edges, nodes = graph.edges, np.argsort(shuffled)[kinds]
         ids = list_array(rows["vec_id"].to_numpy()[np.argsort(nodes, kind="stable")], np.bincount(nodes))
         links = list_array(edges[edges != NO_NODE], (edges != NO_NODE).sum(axis=1))
         columns = [*rows.select(["shard", "embedding"]).take(firsts[shuffled]), np.arange(len(points)), ids, links]
-        return pa.table(columns, ["shard", "embedding", "node", "vec_ids", "edges"])
+        search_beam = np.full(len(points), graph.sufficient_beam(MIN_SEARCH_BEAM, recall))
+        return pa.table([*columns, search_beam], ["shard", "embedding", "node", "vec_ids", "edges", "search_beam"])
 
     vectors = _usable(embeddings)
-    shards = max(ceil(vectors.count() / shard_rows), 1)
+    count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    shard_rows = min(max(SHARD_GROWTH * sqrt(count), MIN_SHARD_ROWS), max_shard_bytes / (8 * (width or 1)))
+    shards = max(ceil(count / shard_rows), 1)
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), shards)).groupBy("shard")
     vector_type = vectors.schema["embedding"].dataType.simpleString()
-    columns = f"shard long, embedding {vector_type}, node long, vec_ids array<long>, edges array<int>"
-    return dealt.applyInArrow(build, columns)
+    graph_columns = "node long, vec_ids array<long>, edges array<int>, search_beam long"
+    return dealt.applyInArrow(build, f"shard long, embedding {vector_type}, {graph_columns}")
 
 
-def search_index(
-    index: DataFrame, queries: DataFrame, count: int = 10, beam: int = 64, block_rows: int = 16_384
-) -> DataFrame:
+def search_index(index: DataFrame, queries: DataFrame, count: int = 10, block_rows: int = 16_384) -> DataFrame:
     """The ``count`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     ``index`` is a stored result of ``build_index``, and ``queries`` are read by the same rules. The score is
     the exact distance in double precision, and ties go to the smaller id. No query finds its own id. Different
-    vectors under one query id are ranked together. A wider ``beam`` finds more and takes longer.
+    vectors under one query id are ranked together.
     """
 
     def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
         if not len(nodes) or not len(block):
             return MATCHES.empty_table()
-        return pa.Table.from_batches(_search_shard(nodes.sort_by("node"), block, count, max(beam, count + 1)), MATCHES)
+        beam = max(nodes["search_beam"][0].as_py(), 2 * count)
+        return pa.Table.from_batches(_search_shard(nodes.sort_by("node"), block, count, beam), MATCHES)
 
     asking = _usable(queries)
     blocks = max(ceil(asking.count() / block_rows), 1)
@@ -95,7 +110,8 @@ def _search_shard(nodes: pa.Table, block: pa.Table, count: int, beam: int) -> li
     graph, batches = PrunedGraph(points, edges), []
 
     for start in range(0, len(targets), SEARCHES_AT_ONCE):
-        found = graph.search(targets[start : start + SEARCHES_AT_ONCE], beam)
+        # The graph ranks in single precision, so more nodes than are wanted get their exact distance.
+        found = graph.search(targets[start : start + SEARCHES_AT_ONCE], beam)[:, : max(MIN_SEARCH_BEAM, 2 * count)]
         askers, hits = start + np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
         scores = np.linalg.norm(points[hits] - targets[askers], axis=1)
 

@@ -13,6 +13,9 @@ NO_NODE = -1
 SEARCHES_AT_ONCE = 256
 # Searches start from this many nodes, so that one tight cluster cannot hold them all.
 ENTRY_NODES = 16
+# Recall is measured on the ten nearest neighbours of so many nodes.
+TRIAL_NODES, TRIAL_NEIGHBOURS = 48, 10
+MAX_BEAM = 2048
 
 
 class PrunedGraph:
@@ -45,6 +48,20 @@ class PrunedGraph:
         """The ``beam`` nearest nodes found for each query, nearest first."""
         return self._walk(self._standardised(queries), beam, min(len(self.edges), max(beam, ENTRY_NODES)))[0]
 
+    def sufficient_beam(self, beam: int, recall: float) -> int:
+        """Double a beam until searches for some of the graph's own points reach a recall against brute force."""
+        trials = self._points[:-1][-TRIAL_NODES:]
+        distances = self._squares - 2 * trials @ self._points.T
+        # Every point is also the nearest to itself.
+        wanted = min(TRIAL_NEIGHBOURS + 1, len(self.edges))
+        is_near = distances <= np.partition(distances, wanted - 1)[:, wanted - 1 : wanted]
+        while beam < min(len(self.edges), MAX_BEAM):
+            found = np.take_along_axis(is_near, self._walk(trials, beam, beam)[0], 1).sum(axis=1)
+            if np.minimum(found, wanted).mean() >= recall * wanted:
+                break
+            beam *= 2
+        return beam
+
     def _standardised(self, points: np.ndarray) -> np.ndarray:
         return np.clip((points - self._middle) / self._scale, -1e15, 1e15).astype(np.float32)
 
