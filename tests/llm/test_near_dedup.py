@@ -84,7 +84,8 @@ def test_copies_chains_and_texts_that_only_share_a_passage(spark):
 
 
 def test_a_large_group_on_the_threshold_is_resolved_over_several_passes(spark, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(near_dedup, "FIRST_PIVOTS", 4)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 30)
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 8)
     texts = [" ".join(edited(words(0, 130), seed, 2)) for seed in range(70)] + [prose(1)] * 40
     expected = classes_by_brute_force(texts)
     assert 2 < len(set(expected)) < 70

@@ -1,12 +1,18 @@
-"""Banded alignment of two sequences of integers."""
+"""Banded alignment of sequences of integers, a pair or a block at a time."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
+
+from tillhouse.llm.arrays import run_starts
+from tillhouse.llm.order_minhash import label_occurrences
 
 FIRST_BAND = 32
+ELEMENTS_PER_PRODUCT = 2048
 
 
 def is_similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
@@ -15,7 +21,7 @@ def is_similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
     With a longest common subsequence of c, that share is ``c / (len(one) + len(other) - c)``. It equals
     the Jaccard similarity as long as the common elements come in the same order.
     """
-    needed = ceil(threshold / (1 + threshold) * (len(one) + len(other)) - 1e-9)
+    needed = ceil(_needed_matches(len(one) + len(other), threshold))
     # Elements that the other side lacks can never match, and equal ends always do.
     one, other = one[_occurs_in(one, other)], other[_occurs_in(other, one)]
     for _ in ("start", "end"):
@@ -32,6 +38,43 @@ def is_similar(one: np.ndarray, other: np.ndarray, threshold: float) -> bool:
     return spare >= 0 and any(_aligns_within(one, other, band, spare) for band in bands)
 
 
+def spanning_links(
+    sequences: pa.ListArray, classes: np.ndarray, is_pivot: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Enough pairs of classes to connect every pivot with all sequences that it ``is_similar`` to."""
+    lengths, pivots, classes = sequences.value_lengths().to_numpy(), np.flatnonzero(is_pivot), classes.copy()
+    common = _common_elements(sequences.flatten().to_numpy(), lengths, pivots)
+    has_enough = common >= _needed_matches(lengths[pivots, None] + lengths, threshold)
+    for pivot, is_hopeful in zip(pivots, has_enough, strict=True):
+        for other in np.flatnonzero(is_hopeful & (classes != classes[pivot])):
+            low, high = sorted(classes[[pivot, other]].tolist())
+            if low != high and is_similar(*(sequences[row].values.to_numpy() for row in (pivot, other)), threshold):
+                classes[classes == high] = low
+                yield low, high
+
+
+def _needed_matches(total_length: int | np.ndarray, threshold: float) -> float | np.ndarray:
+    return threshold / (1 + threshold) * total_length - 1e-9
+
+
+def _common_elements(elements: np.ndarray, lengths: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """How many elements each pivot shares with each other sequence in any order. No alignment has more matches."""
+    labelled = label_occurrences(elements.view(np.uint64), lengths)
+    order = np.argsort(labelled)
+    holders = np.diff(run_starts(labelled[order]), append=len(order))
+    rows = np.repeat(np.arange(len(lengths)), lengths)[order[np.repeat(holders > 1, holders)]]
+    shared = np.count_nonzero(holders > 1)
+    columns = np.repeat(np.arange(shared), holders[holders > 1])
+
+    common = np.zeros((len(pivots), len(lengths)))
+    for first in range(0, shared, ELEMENTS_PER_PRODUCT):
+        part = slice(*np.searchsorted(columns, [first, first + ELEMENTS_PER_PRODUCT]))
+        holds = np.zeros((len(lengths), min(ELEMENTS_PER_PRODUCT, shared - first)), np.float32)
+        holds[rows[part], columns[part] - first] = 1
+        common += holds[pivots] @ holds.T
+    return common
+
+
 def _occurs_in(values: np.ndarray, pool: np.ndarray) -> np.ndarray:
     pool = np.sort(pool)
     return pool.take(np.searchsorted(pool, values), mode="clip") == values

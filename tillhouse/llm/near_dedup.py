@@ -6,22 +6,24 @@ verifying every pair of every bucket would give, but few pairs are ever formed:
 1. The members of a bucket are compared with one of them. That settles a group of copies of any size.
 2. In the buckets that still hold several classes, shingles that only one class has are counted. They
    rule out the texts that merely share a passage.
-3. A growing number of pivots is compared with the other classes of their bucket, until no pair is left
-   that could join two classes.
+3. The members outside a bucket's largest class become pivots in turn, and meet the bucket in blocks. A
+   task counts the common shingles of a whole block at once, and aligns only the pairs that have enough
+   and are not connected yet. This goes on until no pair is left that could join two classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.alignment import is_similar
-from tillhouse.llm.arrays import list_array, slices
+from tillhouse.llm.alignment import is_similar, spanning_links
+from tillhouse.llm.arrays import list_array, run_starts, slices, whole_groups
 from tillhouse.llm.frames import Workspace, digest, distinct_texts, shared_buckets, text_or_empty
 from tillhouse.llm.order_minhash import OrderMinHash, label_occurrences
 from tillhouse.operators.components import connected_components
@@ -30,7 +32,9 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
 # Pivots per bucket and pass. Up to a thousand, Spark picks them in every task before the shuffle.
-FIRST_PIVOTS, PIVOT_GROWTH, MOST_PIVOTS = 32, 8, 1000
+PIVOTS = 1000
+# A block has about this many texts, or fewer if they are long.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1_000_000
 # Keeps rounding from ruling out a pair that is exactly on the threshold.
 ROUNDING = 1e-6
 
@@ -74,7 +78,7 @@ def _text_classes(docs: DataFrame, threshold: float, scheme: OrderMinHash) -> Da
             distinct_texts(docs)
             .join(candidates, "key")
             .select("node", "text")
-            .mapInArrow(partial(_shingle, scheme), "node bigint, shingles array<bigint>")
+            .mapInArrow(partial(_shingle, scheme), "node bigint, shingles array<bigint>, size bigint")
         )
         classed = _with_component(nodes.drop("buckets"), _connect(members, shingles, threshold, workspace))
         first = "min(struct(doc_id IS NULL, doc_id, key))"
@@ -85,25 +89,31 @@ def _text_classes(docs: DataFrame, threshold: float, scheme: OrderMinHash) -> Da
 
 def _connect(members: DataFrame, shingles: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    by_bucket = partial(look_up, on="bucket", how="inner", hot_keys=HotKeys(members, ["bucket"]))
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    stars = by_bucket(members, hubs).where("node != pivot")
-    components = connected_components(_verified(stars, shingles, threshold, workspace))
-    members = workspace.store(_in_open_buckets(_with_component(members, components), by_bucket))
+    hot_buckets = HotKeys(members, ["bucket"])
+
+    def with_buckets(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+        return look_up(rows, buckets, "bucket", "inner", hot_buckets)
+
+    hubs = workspace.store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
+    stars = workspace.store(with_buckets(members, hubs).where("node != pivot").select("node", "pivot").distinct())
+    components = connected_components(_verified(stars, shingles, threshold))
+    members = _with_component(members, components)
+    mixed = members.groupBy("bucket").agg(F.expr("min(component) != max(component) AS is_mixed")).where("is_mixed")
+    members = workspace.store(with_buckets(members, workspace.store(mixed.select("bucket"))))
     if members.isEmpty():
         return components
 
-    members, quota = workspace.store(members.join(_slack(members, shingles, threshold), "node")), FIRST_PIVOTS
-    while not (members := workspace.store(_in_open_buckets(members, by_bucket, "slack"))).isEmpty():
+    members = workspace.store(members.join(_slack(members, shingles, threshold, workspace), "node"))
+    while not (buckets := workspace.store(_open_buckets(members))).isEmpty():
         # A bucket is done once all members outside its largest class have been pivots.
+        rivals = with_buckets(members, buckets).where("slack + best >= 0")
         order = [F.desc("slack"), F.xxhash64("node")]
-        pivots = top_per_group(members.where("component != largest"), ["bucket"], order, quota, "turn")
-        pivots = pivots.selectExpr("bucket", "node AS pivot", "component AS pivot_component", "slack AS pivot_slack")
-        pairs = by_bucket(members, pivots).where("component != pivot_component AND slack + pivot_slack >= 0")
+        pivots = top_per_group(rivals.where("component != largest"), ["bucket"], order, PIVOTS, "turn")
+        marked = workspace.store(rivals.join(pivots.select("bucket", "node", "turn"), ["bucket", "node"], "left"))
         known = components.selectExpr("node AS a", "component AS b")
-        components = connected_components(_verified(pairs, shingles, threshold, workspace).unionByName(known))
-        waiting = members.join(pivots.selectExpr("bucket", "pivot AS node"), ["bucket", "node"], "left_anti")
-        members, quota = _with_component(waiting, components), min(quota * PIVOT_GROWTH, MOST_PIVOTS)
+        components = connected_components(_links_of_pivots(marked, shingles, threshold).unionByName(known))
+        waiting = marked.where(f"turn IS NULL AND outsiders > {PIVOTS}").select(*members.columns)
+        members = _with_component(waiting, components)
     return components
 
 
@@ -112,23 +122,31 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 
-def _in_open_buckets(members: DataFrame, by_bucket: Callable[..., DataFrame], slack: str = "0") -> DataFrame:
-    """The members that may still link with another class of their bucket, beside its ``largest`` class."""
-    classes = members.groupBy("bucket", "component").agg(F.expr("count(*) AS size"), F.expr(f"max({slack}) AS best"))
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The buckets in which two classes may still link. Of those with the very same members, one is enough."""
+    classes = members.groupBy("bucket", "component").agg(
+        F.expr("count(*) AS texts"),
+        F.expr("max(slack) AS best"),
+        F.expr("max(size) AS longest"),
+        F.expr("bit_xor(xxhash64(node)) AS roster"),
+    )
     buckets = classes.groupBy("bucket").agg(
-        F.expr("max(struct(size, component)).component AS largest"),
+        F.expr("bit_xor(roster) AS roster"),
+        F.expr("max(struct(texts, component)).component AS largest"),
+        F.expr("sum(texts) AS texts"),
+        F.expr("sum(texts) - max(texts) AS outsiders"),
         F.expr("max(best) AS best"),
-        F.expr("count(*) AS classes"),
+        F.expr(f"least({BLOCK_TEXTS}, ceil({BLOCK_SHINGLES} / max(longest))) AS per_block"),
     )
-    joined = by_bucket(members.drop("largest"), buckets.where("classes > 1"))
-    return joined.where(f"{slack} + best >= 0").drop("best", "classes")
+    undecided = buckets.where("outsiders > 0 AND best >= 0")
+    return undecided.groupBy(*buckets.columns[1:]).agg(F.min("bucket").alias("bucket")).drop("roster")
 
 
-def _slack(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+def _slack(members: DataFrame, shingles: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
     """The nodes that can still link with another class, and how many more unmatched shingles each could afford.
 
-    An alignment may leave a fixed share of the shingles of both texts unmatched. Those that all members
-    of one class have, and no other member, use some of it up. So a link needs two slacks with a sum >= 0.
+    An alignment may leave a fixed share of the shingles of both texts unmatched. Those that only one
+    member has, or all of one class and no other, use some of it up. So a link needs two slacks with a sum >= 0.
     """
     nodes = members.select("node", "component").distinct()
     peers = nodes.groupBy("component").agg(F.count("*").alias("peers"))
@@ -139,24 +157,25 @@ def _slack(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFra
         values = [label_occurrences(own.values.to_numpy().view(np.uint64), [len(own)]) for own in lists]
         return pa.array([own.view(np.int64) for own in values], pa.list_(pa.int64()))
 
-    private = (
-        classed.select("component", "peers", F.explode_outer(labelled("shingles")).alias("shingle"))
+    holders = (
+        classed.select("node", "component", "peers", F.explode_outer(labelled("shingles")).alias("shingle"))
         .groupBy("shingle")
         .agg(
-            F.expr("min(component) AS owner"),
-            F.expr("min(component) = max(component) AND count(*) = min(peers) AS is_private"),
+            F.expr("count(*) = 1 AS is_own"),
+            F.expr("min(component) = max(component) AND count(*) = min(peers) AS is_of_class"),
+            F.expr("if(count(*) = 1, min(node), min(component)) AS holder"),
         )
-        .where("is_private")
-        .groupBy(F.col("owner").alias("component"))
-        .agg(F.count("*").alias("private"))
     )
-    sized = classed.selectExpr("node", "component", "size(shingles) AS size").join(private, "component", "left")
-    able = sized.fillna(0, ["private"]).where(F.col("private") <= F.col("size") * (1 - threshold) + ROUNDING)
+    counts = holders.where("is_own OR is_of_class").groupBy("holder", "is_own").count()
+    claims = classed.selectExpr("node", "size", "stack(2, node, true, component, false) AS (holder, is_own)")
+    private = look_up(claims, workspace.store(counts), ["holder", "is_own"]).groupBy("node", "size")
+    sized = private.agg(F.zeroifnull(F.sum("count")).alias("private"))
+    able = sized.where(F.col("private") <= F.col("size") * (1 - threshold) + ROUNDING)
     affordable = F.col("size") * (1 - threshold) / (1 + threshold) + ROUNDING
-    return able.select("node", (affordable - F.col("private")).alias("slack"))
+    return able.select("node", "size", (affordable - F.col("private")).alias("slack"))
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
+def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The pairs of a ``node`` and a ``pivot`` that align, as edges ``a``-``b``."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,12 +185,42 @@ def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float, workspace
             yield pa.record_batch([batch["node"], batch["pivot"]], ["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
 
     # Pivots are the skewed side. They are joined last, so that their shingles are not shuffled once per pair.
-    distinct = workspace.store(pairs.select("node", "pivot").distinct())
-    pivots = shingles.toDF("pivot", "pivot_shingles")
-    both = look_up(distinct.join(shingles, "node"), pivots, "pivot", "inner", HotKeys(distinct, ["pivot"]))
+    nodes = shingles.select("node", "shingles")
+    pivots = nodes.toDF("pivot", "pivot_shingles")
+    both = look_up(pairs.join(nodes, "node"), pivots, "pivot", "inner", HotKeys(pairs, ["pivot"]))
     return both.mapInArrow(align, "a bigint, b bigint")
 
 
+def _links_of_pivots(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """Edges that connect all that the members with a ``turn`` link with in their buckets.
+
+    Both the members and the pivots of a bucket are dealt into blocks. A tile holds one block of each.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "tile"):
+            classes, is_pivot = batch["component"].to_numpy(), batch["is_pivot"].to_numpy(zero_copy_only=False)
+            tiles = (slice(*ends) for ends in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]))
+            links = (spanning_links(batch["shingles"][own], classes[own], is_pivot[own], threshold) for own in tiles)
+            ends = np.array(list(set(chain.from_iterable(links))), np.int64).reshape(-1, 2)
+            yield pa.record_batch([ends[:, 0].copy(), ends[:, 1].copy()], ["a", "b"])
+
+    dealt = members.selectExpr(
+        "*",
+        "ceil(texts / per_block) AS blocks",
+        f"ceil(least(outsiders, {PIVOTS}) / per_block) AS pivot_blocks",
+        "pmod(xxhash64(node), blocks) AS block",
+        "turn % pivot_blocks AS pivot_block",
+    )
+    as_member = "transform(sequence(0L, pivot_blocks - 1), other -> array(block, other))"
+    as_pivot = "if(turn IS NULL, array(), transform(sequence(0L, blocks - 1), other -> array(other, pivot_block)))"
+    seats = dealt.selectExpr("*", f"explode(array_union({as_member}, {as_pivot})) AS seat").selectExpr(
+        "node", "component", "xxhash64(bucket, seat) AS tile", "seat[1] <=> pivot_block AS is_pivot"
+    )
+    by_tile = seats.join(shingles.drop("size"), "node").repartition("tile").sortWithinPartitions("tile")
+    return by_tile.mapInArrow(link, "a bigint, b bigint")
+
+
 def _sketch(scheme: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         sketches = scheme.sketch(*scheme.shingle(part["text"])).view(np.int64)
@@ -182,4 +231,5 @@ def _sketch(scheme: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _shingle(scheme: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         shingles, counts = scheme.shingle(part["text"])
-        yield pa.record_batch([part["node"], list_array(shingles.view(np.int64), counts)], ["node", "shingles"])
+        lists = list_array(shingles.view(np.int64), counts)
+        yield pa.record_batch([part["node"], lists, counts], ["node", "shingles", "size"])
