@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, prose, with_clashing_columns, words
 from tillhouse.llm import near_dedup
 from tillhouse.llm.alignment import is_similar
 from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from tillhouse.llm.order_minhash import OrderMinHash
+from tillhouse.llm.order_minhash import OrderMinHash, word_lists
 from tillhouse.operators.frames import small_frame
 
 
@@ -67,7 +67,7 @@ def test_sketches_depend_on_order_and_repetition():
     blocks = [prose(seed, 300) for seed in range(12)]
     texts = pa.array([" ".join(own) for own in (blocks, blocks, blocks[::-1], blocks * 3)])
     scheme = OrderMinHash(sketches=200)
-    original, *others = scheme.sketch(*scheme.shingle(texts))
+    original, *others = scheme.sketch(*scheme.shingle(word_lists(texts)))
     same, reordered, repeated = ((original == other).mean() for other in others)
     assert same == 1 and reordered < 0.05 and repeated < 0.05
 

@@ -12,12 +12,13 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 18
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows with about ``max_bytes`` of text. A text is never cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1)
+def slices(texts: pa.Array, max_length: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows with about ``max_length`` bytes of text, or elements of lists. A row is never cut."""
+    lengths = texts.value_lengths() if isinstance(texts, pa.ListArray) else pc.binary_length(texts)
+    ends = np.cumsum(lengths.fill_null(0).to_numpy().astype(np.int64) + 1)
     start = 0
     while start < len(ends):
-        stop = int(np.searchsorted(ends, ends[start] + max_bytes))
+        stop = int(np.searchsorted(ends, ends[start] + max_length))
         yield slice(start, stop)
         start = stop
 

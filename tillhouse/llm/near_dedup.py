@@ -3,7 +3,7 @@
 Equal texts are one *node*, and nodes with an equal sketch share a *bucket*. The classes are those that
 verifying every pair of every bucket would give, but few pairs are ever formed:
 
-1. The members of a bucket are compared with one of them. That settles a group of copies of any size.
+1. Every node is compared with the first node of its buckets. That settles a group of copies of any size.
 2. In the buckets that still hold several classes, shingles that only one class has are counted. They
    rule out the texts that merely share a passage.
 3. The members outside a bucket's largest class become pivots in turn, and meet the bucket in blocks. A
@@ -14,8 +14,9 @@ verifying every pair of every bucket would give, but few pairs are ever formed:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.alignment import is_similar, spanning_links
 from tillhouse.llm.arrays import list_array, run_starts, slices, whole_groups
 from tillhouse.llm.frames import Workspace, digest, distinct_texts, shared_buckets, text_or_empty
-from tillhouse.llm.order_minhash import OrderMinHash, label_occurrences
+from tillhouse.llm.order_minhash import OrderMinHash, label_occurrences, word_lists
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import HotKeys, look_up
 from tillhouse.operators.ranking import top_per_group
@@ -74,20 +75,22 @@ def _text_classes(docs: DataFrame, threshold: float, scheme: OrderMinHash) -> Da
         members = workspace.store(shared_buckets(nodes.selectExpr("node", "explode(buckets) AS bucket"), workspace))
 
         candidates = nodes.join(members, "node", "left_semi").select("key", "node")
-        shingles = workspace.store(
+        words = workspace.store(
             distinct_texts(docs)
             .join(candidates, "key")
             .select("node", "text")
-            .mapInArrow(partial(_shingle, scheme), "node bigint, shingles array<bigint>, size bigint")
+            .mapInArrow(_split, "node bigint, words array<int>")
+            .withColumn("size", F.greatest(F.size("words") - scheme.shingle_words + 1, F.lit(1)))
         )
-        classed = _with_component(nodes.drop("buckets"), _connect(members, shingles, threshold, workspace))
+        components = _connect(members, _Aligner(words, scheme, threshold), workspace)
+        classed = _with_component(nodes.drop("buckets"), components)
         first = "min(struct(doc_id IS NULL, doc_id, key))"
         leaders = workspace.store(classed.groupBy("component").agg(F.expr(f"{first} AS leader")))
         led = look_up(classed, leaders, "component", "inner")
         return materialize(led.selectExpr("key", "leader.doc_id AS class_id", "key = leader.key AS leads"))
 
 
-def _connect(members: DataFrame, shingles: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
+def _connect(members: DataFrame, aligner: _Aligner, workspace: Workspace) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     hot_buckets = HotKeys(members, ["bucket"])
 
@@ -95,15 +98,16 @@ def _connect(members: DataFrame, shingles: DataFrame, threshold: float, workspac
         return look_up(rows, buckets, "bucket", "inner", hot_buckets)
 
     hubs = workspace.store(members.groupBy("bucket").agg(F.min("node").alias("pivot")))
-    stars = workspace.store(with_buckets(members, hubs).where("node != pivot").select("node", "pivot").distinct())
-    components = connected_components(_verified(stars, shingles, threshold))
+    spokes = with_buckets(members, hubs).where("node != pivot")
+    stars = workspace.store(spokes.groupBy("node").agg(F.min("pivot").alias("pivot")))
+    components = connected_components(aligner.links_among(stars))
     members = _with_component(members, components)
     mixed = members.groupBy("bucket").agg(F.expr("min(component) != max(component) AS is_mixed")).where("is_mixed")
     members = workspace.store(with_buckets(members, workspace.store(mixed.select("bucket"))))
     if members.isEmpty():
         return components
 
-    members = workspace.store(members.join(_slack(members, shingles, threshold, workspace), "node"))
+    members = workspace.store(members.join(aligner.slack(members, workspace), "node"))
     while not (buckets := workspace.store(_open_buckets(members))).isEmpty():
         # A bucket is done once all members outside its largest class have been pivots.
         rivals = with_buckets(members, buckets).where("slack + best >= 0")
@@ -111,7 +115,7 @@ def _connect(members: DataFrame, shingles: DataFrame, threshold: float, workspac
         pivots = top_per_group(rivals.where("component != largest"), ["bucket"], order, PIVOTS, "turn")
         marked = workspace.store(rivals.join(pivots.select("bucket", "node", "turn"), ["bucket", "node"], "left"))
         known = components.selectExpr("node AS a", "component AS b")
-        components = connected_components(_links_of_pivots(marked, shingles, threshold).unionByName(known))
+        components = connected_components(aligner.links_of_pivots(marked).unionByName(known))
         waiting = marked.where(f"turn IS NULL AND outsiders > {PIVOTS}").select(*members.columns)
         members = _with_component(waiting, components)
     return components
@@ -142,94 +146,104 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     return undecided.groupBy(*buckets.columns[1:]).agg(F.min("bucket").alias("bucket")).drop("roster")
 
 
-def _slack(members: DataFrame, shingles: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
-    """The nodes that can still link with another class, and how many more unmatched shingles each could afford.
-
-    An alignment may leave a fixed share of the shingles of both texts unmatched. Those that only one
-    member has, or all of one class and no other, use some of it up. So a link needs two slacks with a sum >= 0.
-    """
-    nodes = members.select("node", "component").distinct()
-    peers = nodes.groupBy("component").agg(F.count("*").alias("peers"))
-    classed = look_up(nodes, peers, "component", "inner", HotKeys(members, ["component"])).join(shingles, "node")
-
-    @F.arrow_udf("array<bigint>")
-    def labelled(lists: pa.Array) -> pa.Array:
-        values = [label_occurrences(own.values.to_numpy().view(np.uint64), [len(own)]) for own in lists]
-        return pa.array([own.view(np.int64) for own in values], pa.list_(pa.int64()))
-
-    holders = (
-        classed.select("node", "component", "peers", F.explode_outer(labelled("shingles")).alias("shingle"))
-        .groupBy("shingle")
-        .agg(
-            F.expr("count(*) = 1 AS is_own"),
-            F.expr("min(component) = max(component) AND count(*) = min(peers) AS is_of_class"),
-            F.expr("if(count(*) = 1, min(node), min(component)) AS holder"),
+@dataclass(frozen=True)
+class _Aligner:
+    """Comparisons between the nodes in ``texts``, which has their ``words`` and their ``size`` in shingles."""
+
+    texts: DataFrame
+    scheme: OrderMinHash
+    threshold: float
+
+    def links_among(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of a ``node`` and a ``pivot`` that align, as edges ``a``-``b``."""
+        nodes = self.texts.select("node", "words")
+        pivots = nodes.toDF("pivot", "pivot_words")
+        # Pivots are the skewed side. They are joined last, so that their words are not shuffled once per pair.
+        both = look_up(pairs.join(nodes, "node"), pivots, "pivot", "inner", HotKeys(pairs, ["pivot"]))
+        return both.mapInArrow(partial(_align_pairs, self.scheme, self.threshold), "a bigint, b bigint")
+
+    def slack(self, members: DataFrame, workspace: Workspace) -> DataFrame:
+        """The nodes that can still link with another class, and how many more unmatched shingles each could afford.
+
+        An alignment may leave a fixed share of the shingles of both texts unmatched. Those that only one member
+        has, or all of one class and no other, use some of it up. So a link needs two slacks with a sum >= 0.
+        """
+        nodes = members.select("node", "component").distinct()
+        peers = nodes.groupBy("component").agg(F.count("*").alias("peers"))
+        classed = look_up(nodes, peers, "component", "inner", HotKeys(members, ["component"])).join(self.texts, "node")
+        holders = (
+            classed.mapInArrow(partial(_label, self.scheme), "node long, component long, peers long, own array<long>")
+            .withColumn("shingle", F.explode("own"))
+            .groupBy("shingle")
+            .agg(
+                F.expr("count(*) = 1 AS is_own"),
+                F.expr("min(component) = max(component) AND count(*) = min(peers) AS is_of_class"),
+                F.expr("if(count(*) = 1, min(node), min(component)) AS holder"),
+            )
         )
-    )
-    counts = holders.where("is_own OR is_of_class").groupBy("holder", "is_own").count()
-    claims = classed.selectExpr("node", "size", "stack(2, node, true, component, false) AS (holder, is_own)")
-    private = look_up(claims, workspace.store(counts), ["holder", "is_own"]).groupBy("node", "size")
-    sized = private.agg(F.zeroifnull(F.sum("count")).alias("private"))
-    able = sized.where(F.col("private") <= F.col("size") * (1 - threshold) + ROUNDING)
-    affordable = F.col("size") * (1 - threshold) / (1 + threshold) + ROUNDING
-    return able.select("node", "size", (affordable - F.col("private")).alias("slack"))
-
-
-def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a ``node`` and a ``pivot`` that align, as edges ``a``-``b``."""
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = zip(batch["shingles"], batch["pivot_shingles"], strict=True)
-            verdicts = [is_similar(one.values.to_numpy(), other.values.to_numpy(), threshold) for one, other in sides]
-            yield pa.record_batch([batch["node"], batch["pivot"]], ["a", "b"]).filter(pa.array(verdicts, pa.bool_()))
-
-    # Pivots are the skewed side. They are joined last, so that their shingles are not shuffled once per pair.
-    nodes = shingles.select("node", "shingles")
-    pivots = nodes.toDF("pivot", "pivot_shingles")
-    both = look_up(pairs.join(nodes, "node"), pivots, "pivot", "inner", HotKeys(pairs, ["pivot"]))
-    return both.mapInArrow(align, "a bigint, b bigint")
-
-
-def _links_of_pivots(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """Edges that connect all that the members with a ``turn`` link with in their buckets.
-
-    Both the members and the pivots of a bucket are dealt into blocks. A tile holds one block of each.
-    """
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "tile"):
-            classes, is_pivot = batch["component"].to_numpy(), batch["is_pivot"].to_numpy(zero_copy_only=False)
-            tiles = (slice(*ends) for ends in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]))
-            links = (spanning_links(batch["shingles"][own], classes[own], is_pivot[own], threshold) for own in tiles)
-            ends = np.array(list(set(chain.from_iterable(links))), np.int64).reshape(-1, 2)
-            yield pa.record_batch([ends[:, 0].copy(), ends[:, 1].copy()], ["a", "b"])
-
-    dealt = members.selectExpr(
-        "*",
-        "ceil(texts / per_block) AS blocks",
-        f"ceil(least(outsiders, {PIVOTS}) / per_block) AS pivot_blocks",
-        "pmod(xxhash64(node), blocks) AS block",
-        "turn % pivot_blocks AS pivot_block",
-    )
-    as_member = "transform(sequence(0L, pivot_blocks - 1), other -> array(block, other))"
-    as_pivot = "if(turn IS NULL, array(), transform(sequence(0L, blocks - 1), other -> array(other, pivot_block)))"
-    seats = dealt.selectExpr("*", f"explode(array_union({as_member}, {as_pivot})) AS seat").selectExpr(
-        "node", "component", "xxhash64(bucket, seat) AS tile", "seat[1] <=> pivot_block AS is_pivot"
-    )
-    by_tile = seats.join(shingles.drop("size"), "node").repartition("tile").sortWithinPartitions("tile")
-    return by_tile.mapInArrow(link, "a bigint, b bigint")
+        counts = holders.where("is_own OR is_of_class").groupBy("holder", "is_own").count()
+        claims = classed.selectExpr("node", "size", "stack(2, node, true, component, false) AS (holder, is_own)")
+        claimed = look_up(claims, workspace.store(counts), ["holder", "is_own"])
+        sized = claimed.groupBy("node", "size").agg(F.zeroifnull(F.sum("count")).alias("private"))
+        spare = F.col("size") * (1 - self.threshold) + ROUNDING
+        slack = spare / (1 + self.threshold) - F.col("private")
+        return sized.where(F.col("private") <= spare).select("node", "size", slack.alias("slack"))
+
+    def links_of_pivots(self, members: DataFrame) -> DataFrame:
+        """Edges that connect all that the members with a ``turn`` link with in their buckets.
+
+        Both the members and the pivots of a bucket are dealt into blocks. A tile holds one block of each.
+        """
+        dealt = members.selectExpr(
+            "*",
+            "ceil(texts / per_block) AS blocks",
+            f"ceil(least(outsiders, {PIVOTS}) / per_block) AS pivot_blocks",
+            "pmod(xxhash64(node), blocks) AS block",
+            "turn % pivot_blocks AS pivot_block",
+        )
+        as_member = "transform(sequence(0L, pivot_blocks - 1), other -> array(block, other))"
+        as_pivot = "if(turn IS NULL, array(), transform(sequence(0L, blocks - 1), other -> array(other, pivot_block)))"
+        seats = dealt.selectExpr("*", f"explode(array_union({as_member}, {as_pivot})) AS seat").selectExpr(
+            "node", "component", "xxhash64(bucket, seat) AS tile", "seat[1] <=> pivot_block AS is_pivot"
+        )
+        by_tile = seats.join(self.texts.drop("size"), "node").repartition("tile").sortWithinPartitions("tile")
+        return by_tile.mapInArrow(partial(_align_tiles, self.scheme, self.threshold), "a bigint, b bigint")
 
 
 def _sketch(scheme: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        sketches = scheme.sketch(*scheme.shingle(part["text"])).view(np.int64)
+        sketches = scheme.sketch(*scheme.shingle(word_lists(part["text"]))).view(np.int64)
         buckets = list_array(sketches.ravel(), np.full(len(part), scheme.sketches))
         yield pa.record_batch([part["key"], part["doc_id"], buckets], ["key", "doc_id", "buckets"])
 
 
-def _shingle(scheme: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        shingles, counts = scheme.shingle(part["text"])
-        lists = list_array(shingles.view(np.int64), counts)
-        yield pa.record_batch([part["node"], lists, counts], ["node", "shingles", "size"])
+        yield pa.record_batch([part["node"], word_lists(part["text"])], ["node", "words"])
+
+
+def _label(scheme: OrderMinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (batch[rows] for batch in batches for rows in slices(batch["words"])):
+        shingles, counts = scheme.shingle(part["words"])
+        labelled = list_array(label_occurrences(shingles, counts).view(np.int64), counts)
+        yield part.select(["node", "component", "peers"]).append_column("own", labelled)
+
+
+def _align_pairs(scheme: OrderMinHash, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in (batch[rows] for rows in slices(batch["words"])):
+            for pairs in (part[rows] for rows in slices(part["pivot_words"])):
+                sides = (list_array(*scheme.shingle(pairs[name])).to_numpy(False) for name in ("words", "pivot_words"))
+                verdicts = [is_similar(one, other, threshold) for one, other in zip(*sides, strict=True)]
+                yield pa.record_batch([pairs["node"], pairs["pivot"]], ["a", "b"]).filter(verdicts)
+
+
+def _align_tiles(scheme: OrderMinHash, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "tile"):
+        classes, is_pivot = batch["component"].to_numpy(), batch["is_pivot"].to_numpy(zero_copy_only=False)
+        links = set()
+        for rows in starmap(slice, pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)])):
+            shingles = list_array(*scheme.shingle(batch["words"][rows]))
+            links.update(spanning_links(shingles, classes[rows], is_pivot[rows], threshold))
+        ends = np.array(list(links), np.int64).reshape(-1, 2)
+        yield pa.record_batch([ends[:, 0].copy(), ends[:, 1].copy()], ["a", "b"])

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import bounds_of, ranges, run_starts
+from tillhouse.llm.arrays import bounds_of, list_array, ranges, run_starts
 from tillhouse.llm.hashing import Words, combine, scramble
 
 POSITION_BITS = np.uint64(0xFFFFFFFF)
@@ -30,13 +30,13 @@ class OrderMinHash:
     picks: int = 4
     sketches: int = 20
 
-    def shingle(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The shingle hashes of all texts, end to end, and how many each has. A short text is one shingle."""
-        words = Words(texts)
-        lengths = np.maximum(words.counts, self.shingle_words)
+    def shingle(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingle hashes of ``word_lists``, end to end, and how many each has. A short text is one shingle."""
+        word_counts = words.value_lengths().to_numpy().astype(np.int64)
+        lengths = np.maximum(word_counts, self.shingle_words)
         starts, counts = bounds_of(lengths)[:-1], lengths - self.shingle_words + 1
         padded = np.zeros(lengths.sum(), np.uint64)
-        padded[ranges(starts, words.counts)] = words.hashes()
+        padded[ranges(starts, word_counts)] = scramble(words.flatten().to_numpy())
         last = len(padded) - self.shingle_words + 1
         everywhere = combine(*(padded[shift : last + shift] for shift in range(self.shingle_words)))
         return everywhere[ranges(starts, counts)], counts
@@ -57,6 +57,12 @@ class OrderMinHash:
         return np.column_stack(sketches)
 
 
+def word_lists(texts: pa.Array) -> pa.ListArray:
+    """Texts as 32-bit hashes of their words. They travel in this form, which is half the size of their shingles."""
+    words = Words(texts)
+    return list_array(words.hashes().astype(np.int32), words.counts)
+
+
 def label_occurrences(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Hashes of each shingle together with how often its text had it before."""
     within_text = shingles + np.repeat(scramble(np.arange(len(counts))), counts)
