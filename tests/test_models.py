@@ -233,6 +233,13 @@ def test_uplift_sees_extra_sales_and_discounts_but_not_the_season(spark, shop):
     assert (unused.uplift_revenue, undated.uplift_revenue) == (0, None)
 
 
+def test_every_promotion_gets_one_row_from_dirty_tables_and_none_from_empty_ones(spark, awkward, empty):
+    rows = queries.promotion_uplift(spark, awkward).collect()
+    assert sorted(row.promo_sk for row in rows) == list(range(1, 9))
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+    assert queries.promotion_uplift(spark, empty).isEmpty()
+
+
 def test_an_idle_promotion_on_rarely_sold_items_has_no_uplift(spark, shop):
     dice = random.Random(4)
     december_promotion(shop, 1)
