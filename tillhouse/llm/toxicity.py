@@ -20,7 +20,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +36,8 @@ PAIR_DISTANCES = (1, 2)
 STEM_BYTES = 5
 # The toxic share of a feature is smoothed as if this many average texts had it too.
 PRIOR_TEXTS = 4
+# An example's position is a hash of its text and label, and orders its shard.
+ENCODED = "position bigint, label int, present array<int>"
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ class ToxicityModel:
 def fit_toxicity(examples: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     """Learn from rows of ``text`` and ``label``, where 1 is toxic.
 
-    A null text is empty, rows without a label are ignored and repeated rows count each time. Without
+    A null text is empty, rows without a label are ignored and repeated rows are learned once. Without
     a toxic example the model gives every text a score of 0.
     """
     spark = examples.sparkSession
@@ -87,12 +89,14 @@ def fit_toxicity(examples: DataFrame, ftrl: Ftrl = Ftrl()) -> ToxicityModel:
     with Workspace(spark) as workspace:
         encode = partial(_encode, spark.sparkContext.broadcast(vocabulary))
         ordered = examples.withColumn("position", F.xxhash64("text", "label"))
-        encoded = workspace.store(ordered.mapInArrow(encode, "position bigint, label int, present array<int>"))
+        encoded = workspace.store(ordered.mapInArrow(encode, ENCODED).dropDuplicates(["position"]))
         count, toxic_count = encoded.agg(F.count("*"), F.sum("label")).first()
         if not toxic_count:
             return ToxicityModel(vocabulary, np.zeros(0), -np.inf)
         shards = ceil(count / ftrl.examples_per_shard)
         by_shard = encoded.repartition(shards, "position").sortWithinPartitions("position")
+        # Cached shards are not shuffled again for every epoch. A lost one is made anew from the stored examples.
+        workspace.callback(by_shard.persist(StorageLevel.DISK_ONLY).unpersist)
 
         # The last coordinate is the intercept.
         state = np.zeros((2, len(vocabulary) + 1))
@@ -163,7 +167,7 @@ def _admit_features(toxic: DataFrame, max_features: int) -> np.ndarray:
     """The features that most toxic texts have. One that only a single text has could not overcome the L1 term."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"], 1 << 21)):
+        for texts in (batch["text"][rows] for batch in batches for rows in slices(batch["text"])):
             owners, hashes = _features(texts)
             _, once_per_text = np.unique(combine(hashes, owners), return_index=True)
             yield pa.record_batch(list(np.unique(hashes[once_per_text], return_counts=True)), ["feature", "texts"])
