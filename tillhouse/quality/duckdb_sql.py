@@ -1,6 +1,6 @@
 """What the exact checks and audits return, stated in plain DuckDB SQL. The tests compare the two."""
 
-from tillhouse.orders.duckdb_sql import WEB_ORDERS_CLEAN
+from tillhouse.orders.duckdb_sql import LANDED_RECORDS, WEB_ORDERS_CLEAN
 from tillhouse.reports.duckdb_sql import DAILY_SALES_KPI, REVENUE_BY_CATEGORY_CHANNEL
 from tillhouse.rfm.duckdb_sql import RFM_METRICS
 from tillhouse.sales.duckdb_sql import SALES_ENRICHED, UNION_CHANNELS, UNION_CHANNELS_WITH_DETAILS, enriched
@@ -248,3 +248,27 @@ FROM (
     FROM ({UNION_CHANNELS_WITH_DETAILS}) LEFT JOIN date_dim ON d_date_sk = date_sk
 ) GROUP BY ALL
 """
+
+
+def _drift_of(field: str, is_number: bool) -> str:
+    share = "sum({0}) OVER (ORDER BY value)" if is_number else "{0}"
+    gap = " - ".join(f"{share.format(side)} / nullif(sum({side}) OVER (), 0)" for side in ("earlier", "later"))
+    return f"""
+    SELECT '{field}' AS field_name,
+           (SELECT avg(({field} IS NULL)::INT) FROM order_feed) AS history_null_ratio,
+           (SELECT avg(({field} IS NULL)::INT) FROM landed) AS new_null_ratio,
+           {"max(gap)" if is_number else "sum(gap) / 2"} AS distance
+    FROM (
+        SELECT abs({gap}) AS gap FROM (
+            SELECT value, sum(1 - is_new) AS earlier, sum(is_new) AS later
+            FROM (SELECT {field} AS value, 0 AS is_new FROM order_feed UNION ALL SELECT {field}, 1 FROM landed)
+            WHERE value IS NOT NULL GROUP BY value
+        )
+    )
+    """
+
+
+ORDER_FEED_DRIFT = f"WITH landed AS MATERIALIZED ({LANDED_RECORDS})" + " UNION ALL ".join(
+    _drift_of(field, is_number=field in ("quantity", "unit_price"))
+    for field in ("item_category", "customer_city", "customer_state", "channel", "quantity", "unit_price")
+)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.orders.clean import clean_orders
-from tillhouse.quality import audits, checks, gates, profiling
+from tillhouse.orders.feed import parse_lines
+from tillhouse.quality import audits, checks, drift, gates, profiling
 from tillhouse.reporting_dates import YEAR_END
 from tillhouse.reports.gold import GOLD_DAILY_KPI, GOLD_REVENUE, gold_tables
 from tillhouse.rfm.scoring import customer_totals
@@ -95,6 +96,12 @@ def order_feed_gate(spark: SparkSession, source: Source) -> DataFrame:
     return checks.evaluate(records, gates.feed_checks(records)).selectExpr(*GATE_COLUMNS)
 
 
+def order_feed_drift(spark: SparkSession, source: Source, fields: Sequence[str] = drift.WATCHED_FIELDS) -> DataFrame:
+    """How far the values and null shares of the landed orders have moved from those of the loaded history."""
+    tables = open_tables(spark, source)
+    return drift.drift(tables["order_feed"], parse_lines(tables["order_landing"]), fields)
+
+
 def check_suite(spark: SparkSession, source: Source, suite: Sequence[checks.Check] | None = None) -> DataFrame:
     """Any list of checks on the enriched sales, in one pass; by default those on the details of a line."""
     sales = enriched_sales(open_tables(spark, source))

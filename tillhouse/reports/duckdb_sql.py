@@ -181,3 +181,26 @@ FROM ({REVENUE_BY_CATEGORY_CHANNEL})
 """
 
 SORT_BY_DATE = f"SELECT *, row_number() OVER (ORDER BY sale_date NULLS FIRST) AS position FROM ({DAILY_SALES_KPI})"
+
+REVENUE_PRICE_VOLUME_BRIDGE = f"""
+WITH lines AS (
+    SELECT *, year(sale_date) = 2024 AS is_late, if(quantity > 0, item_sk, NULL) AS item
+    FROM ({SALES_ENRICHED}) WHERE year(sale_date) IN (2023, 2024)
+), items AS (
+    SELECT item_category, channel, item,
+           sum(quantity) FILTER (NOT is_late) AS u0, coalesce(sum(sale_amount) FILTER (NOT is_late), 0) AS a0,
+           sum(quantity) FILTER (is_late) AS u1, coalesce(sum(sale_amount) FILTER (is_late), 0) AS a1
+    FROM lines GROUP BY ALL
+), effects AS (
+    SELECT *, if(item IS NULL, NULL, (u1 - u0) * (a0 * 100)::HUGEINT) AS n,
+           (sign(n) * (abs(n) // u0 + (2 * (abs(n) % u0) >= u0)::INT))::DECIMAL(20,0) * 0.01 AS volume
+    FROM items
+)
+SELECT item_category, channel, sum(a0)::DECIMAL(20,2) AS revenue_2023, sum(a1)::DECIMAL(20,2) AS revenue_2024,
+       coalesce(sum(volume), 0)::DECIMAL(20,2) AS volume_effect,
+       coalesce(sum(a1 - a0 - volume), 0)::DECIMAL(20,2) AS price_effect,
+       sum(if(item IS NOT NULL AND u0 IS NULL, a1, 0))::DECIMAL(20,2) AS gained_item_effect,
+       sum(if(item IS NOT NULL AND u1 IS NULL, -a0, 0))::DECIMAL(20,2) AS lost_item_effect,
+       sum(if(item IS NULL, a1 - a0, 0))::DECIMAL(20,2) AS other_effect
+FROM effects GROUP BY ALL
+"""

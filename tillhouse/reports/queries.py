@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.orders.clean import clean_orders
-from tillhouse.reports import customers, daily, estimates, items, performance, revenue, shipping
+from tillhouse.reporting_dates import YEAR_END
+from tillhouse.reports import bridge, customers, daily, estimates, items, performance, revenue, shipping
 from tillhouse.sales.totals import Sales
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.tables import Source, open_tables
@@ -34,6 +35,11 @@ def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     return revenue.monthly_growth(Sales.from_source(spark, source))
 
 
+def revenue_price_volume_bridge(spark: SparkSession, source: Source, year: int = YEAR_END.year) -> DataFrame:
+    """The change in yearly revenue per category and channel, split into price, volume and assortment effects."""
+    return bridge.price_volume_bridge(Sales.from_source(spark, source), year)
+
+
 def daily_revenue_with_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Daily revenue per category and channel, with clean feed orders added to web sales."""
     tables = open_tables(spark, source)
