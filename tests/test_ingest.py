@@ -10,7 +10,9 @@ from tests.comparison import rows_of
 from tests.settings import KEEP_PARTITIONS, spark_settings
 from tests.shop import order_record
 from tillhouse.orders.feed import FEED_FIELDS
+from tillhouse.orders.fields import combined_fields
 from tillhouse.orders.landing import landed_name, numbered_lines
+from tillhouse.plans.lineage import load_and_trace
 from tillhouse.sources.catalog import Catalog
 from tillhouse.sources.loads import LostProgressError
 from tillhouse.streaming.ingest import BRONZE_ORDERS, LANDED_FIELDS, OrderIngest
@@ -34,6 +36,10 @@ def checkpoint(ingest) -> Path:
     return Path(ingest.catalog.job_folder(BRONZE_ORDERS.name).uri.removeprefix("file:")) / "checkpoint"
 
 
+def conflicts(findings) -> dict[str, tuple[str, str]]:
+    return {found.field_name: (found.stored_type, found.inferred_type) for found in findings if found.rejected_values}
+
+
 def test_each_run_loads_what_is_new_and_reports_all_rows(ingest):
     assert ingest.run() == 0
     land(ingest, "a.json", order_record("1"), order_record("1"), "", '{"order_id": "cut')
@@ -91,8 +97,8 @@ def test_new_fields_widen_the_table_without_reloading_or_retyping(ingest):
     ingest.run()
     land(ingest, "b.json", order_record("new", gift_wrap=False, fee=4.5, Quantity="x", _own=1, unused=None))
     land(ingest, "c.json", order_record("odd", quantity="many", fee=4))
-    assert ingest.adopt_new_fields() == {"quantity": ("bigint", "string")}
-    added = {"Quantity": "string", "_own": "bigint", "fee": "double", "gift_wrap": "boolean"}
+    assert conflicts(ingest.adopt_new_fields()) == {"quantity": ("bigint", "string")}
+    added = {"Quantity": "string", "_own": "bigint", "fee": "double", "gift_wrap": "boolean", "unused": "string"}
     assert ingest.schema.current() == FEED_FIELDS | added
 
     ingest.run()
@@ -107,10 +113,11 @@ def test_new_fields_widen_the_table_without_reloading_or_retyping(ingest):
 def test_adoption_reads_each_file_once_and_reports_a_type_that_no_longer_fits(ingest, caplog):
     ingest.add_fields({"tip": "double"})
     land(ingest, "a.json", {"fee": 1, "tip": 1, "source_file": "theirs"})
-    assert ingest.adopt_new_fields() == {}
+    assert conflicts(ingest.adopt_new_fields()) == {}
     land(ingest, "b.json", {"fee": 1.5, "tip": 1.5})
-    assert ingest.adopt_new_fields() == {"fee": ("bigint", "double")} and "fee is read as bigint" in caplog.text
-    assert rows_of(LANDED_FIELDS.read(ingest.catalog), "value_count") == [(1,), (2,), (2,)]
+    assert conflicts(ingest.adopt_new_fields()) == {"fee": ("bigint", "double")}
+    assert "fee is read as bigint" in caplog.text
+    assert rows_of(combined_fields(LANDED_FIELDS.read(ingest.catalog)), "value_count") == [(1,), (2,), (2,)]
     ingest.run()
     loaded = rows_of(ingest.table(), "tip", "source_file", "_source_file")
     assert loaded == [(1, "theirs", "a.json"), (1.5, None, "b.json")]
@@ -132,3 +139,39 @@ def test_whole_paths_tell_files_of_one_name_apart(spark, ingest):
     OrderIngest(ingest.catalog, ingest.landing).run()
     assert rows_of(ingest.table(), "_source_path") == [(f"file:{file}",) for file in files]
     assert rows_of(numbered_lines(spark, ingest.landing, with_path=True), "line_no") == [(1,), (1,)]
+
+
+def test_each_run_reports_on_its_own_files_whatever_their_fields_are_called(ingest):
+    def report() -> dict[str, tuple]:
+        rows = OrderIngest(ingest.catalog, ingest.landing).run_adopting().collect()
+        return {name: tuple(figures) for name, *figures in rows if name not in FEED_FIELDS}
+
+    land(ingest, "a.json", {"a.b": 1, "x`y, z": {"k": 1}, "": [1], "unused": None})
+    assert report() == {
+        "a.b": ("bigint", "bigint", True, 1, 0),
+        "x`y, z": ("struct", "struct", True, 1, 0),
+        "": ("array", "array", True, 1, 0),
+        "unused": ("string", "string", True, 0, 0),
+    }
+    land(ingest, "b.json", {"a.b": 1.5, "x`y, z": [1]}, {"a.b": 2, "unused": 7})
+    assert report() == {
+        "a.b": ("bigint", "double", False, 2, 1),
+        "x`y, z": ("struct", "array", False, 1, 1),
+        "": ("array", None, False, 1, 0),
+        "unused": ("string", "bigint", False, 1, 0),
+    }
+    assert report()["a.b"] == ("bigint", None, False, 2, 0)
+    assert ingest.table().where("_corrupt_record IS NOT NULL").count() == 1
+
+
+def test_every_file_is_traced_to_its_bronze_rows_and_clean_orders(ingest):
+    land(ingest, "day 2/orders.json", order_record("a"), order_record("b", quantity=-1), "cut")
+    assert rows_of(load_and_trace(ingest.catalog, ingest.landing)) == [("day 2/orders.json", 3, 1, 1)]
+
+    land(ingest, "day 1/orders.json", order_record("a"))
+    land(ingest, "day 1/blank.json", " ")
+    for part in (0, 1):
+        land(ingest, f"other/{landed_name('_100%+.json', part)}", order_record(f"part {part}"))
+    traced = [("day 1/orders.json", 1, 0, 1), ("day 2/orders.json", 3, 1, 0), ("other/_100%+.json", 2, 0, 2)]
+    for _ in range(2):
+        assert rows_of(load_and_trace(ingest.catalog, ingest.landing)) == traced

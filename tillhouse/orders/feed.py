@@ -27,8 +27,16 @@ FEED_FIELDS = {
 }
 CORRUPT_RECORD = "_corrupt_record"
 
-# The kinds of JSON value that a typed field accepts. A field of any other type keeps its value as text.
-ACCEPTED_KINDS = {"bigint": ["bigint"], "double": ["bigint", "double"], "boolean": ["boolean"]}
+# The kinds of JSON value that a typed field accepts. A string field accepts all, and keeps them as text.
+ACCEPTED_KINDS = {
+    "bigint": ["bigint"],
+    "double": ["bigint", "double"],
+    "boolean": ["boolean"],
+    "struct": ["struct"],
+    "array": ["array"],
+}
+# These are stored as JSON text, so that what they contain may change.
+NESTED_KINDS = ("struct", "array")
 
 
 def order_time() -> Column:
@@ -76,7 +84,8 @@ def parse_lines(lines: DataFrame, *carried: str, fields: Mapping[str, str] = FEE
             accepted = json_kind(value).isin(ACCEPTED_KINDS[kind])
             faulty |= ~accepted
             # A number beyond the range of doubles comes back as "Infinity", in quotes.
-            columns.append(F.when(accepted, F.btrim(value, F.lit('"')).try_cast(kind)).alias(name))
+            typed = json_text(value) if kind in NESTED_KINDS else F.btrim(value, F.lit('"')).try_cast(kind)
+            columns.append(F.when(accepted, typed).alias(name))
         else:
             columns.append(json_text(value).alias(name))
     return parsed.select(*columns, F.when(faulty, F.col("line_text")).alias(CORRUPT_RECORD), *carried)

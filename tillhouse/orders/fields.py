@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +18,27 @@ from tillhouse.sources.files import SharedPath
 FIELDS_TABLE = "order_feed_fields"
 
 
+class FieldFinding(NamedTuple):
+    """What the new files of one run hold for one saved field. ``inferred_type`` is None if they lack it."""
+
+    field_name: str
+    stored_type: str
+    inferred_type: str | None
+    added: bool
+    rejected_values: int
+
+
 def infer_fields(lines: DataFrame) -> DataFrame:
     """One row per top-level field of the JSON objects in ``line_text``, from all lines rather than a sample.
 
     ``data_type`` is the kind that all non-null values share. Integers widen to double, and any other
     mix falls back to string. ``first_file`` shows when a field began to carry values.
     """
+    return combined_fields(count_kinds(lines))
+
+
+def count_kinds(lines: DataFrame) -> DataFrame:
+    """``infer_fields`` with a row for each kind of value that a field has. JSON nulls are of no kind and count 0."""
     entries = lines.withColumn("record", json_entries("line_text")).selectExpr(
         "source_file", "map_keys(record) AS names", "posexplode(record) AS (at, field_name, value)"
     )
@@ -34,7 +50,13 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         F.expr("bigint(value IS NOT NULL) AS value_count"),
         F.col("source_file").alias("first_file"),
     )
-    return combined_fields(values)
+    kinds = values.groupBy("field_name", "data_type")
+    return kinds.agg(F.sum("value_count").alias("value_count"), F.min("first_file").alias("first_file"))
+
+
+def accepts(stored_type: str, kind: str) -> bool:
+    """Whether a field of some type takes a kind of JSON value."""
+    return stored_type not in ACCEPTED_KINDS or kind in ACCEPTED_KINDS[stored_type]
 
 
 def combined_fields(findings: DataFrame) -> DataFrame:
@@ -87,7 +109,7 @@ class SavedSchema:
         return {
             name: (saved, fields[name])
             for name, saved in self.current().items()
-            if name in fields and saved in ACCEPTED_KINDS and fields[name] not in ACCEPTED_KINDS[saved]
+            if name in fields and not accepts(saved, fields[name])
         }
 
     def _save(self, fields: Mapping[str, str]) -> dict[str, str]:

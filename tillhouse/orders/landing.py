@@ -17,12 +17,23 @@ from tillhouse.sources.files import SharedPath
 from tillhouse.sources.tables import file_stream_options
 
 HIDDEN_NAMES = "{_*,.*,*._COPYING_}"
-ESCAPED_NAME = r"^~~((?:[\w.~-]|%[0-9A-F]{2})*)~~$"
+ESCAPED_NAME = r"^~~((?:[\w.~-]|%[0-9A-F]{2})*)~~\d*$"
 
 
-def landed_name(name: str) -> str:
-    """A name for a file that Spark reads, and from which ``source_file`` gives the original one back."""
-    return name if re.fullmatch(r"[A-Za-z0-9][\w.-]*(?<!_)", name, re.ASCII) else f"~~{quote(name, safe='')}~~"
+def landed_name(name: str, part: int = 0) -> str:
+    """A name for a file that Spark reads, and from which ``source_file`` gives the original one back.
+
+    A large file can be delivered in several parts, numbered from 0, which all count as that file.
+    """
+    is_plain = not part and re.fullmatch(r"[A-Za-z0-9][\w.-]*(?<!_)", name, re.ASCII)
+    return name if is_plain else f"~~{quote(name, safe='')}~~{part or ''}"
+
+
+def path_below(spark: SparkSession, landing: str, source_path: str, source_file: str) -> Column:
+    """The path of a file below the landing folder, with its original name. Any other path stays whole."""
+    root = SharedPath(spark, landing).absolute().uri.rstrip("/") + "/"
+    path = F.concat(F.regexp_extract(source_path, "(?s).*/", 0), source_file)
+    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
 
 
 def skipped_files(spark: SparkSession, landing: str) -> list[str]:

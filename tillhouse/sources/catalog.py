@@ -200,7 +200,7 @@ class Layer:
         version = self.published(table)
         self.register(version, again=False)
         name = self.qualified(table)
-        rows = _in_few_files(version, self._in_shape_of(version, rows)).select(*self.spark.table(name).columns)
+        rows = _in_few_files(version, self._in_shape_of(version, rows)).to(self.spark.table(name).schema)
         written = Observation()
         filled = F.collect_set(partition_of_row(version.partition_by)).alias("partitions")
         rows.observe(written, filled).write.insertInto(name, overwrite=True)

@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import stack
-from tillhouse.orders.feed import parse_lines
-from tillhouse.orders.fields import SavedSchema, combined_fields, infer_fields
+from tillhouse.operators.frames import small_frame
+from tillhouse.orders.feed import column_names, parse_lines
+from tillhouse.orders.fields import FieldFinding, SavedSchema, accepts, combined_fields, count_kinds
 from tillhouse.orders.landing import skipped_files, stream_lines
 from tillhouse.sources.catalog import Catalog
-from tillhouse.sources.loads import Load, Target
-from tillhouse.streaming.runner import start_appending, start_loads
+from tillhouse.sources.loads import LOAD_NO, Load, LoadLog, Target
+from tillhouse.streaming.runner import BATCH_NO, start_appending, start_loads
 
 log = logging.getLogger(__name__)
 
 BRONZE_ORDERS = Target("bronze", "web_orders_stream")
-LANDED_FIELDS = Target("bronze", "landed_order_fields")
+LANDED_FIELDS = Target("bronze", "landed_order_values", partition_by=(LOAD_NO,))
 SOURCE_PATH = "_source_path"
 # More fields than this suggests data used as field names, which must not become columns.
 MAX_FEED_FIELDS = 1_000
+FIELD_REPORT = (
+    "field_name string, stored_type string, inferred_type string, added boolean,"
+    " value_count bigint, rejected_values bigint"
+)
 
 
 class OrderIngest:
@@ -55,37 +61,61 @@ class OrderIngest:
 
     def table(self) -> DataFrame:
         """All records loaded so far. A field is null on the rows loaded before it was added."""
-        return BRONZE_ORDERS.read(self.catalog)
+        return BRONZE_ORDERS.read(self.catalog).drop(BATCH_NO)
 
     def add_fields(self, fields: Mapping[str, str]) -> None:
         """Read further fields, given with their types, from the next start on. Old files are not reloaded."""
         self.schema.widen(fields)
 
-    def adopt_new_fields(self) -> dict[str, tuple[str, str]]:
-        """``add_fields`` for every field that has a value in any landed file, with its inferred type.
+    def adopt_new_fields(self) -> list[FieldFinding]:
+        """``add_fields`` for every unknown field of the new files, with the type that these files give it.
 
         Only the files that no earlier call has seen are read. A field keeps the type that it was added
-        with, so add a wider one first where the first values mislead. Logs and returns the saved and the
-        inferred type of the fields that have values which their saved type does not take.
+        with, so add a wider one first where the first values mislead. Returns a finding for every saved
+        field, and logs those with values that their type does not take.
         """
+        progress = self.catalog.job_folder(LANDED_FIELDS.name) / "adopted.json"
+        adopted, counted = (progress.read_json() or {}).get(LOAD_NO, 0), self._count_new_values()
+        inferred, kinds = {}, []
+        if counted > adopted:
+            found = LANDED_FIELDS.read(self.catalog).where(F.col(LOAD_NO) > adopted)
+            fields = combined_fields(found).select("field_name", "data_type").orderBy("field_name")
+            inferred = dict(fields.take(MAX_FEED_FIELDS + 1))
+            if len(self.schema.current() | inferred) > MAX_FEED_FIELDS:
+                raise ValueError(f"the feed has over {MAX_FEED_FIELDS} fields; name the wanted ones with add_fields")
+            kinds = found.groupBy("field_name", "data_type").sum("value_count").collect()
+
+        known, saved = self.schema.current(), self.schema.widen(inferred)
+        rejected = Counter()
+        for name, kind, values in kinds:
+            if values and not accepts(saved[name], kind):
+                rejected[name] += values
+        for name, values in rejected.items():
+            log.warning("field %s is read as %s and rejects %d values; see _corrupt_record", name, saved[name], values)
+        progress.write_text(json.dumps({LOAD_NO: counted}))
+        return [
+            FieldFinding(name, stored_type, inferred.get(name), name not in known, rejected[name])
+            for name, stored_type in saved.items()
+        ]
+
+    def run_adopting(self) -> DataFrame:
+        """``adopt_new_fields`` and load. Reports the findings, with the values that the table now has in each field."""
+        findings = self.adopt_new_fields()
+        self.start().awaitTermination()
+        columns = column_names(finding.field_name for finding in findings)
+        stored = self.table().agg(*(F.count(f"`{name.replace('`', '``')}`") for name in columns)).first()
+        rows = [(*described, values, rejected) for (*described, rejected), values in zip(findings, stored, strict=True)]
+        return small_frame(self.catalog.spark, rows, FIELD_REPORT)
+
+    def _count_new_values(self) -> int:
+        """Store the kinds of values in the files not yet seen, and return the number of the last such load."""
 
         def change(load: Load, lines: DataFrame) -> None:
-            found = infer_fields(lines)
-            load.replace(LANDED_FIELDS, combined_fields(stack([load.stored(LANDED_FIELDS, like=found), found])))
+            load.append(LANDED_FIELDS, count_kinds(lines))
 
         lines = stream_lines(self.catalog.spark, self.landing)
         start_loads(self.catalog, LANDED_FIELDS.name, lines, change).awaitTermination()
-        if LANDED_FIELDS.name not in self.catalog.bronze:
-            return {}
-        inferred = LANDED_FIELDS.read(self.catalog).where("value_count > 0")
-        fields = dict(inferred.select("field_name", "data_type").orderBy("field_name").take(MAX_FEED_FIELDS + 1))
-        if len(fields) > MAX_FEED_FIELDS:
-            raise ValueError(f"the feed has more than {MAX_FEED_FIELDS} fields; name the wanted ones with add_fields")
-        self.add_fields(fields)
-        conflicts = self.schema.conflicts(fields)
-        for name, (saved, found) in conflicts.items():
-            log.warning("the field %s is read as %s, but its values need %s; see _corrupt_record", name, saved, found)
-        return conflicts
+        return LoadLog(self.catalog, LANDED_FIELDS.name).count()
 
 
 def with_lineage(lines: DataFrame) -> DataFrame:

@@ -7,26 +7,49 @@ such as ``"5 minutes"`` it keeps running.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.sources.catalog import Catalog, TableVersion
+from tillhouse.sources.catalog import Catalog, Layer, TableVersion
 from tillhouse.sources.loads import Load, LoadLog, LostProgressError, Target
 
+SINK_LOG = "_spark_metadata"
+# Divides a table that a stream appends to, once its rows have been rewritten.
+BATCH_NO = "_batch_no"
+
 
 def start_appending(catalog: Catalog, target: Target, stream: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream to a table. Spark's file sink hides the files of a batch until it is complete."""
     layer = catalog.layers[target.layer]
+    if target.name in layer and BATCH_NO in layer.published(target.name).partition_by:
+        return _start(catalog, target.name, _partition_writer(layer, target.name, stream), has_output=True, every=every)
     version = TableVersion(target.name, 0, stream.schema, layer.file_format)
     location = layer.location(version)
-    has_output = bool((location / "_spark_metadata").names())
+    has_output = bool((location / SINK_LOG).names())
     writer = stream.writeStream.format(layer.file_format).option("path", location.uri)
     query = _start(catalog, target.name, writer, has_output=has_output, every=every)
     layer.publish(version)
     return query
 
 
+def rewrite_table(layer: Layer, table: str, rows: DataFrame) -> None:
+    """Replace the rows of a table by corrected ones, in such a way that a stream that appends to it can resume.
+
+    Spark's file sink knows only its own files. So its rows become one partition, numbered as its last
+    batch, and every later batch adds another. A stream that reads the table sees all rows as new.
+    """
+    version = layer.published(table)
+    sink_log = layer.location(version) / SINK_LOG
+    if not sink_log.exists():
+        layer.write(table, rows, partition_by=version.partition_by)
+    elif not layer[table].isEmpty():
+        last_batch = max(int(name.removesuffix(".compact")) for name in sink_log.names())
+        layer.write(table, rows.withColumn(BATCH_NO, F.lit(last_batch)), replace_schema=True, partition_by=[BATCH_NO])
+
+
 def start_loads(
     catalog: Catalog,
     job: str,
@@ -49,6 +72,20 @@ def start_loads(
     return _start(catalog, job, writer, has_output=has_output, every=every)
 
 
+def _partition_writer(layer: Layer, table: str, stream: DataFrame) -> DataStreamWriter:
+    """Write each batch as a partition of a rewritten table. A replayed batch replaces its own partition."""
+    version = replace(layer.published(table), schema=stream.withColumn(BATCH_NO, F.lit(0)).schema)
+    layer.publish(version)
+    folders = (name.partition("=") for name in layer.location(version).names())
+    rewritten_up_to = min(int(number) for column, _, number in folders if column == BATCH_NO)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > rewritten_up_to:
+            layer.write_partitions(table, batch.withColumn(BATCH_NO, F.lit(batch_id)))
+
+    return stream.writeStream.foreachBatch(write_batch)
+
+
 def _start(
     catalog: Catalog, job: str, writer: DataStreamWriter, *, has_output: bool, every: str | None
 ) -> StreamingQuery:
