@@ -10,6 +10,7 @@ from datetime import date
 
 from tillhouse import commands
 from tillhouse.named_queries import named_queries
+from tillhouse.plans.erasure import FollowedOrdersError
 from tillhouse.quality.checks import QualityGateError
 from tillhouse.quality.gates import FEED_LIMITS, SILVER_LIMITS, Limits
 from tillhouse.rfm.scoring import DEFAULT_CUT_POINTS, METRICS
@@ -19,7 +20,14 @@ from tillhouse.sources.loads import LostProgressError
 from tillhouse.sources.tables import NotAStreamError
 
 # Failures whose message says all that an operator needs, without a stack trace.
-EXPECTED_FAILURES = (QualityGateError, SchemaChangeError, MissingTableError, LostProgressError, NotAStreamError)
+EXPECTED_FAILURES = (
+    QualityGateError,
+    SchemaChangeError,
+    MissingTableError,
+    LostProgressError,
+    NotAStreamError,
+    FollowedOrdersError,
+)
 # An option that takes two values and may be repeated.
 PAIRS = {"nargs": 2, "action": "append", "default": []}
 
@@ -81,17 +89,23 @@ def build_parser() -> ArgumentParser:
     repair.add_argument("day", type=date.fromisoformat, help="any day of the month, as YYYY-MM-DD")
     repair.add_argument("--allow-negative", action="store_true", help="accept a month with negative amounts")
 
+    restate = add(commands.restate_items, _catalog, _output)
+    restate.add_argument("snapshot", help="the new item table, as Parquet")
+
+    erase = add(commands.erase_customers, _catalog, _output)
+    erase.add_argument("requests", help="a Parquet table with the customer_sk of each account")
+
+    add(commands.trace_files, _catalog, _landing, _output)
+
     follow = add(commands.follow_orders, _catalog, _as_of, _every)
     follow.add_argument("jobs", nargs="+", choices=commands.ORDER_STREAMS)
     add(commands.follow_sales, _catalog, _source, _every)
     add(commands.compact, _catalog)
     add(commands.tables, _catalog)
 
-    query = add(commands.query, _source, _as_of)
+    query = add(commands.query, _source, _as_of, _output)
     _catalog(query, required=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="see: tillhouse queries")
-    query.add_argument("--output", metavar="FOLDER", help="write the result to this new folder, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
     query.add_argument("--score-only", action="store_true", help="use the model stored in the catalog")
     query.add_argument("--set", metavar=("NAME", "VALUE"), help="a further setting, such as: count 20", **PAIRS)
 
@@ -119,6 +133,11 @@ def _source(command: ArgumentParser) -> None:
     )
 
 
+def _output(command: ArgumentParser) -> None:
+    command.add_argument("--output", metavar="FOLDER", help="write the result to this new folder, as Parquet")
+    command.add_argument("--rows", type=int, default=20, help="otherwise show this many rows")
+
+
 def _landing(command: ArgumentParser) -> None:
     command.add_argument("--landing", metavar="FOLDER", required=True, help="where JSON order files land")
 

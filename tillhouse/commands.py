@@ -9,13 +9,13 @@ from dataclasses import is_dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.named_queries import PACKAGES, named_queries
 from tillhouse.orders.feed import ACCEPTED_KINDS
 from tillhouse.orders.landing import numbered_lines
 from tillhouse.orders.quarantine import QUARANTINE, store_triage
-from tillhouse.plans import backfill, kpi_merge, rfm_merge
+from tillhouse.plans import backfill, erasure, kpi_merge, lineage, restatement, rfm_merge
 from tillhouse.plans.inventory import inventory
 from tillhouse.plans.refresh import Refresh
 from tillhouse.quality import checks, gates
@@ -131,6 +131,21 @@ def repair_month(spark: SparkSession, options: Namespace) -> None:
     backfill.repair_month(catalog.silver, catalog.bronze, options.day, options.allow_negative)
 
 
+def restate_items(spark: SparkSession, options: Namespace) -> None:
+    """Move the stored sales and revenue to the categories and prices of a new item snapshot."""
+    _deliver(restatement.restate_items(_catalog(spark, options), spark.read.parquet(options.snapshot)), options)
+
+
+def erase_customers(spark: SparkSession, options: Namespace) -> None:
+    """Erase the personal details of some accounts from bronze and silver, keeping every sale."""
+    _deliver(erasure.erase_customers(_catalog(spark, options), spark.read.parquet(options.requests)), options)
+
+
+def trace_files(spark: SparkSession, options: Namespace) -> None:
+    """Load new order files with their paths, clean the orders, and report what each file contributed."""
+    _deliver(lineage.load_and_trace(_catalog(spark, options), options.landing), options)
+
+
 def follow_orders(spark: SparkSession, options: Namespace) -> None:
     """Bring tables that follow the bronze orders up to date."""
     catalog, jobs, every = _catalog(spark, options), set(options.jobs), options.every
@@ -184,11 +199,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
     if unknown := (given.keys() | dict(options.set)) - parameters.keys():
         raise UsageError(f"{options.name} has no setting {', '.join(sorted(unknown))}")
     given |= {name: _setting(text, parameters[name].default) for name, text in options.set}
-    result = function(spark, _source(spark, options, fallback=catalog), **given)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=60)
+    _deliver(function(spark, _source(spark, options, fallback=catalog), **given), options)
 
 
 def describe_queries() -> str:
@@ -200,6 +211,13 @@ def describe_queries() -> str:
     return "\n".join(lines)
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
+
+
 def _catalog(spark: SparkSession, options: Namespace) -> Catalog:
     return Catalog(spark, options.catalog, options.root, options.format)
 
