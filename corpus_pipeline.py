@@ -33,8 +33,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every repeated passage of 400 bytes or more out of the texts, and count their characters anew."""
-    return remove_repeats(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+    """Cut every repeated passage of about fifty words or more out of the texts, and count their characters anew."""
+    trimmed = remove_repeats(docs, recipe.PASSAGE_BYTES)
+    return trimmed.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

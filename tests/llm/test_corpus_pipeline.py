@@ -41,6 +41,13 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark):
     assert Counter(row.doc_id for row in pieces if row.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+def test_a_shared_passage_of_just_over_fifty_words_goes_but_a_shared_sentence_stays(spark):
+    passage, sentence = " ".join(f"w{number:03}" for number in range(51)), prose(9, 20)
+    kept = {number: f"{sentence}{number}{prose(number)}{number}" for number in (1, 2)}
+    docs = small_frame(spark, [(number, text + passage, None, None, None) for number, text in kept.items()], DOCUMENTS)
+    assert {row.doc_id: row.text for row in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()} == kept
+
+
 def test_no_documents(spark):
     tables = {"documents": small_frame(spark, [], DOCUMENTS), "labels": small_frame(spark, [], LABELS)}
     assert corpus_pipeline.run(spark, tables).isEmpty()

@@ -13,6 +13,8 @@ from tillhouse.llm.labels import labelled_sample
 from tillhouse.llm.quality import QualityModel, fit_quality
 from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity
 
+# Fifty words of four letters and a space. The pipeline cuts repeated passages from this length on.
+PASSAGE_BYTES = 250
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_COPIES = 2
