@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tests.executions import plan_of, scratch_plans
 from tillhouse.identity import queries
 from tillhouse.identity.accounts import accounts_by_email, identity_groups
 from tillhouse.identity.matching import match_buyers
@@ -91,3 +92,10 @@ def test_known_buyers_are_found_again_once_their_e_mail_is_hidden(spark, sample)
 
 def test_no_buyers_give_no_matches(spark, empty):
     assert queries.feed_buyer_matching(spark, empty).count() == 0
+
+
+def test_matching_sends_no_names_through_the_driver(spark, awkward):
+    with scratch_plans() as plans:
+        plans.append(plan_of(queries.feed_buyer_matching(spark, awkward)))
+    assert any("spelling" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)

@@ -4,6 +4,9 @@ Two names are similar if dropping at most one character from each makes them equ
 missing, extra, wrong or swapped letter. Joining on those shortened forms finds every such pair, at
 any position of the name, without comparing the names of a city with each other. That join sees each
 distinct name once; places are compared afterwards, by equality.
+
+No join here broadcasts. Both sides of each grow with the customers, and Spark would judge them by
+their compressed files, blind to the many spellings of every name.
 """
 
 from __future__ import annotations
@@ -47,7 +50,7 @@ def unknown_buyers(records: DataFrame, tables: Tables) -> DataFrame:
         folded("customer_city").alias("city"),
         folded("customer_state").alias("state"),
     ).agg(F.expr("count(*) AS records"))
-    return look_up(buyers, accounts_by_email(tables).select("email"), "email", "left_anti")
+    return look_up(buyers, accounts_by_email(tables).select("email"), "email", "left_anti", may_broadcast=False)
 
 
 def match_buyers(records: DataFrame, tables: Tables) -> DataFrame:
@@ -61,12 +64,14 @@ def match_buyers(records: DataFrame, tables: Tables) -> DataFrame:
     best = materialize(_best_accounts(buyers.select(*PROFILE).distinct(), tables))
     # As one array, the parts of a profile also match where they are null.
     as_key = {"profile": F.array(*PROFILE)}
-    matched = look_up(buyers.withColumns(as_key), best.withColumns(as_key).drop(*PROFILE), "profile")
+    by_profile = best.withColumns(as_key).drop(*PROFILE)
+    matched = look_up(buyers.withColumns(as_key), by_profile, "profile", may_broadcast=False)
     return matched.drop("profile").withColumnRenamed("email", "buyer_email")
 
 
 def _best_accounts(profiles: DataFrame, tables: Tables) -> DataFrame:
-    located = ADDRESS.attach(CUSTOMER.select(tables, *CUSTOMER.attributes), tables, "city", "region")
+    customers = CUSTOMER.select(tables, *CUSTOMER.attributes)
+    located = ADDRESS.attach(customers, tables, "city", "region", may_broadcast=False)
     residents = located.select(
         "customer_sk",
         _name(F.concat_ws(" ", "customer_first_name", "customer_last_name")).alias("account_name"),
@@ -81,9 +86,9 @@ def _best_accounts(profiles: DataFrame, tables: Tables) -> DataFrame:
     )
     similar = materialize(_similar_names(profiles, accounts))
     scored = (
-        look_up(profiles, similar, "buyer_name", "inner")
+        look_up(profiles, similar, "buyer_name", "inner", may_broadcast=False)
         .selectExpr("*", f"explode({BUYER_PLACES}) AS (matched_on, place)")
-        .join(accounts, ["account_name", "place"])
+        .join(accounts.hint("merge"), ["account_name", "place"])
         .withColumn("match_score", F.expr(f"name_similarity * {PLACE_WEIGHT}"))
     )
     is_best = F.rank().over(Window.partitionBy(*PROFILE).orderBy(F.desc("match_score"))) == 1
@@ -104,7 +109,7 @@ def _similar_names(buyers: DataFrame, accounts: DataFrame) -> DataFrame:
     similarity = "1 - levenshtein(buyer_name, account_name, 2) / greatest(length(buyer_name), length(account_name))"
     return (
         _spellings(buyers, "buyer_name")
-        .join(_spellings(accounts, "account_name"), "spelling")
+        .join(_spellings(accounts, "account_name").hint("merge"), "spelling")
         .drop("spelling")
         .distinct()
         .withColumn("name_similarity", F.expr(similarity))

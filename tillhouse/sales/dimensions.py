@@ -26,9 +26,17 @@ class Dimension:
         renamed = (f"{self.attributes[name]} AS {name}" for name in attributes)
         return tables[self.table].selectExpr(f"{self.source_key} AS {self.key}", *renamed)
 
-    def attach(self, lines: DataFrame, tables: Tables, *attributes: str, hot_keys: HotKeys | None = None) -> DataFrame:
+    def attach(
+        self,
+        lines: DataFrame,
+        tables: Tables,
+        *attributes: str,
+        hot_keys: HotKeys | None = None,
+        may_broadcast: bool = True,
+    ) -> DataFrame:
         """Add attributes to lines, spreading hot keys. An unmatched line stays, with its key set to null."""
-        return self._keep_found_key(look_up(lines, self._marked(tables, attributes), self.key, hot_keys=hot_keys))
+        marked = self._marked(tables, attributes)
+        return self._keep_found_key(look_up(lines, marked, self.key, hot_keys=hot_keys, may_broadcast=may_broadcast))
 
     def attach_to_totals(self, totals: DataFrame, tables: Tables, *attributes: str) -> DataFrame:
         """``attach`` for rows already aggregated by the key, among which no key can be hot."""
