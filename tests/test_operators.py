@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, rows_of
+from tests.executions import plan_of
 from tests.settings import KEEP_PARTITIONS, spark_settings
 from tillhouse.functions.dates import shift_months
-from tillhouse.operators import components
+from tillhouse.operators import components, joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import small_frame
 from tillhouse.operators.itemsets import frequent_itemsets
@@ -41,6 +42,20 @@ def test_a_hot_key_is_spread_over_tasks(spark, like_a_cluster):
         assert joined.where("key = 7").select(F.spark_partition_id()).distinct().count() > 1
 
 
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_rows_are_looked_up_without_being_sorted(spark, like_a_cluster, key):
+    rows, table = skewed_rows(spark), spark.range(3000).selectExpr(f"id AS {key}", "id AS label")
+    joined = look_up(rows, table, key, hashed=True)
+    plan = plan_of(joined)
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+    assert_same_rows(joined, rows.join(table, key, "left"))
+
+
+def test_a_table_too_large_to_hash_is_joined_in_a_way_that_can_spill(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 100)
+    assert "SortMergeJoin" in plan_of(look_up(skewed_rows(spark), spark.range(3000).toDF("key"), "key", hashed=True))
+
+
 def test_ranks_and_running_sums_continue_over_slices(spark):
     dice = random.Random(1)
     rows = [(dice.choice(["big", "big", "big", None]), number, dice.randrange(-5, 9)) for number in range(500)]

@@ -36,7 +36,8 @@ class Dimension:
     ) -> DataFrame:
         """Add attributes to lines, spreading hot keys. An unmatched line stays, with its key set to null."""
         marked = self._marked(tables, attributes)
-        return self._keep_found_key(look_up(lines, marked, self.key, hot_keys=hot_keys, may_broadcast=may_broadcast))
+        joined = look_up(lines, marked, self.key, hot_keys=hot_keys, may_broadcast=may_broadcast, hashed=True)
+        return self._keep_found_key(joined)
 
     def attach_to_totals(self, totals: DataFrame, tables: Tables, *attributes: str) -> DataFrame:
         """``attach`` for rows already aggregated by the key, among which no key can be hot."""
