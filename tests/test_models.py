@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_table, rows_of, run_duckdb
+from tests.executions import plan_of, scratch_plans
 from tests.shop import day_key
 from tillhouse.models import queries, recommendations
 from tillhouse.models.clusters import COORDINATES
@@ -240,6 +241,47 @@ def test_every_promotion_gets_one_row_from_dirty_tables_and_none_from_empty_ones
     assert queries.promotion_uplift(spark, empty).isEmpty()
 
 
+def test_uplift_leaves_out_of_the_control_exactly_the_items_on_offer(spark, shop, like_a_cluster):
+    dice = random.Random(5)
+    days = [date(2024, 1, 1) + timedelta(day) for day in range(300)]
+    periods = {promo: (start := dice.randrange(30, 270), start + dice.randrange(20)) for promo in range(25)}
+    for promo, (start, end) in periods.items():
+        period = {"p_start_date_sk": day_key(days[start]), "p_end_date_sk": day_key(days[end])}
+        shop.add("promotion", p_promo_sk=promo, p_promo_id=f"P{promo}", **period)
+    items = [None, *range(40)]
+    lines = [(dice.choice(items), day, None, dice.randrange(1, 90)) for day in range(300) for _ in range(12)]
+    for (promo, (start, end)), _ in product(periods.items(), range(30)):
+        lines.append((dice.choice(items), dice.randint(start - 1, end + 1), promo, dice.randrange(1, 90)))
+    for item, day, promo, amount in lines:
+        shop.sale(item=item, day=days[day], promo_sk=promo, amount=amount)
+
+    def is_offer(item, day, promo):
+        return None not in (item, promo) and periods[promo][0] <= day <= periods[promo][1]
+
+    offers = Counter((item, promo) for item, day, promo, _ in lines if is_offer(item, day, promo))
+    rows = queries.promotion_uplift(spark, shop.save()).collect()
+    assert len(rows) == len(periods)
+    for row in rows:
+        start, end = periods[row.promo_sk]
+        near = {promo for promo, (first, last) in periods.items() if first <= end and last >= start - 28}
+        disturbed = {item for (item, promo), count in offers.items() if count > 1 and promo in near}
+        covered, control = Counter(), Counter()
+        for item, day, promo, amount in (line for line in lines if start - 28 <= line[1] <= end):
+            is_only_line = promo == row.promo_sk and is_offer(item, day, promo) and offers[item, promo] == 1
+            if offers[item, row.promo_sk] and not is_only_line:
+                covered[day >= start] += amount
+            elif is_only_line or item not in disturbed:
+                control[day >= start] += amount
+        assert row.item_revenue == covered[True]
+        assert row.baseline_revenue == pytest.approx(control[True] * covered[False] / control[False])
+
+
+def test_uplift_searches_no_lists_of_promotions_for_each_item_and_day(spark, awkward):
+    with scratch_plans() as plans:
+        plans.append(plan_of(queries.promotion_uplift(spark, awkward)))
+    assert not any("collect_list" in plan for plan in plans)
+
+
 def test_an_idle_promotion_on_rarely_sold_items_has_no_uplift(spark, shop):
     dice = random.Random(4)
     december_promotion(shop, 1)

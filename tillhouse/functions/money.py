@@ -19,7 +19,12 @@ def line_total(amount: str) -> Column:
 
     That is much faster than adding 20-digit decimals, and as exact: ten digits survive a double.
     """
-    return from_cents(f"sum(bigint(rint(double({amount}) * 100)))")
+    return from_cents(f"sum({in_cents(amount)})")
+
+
+def in_cents(amount: str) -> str:
+    """An SQL expression for a column of type ``LINE_AMOUNT`` in whole cents."""
+    return f"bigint(rint(double({amount}) * 100))"
 
 
 def from_cents(cents: str) -> Column:

@@ -11,10 +11,11 @@ towards a promotion only if another line shows that its item is covered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import amount_or_zero, line_total
+from tillhouse.functions.money import amount_or_zero, from_cents, in_cents, line_total
+from tillhouse.operators.frames import stack
 from tillhouse.reports.performance import promotion_periods
 from tillhouse.sales.channels import fact_lines
 from tillhouse.sales.dimensions import attach_date
@@ -25,6 +26,8 @@ from tillhouse.sources.tables import Tables
 CONFIDENCE_Z = 1.96
 # The period of comparison is as long as the promotion, and at least this long.
 MIN_DAYS_BEFORE = 28
+# Whether an item is on offer between ``since`` and ``end_date``, told by its stretch on any one of these days.
+DISTURBED = "(offered_until >= since OR next_offer <= end_date)"
 
 
 def promotion_uplift(tables: Tables) -> DataFrame:
@@ -32,14 +35,12 @@ def promotion_uplift(tables: Tables) -> DataFrame:
 
     The estimates are null for a promotion without a valid period, or without sales history before it.
     """
-    lines = fact_lines(tables, "promo_sk").groupBy("item_sk", "promo_sk", "date_sk")
-    totals = lines.agg(F.expr("count(*) AS line_count"), line_total("sale_amount").alias("revenue"))
-    cells, periods = materialize(attach_date(totals, tables)), promotion_periods(tables)
-    booked = cells.groupBy("promo_sk").agg(F.expr("sum(line_count) AS line_count"), F.expr("sum(revenue) AS revenue"))
+    lines, periods = attach_date(fact_lines(tables, "promo_sk"), tables), promotion_periods(tables)
+    booked = lines.groupBy("promo_sk").agg(F.expr("count(*) AS line_count"), line_total("sale_amount").alias("revenue"))
     return (
         periods.select("promo_sk", "promo_name", "promo_cost")
         .join(booked, "promo_sk", "left")
-        .join(_effects(_daily_comparison(cells, periods)), "promo_sk", "left")
+        .join(_effects(_daily_comparison(lines, periods)), "promo_sk", "left")
         .withColumns({"line_count": F.zeroifnull("line_count"), "revenue": amount_or_zero("revenue")})
         .selectExpr(
             "* EXCEPT (standard_error)",
@@ -50,50 +51,113 @@ def promotion_uplift(tables: Tables) -> DataFrame:
     )
 
 
-def _daily_comparison(cells: DataFrame, periods: DataFrame) -> DataFrame:
+def _daily_comparison(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """The ``covered`` and the ``control`` revenue of each day during and before each promotion, 0 without sales."""
-    periods = periods.where("start_date <= end_date").select("promo_sk", "start_date", "end_date")
-    first_day, last_day = (cells.agg(bound("sale_date")).scalar() for bound in (F.min, F.max))
     days_before = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(MIN_DAYS_BEFORE))
-    calendar = materialize(
-        periods.withColumn("since", F.date_sub("start_date", days_before))
-        .withColumn("sale_date", F.explode(F.sequence("since", "end_date")))
-        .where(F.col("sale_date").between(first_day, last_day))
+    studies = periods.where("start_date <= end_date").select(
+        "promo_sk", "start_date", "end_date", F.date_sub("start_date", days_before).alias("since")
     )
-    studies = calendar.groupBy("sale_date").agg(F.expr("collect_list(struct(promo_sk, since, end_date)) AS studies"))
-    coverage = (
-        cells.join(periods, "promo_sk")
-        .where("sale_date BETWEEN start_date AND end_date")
-        .groupBy("item_sk", *periods.columns)
-        .agg(F.expr("sum(line_count) AS lines"), F.expr("max(sale_date) AS day"), F.expr("sum(revenue) AS amount"))
-        .groupBy("item_sk")
-        .agg(F.expr("collect_list(struct(promo_sk, start_date, end_date, lines, day, amount)) AS offers"))
-    )
-
-    item_days = cells.groupBy("item_sk", "sale_date").agg(F.expr("sum(revenue) AS revenue"))
-    interferes = "offer.lines > 1 AND offer.start_date <= study.end_date AND offer.end_date >= study.since"
-    concerns_item = f"exists(offers, offer -> offer.promo_sk = study.promo_sk OR ({interferes}))"
-    promoted = (
-        item_days.join(coverage, "item_sk")
-        .join(studies, "sale_date")
-        .withColumn("promo_sk", F.expr(f"explode(filter(studies, study -> {concerns_item}).promo_sk)"))
-        .withColumn("own", F.expr("get(filter(offers, offer -> offer.promo_sk = promo_sk), 0)"))
-        .withColumn("revenue", F.expr("revenue - if(own.lines = 1 AND own.day = sale_date, own.amount, 0)"))
-        .groupBy("promo_sk", "sale_date")
-        .agg(F.expr("sum(revenue) FILTER (WHERE own IS NOT NULL) AS covered"), F.expr("sum(revenue) AS promoted"))
+    lines = lines.where("sale_date IS NOT NULL").withColumn("cents", F.expr(in_cents("sale_amount")))
+    item_days = materialize(lines.groupBy("item_sk", "sale_date").agg(_summed("cents")))
+    market = materialize(item_days.groupBy("sale_date").agg(F.expr("sum(cents) AS market")))
+    first_day, last_day = (market.agg(bound("sale_date")).scalar() for bound in (F.min, F.max))
+    study_days = studies.withColumn("sale_date", F.explode(F.sequence("since", "end_date")))
+    calendar = materialize(study_days.where(F.col("sale_date").between(first_day, last_day)))
+    offers = materialize(
+        lines.join(studies, "promo_sk")
+        .where("item_sk IS NOT NULL AND sale_date BETWEEN start_date AND end_date")
+        .groupBy("item_sk", *studies.columns)
+        .agg(F.expr("count(*) AS lines"), F.expr("max(sale_date) AS day"), F.expr("sum(cents) AS amount"))
     )
+    stretches = materialize(_stretches(offers.where("lines > 1")))
+
+    only_lines = offers.where("lines = 1")
+    parts = [
+        _own_revenue(item_days, offers, stretches),
+        _disturbed_revenue(item_days, calendar, stretches),
+        only_lines.selectExpr("promo_sk", "day AS sale_date", "-amount AS covered", "-amount AS promoted"),
+    ]
+    promoted = stack(parts).groupBy("promo_sk", "sale_date").agg(_summed("covered"), _summed("promoted"))
     return (
         calendar.join(promoted, ["promo_sk", "sale_date"], "left")
-        .join(cells.groupBy("sale_date").agg(F.expr("sum(revenue) AS market")), "sale_date", "left")
-        .selectExpr(
+        .join(market, "sale_date", "left")
+        .select(
             "promo_sk",
-            "sale_date >= start_date AS is_during",
-            "double(zeroifnull(covered)) AS covered",
-            "double(zeroifnull(market) - zeroifnull(promoted)) AS control",
+            F.expr("sale_date >= start_date AS is_during"),
+            from_cents("zeroifnull(covered)").cast("double").alias("covered"),
+            from_cents("(zeroifnull(market) - zeroifnull(promoted))").cast("double").alias("control"),
         )
     )
 
 
+def _stretches(offers: DataFrame) -> DataFrame:
+    """Cut the time line of each item wherever a run of overlapping offers starts.
+
+    A stretch lasts from ``offered_from`` to the day before ``next_offer``, and its run ends on
+    ``offered_until``. Null is an open end, and the first stretch of an item has no run.
+    """
+    in_order = Window.partitionBy("item_sk").orderBy("start_date", "end_date")
+    neighbours = offers.select(
+        "item_sk",
+        "start_date",
+        (F.row_number().over(in_order) == 1).alias("is_first"),
+        F.max("end_date").over(in_order).alias("until"),
+        F.lead("start_date").over(in_order).alias("next"),
+    )
+    ends = """array_compact(array(
+        if(is_first, named_struct('until', date(NULL), 'next', start_date), NULL),
+        if(next <= until, NULL, struct(until, next))))"""
+    stretches = neighbours.selectExpr("item_sk", f"inline({ends}) AS (offered_until, next_offer)")
+    by_end = Window.partitionBy("item_sk").orderBy(F.asc_nulls_first("offered_until"))
+    return stretches.withColumn("offered_from", F.lag("next_offer").over(by_end))
+
+
+def _with_stretch(rows: DataFrame, day: str, stretches: DataFrame, how: str) -> DataFrame:
+    """Add the stretch of each row's item in which its ``day`` lies. Stretches grow too many to broadcast."""
+    within = f"item_sk = offered_item AND ({day} < offered_from OR {day} >= next_offer) IS NOT TRUE"
+    return rows.join(stretches.withColumnRenamed("item_sk", "offered_item").hint("merge"), F.expr(within), how)
+
+
+def _own_revenue(item_days: DataFrame, offers: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The daily cents of a promotion's own items. They are ``promoted`` here unless ``_disturbed_revenue`` has them."""
+    own = _with_stretch(offers, "start_date", stretches, "left").selectExpr(
+        "item_sk", "promo_sk", "since", "end_date", f"{DISTURBED} AS is_disturbed"
+    )
+    return (
+        item_days.join(own.hint("merge"), "item_sk")
+        .where("sale_date BETWEEN since AND end_date")
+        .groupBy("promo_sk", "sale_date")
+        .agg(F.expr("sum(cents) AS covered"), F.expr("sum(if(is_disturbed, 0, cents)) AS promoted"))
+    )
+
+
+def _disturbed_revenue(item_days: DataFrame, calendar: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The daily cents of the items that are on any offer at some time during or before a promotion.
+
+    Only the offers nearest to a day decide that. So items with the same nearest offers are added up
+    before they meet the promotions, and offers beyond the reach of all of these count as none.
+    """
+    reach = calendar.groupBy("sale_date").agg(F.expr("min(since) AS earliest"), F.expr("max(end_date) AS latest"))
+    nearest = {
+        "offered_until": F.expr("if(offered_until >= earliest, least(offered_until, sale_date), NULL)"),
+        "next_offer": F.expr("if(offered_until >= sale_date OR next_offer > latest, NULL, next_offer)"),
+    }
+    return (
+        _with_stretch(item_days, "sale_date", stretches, "inner")
+        .join(F.broadcast(reach), "sale_date")
+        .withColumns(nearest)
+        .groupBy("sale_date", *nearest)
+        .agg(_summed("cents"))
+        .join(calendar, "sale_date")
+        .where(DISTURBED)
+        .selectExpr("promo_sk", "sale_date", "0 AS covered", "cents AS promoted")
+    )
+
+
+def _summed(name: str) -> Column:
+    return F.sum(name).alias(name)
+
+
 def _effects(days: DataFrame) -> DataFrame:
     """The uplift is what the usual ratio leaves unexplained. Its error comes from the daily noise of both periods."""
     promotion = Window.partitionBy("promo_sk")
