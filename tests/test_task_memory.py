@@ -1,9 +1,25 @@
 """What one task holds in memory must not grow with the number of sales lines."""
 
+import re
+
+from tests.comparison import assert_same_rows
 from tests.executions import plan_of
 from tillhouse.quality.queries import check_row_loss
+from tillhouse.reports import revenue
+from tillhouse.sales.totals import Sales
 
 
 def test_enriched_lines_are_counted_without_sorting_them(spark, awkward, like_a_cluster):
     plan = plan_of(check_row_loss(spark, awkward))
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_the_cube_takes_as_many_tasks_as_its_lines_need(spark, awkward, like_a_cluster, monkeypatch):
+    sales = Sales.from_source(spark, awkward)
+    in_few_tasks = revenue.cube(sales)
+    monkeypatch.setattr(revenue, "CUBE_LINES_PER_TASK", 100)
+    in_many_tasks = revenue.cube(sales)
+
+    (tasks,) = set(re.findall(r"hashpartitioning\(customer_sk#\w+, (\d+)\)", plan_of(in_many_tasks)))
+    assert int(tasks) * 100 >= sales.lines.count() > 1000
+    assert_same_rows(in_many_tasks, in_few_tasks)

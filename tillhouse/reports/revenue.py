@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import TOTAL_AMOUNT, amount_or_zero, from_cents, ratio
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import shuffle_partitions
 from tillhouse.orders.feed import order_time
 from tillhouse.sales.channels import WEB, fact_lines
 from tillhouse.sales.dimensions import ADDRESS, ITEM, hot_keys_of
@@ -18,6 +19,8 @@ from tillhouse.sources.tables import Tables
 
 # What the published revenue tables call the totals. A transaction is a line, not an order.
 PUBLISHED_TOTALS = {"revenue": "total_revenue", "units": "total_units", "line_count": "num_transactions"}
+# A task of the cube gets the customers of about this many lines. Each line adds at most eight cells.
+CUBE_LINES_PER_TASK = 250_000
 
 
 def by_category_channel(sales: Sales) -> DataFrame:
@@ -45,8 +48,10 @@ def cube(sales: Sales) -> DataFrame:
 
     The ``all_*`` flags tell a subtotal from a real null. Spark's own cube would shuffle every row
     eight times to count distinct customers. Here a customer's totals meet in one task first, where
-    they are multiplied and merged again in whole cents, so only finished cells are shuffled.
+    they are multiplied and merged again in whole cents, so only finished cells are shuffled. Spark
+    would size these tasks before the multiplication, so their number is taken from that of the lines.
     """
+    tasks = max(shuffle_partitions(sales.lines), sales.lines.count() // CUBE_LINES_PER_TASK + 1)
     axes = {"all_years": "sale_year", "all_categories": "item_category", "all_channels": "channel"}
     cell = [*axes, *axes.values()]
     subsets = [
@@ -55,9 +60,8 @@ def cube(sales: Sales) -> DataFrame:
     ]
     sums = [F.sum(name).alias(name) for name in PUBLISHED_TOTALS]
     customer_cells = (
-        sales.by_customer_key(*axes.values())
+        sales.by_customer_key(*axes.values(), partitions=tasks)
         .withColumn("revenue", F.expr("bigint(revenue * 100)"))
-        .repartition("customer_sk")
         .select("*", F.inline(F.array(*subsets)))
         .withColumns({axis: F.when(~F.col(flag), F.col(axis)) for flag, axis in axes.items()})
         .groupBy("customer_sk", "is_known", *cell)

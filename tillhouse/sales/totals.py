@@ -85,9 +85,14 @@ class Sales:
             return look_up(totals, known, "customer_sk", "left_semi", HotKeys(self.lines, ["customer_sk"]))
         return totals.join(known, "customer_sk", "left_semi")
 
-    def by_customer_key(self, *by: str, also: Sequence[Column] = ()) -> DataFrame:
-        """``by_customer`` over all lines: ``is_known`` is false where the key is null or has no customer."""
+    def by_customer_key(self, *by: str, also: Sequence[Column] = (), partitions: int | None = None) -> DataFrame:
+        """``by_customer`` over all lines: ``is_known`` is false where the key is null or has no customer.
+
+        With ``partitions``, the result has that many, and all rows of a customer are in the same one.
+        """
         totals = self._per_customer_key(by, also)
+        if partitions is not None:
+            totals = totals.repartition(partitions, "customer_sk")
         if self.dimensions is None:
             return totals.withColumn("is_known", F.col("customer_sk").isNotNull())
         known = CUSTOMER.select(self.dimensions).withColumn("is_known", F.lit(True))
