@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -179,3 +180,19 @@ def test_a_repair_that_brings_a_negative_amount_is_refused(spark, shop, catalog,
     with pytest.raises(QualityGateError, match="sale_amount"):
         backfill.repair_month(catalog.silver, ParquetFolder(spark, shop.save()), date(2024, 12, 1))
     assert rows_of(catalog.silver[SILVER_SALES], "sale_amount") == [(money(10),)]
+
+
+def test_a_refresh_stores_compact_files(shop, catalog, small_refresh):
+    shop.customer(2)
+    for day in range(9, 0, -1):
+        shop.sale(customer=1 + day % 2, day=date(2024, 12, day))
+    shop.save()
+    small_refresh.run(last="silver")
+
+    bronze, silver = (
+        [pq.ParquetFile(uri) for uri in table.inputFiles()]
+        for table in (catalog.bronze["store_sales"], catalog.silver[SILVER_SALES])
+    )
+    assert {file.metadata.row_group(0).column(0).compression for file in bronze + silver} == {"ZSTD"}
+    keys = [[(line["customer_sk"], line["sale_date"]) for line in file.read().to_pylist()] for file in silver]
+    assert sum(map(len, keys)) == 10 and keys == list(map(sorted, keys))

@@ -97,10 +97,13 @@ def build_silver(
 
 
 def draft_sales(silver: Layer, sales: DataFrame, by_month: bool) -> Draft:
-    """Draft the sales table. Dividing it by month costs a shuffle, and lets a month be read or repaired alone."""
+    """Draft the sales table. Dividing it by month costs a shuffle, and lets a month be read or repaired alone.
+
+    Undivided, each file keeps a customer's lines together and in date order, which makes it much smaller.
+    """
     if by_month:
         return silver.draft(SILVER_SALES, with_sale_month(sales), replace_schema=True, partition_by=["sale_month"])
-    return silver.draft(SILVER_SALES, sales, replace_schema=True)
+    return silver.draft(SILVER_SALES, sales.sortWithinPartitions("customer_sk", "sale_date"), replace_schema=True)
 
 
 def build_gold(catalog: Catalog, as_of: date | None = None, cut_points: CutPoints = DEFAULT_CUT_POINTS) -> StageResult:

@@ -33,6 +33,8 @@ TABLE_FOLDERS = ("blue", "green")
 VERSIONS, SUPERSEDED = "_versions", "_superseded"
 # Tells one version of a row from all other rows of its table.
 ROW_ID = "row_id"
+# Used unless the session names a codec. Spark's default, Snappy, leaves much larger files.
+PARQUET_CODEC = "zstd"
 
 
 class SchemaChangeError(ValueError):
@@ -224,6 +226,9 @@ class Layer:
     def _save(self, version: TableVersion, rows: DataFrame) -> None:
         writer = rows.write.format(version.file_format).partitionBy(*version.partition_by).mode("overwrite")
         writer = writer.options(partitionOverwriteMode="static", path=self.location(version).uri)
+        if version.file_format == "parquet":
+            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", PARQUET_CODEC)
+            writer = writer.option("compression", codec)
         if version.buckets:
             # Spark writes buckets only for a table with a name. The files outlast the name.
             name = self.qualified(f"draft_{uuid.uuid4().hex}")
